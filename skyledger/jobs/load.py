@@ -15,7 +15,6 @@ from skyledger.operators.station_files import (
 from skyledger.plans.reuse import cached
 from skyledger.sources.archive import read_files, year_folders
 from skyledger.sources.observations import as_stored, quarantine
-from skyledger.sources.storage import Folder
 from skyledger.sources.tables import Table, YearTable
 
 logger = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ def scan_archive(
     place its columns. Refused files and broken lines are written to the table ``report``, if given.
     """
     split = lines_by_name if by_name else standard_lines
-    lines = split(_archive_files(spark, source))
+    lines = split(read_files(spark, source).drop("path"))
     if report is not None:
         Table(spark, report).replace(rejected(lines))
         logger.info("refused files and broken lines of %s are in %s", source, report)
@@ -39,7 +38,7 @@ def scan_archive(
 
 def load_archive(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Make the archive under ``source`` the contents of the year table; see ``load_files``."""
-    return load_files(_archive_files(spark, source), table)
+    return load_files(read_files(spark, source).drop("path"), table)
 
 
 def load_files(files: DataFrame, table: str) -> DataFrame:
@@ -70,10 +69,3 @@ def open_observations(spark: SparkSession, source: str) -> DataFrame:
     if year_folders(spark, source):
         return scan_archive(spark, source)
     return spark.read.parquet(source)
-
-
-def _archive_files(spark: SparkSession, source: str) -> DataFrame:
-    # A mistyped source must not pass for an empty archive and empty the table.
-    if not Folder(spark, source).exists():
-        raise FileNotFoundError(f"no archive at {source}")
-    return read_files(spark, source).drop("path")

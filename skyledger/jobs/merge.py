@@ -4,7 +4,7 @@ A merge rewrites only the years that it touches and publishes them in one commit
 the table is as it was before or as it should be, and merging the same input again changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import is_sound
@@ -14,10 +14,16 @@ from skyledger.operators.selection import to_readings
 from skyledger.operators.station_files import accepted, rejected, standard_lines, typed_lines
 from skyledger.plans.lookup import lookup
 from skyledger.plans.reuse import cached, materialize
+from skyledger.sources.archive import read_files
 from skyledger.sources.observations import as_stored, quarantine
 from skyledger.sources.tables import YearTable
 
 
+def merge_archive(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Merge all files of the archive under ``source`` into the table; see ``merge_files``."""
+    return merge_files(read_files(spark, source).drop("path"), table)
+
+
 def merge_files(files: DataFrame, table: str) -> DataFrame:
     """Let each sound file's dated lines replace all rows of its ``url``; return the table.
 

@@ -43,7 +43,7 @@ def approx_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.quantiles(counts, [1, 5, 25, 50, 75, 95, 99], ["year"])
 
 
-QUANTILES_BY_YEAR_SQL = f"""
+APPROX_QUANTILES_BY_YEAR_SQL = f"""
     SELECT measure, year, percent, len(sorted) AS n, sorted[(percent * n + 99) // 100] AS value
     FROM (SELECT measure, year, list(value ORDER BY value) AS sorted,
                  unnest([1, 5, 25, 50, 75, 95, 99]) AS percent
@@ -56,7 +56,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.frequent_values(counts).withColumnRenamed("occurrences", "estimate")
 
 
-FREQUENT_VALUES_SQL = f"""
+APPROX_FREQUENT_VALUES_SQL = f"""
     SELECT measure, value, sum(count(*)) OVER (PARTITION BY measure)::BIGINT AS n,
            count(*) AS estimate
     FROM (SELECT measure, {sql.number("value")} AS value FROM {sql.long_form("observations")})

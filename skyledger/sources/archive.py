@@ -94,11 +94,15 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
     The set of files is fixed by this call; their contents are read when the result is used.
     """
+    folder = Folder(spark, root)
+    # A mistyped path must not pass for an empty archive, which would empty a table loaded from it.
+    if not folder.exists():
+        raise FileNotFoundError(f"no archive at {root}")
     listing = materialize(list_files(spark, root))
     n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
     workload = math.ceil(n_files / FILES_PER_TASK + (n_bytes or 0) / BYTES_PER_TASK)
     tasks = max(workload, spark.sparkContext.defaultParallelism)
-    read = partial(_read_bodies, uri=Folder(spark, root).uri)
+    read = partial(_read_bodies, uri=folder.uri)
     files = listing.repartition(tasks, "path").mapInArrow(read, "path string, body binary")
     return with_origin(files).select(
         "path", "url", "file_year", "file_name", F.col("body").cast("string")

@@ -21,6 +21,7 @@ _LOSSLESS_CSV = {
     "enforceSchema": "false",
     "quoteAll": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
