@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("skyledger").config("spark.ui.enabled", False).getOrCreate()
+    settings = {"spark.app.name": "skyledger", "spark.ui.enabled": "false"}
+    spark = SparkSession.builder.config(map=settings).getOrCreate()
     try:
         result = args.run(spark, args)
     except (ValueError, FileNotFoundError) as error:
@@ -49,12 +50,12 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load an archive's files into a typed year table, in place of its rows."""
-    return _contents(load_archive(spark, args.archive, args.table))
+    return _contents(load_archive(spark, args.archive, args.table, args.by_name))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge an archive's files into a year table, file by file."""
-    return _contents(merge_archive(spark, args.archive, args.table))
+    return _contents(merge_archive(spark, args.archive, args.table, args.by_name))
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -108,40 +109,42 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("skyledger", description="Explore daily weather summaries.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("archive", help="folder of year folders")
-    feed = argparse.ArgumentParser(add_help=False)
-    feed.add_argument("feed", help="Parquet file or folder of deliveries")
-    table = argparse.ArgumentParser(add_help=False)
-    table.add_argument("table", help="folder of the year table")
-    selection = argparse.ArgumentParser(add_help=False)
-    selection.add_argument("source", help="year table, folder of year folders, or Parquet")
-    selection.add_argument("measure", type=_measure, choices=MEASURES)
-    selection.add_argument("--interval", help="1929-1930 or, day first, 1/1/1929-3/3/1930")
-    question = argparse.ArgumentParser(add_help=False)
-    question.add_argument("--from", dest="predictor", type=_measure, choices=MEASURES, required=True)
-    question.add_argument("--at", dest="value", required=True, help="the predictor's value")
-
-    download = command("download", _download, files)
+    download = command("download", _download)
+    download.add_argument("archive", help="folder for the year folders")
     download.add_argument("urls", nargs="+", help="base URLs, each with one listing per year")
     download.add_argument("--first-year", type=int, default=FIRST_YEAR)
     download.add_argument("--last-year", type=int, default=LAST_YEAR)
     download.add_argument("--resume", action="store_true", help="skip files that are complete")
     download.add_argument("--concurrency", type=int, default=HttpFetcher.concurrency)
     download.add_argument("--timeout", type=float, default=HttpFetcher.timeout, help="in seconds")
-    command("load", _load, files, table)
-    command("merge", _merge, files, table)
-    command("upsert", _upsert, feed, table)
-    command("describe", _describe, selection).add_argument("--by", choices=PERIODS, default="all")
-    command("means", _means, selection).add_argument("--by", choices=PERIODS, default="year")
-    histogram = command("histogram", _histogram, selection)
+
+    for loader in (command("load", _load), command("merge", _merge)):
+        loader.add_argument("archive", help="folder of year folders")
+        loader.add_argument("table", help="folder of the year table")
+        loader.add_argument("--by-name", action="store_true", help="accept other headers too")
+
+    upsert = command("upsert", _upsert)
+    upsert.add_argument("feed", help="Parquet file or folder of deliveries")
+    upsert.add_argument("table", help="folder of the year table")
+
+    describe, means = command("describe", _describe), command("means", _means)
+    histogram = command("histogram", _histogram)
+    predict, report = command("predict", _predict), command("report", _report)
+    measure = {"type": _measure, "choices": MEASURES}
+    for action in (describe, means, histogram, predict, report):
+        action.add_argument("source", help="year table, folder of year folders, or Parquet")
+        action.add_argument("measure", **measure)
+        action.add_argument("--interval", help="1929-1930 or, day first, 1/1/1929-3/3/1930")
+    for action in (predict, report):
+        action.add_argument("--from", dest="predictor", required=True, **measure)
+        action.add_argument("--at", dest="value", required=True, help="the predictor's value")
+    describe.add_argument("--by", choices=PERIODS, default="all")
+    means.add_argument("--by", choices=PERIODS, default="year")
     histogram.add_argument("--bins", type=int, default=DEFAULT_BINS)
-    command("predict", _predict, selection, question)
-    report = command("report", _report, selection, question)
     report.add_argument("target", help="folder for the report's tables")
     return parser

@@ -40,7 +40,7 @@ class Bins:
     def index_of(self, value: Column) -> Column:
         """The bin of a non-null value between ``lo`` and ``hi``.
 
-        Readings often sit exactly on an edge, where division can round to either side. So division
+        Readings often sit exactly on an edge, where division can err to either side. So division
         only finds the nearest edge, and a comparison with that edge decides.
         """
         nearest = F.rint(F.try_divide(value - self.lo, self.width))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.parsing import anchored
 from skyledger.schema import STANDARD_HEADER
 
-LINE_END = r"\r?\n"
+_LINE_END = r"\r?\n"
 
 # Possessive quantifiers keep matching linear and off the JVM's stack, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -23,13 +23,18 @@ _FIELD_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 
 def first_line(body: Column) -> Column:
     """The text before the first LF or CRLF."""
-    return F.split(body, LINE_END, 2)[0]
+    return F.split(body, _LINE_END, 2)[0]
+
+
+def all_lines(body: Column) -> Column:
+    """The text cut at every LF or CRLF; splitting at one plain character needs no pattern."""
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_sound(body: Column) -> Column:
     """Whether the file's first line is exactly the standard header."""
     return body.startswith(STANDARD_HEADER) & body.rlike(
-        rf"\A{re.escape(STANDARD_HEADER)}(?:{LINE_END}|\z)"
+        rf"\A{re.escape(STANDARD_HEADER)}(?:{_LINE_END}|\z)"
     )
 
 
@@ -40,8 +45,12 @@ def header_verdict(body: Column, accepted: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The fields of a well-formed line without their enclosing quotes; null for any other line."""
+    # Nearly all lines quote every field and hold no other quotes, and those are quick to cut up.
+    plainly_quoted = line.rlike(anchored(r'"[^"]*+(?:","[^"]*+)*+"'))
     well_formed = line.rlike(anchored(rf"{_FIELD}(?:,{_FIELD})*+"))
-    return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT)))
+    return F.when(plainly_quoted, F.split(F.substring(line, 2, F.length(line) - 2), '","')).when(
+        well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT))
+    )
 
 
 def field_text(raw_field: Column) -> Column:

@@ -5,7 +5,6 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # What follows a tag's name. A quoted attribute value may itself hold a closing bracket.
 _TAG_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
@@ -30,9 +29,9 @@ def first_link_markup(row: Column) -> Column:
 
 def visible_text(markup: Column) -> Column:
     """Markup without its tags, with entities decoded and white space kept."""
-    return _decode_entities(F.regexp_replace(markup, _ANY_TAG, ""))
+    decode = F.pandas_udf(_decode_entities, "string")
+    return decode(F.regexp_replace(markup, _ANY_TAG, ""))
 
 
-@F.pandas_udf(StringType())
 def _decode_entities(texts: pd.Series) -> pd.Series:
     return texts.map(html.unescape, na_action="ignore")

@@ -3,10 +3,9 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import is_sound
 from skyledger.operators.listings import (
     FIRST_YEAR,
     LAST_YEAR,
@@ -14,15 +13,9 @@ from skyledger.operators.listings import (
     ingest_summary,
     listing_urls,
 )
-from skyledger.plans.literals import literal_rows
 from skyledger.plans.reuse import materialize
-from skyledger.sources.archive import (
-    can_be_stored,
-    read_files,
-    stored_path,
-    write_files,
-    year_folders,
-)
+from skyledger.sources.archive import inspect_files, write_files
+from skyledger.sources.archive_paths import can_be_stored, stored_path
 from skyledger.sources.fetching import Fetcher, HttpFetcher
 from skyledger.sources.tables import Table
 
@@ -56,14 +49,14 @@ class Download:
 
 
 def fetch_and_keep(requests: DataFrame, fetch: Fetcher, path: str) -> DataFrame:
-    """Fetch every ``url`` now and keep the answers in a table, so that using them fetches nothing."""
+    """Fetch every ``url`` now and keep the answers in a table; using them fetches nothing."""
     answers = Table(requests.sparkSession, path)
     answers.replace(fetch(requests))
     return answers.read()
 
 
 def listed_files(listings: DataFrame) -> DataFrame:
-    """``url``, ``year`` and ``file_name`` of the files on fetched listings; failed ones have none."""
+    """``url``, ``year`` and ``file_name`` of the files on the listings that could be fetched."""
     pages = listings.where("ok").select("url", "year", F.col("body").cast("string").alias("html"))
     return file_manifest(pages).select("url", "year", "file_name")
 
@@ -88,7 +81,7 @@ def download_archive(
     pages = listing_urls(roots, first_year, last_year)
     listings = fetch_and_keep(pages, fetch_listings or fetch, f"{target}/_download/listings")
 
-    known = listed_files(listings).join(_stored_files(spark, target), "url", "full")
+    known = listed_files(listings).join(inspect_files(spark, target), "url", "full")
     passed_over = F.when(F.col("file_name").isNull(), "unlisted").when(
         F.col("complete") & resume, "skipped"
     )
@@ -110,20 +103,6 @@ def download_archive(
     return Download(listings.drop("body"), files.read(), first_year, last_year)
 
 
-def _stored_files(spark: SparkSession, target: str) -> DataFrame:
-    if not year_folders(spark, target):
-        schema = "url string, path string, n_bytes bigint, sha256 string, complete boolean"
-        return literal_rows(spark, [], schema)
-    body = F.col("body")
-    return read_files(spark, target).select(
-        "url",
-        "path",
-        F.octet_length(body).cast("bigint").alias("n_bytes"),
-        F.sha2(body, 256).alias("sha256"),
-        (is_sound(body) & body.endswith("\n")).alias("complete"),
-    )
-
-
 def _fetch_and_store(requests: DataFrame, fetch: Fetcher, target: str) -> DataFrame:
     new_path = stored_path(F.col("url"), F.col("year"), F.col("file_name"))
     answers = fetch(requests).withColumn("path", F.coalesce("path", new_path))

@@ -21,7 +21,7 @@ from skyledger.schema import require_measures
 
 
 class PredictionChart(NamedTuple):
-    """``line`` is one row: the fit, its ends and the prediction. ``points`` are the observed pairs."""
+    """One row with the ``line``, its ends and the prediction; and the observed ``points``."""
 
     line: DataFrame
     points: DataFrame

@@ -1,24 +1,14 @@
 """Reading the archive's many small CSV files, and loading them into the typed year table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.selection import to_readings
-from skyledger.operators.station_files import (
-    accepted,
-    lines_by_name,
-    rejected,
-    standard_lines,
-    typed_lines,
-)
+from skyledger.operators.station_files import accepted, file_lines, rejected, typed_lines
 from skyledger.plans.reuse import cached
 from skyledger.sources.archive import read_files, year_folders
-from skyledger.sources.observations import as_stored, quarantine
+from skyledger.sources.observations import as_stored, packed_by_year, quarantine, set_aside
 from skyledger.sources.tables import Table, YearTable
 
-logger = logging.getLogger(__name__)
-
 
 def scan_archive(
     spark: SparkSession, source: str, *, by_name: bool = False, report: str | None = None
@@ -28,29 +18,27 @@ def scan_archive(
     Only files with the standard header are read, unless ``by_name`` lets each file's own header
     place its columns. Refused files and broken lines are written to the table ``report``, if given.
     """
-    split = lines_by_name if by_name else standard_lines
-    lines = split(read_files(spark, source).drop("path"))
+    lines = file_lines(read_files(spark, source), by_name)
     if report is not None:
-        Table(spark, report).replace(rejected(lines))
-        logger.info("refused files and broken lines of %s are in %s", source, report)
-    return accepted(lines)
+        set_aside(rejected(lines), Table(spark, report))
+    return accepted(lines).drop("piece")
 
 
-def load_archive(spark: SparkSession, source: str, table: str) -> DataFrame:
+def load_archive(spark: SparkSession, source: str, table: str, by_name: bool = False) -> DataFrame:
     """Make the archive under ``source`` the contents of the year table; see ``load_files``."""
-    return load_files(read_files(spark, source).drop("path"), table)
+    return load_files(read_files(spark, source), table, by_name)
 
 
-def load_files(files: DataFrame, table: str) -> DataFrame:
-    """Replace the year table's rows by the dated lines of the sound files, and return the table.
+def load_files(files: DataFrame, table: str, by_name: bool = False) -> DataFrame:
+    """Replace the year table's rows by the files' whole, dated lines, and return the table.
 
     Refused files, broken lines and undated lines go to the table's ``load`` quarantine.
     """
     spark = files.sparkSession
     stored = YearTable(spark, table)
-    with cached(typed_lines(standard_lines(files))) as lines:
-        quarantine(spark, table, "load").replace(rejected(lines))
-        stored.replace(as_stored(accepted(lines)))
+    with cached(typed_lines(file_lines(files, by_name))) as lines:
+        set_aside(rejected(lines), quarantine(spark, table, "load"))
+        stored.replace(packed_by_year(as_stored(accepted(lines))))
     return stored.read()
 
 
@@ -67,5 +55,5 @@ def open_observations(spark: SparkSession, source: str) -> DataFrame:
     if table.exists():
         return table.read()
     if year_folders(spark, source):
-        return scan_archive(spark, source)
+        return scan_archive(spark, source, by_name=True)
     return spark.read.parquet(source)

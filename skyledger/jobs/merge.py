@@ -7,25 +7,30 @@ the table is as it was before or as it should be, and merging the same input aga
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import is_sound
 from skyledger.functions.parsing import iso_date
 from skyledger.operators.deliveries import STATION_DAY, standing_deliveries
 from skyledger.operators.selection import to_readings
-from skyledger.operators.station_files import accepted, rejected, standard_lines, typed_lines
-from skyledger.plans.lookup import lookup
-from skyledger.plans.reuse import cached, materialize
+from skyledger.operators.station_files import (
+    accepted,
+    file_lines,
+    has_usable_header,
+    rejected,
+    typed_lines,
+)
+from skyledger.plans.lookup import Lookup
+from skyledger.plans.reuse import cached
 from skyledger.sources.archive import read_files
-from skyledger.sources.observations import as_stored, quarantine
+from skyledger.sources.observations import as_stored, packed_by_year, quarantine, set_aside
 from skyledger.sources.tables import YearTable
 
 
-def merge_archive(spark: SparkSession, source: str, table: str) -> DataFrame:
+def merge_archive(spark: SparkSession, source: str, table: str, by_name: bool = False) -> DataFrame:
     """Merge all files of the archive under ``source`` into the table; see ``merge_files``."""
-    return merge_files(read_files(spark, source).drop("path"), table)
+    return merge_files(read_files(spark, source), table, by_name)
 
 
-def merge_files(files: DataFrame, table: str) -> DataFrame:
-    """Let each sound file's dated lines replace all rows of its ``url``; return the table.
+def merge_files(files: DataFrame, table: str, by_name: bool = False) -> DataFrame:
+    """Let each file's whole, dated lines replace all rows of its ``url``; return the table.
 
     The rows of a file whose new body is refused stay. Refused bodies and unusable lines go to the
     table's ``merge`` quarantine.
@@ -33,15 +38,14 @@ def merge_files(files: DataFrame, table: str) -> DataFrame:
     spark = files.sparkSession
     stored = YearTable(spark, table)
     before = stored.read()
-    with cached(files), cached(typed_lines(standard_lines(files))) as lines:
-        quarantine(spark, table, "merge").replace(rejected(lines))
-        reissued = files.where(is_sound(F.col("body"))).select("url")
+    with cached(files), cached(typed_lines(file_lines(files, by_name))) as lines:
+        set_aside(rejected(lines), quarantine(spark, table, "merge"))
+        reissued = Lookup(files.where(has_usable_header(by_name)).select("url").distinct(), ["url"])
         new_rows = as_stored(accepted(lines))
         # A file may hold days of another year, so the table is asked where its old rows lie.
-        outdated = lookup(before.select("url", "year"), reissued, ["url"], "left_semi")
-        years = _years(outdated.select("year").union(new_rows.select("year")))
-        kept = lookup(before.where(F.col("year").isin(years)), reissued, ["url"], "left_anti")
-        stored.replace_years(new_rows.unionByName(kept), years)
+        years = _years(new_rows.unionByName(reissued.join(before, "left_semi")))
+        kept = reissued.join(before.where(F.col("year").isin(years)), "left_anti")
+        stored.replace_years(packed_by_year(new_rows).unionByName(kept), years)
     return stored.read()
 
 
@@ -58,15 +62,15 @@ def upsert_deliveries(feed: DataFrame, table: str) -> DataFrame:
         iso_date("obs_date").isNull(), "no_date"
     )
     unplaced = feed.withColumn("problem", problem).where("problem IS NOT NULL")
-    quarantine(spark, table, "upsert").replace(unplaced)
+    set_aside(unplaced, quarantine(spark, table, "upsert"))
 
-    delivered = as_stored(to_readings(feed.where(problem.isNull())))
-    years = _years(delivered)
-    touched = before.where(F.col("year").isin(years))
-    earlier = touched.where("delivery_id IS NOT NULL")
-    standing = materialize(standing_deliveries(delivered.unionByName(earlier)))
-    kept = lookup(touched, standing.select(*STATION_DAY), STATION_DAY, "left_anti")
-    stored.replace_years(as_stored(kept.unionByName(standing)))
+    with cached(as_stored(to_readings(feed.where(problem.isNull())))) as delivered:
+        days = Lookup(delivered.select(*STATION_DAY).distinct(), STATION_DAY)
+        touched = before.where(F.col("year").isin(_years(delivered)))
+        rivals = days.join(touched.where("delivery_id IS NOT NULL"), "left_semi")
+        standing = standing_deliveries(delivered.unionByName(rivals))
+        kept = days.join(touched, "left_anti")
+        stored.replace_years(as_stored(kept.unionByName(packed_by_year(standing))))
     return stored.read()
 
 

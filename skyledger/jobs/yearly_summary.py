@@ -18,7 +18,7 @@ KEYS = ("measure", "year")
 
 
 class YearlySummary:
-    """Mergeable moments per measure and year under ``path``, and a ledger of the deliveries in them.
+    """Stored moments per measure and year, and a ledger of the deliveries that are in them.
 
     An update first enters its unseen deliveries in the ledger as a numbered batch. It then merges
     all batches that the moments do not hold yet. Either step is one commit, so wherever an update

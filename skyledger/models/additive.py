@@ -14,40 +14,42 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.reuse import cached
+
 # Each input is an SQL expression over the rows' columns, with its knots in ascending order.
 Knots = Mapping[str, Sequence[float]]
 
 # Just enough ridge penalty to settle inputs that always go together or never vary.
 RIDGE = 1e-4
 
+# Each step is a pass over the training rows, and later ones hardly change a probability.
+NEWTON_STEPS = 3
+
 
 def fit_value(training: DataFrame, label: str, inputs: Knots) -> Column:
     """An expression that predicts the number ``label``; null if there are no training rows."""
-    return _fit(training, label, inputs, GeneralizedLinearRegression(regParam=RIDGE))
+    learner = GeneralizedLinearRegression(regParam=RIDGE)
+    return _fit(learner, _examples(training, label, inputs), inputs)
 
 
 def fit_probability(training: DataFrame, label: str, inputs: Knots) -> Column:
-    """An expression for the chance that ``label`` is true; null if there are no training rows.
+    """An expression for the chance that ``label`` is true; null if there are no training rows."""
+    learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=NEWTON_STEPS)
+    with cached(_examples(training, label, inputs)) as examples:
+        return 1 / (1 + F.exp(-_fit(learner, examples, inputs)))
+
 
-    The training rows are read once for each of a few Newton steps, so they are worth caching.
-    """
-    learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=3)
-    return 1 / (1 + F.exp(-_fit(training, label, inputs, learner)))
+def _examples(training: DataFrame, label: str, inputs: Knots) -> DataFrame:
+    features = array_to_vector(F.expr(f"array({', '.join(_features(inputs))})"))
+    return training.select(F.expr(f"double({label}) AS label"), features.alias("features"))
 
 
-def _fit(
-    training: DataFrame, label: str, inputs: Knots, learner: GeneralizedLinearRegression
-) -> Column:
-    if training.isEmpty():
+def _fit(learner: GeneralizedLinearRegression, examples: DataFrame, inputs: Knots) -> Column:
+    if examples.isEmpty():
         return F.lit(None).cast("double")
-    features = _features(inputs)
-    examples = training.select(
-        F.expr(f"double({label}) AS label"),
-        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
-    )
     model = learner.fit(examples)
-    terms = [f"{weight:.17e} * {feature}" for weight, feature in zip(model.coefficients, features)]
-    return F.expr(" + ".join(terms)) + model.intercept
+    terms = zip(model.coefficients, _features(inputs))
+    return F.expr(" + ".join(f"{weight:.17e} * {term}" for weight, term in terms)) + model.intercept
 
 
 def _features(inputs: Knots) -> list[str]:

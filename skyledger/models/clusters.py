@@ -14,7 +14,7 @@ MAX_STARTS = 10
 
 
 def seasonal_profiles(readings: DataFrame, measure: str) -> DataFrame:
-    """The ``profile`` of twelve monthly means, years pooled, of each station that has all twelve."""
+    """The ``profile`` of twelve monthly means, years pooled, of each station with all twelve."""
     return (
         station_values(readings, measure)
         .groupBy("station", "month")

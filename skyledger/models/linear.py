@@ -11,7 +11,7 @@ from skyledger.functions.statistics import varies
 from skyledger.operators.selection import complete_rows
 from skyledger.plans.literals import literal_rows
 
-# Predictors count as collinear if their correlation matrix has an eigenvalue that rounding explains.
+# Predictors count as collinear if an eigenvalue of their correlation matrix is this close to zero.
 COLLINEAR_BELOW = 1e-12
 
 

@@ -26,7 +26,7 @@ _SCHEMA = "n bigint, intercept double, slope double, mean_abs_error double"
 
 
 class _Trial(NamedTuple):
-    """A tried line. The error of any line is at least ``offset + gradient @ (intercept, slope)``."""
+    """A tried line. Any line's error is at least ``offset + gradient @ (intercept, slope)``."""
 
     error: float
     line: np.ndarray

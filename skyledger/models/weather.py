@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.models.additive import fit_probability, fit_value
 from skyledger.operators.climate import daily_means, days_back
 from skyledger.operators.selection import complete_rows
-from skyledger.plans.reuse import cached, materialize
+from skyledger.plans.reuse import fence, materialize
 from skyledger.schema import MEASURES
 
 # Knots span each input's ordinary range, in °F, hPa, miles, knots and inches.
@@ -37,28 +37,30 @@ NEXT_DAY_INPUTS = {f"mean_of_{days} - previous": (-100, -15, 15, 100) for days i
 
 
 def predict_dew_points(readings: DataFrame, first_test_day: date) -> DataFrame:
-    """The test rows that have a temperature, with a dew point ``predicted`` from the other measures.
+    """The test rows that have a temperature, with a dew point ``predicted`` from the rest.
 
     What is learned is how far the dew point lies below the temperature.
     """
     past, test = _split(readings, first_test_day)
     training = complete_rows(past, "temp_mean", "dewp", keep=MEASURES)
-    depression = fit_value(training, "temp_mean - dewp", DEW_POINT_INPUTS)
+    depression = fit_value(training, _tamed("temp_mean - dewp"), DEW_POINT_INPUTS)
     scored = complete_rows(test, "temp_mean", keep=["station", "obs_date", *MEASURES])
     predicted = (F.col("temp_mean") - depression).alias("predicted")
     return scored.select("station", "obs_date", "temp_mean", "dewp", predicted)
 
 
 def predict_wet_days(readings: DataFrame, first_test_day: date) -> DataFrame:
-    """The test rows: whether each was ``wet`` and the ``probability`` that the other measures gave."""
-    past, test = _split(readings.withColumn("wet", F.col("prcp") > 0), first_test_day)
-    with cached(complete_rows(past, "wet", keep=MEASURES).drop("prcp")) as training:
-        probability = fit_probability(training, "wet", WET_DAY_INPUTS)
-    return test.select("station", "obs_date", "wet", probability.alias("probability"))
+    """The test rows: whether each was ``wet``, and its ``probability`` by the other measures."""
+    past, test = _split(readings, first_test_day)
+    training = complete_rows(past, "prcp", keep=MEASURES)
+    probability = fit_probability(training, "prcp > 0", WET_DAY_INPUTS)
+    return fence(test.select("station", "obs_date", *MEASURES)).select(
+        "station", "obs_date", F.expr("prcp > 0 AS wet"), probability.alias("probability")
+    )
 
 
 def forecast_next_day(readings: DataFrame, first_test_day: date) -> DataFrame:
-    """Each test station-day that follows a reported day: ``actual``, ``previous`` and ``predicted``.
+    """Each test station-day that follows a reported day: ``actual, previous, predicted``.
 
     A forecast uses only the station's earlier days. With nothing to learn from, it is ``previous``.
     """
@@ -67,7 +69,7 @@ def forecast_next_day(readings: DataFrame, first_test_day: date) -> DataFrame:
         {"previous": F.avg("day_mean").over(days_back(1, 1)), **history}
     )
     past, test = _split(materialize(days.where("previous IS NOT NULL")), first_test_day)
-    change = fit_value(past, "day_mean - previous", NEXT_DAY_INPUTS)
+    change = fit_value(past, _tamed("day_mean - previous"), NEXT_DAY_INPUTS)
     return test.select(
         "station",
         "obs_date",
@@ -77,6 +79,11 @@ def forecast_next_day(readings: DataFrame, first_test_day: date) -> DataFrame:
     )
 
 
+def _tamed(difference: str) -> str:
+    """Limit a temperature difference to 100 °F, so that no absurd reading can dominate a fit."""
+    return f"least(greatest({difference}, -100), 100)"
+
+
 def _split(dated: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
     is_test = F.col("obs_date") >= first_test_day
     return dated.where(~is_test), dated.where(is_test)

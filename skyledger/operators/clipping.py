@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.moments import moments_of_tally, statistics_of_moments
-from skyledger.plans.lookup import lookup
+from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import materialize
 
 # Values this close to the limit stay, so that rounding never decides what is removed.
@@ -34,8 +34,9 @@ def sigma_clip(
     large = materialize(sizes.where(F.col("n") > max_local_rows))
     if large.isEmpty():
         return _clip_in_tasks(values, keys, sigmas)
-    small_groups = _clip_in_tasks(lookup(values, large, keys, "left_anti"), keys, sigmas)
-    large_groups = _clip_in_passes(lookup(values, large, keys, "left_semi"), keys, sigmas)
+    is_large = Lookup(large, keys)
+    small_groups = _clip_in_tasks(is_large.join(values, "left_anti"), keys, sigmas)
+    large_groups = _clip_in_passes(is_large.join(values, "left_semi"), keys, sigmas)
     return small_groups.unionByName(large_groups.join(large, keys))
 
 
@@ -51,13 +52,15 @@ def _clip_in_passes(values: DataFrame, keys: list[str], sigmas: float) -> DataFr
         if unsettled.isEmpty():
             result = reduce(DataFrame.unionByName, settled)
             return result.select(*keys, F.col("n").alias("n_kept"), "mean", "stddev")
-        kept = lookup(left, unsettled, keys, "inner").where(F.expr("abs(value - mean)") <= reach)
-        left = materialize(kept.select(*keys, "value", "n"))
+        compared = Lookup(unsettled, keys).join(left, "inner")
+        kept = compared.where(F.expr("abs(value - mean)") <= reach)
+        left = materialize(kept.select(left.columns))
 
 
 def _clip_in_tasks(values: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
     groups = values.groupBy(*keys).agg(F.collect_list("value").alias("values"))
-    schema = f"{values.select(*keys).schema.toDDL()}, n long, n_kept long, mean double, stddev double"
+    key_columns = values.select(*keys).schema.toDDL()
+    schema = f"{key_columns}, n bigint, n_kept bigint, mean double, stddev double"
     return groups.mapInArrow(partial(_clip_batches, sigmas=sigmas), schema)
 
 

@@ -1,9 +1,12 @@
 """Which stations and days stand behind the statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.selection import complete_rows, with_periods
+from skyledger.schema import MEASURES
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -59,8 +62,19 @@ def estimate_station_counts(dated: DataFrame) -> DataFrame:
     )
 
 
+def sensor_coverage(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """For each station and ``measure``: the station's ``n_rows``, and the ``n_values`` in them."""
+    counts = (
+        readings.where(F.col("station").isNotNull())
+        .groupBy("station")
+        .agg(F.count("*").alias("n_rows"), *[F.count(name).alias(name) for name in measures])
+    )
+    long_form = counts.unpivot(["station", "n_rows"], list(measures), "measure", "n_values")
+    return long_form.select("station", "measure", "n_rows", "n_values")
+
+
 def year_contents(stored: DataFrame, measure: str) -> DataFrame:
-    """Per year of a year table: its files, rows and span of dates, and a measure's count and mean."""
+    """Per year of a year table: its files, rows and dates, and a measure's count and mean."""
     return stored.groupBy("year").agg(
         F.count_distinct("url").alias("n_files"),
         F.count("*").alias("n_rows"),

@@ -80,9 +80,9 @@ def compare_intervals(
 
     ``distance`` is the exact two-sample Kolmogorov-Smirnov statistic, null if a side is empty.
     """
-    sided = with_dates(observations).withColumns({"in_early": within(early), "in_late": within(late)})
+    sides = {"in_early": within(early), "in_late": within(late)}
     counts = (
-        tally(sided, measures, ["in_early", "in_late"])
+        tally(with_dates(observations).withColumns(sides), measures, list(sides))
         .where("value IS NOT NULL AND (in_early OR in_late)")
         .groupBy("measure", "value")
         .agg(F.expr("sum(if(in_early, n, 0)) AS early"), F.expr("sum(if(in_late, n, 0)) AS late"))

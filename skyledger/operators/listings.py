@@ -1,4 +1,4 @@
-"""From an archive's address to the files it offers: one listing page per year, one link per file."""
+"""From an archive's address to its files: one listing page per year, one link per file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ LAST_YEAR = 1937
 def listing_urls(
     roots: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """The ``url`` of the listing for every distinct ``base_url`` and ``year``, both ends included."""
+    """The listing's ``url`` for every distinct ``base_url`` and ``year``, both ends included."""
     if first_year > last_year:
         raise ValueError(f"the first year, {first_year}, lies after the last, {last_year}")
     years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
     listings = roots.select("base_url").distinct().select("base_url", years)
-    return listings.withColumn("url", F.concat("base_url", F.col("year").cast("string"), F.lit("/")))
+    return listings.withColumn("url", F.expr("base_url || string(year) || '/'"))
 
 
 def listing_links(pages: DataFrame, skip: int = HEADING_ROWS) -> DataFrame:

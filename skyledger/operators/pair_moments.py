@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.plans.chunks import in_chunks
 from skyledger.plans.date_blocks import BLOCK_KEYS, BLOCK_SIZES, day_number
 from skyledger.schema import MEASURES
 
-# What a task holds at a time: input rows, and summaries that it has not yet handed on.
-CHUNK_ROWS = 250_000
+# A task hands its summaries on early if it comes to hold more than this.
 MAX_HELD_SUMMARIES = 2_000_000
 
 
@@ -119,7 +119,7 @@ def _summarise_partition(
     batches: Iterable[pa.RecordBatch], block_sizes: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     held: dict[int, _Summaries] = {}
-    for chunk in _chunks(batches):
+    for chunk in in_chunks(batches):
         for pair, daily in _daily_summaries(chunk):
             held[pair] = _merge([held[pair], daily]) if pair in held else daily
         if sum(len(daily.n) for daily in held.values()) > MAX_HELD_SUMMARIES:
@@ -128,17 +128,6 @@ def _summarise_partition(
     yield from _block_batches(held, block_sizes)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= CHUNK_ROWS:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _daily_summaries(chunk: pa.Table) -> Iterator[tuple[int, _Summaries]]:
     days, *values = (column.to_numpy() for column in chunk.sort_by("day").columns)
     present = [~np.isnan(column) for column in values]

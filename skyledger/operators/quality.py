@@ -2,16 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.statistics import sample_stddev
 from skyledger.operators.climate import station_values
 from skyledger.operators.selection import period_keys, with_dates, with_periods
 from skyledger.operators.tally import tally_cells
-from skyledger.plans.lookup import lookup
+from skyledger.plans.lookup import Lookup
 from skyledger.schema import MEASURES
 
+# Pairs of measures of which the first cannot exceed the second on the same day.
+ORDERED_MEASURES = (
+    ("temp_min", "temp_mean"),
+    ("temp_mean", "temp_max"),
+    ("dewp", "temp_mean"),
+    ("wdsp", "mxspd"),
+    ("mxspd", "gust"),
+)
+
 
 def cell_quality(
     observations: DataFrame, by: str = "year", measures: Sequence[str] = MEASURES
@@ -35,10 +44,10 @@ def cell_quality(
 def station_day_duplicates(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Station-days with several rows; ``n_versions`` is 1 if those all report the same values."""
     day = ["station", "obs_date"]
-    versions = readings.dropna(subset=day).groupBy(*day, *measures).agg(F.count("*").alias("copies"))
+    versions = readings.dropna(subset=day).groupBy(*day, *measures).count()
     return (
         versions.groupBy(*day)
-        .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"))
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
         .where("n_rows > 1")
     )
 
@@ -55,7 +64,48 @@ def seasonal_outliers(readings: DataFrame, measure: str, limit: float = 3.0) ->
         .agg(F.avg("value").alias("mean"), sample_stddev("value").alias("stddev"))
         .where("stddev > 0")
     )
-    scored = lookup(values, normals, season, "inner").selectExpr(
-        "station", "obs_date", "value", "(value - mean) / stddev AS z"
-    )
+    compared = Lookup(normals, season).join(values, "inner")
+    scored = compared.selectExpr("station", "obs_date", "value", "(value - mean) / stddev AS z")
     return scored.where(F.abs("z") > limit)
+
+
+def contradictions(readings: DataFrame, by: str = "year") -> DataFrame:
+    """Per period and pair of ``ORDERED_MEASURES``: the rows with both, and those out of order."""
+    keys = period_keys(by)
+    checks = [
+        F.struct(
+            F.lit(lower).alias("lower"),
+            F.lit(upper).alias("upper"),
+            F.regr_count(lower, upper).alias("n_checked"),
+            F.count_if(F.col(lower) > F.col(upper)).alias("n_violations"),
+        )
+        for lower, upper in ORDERED_MEASURES
+    ]
+    periods = with_periods(readings).groupBy(*keys).agg(F.array(*checks).alias("checks"))
+    return periods.select(*keys, F.inline("checks"))
+
+
+def stuck_runs(readings: DataFrame, measure: str, min_days: int = 5) -> DataFrame:
+    """Runs of ``min_days`` or more consecutive days on which a station reported just one ``value``.
+
+    A day without a value, or with two different ones, ends a run.
+    """
+    days = (
+        station_values(readings, measure)
+        .groupBy("station", "obs_date")
+        .agg(F.min("value").alias("value"), F.max("value").alias("highest"))
+        .where("value = highest")
+    )
+    # Among the days with one value, date and position advance together exactly within a run.
+    position = F.row_number().over(Window.partitionBy("station", "value").orderBy("obs_date"))
+    return (
+        days.withColumn("run", F.unix_date("obs_date") - position)
+        .groupBy("station", "value", "run")
+        .agg(
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            F.count("*").alias("n_days"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .select("station", "first_date", "last_date", "n_days", "value")
+    )

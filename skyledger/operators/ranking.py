@@ -1,16 +1,23 @@
 """Positions in sorted order: whole sorted columns, and each year's extremes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.plans.chunks import in_chunks
 from skyledger.plans.ordering import running_totals
-from skyledger.plans.reuse import fence
 from skyledger.schema import MEASURES
 
 MAX_SLICE_ROWS = 4_000_000
 
+_STATION_DAY = ["station", "obs_date"]
+_CONTENDERS = "measure string, year int, side string, station string, obs_date date, value double"
+
 
 def sort_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort each column on its own, nulls first, and line them up by ``pos``, counted from 1.
@@ -64,57 +71,52 @@ def extreme_days(
 
     A repeated row counts once. Ties go to the earlier date, then to the smaller station.
 
-    A first pass keeps only each day's extremes. The ``count``-th best of those days is a bar that
-    every winner must reach, so the second pass ranks a sliver of the rows instead of sorting all.
+    Each task first picks the winners among its own rows, so only those are shuffled and ranked.
     """
-    with_station = readings.where(F.col("station").isNotNull())
-    contest = ["place", "year", "side"]
-
-    daily = with_station.groupBy("obs_date").agg(
-        F.array(*[F.min(name) for name in measures]).alias("low"),
-        F.array(*[-F.max(name) for name in measures]).alias("high"),
-    )
-    # Scores are negated on the high side, so that on both sides the smallest score wins.
-    daily_best = (
-        fence(daily)
-        .unpivot("obs_date", ["low", "high"], "side", "scores")
-        .select("*", F.year("obs_date").alias("year"), F.posexplode("scores").alias("place", "score"))
-        .dropna(subset=["obs_date", "score"])
+    rows = readings.select("station", "obs_date", *measures)
+    contenders = rows.mapInArrow(partial(_local_winners, count=count), _CONTENDERS).distinct()
+    contest = Window.partitionBy("measure", "year", "side").orderBy(
+        F.expr("if(side = 'low', value, -value)"), "obs_date", "station"
     )
-    day_rank = F.row_number().over(Window.partitionBy(*contest).orderBy("score", "obs_date"))
-    bar = F.struct("score", "obs_date")
-    bars = (
-        daily_best.withColumn("rank", day_rank)
-        .where(F.col("rank") == count)
-        .groupBy("place", "year")
-        .agg(*[F.max(F.when(F.col("side") == s, bar)).alias(f"{s}_bar") for s in ("low", "high")])
+    ranked = contenders.withColumn("rank", F.row_number().over(contest))
+    return ranked.where(F.col("rank") <= count).select(
+        "measure", "year", "side", "rank", "station", "obs_date", "value"
     )
 
-    values = with_station.select(
-        "station",
-        "obs_date",
-        F.year("obs_date").alias("year"),
-        F.posexplode(F.array(*measures)).alias("place", "value"),
-    ).dropna(subset=["obs_date", "value"])
-    reaches_bar = F.expr(
-        "bar IS NULL OR score < bar.score OR (score = bar.score AND obs_date <= bar.obs_date)"
-    )
-    candidates = (
-        values.join(F.broadcast(bars), ["place", "year"], "left")
-        .selectExpr(
-            "*", "stack(2, 'low', value, low_bar, 'high', -value, high_bar) AS (side, score, bar)"
-        )
-        .where(reaches_bar)
-        .select(*contest, "score", "obs_date", "station", "value")
-        .distinct()
+
+def _local_winners(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    placed = pc.field("station").is_valid() & pc.field("obs_date").is_valid()
+    for chunk in in_chunks(batches):
+        rows = chunk.filter(placed).sort_by([("obs_date", "ascending"), ("station", "ascending")])
+        years = pc.year(rows["obs_date"]).to_numpy()
+        for year, start, size in zip(*np.unique(years, return_index=True, return_counts=True)):
+            yield from _year_winners(rows.slice(start, size), year, count).to_batches()
+
+
+def _year_winners(rows: pa.Table, year: int, count: int) -> pa.Table:
+    """The winners among one year's rows, which come in the order that breaks ties."""
+    station, day = (pc.rank(rows[key], tiebreaker="dense").to_numpy() for key in _STATION_DAY)
+    station_day = day * len(rows) + station
+    winners = []
+    for measure in rows.drop_columns(_STATION_DAY).column_names:
+        values = rows[measure].to_numpy()
+        for side, signed in (("low", values), ("high", -values)):
+            scores = np.where(np.isnan(values), np.inf, signed)
+            for _ in range(count):
+                best = scores.argmin()
+                if scores[best] == np.inf:
+                    break
+                winners.append((measure, side, best, values[best]))
+                scores[(station_day == station_day[best]) & (values == values[best])] = np.inf
+    measure, side, row, value = zip(*winners) if winners else [()] * 4
+    chosen = rows.take(pa.array(row, pa.int64()))
+    return pa.table(
+        {
+            "measure": measure,
+            "year": np.full(len(row), year, np.int32),
+            "side": side,
+            "station": chosen["station"],
+            "obs_date": chosen["obs_date"],
+            "value": value,
+        }
     )
-    rank = F.row_number().over(Window.partitionBy(*contest).orderBy("score", "obs_date", "station"))
-    return candidates.select(
-        F.lit(list(measures))[F.col("place")].alias("measure"),
-        "year",
-        "side",
-        rank.alias("rank"),
-        "station",
-        "obs_date",
-        "value",
-    ).where(F.col("rank") <= count)

@@ -14,7 +14,7 @@ from skyledger.functions.statistics import least_squares_line, line_at
 from skyledger.operators.pair_moments import overall_pair_moments, with_lines, with_pair
 from skyledger.operators.selection import complete_pairs, with_periods
 from skyledger.plans.literals import literal_rows
-from skyledger.plans.lookup import lookup
+from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import materialize
 from skyledger.schema import MEASURES
 
@@ -132,8 +132,7 @@ def fill_from_station_lines(readings: DataFrame, x: str, y: str) -> DataFrame:
         "station": line_at(F.col(x)),
         "overall": prediction(fits.where("is_overall"), x),
     }
-    source = F.coalesce(*[F.when(v.isNotNull(), name) for name, v in choices.items()], F.lit("none"))
-    filled = lookup(rows, station_lines, ["gap_at"]).withColumns(
-        {y: F.coalesce(*choices.values()), "source": source}
-    )
+    sources = [F.when(value.isNotNull(), name) for name, value in choices.items()]
+    filling = {y: F.coalesce(*choices.values()), "source": F.coalesce(*sources, F.lit("none"))}
+    filled = Lookup(station_lines, ["gap_at"]).join(rows).withColumns(filling)
     return filled.select(*readings.columns, "source")

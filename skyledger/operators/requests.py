@@ -18,7 +18,7 @@ from skyledger.operators.pair_moments import (
 )
 from skyledger.operators.regression import lines_between
 from skyledger.plans.date_blocks import BLOCK_KEYS, answer_ranges, day_number, in_every_block
-from skyledger.plans.lookup import lookup
+from skyledger.plans.lookup import Lookup
 from skyledger.schema import MEASURES
 
 
@@ -61,8 +61,8 @@ def predict_requests_in_intervals(
 
     A null id, like null interval text, selects all rows.
     """
-    usable = with_interval_bounds(intervals).select("interval_id", "form", "begin_date", "end_date")
-    bounded = lookup(requests, usable, ["interval_id"])
+    bounds = with_interval_bounds(intervals).select("interval_id", "form", "begin_date", "end_date")
+    bounded = Lookup(bounds, ["interval_id"]).join(requests)
     has_selection = F.col("interval_id").isNull() | (F.col("form") != "invalid")
     questions = with_pair(bounded, "predictor_name", "target_name").withColumn(
         "pair", F.when(has_selection, F.col("pair"))

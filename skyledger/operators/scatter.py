@@ -3,7 +3,6 @@
 Everything here uses the rows that have both values and calls them ``x`` and ``y``.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.bins import DEFAULT_BINS, Bins, bin_range
 from skyledger.operators.ranking import sort_columns
 from skyledger.operators.selection import complete_pairs
-from skyledger.plans.reuse import fence
+from skyledger.plans.reuse import fence, materialize
 
 
 def scatter_points(readings: DataFrame, x: str, y: str) -> DataFrame:
@@ -74,11 +73,14 @@ def sample_pairs(
 
     Each row draws a ticket by hashing ``row_id``, which must tell copies of a row apart, and the
     lowest tickets win. The sample therefore depends neither on partitioning nor on task retries.
-    Only tickets that can win go on to the final sort: about ``size``, with a margin of more than
-    ten standard deviations.
+    Only rows with tickets below a bar are parsed and sorted. The bar starts where a few times
+    ``size`` rows pass and is raised until enough of them are complete pairs.
     """
-    pairs = complete_pairs(readings, x, y, [*keep, row_id])
-    population = complete_pairs(readings, x, y).agg(F.count("*")).scalar()
-    drawn = pairs.withColumn("ticket", F.xxhash64(F.lit(seed), *pairs.columns) / 2.0**64 + 0.5)
-    hopeful = drawn.where(F.col("ticket") * population <= size + 10 * math.sqrt(size) + 100)
-    return hopeful.select(*keep, "x", "y", "ticket").orderBy("ticket").limit(size).drop("ticket")
+    drawn = readings.withColumn("ticket", F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5)
+    bar = 3 * size / max(readings.count(), 1)
+    while True:
+        below = drawn.where(F.col("ticket") <= bar)
+        hopeful = materialize(complete_pairs(below, x, y, [*keep, "ticket"]))
+        if bar >= 1 or hopeful.count() >= size:
+            return hopeful.orderBy("ticket").limit(size).drop("ticket")
+        bar *= 10

@@ -5,13 +5,11 @@
 cannot be used has a ``problem`` instead, and its text in ``line``. A refused file is one such line.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import (
-    LINE_END,
+    all_lines,
     field_text,
     first_line,
     header_verdict,
@@ -25,30 +23,22 @@ from skyledger.schema import HEADER_NAMES, MEASURES, TEXT_COLUMNS
 LINE_COLUMNS = ("line_number", "problem", "line")
 
 
-def standard_lines(files: DataFrame) -> DataFrame:
-    """Split files that have exactly the standard header and refuse all others."""
-    return _without_headers(_split_standard(files))
+def file_lines(files: DataFrame, by_name: bool = False) -> DataFrame:
+    """Split the files into lines, refusing those without exactly the standard header.
 
+    With ``by_name``, each file's own header places its columns, in whatever order they come. Such
+    a header must name ``DATE`` and no column twice. Unknown columns are ignored and absent ones
+    are null.
+    """
+    return _split(files, by_name).where("line_number > 1 OR problem IS NOT NULL")
 
-def lines_by_name(files: DataFrame) -> DataFrame:
-    """Split files by the names in their own headers, in whatever order those come.
 
-    A header must name ``DATE`` and no column twice. Unknown columns are ignored; absent ones are
-    null.
-    """
-    names = F.col("names")
-    usable = F.array_contains(names, HEADER_NAMES["obs_date"]) & (F.array_distinct(names) == names)
-    found = F.array(*[F.array_position(names, name) - 1 for name in HEADER_NAMES.values()])
-    headed = files.withColumn("names", raw_fields(first_line(F.col("body"))))
-    checked = headed.withColumns(
-        {
-            "verdict": header_verdict(F.col("body"), usable),
-            "width": F.size(names),
-            "places": found.cast("array<int>"),
-        }
-    ).drop("names")
-    places = {name: F.col("places")[place] for place, name in enumerate(TEXT_COLUMNS)}
-    return _without_headers(_split(checked, files.drop("body").columns, F.col("width"), places))
+def has_usable_header(by_name: bool = False) -> Column:
+    """Whether ``file_lines`` reads a file rather than refusing it."""
+    if not by_name:
+        return is_sound(F.col("body"))
+    names = _header_names()
+    return F.array_contains(names, HEADER_NAMES["obs_date"]) & (F.array_distinct(names) == names)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -90,7 +80,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         "n_undated": whole & F.col("obs_date").isNull(),
         "n_misfiled": F.year("obs_date") != F.col("file_year"),
     }
-    lines = with_dates(_split_standard(files.select("url", "file_year", "body")))
+    lines = with_dates(_split(files.select("url", "file_year", "body"), by_name=False))
     verdict = F.coalesce(F.when(is_first, F.col("problem")), F.lit("sound")).alias("verdict")
     counts = lines.groupBy("url", verdict).agg(*[F.count_if(t).alias(n) for n, t in tests.items()])
     return counts.withColumns({n: F.when(F.col("verdict") == "sound", F.col(n)) for n in tests})
@@ -100,31 +90,40 @@ def _file_columns(lines: DataFrame) -> list[str]:
     return lines.columns[: lines.columns.index("line_number")]
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_number > 1 OR problem IS NOT NULL")
-
+def _header_names() -> Column:
+    return raw_fields(first_line(F.col("body")))
 
-def _split_standard(files: DataFrame) -> DataFrame:
-    body = F.col("body")
-    checked = files.withColumn("verdict", header_verdict(body, is_sound(body)))
-    places = {name: F.lit(place) for place, name in enumerate(TEXT_COLUMNS)}
-    return _split(checked, files.drop("body").columns, F.lit(len(TEXT_COLUMNS)), places)
 
-
-def _split(
-    checked: DataFrame, file_columns: list[str], width: Column, places: Mapping[str, Column]
-) -> DataFrame:
-    """Every file's first line and, where its ``verdict`` is sound, its other non-empty lines."""
+def _split(files: DataFrame, by_name: bool) -> DataFrame:
+    """Every file's first line and, unless the file is refused, its other non-empty lines."""
     body, sound = F.col("body"), F.col("verdict") == "sound"
-    texts = F.when(sound, F.split(body, LINE_END)).otherwise(F.array(first_line(body)))
-    lines = checked.select("*", F.posexplode(texts).alias("index", "line")).drop("body")
-    split = lines.where("index = 0 OR line != ''").withColumn("fields", raw_fields(F.col("line")))
-    whole = F.when(sound & (F.size("fields") == width), F.col("fields"))
-    problem = F.when(~sound, F.col("verdict")).when(F.col("fields").isNull(), "broken_line")
-    return fence(split.withColumn("fields", whole)).select(
+    names = _header_names() if by_name else F.lit(list(HEADER_NAMES.values()))
+    places = [F.array_position("names", name).cast("int") - 1 for name in HEADER_NAMES.values()]
+    layouts = files.withColumn("names", names).withColumns(
+        {
+            "verdict": header_verdict(body, has_usable_header(by_name)),
+            "width": F.size("names"),
+            "places": F.array(*places),
+        }
+    )
+    texts = F.when(sound, all_lines(body)).otherwise(F.array(first_line(body)))
+    lines = (
+        layouts.select("*", F.posexplode(texts).alias("index", "line"))
+        .where("index = 0 OR line != ''")
+        .withColumn("fields", raw_fields(F.col("line")))
+    )
+    file_columns = files.drop("body").columns
+    whole = sound & (F.size("fields") == F.col("width"))
+    checked = lines.select(
         *file_columns,
         (F.col("index") + 1).alias("line_number"),
-        problem.alias("problem"),
+        F.when(whole, None).when(sound, "broken_line").otherwise(F.col("verdict")).alias("problem"),
         "line",
-        *[field_text(F.get("fields", place)).alias(name) for name, place in places.items()],
+        F.when(whole, F.col("fields")).alias("fields"),
+        "places",
     )
+    cells = [
+        field_text(F.expr(f"get(fields, places[{column}])")).alias(name)
+        for column, name in enumerate(TEXT_COLUMNS)
+    ]
+    return fence(checked).select(*file_columns, *LINE_COLUMNS, *cells)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.lookup import lookup
+from skyledger.plans.lookup import Lookup
 
 BLOCK_SIZES = tuple(8**level for level in range(6))
 BLOCK_KEYS = ("block_size", "block_index")
@@ -55,8 +55,8 @@ def answer_ranges(
     )
     by = [*keys, *RANGE_KEYS]
     tiles = _tiles(ranged.select(*by).distinct())
-    answers = merge(lookup(tiles, blocks, [*keys, *BLOCK_KEYS], "inner"), by)
-    return lookup(ranged, answers, by).drop(*RANGE_KEYS)
+    answers = merge(Lookup(blocks, [*keys, *BLOCK_KEYS]).join(tiles, "inner"), by)
+    return Lookup(answers, by).join(ranged).drop(*RANGE_KEYS)
 
 
 def _tiles(ranges: DataFrame) -> DataFrame:

@@ -13,29 +13,36 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table``; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+class Lookup:
+    """A table that is computed and measured once, and can then be joined to any rows.
 
-    The table is computed at once and measured. If it is small it is broadcast and ``rows`` are not
-    shuffled at all. Otherwise only rows with ordinary keys are shuffled: those with a frequent or
-    null key stay where they are and meet a broadcast of just their entries.
+    If it is small it is broadcast, and the rows are not shuffled at all. Otherwise only rows with
+    ordinary keys are shuffled: those with a frequent or null key stay where they are and meet a
+    broadcast of just their entries.
     """
-    keys = list(keys)
-    table = materialize(table)
-    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), keys, how)
-
-    by_frequency = rows.groupBy(*keys).count().orderBy(F.desc("count"))
-    hot_keys = materialize(by_frequency.limit(HOT_KEYS).select(*keys, F.lit(True).alias("_hot")))
-    hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")
-
-    marked = rows.join(F.broadcast(hot_keys), keys, "left")
-    stays = F.col("_hot").isNotNull()
-    for key in keys:
-        stays |= F.col(key).isNull()
-    in_place = marked.where(stays).drop("_hot").join(F.broadcast(hot_entries), keys, how)
-    shuffled = marked.where(~stays).drop("_hot").join(table.hint("merge"), keys, how)
-    return in_place.unionByName(shuffled)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._table = materialize(table)
+        self._is_small = _size_in_bytes(self._table) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join with ``rows`` on the left: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+        keys, table = self._keys, self._table
+        if self._is_small:
+            return rows.join(F.broadcast(table), keys, how)
+
+        most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+        hot_keys = materialize(most_frequent.select(*keys, F.lit(True).alias("_hot")))
+        hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")
+
+        marked = rows.join(F.broadcast(hot_keys), keys, "left")
+        stays = F.col("_hot").isNotNull()
+        for key in keys:
+            stays |= F.col(key).isNull()
+        in_place = marked.where(stays).drop("_hot").join(F.broadcast(hot_entries), keys, how)
+        shuffled = marked.where(~stays).drop("_hot").join(table.hint("merge"), keys, how)
+        return in_place.unionByName(shuffled)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -77,7 +77,8 @@ FETCH_FILES_SQL = f"""
            if(ok, NULL, coalesce('HTTP status ' || status, 'no answer')) AS error
     FROM (SELECT DISTINCT url FROM ({FILE_MANIFEST_SQL})) LEFT JOIN {sql.FETCHED} USING (url)
     LEFT JOIN (SELECT url, arg_max(http_status, attempt) AS last_status FROM file_responses
-               WHERE attempt BETWEEN 1 AND 3 AND http_status IS NOT NULL GROUP BY url) USING (url)"""
+               WHERE attempt BETWEEN 1 AND 3 AND http_status IS NOT NULL GROUP BY url)
+    USING (url)"""
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import local_archive, observations, recorded_files
 from skyledger.schema import HEADER_NAMES, MEASURES, STANDARD_HEADER, TEXT_COLUMNS
 from skyledger.sources.datasets import read_dataset
-from skyledger.sources.observations import export_by_year, read_export
+from skyledger.sources.observations import export_by_year, quarantine, read_export
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files of the year folders as one table of text; files with another header are refused."""
-    rows = scan_archive(spark, local_archive(spark, data_dir), report=scratch_folder(spark, "report"))
-    return rows.drop("url")
+    root, report = local_archive(spark, data_dir), scratch_folder(spark, "report")
+    return scan_archive(spark, root, report=report).drop("url")
 
 
 CSV_SCAN_SQL = f"""
@@ -71,6 +71,21 @@ CSV_TO_YEAR_TABLE_SQL = f"""
     FROM {sql.file_readings("station_files")} WHERE obs_date IS NOT NULL"""
 
 
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What that load set aside: each refused file and each broken or undated line, and why."""
+    table = scratch_folder(spark, "table")
+    load_archive(spark, local_archive(spark, data_dir), table)
+    return quarantine(spark, table, "load").read().select("url", "problem", "line")
+
+
+LOAD_QUARANTINE_SQL = f"""
+    SELECT url, if(whole, 'undated_line', 'broken_line') AS problem, line
+    FROM {sql.sound_lines("station_files")} WHERE NOT whole OR {sql.day("obs_date")} IS NULL
+    UNION ALL SELECT url, if(is_empty, 'empty', 'bad_header'), line
+    FROM {sql.numbered_lines("(SELECT *, body = '' AS is_empty FROM station_files)")}
+    WHERE line_number = 1 AND header <> '{STANDARD_HEADER}'"""
+
+
 def write_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations written as headed CSV in one folder per year, and read back."""
     path = scratch_folder(spark, "export")

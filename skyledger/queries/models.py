@@ -21,7 +21,8 @@ def robust_line_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_measure_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model of temperature from dew point, pressure, visibility and wind."""
-    return fit_linear_model(readings(spark, data_dir), "temp_mean", ["dewp", "slp", "visib", "wdsp"])
+    predictors = ["dewp", "slp", "visib", "wdsp"]
+    return fit_linear_model(readings(spark, data_dir), "temp_mean", predictors)
 
 
 def station_adjusted_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:

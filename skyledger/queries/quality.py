@@ -47,6 +47,50 @@ OUTLIER_DAYS_SQL = f"""
     QUALIFY min(value) OVER season < max(value) OVER season AND abs(z) > 3"""
 
 
+def contradictions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each year's rows are physically impossible, such as a minimum above the mean."""
+    return quality.contradictions(readings(spark, data_dir), "year")
+
+
+CONTRADICTIONS_BY_YEAR_SQL = f"WITH readings AS {sql.READINGS}" + " UNION ALL ".join(
+    f"""
+    SELECT year, '{lower}' AS lower, '{upper}' AS upper, count({lower} + {upper}) AS n_checked,
+           count(*) FILTER ({lower} > {upper}) AS n_violations
+    FROM readings GROUP BY year"""
+    for lower, upper in quality.ORDERED_MEASURES
+)
+
+
+def stuck_thermometers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of five or more days on which a station's temperature did not change at all."""
+    return quality.stuck_runs(readings(spark, data_dir), "temp_mean", min_days=5)
+
+
+STUCK_THERMOMETERS_SQL = f"""
+    WITH days AS (
+        SELECT station, obs_date, min(value) AS value FROM {sql.STATION_TEMPERATURES}
+        GROUP BY station, obs_date HAVING count(DISTINCT value) = 1),
+    marked AS (
+        SELECT *, (lag(obs_date) OVER record = obs_date - 1 AND lag(value) OVER record = value)
+                  IS NOT TRUE AS starts_run
+        FROM days WINDOW record AS (PARTITION BY station ORDER BY obs_date))
+    SELECT station, min(obs_date) AS first_date, max(obs_date) AS last_date, count(*) AS n_days,
+           value
+    FROM (SELECT *, count_if(starts_run) OVER (PARTITION BY station ORDER BY obs_date) AS run
+          FROM marked)
+    GROUP BY station, run, value HAVING n_days >= 5"""
+
+
+def station_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each station has of each measure, which shows the sensors that it lacks."""
+    return coverage.sensor_coverage(readings(spark, data_dir))
+
+
+STATION_SENSOR_COVERAGE_SQL = f"""
+    SELECT station, measure, count(*) AS n_rows, count(value) AS n_values
+    FROM {sql.VALUES} WHERE station IS NOT NULL GROUP BY station, measure"""
+
+
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span that each station covers and its longest gap, to help choose an interval."""
     return coverage.station_coverage(dated(spark, data_dir))

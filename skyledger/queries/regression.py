@@ -48,7 +48,8 @@ def ols_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 OLS_ALL_PAIRS_SQL = f"""
     SELECT predictor, target, {sql.line("x", "y")},
            CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) ** 2 END AS r2
-    FROM (SELECT measure AS predictor, unnest({sql.MEASURE_LIST}) AS target FROM {sql.MEASURE_NAMES})
+    FROM (SELECT measure AS predictor, unnest({sql.MEASURE_LIST}) AS target
+          FROM {sql.MEASURE_NAMES})
     LEFT JOIN {sql.MEASURE_PAIRS} USING (predictor, target)
     GROUP BY predictor, target"""
 

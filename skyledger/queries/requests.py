@@ -46,7 +46,8 @@ def ols_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OLS_PREDICT_SQL = f"""
-    SELECT request_id, n, {sql.number("value_text")} AS value, intercept + slope * value AS predicted
+    SELECT request_id, n, {sql.number("value_text")} AS value,
+           intercept + slope * value AS predicted
     FROM prediction_requests
     LEFT JOIN ({OLS_ALL_PAIRS_SQL}) ON predictor = predictor_name AND target = target_name"""
 

@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the ``*_SQL`` statements share.
 
-They favour the most literal reading of each definition over speed and share no patterns or
-formulas with the Spark code, so that agreement between the two means something.
+They favour the most literal reading of each definition over speed and take another route
+than the Spark code wherever there is one, so that agreement between the two means something.
 """
 
 from skyledger.schema import MEASURES, MISSING_CODES, STANDARD_HEADER, TEXT_COLUMNS
@@ -100,7 +100,8 @@ def numbered_lines(files: str) -> str:
     return rf"""(
         SELECT * EXCLUDE (body, lines), lines[1] AS header, unnest(lines) AS line,
                generate_subscripts(lines, 1)::INT AS line_number
-        FROM (SELECT *, string_split(replace(body, e'\r\n', e'\n'), e'\n') AS lines FROM {files}))"""
+        FROM (SELECT *, string_split(replace(body, e'\r\n', e'\n'), e'\n') AS lines
+              FROM {files}))"""
 
 
 def csv_fields(text: str) -> str:

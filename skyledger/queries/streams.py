@@ -35,7 +35,8 @@ def stream_download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DOWNLOAD_PROGRESS_SQL = """
-    SELECT strftime(time_bucket(INTERVAL 10 MINUTES, answered_at), '%Y-%m-%d %H:%M') AS window_start,
+    SELECT strftime(time_bucket(INTERVAL 10 MINUTES, answered_at), '%Y-%m-%d %H:%M')
+               AS window_start,
            count(*) FILTER (http_status = 200) AS n_ok,
            count(*) FILTER (http_status <> 200) AS n_failed,
            count(*) FILTER (http_status IS NULL) AS n_timeout,

@@ -50,7 +50,7 @@ DESCRIBE_BY_YEAR_MONTH_SQL = sql.statistics(sql.VALUES, "measure, year, month")
 
 
 def describe_by_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven statistics of temperature per station and year, the grain of the archive's files."""
+    """The seven statistics of temperature per station and year, the grain of the files."""
     rows = with_periods(readings(spark, data_dir))
     return summary.describe_groups(rows, "temp_mean", ["station", "year"])
 

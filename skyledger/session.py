@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, sized for data that fits on it; ``settings`` take precedence."""
     workers = os.cpu_count() if cores == "*" else cores
     defaults = {

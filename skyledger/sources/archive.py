@@ -1,13 +1,11 @@
 """The local archive: downloaded files, unchanged, in one folder per year.
 
-A file lies at ``<year>/<origin>/<name>``. The origin folder spells out the address of the archive
-it came from, so equal names from different archives do not collide and a file's URL can be read
-off its path. Files placed directly in a year folder are read too; their path serves as their URL.
-
 Tasks do the listing, reading and writing. Spark's own file sources would gather the whole listing
 in one process and pass over empty files, which are exactly what a stopped download leaves.
 """
 
+import hashlib
+import io
 import math
 import posixpath
 import re
@@ -19,54 +17,21 @@ from itertools import batched
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.csv_text import is_sound
 from skyledger.plans.literals import literal_rows
 from skyledger.plans.reuse import materialize
+from skyledger.schema import STANDARD_HEADER
+from skyledger.sources.archive_paths import is_hidden, stored_path, with_origin
 from skyledger.sources.storage import Folder
 
-MAX_NAME_BYTES = 255
+PIECE_BYTES = 4 * 2**20
 BYTES_PER_TASK = 128 * 2**20
 FILES_PER_TASK = 5_000
 FILES_PER_BATCH = 64
-
-# Characters that file systems reject in a name, and first characters that would hide a file.
-_ESCAPED_ANYWHERE = "%/:\0"
-_ESCAPED_FIRST = "._"
-
-# Opens an origin folder that holds a whole URL, one that does not end in ``<year>/<name>``.
-_WHOLE_URL = "%-"
-
-
-def stored_path(url: Column, year: Column, name: Column) -> Column:
-    """Where a file is kept, relative to the archive's root."""
-    year = year.cast("string")
-    ending = F.concat(year, F.lit("/"), name)
-    origin = F.when(
-        url.endswith(ending) & (url != ending), _escape(F.left(url, F.length(url) - F.length(ending)))
-    ).otherwise(F.concat(F.lit(_WHOLE_URL), _escape(url)))
-    return F.concat_ws("/", year, origin, _escape(name))
-
-
-def can_be_stored(path: Column) -> Column:
-    """Whether every part of the path is short enough for common file systems."""
-    return F.forall(F.split(path, "/"), lambda part: F.octet_length(part) <= MAX_NAME_BYTES)
-
-
-def with_origin(files: DataFrame) -> DataFrame:
-    """Add the ``url``, ``file_year`` and ``file_name`` that each relative ``path`` stands for."""
-    path = F.col("path")
-    parts = F.split(path, "/")
-    year, origin, last = parts[0], parts[1], F.element_at(parts, -1)
-    has_origin = F.size(parts) == 3
-    name = F.when(has_origin, _unescape(last)).otherwise(last)
-    url = (
-        F.when(~has_origin, path)
-        .when(origin.startswith(_WHOLE_URL), _unescape(F.substr(origin, F.lit(len(_WHOLE_URL) + 1))))
-        .otherwise(F.concat(_unescape(origin), year, F.lit("/"), name))
-    )
-    return files.withColumns({"url": url, "file_year": year.cast("int"), "file_name": name})
+_BLOCK_BYTES = 2**16
 
 
 def year_folders(spark: SparkSession, root: str) -> list[str]:
@@ -90,8 +55,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: ``path``, ``url``, ``file_year``, ``file_name`` and its text, ``body``.
+    """Every file's ``url``, ``file_year``, ``file_name`` and text (``body``), in ``piece`` 0.
 
+    A file too large for one row is cut at line ends into more pieces, which different tasks read.
+    Each starts with a copy of the file's first line and so can be parsed like a file of its own.
     The set of files is fixed by this call; their contents are read when the result is used.
     """
     folder = Folder(spark, root)
@@ -99,13 +66,31 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     if not folder.exists():
         raise FileNotFoundError(f"no archive at {root}")
     listing = materialize(list_files(spark, root))
-    n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
-    workload = math.ceil(n_files / FILES_PER_TASK + (n_bytes or 0) / BYTES_PER_TASK)
-    tasks = max(workload, spark.sparkContext.defaultParallelism)
-    read = partial(_read_bodies, uri=folder.uri)
-    files = listing.repartition(tasks, "path").mapInArrow(read, "path string, body binary")
-    return with_origin(files).select(
-        "path", "url", "file_year", "file_name", F.col("body").cast("string")
+    pieces = listing.selectExpr(
+        "path", f"explode(sequence(0L, (n_bytes - 1) DIV {PIECE_BYTES})) AS piece"
+    ).repartition(_reading_tasks(listing), "path", "piece")
+    read = partial(_read_pieces, uri=folder.uri, size=PIECE_BYTES)
+    return with_origin(pieces.mapInArrow(read, "path string, piece bigint, body binary")).select(
+        "url", "file_year", "file_name", "piece", F.col("body").cast("string")
+    )
+
+
+def inspect_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file's ``url``, ``path``, ``n_bytes`` and ``sha256``, and whether it is ``complete``.
+
+    A complete file has the standard header and ends with a line end.
+    """
+    if not year_folders(spark, root):
+        schema = "url string, path string, n_bytes bigint, sha256 string, complete boolean"
+        return literal_rows(spark, [], schema)
+    listing = materialize(list_files(spark, root))
+    inspected = listing.repartition(_reading_tasks(listing), "path").mapInArrow(
+        partial(_inspect, uri=Folder(spark, root).uri),
+        "path string, n_bytes bigint, sha256 string, header binary, last_byte binary",
+    )
+    complete = is_sound(F.col("header").cast("string")) & (F.col("last_byte") == b"\n")
+    return with_origin(inspected).select(
+        "url", "path", "n_bytes", "sha256", complete.alias("complete")
     )
 
 
@@ -126,21 +111,10 @@ def unpack_files(files: DataFrame, root: str) -> int:
     return write_files(files.select(path.alias("path"), "body"), root).count()
 
 
-def _code(character: str) -> str:
-    return f"%{ord(character):02X}"
-
-
-def _escape(text: Column) -> Column:
-    for character in _ESCAPED_ANYWHERE:
-        text = F.replace(text, F.lit(character), F.lit(_code(character)))
-    for character in _ESCAPED_FIRST:
-        text = F.regexp_replace(text, rf"\A[{character}]", _code(character))
-    return text
-
-
-def _unescape(text: Column) -> Column:
-    # URL decoding would read a plus sign as a space.
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit(_code("+")))), text)
+def _reading_tasks(listing: DataFrame) -> int:
+    n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
+    workload = math.ceil(n_files / FILES_PER_TASK + (n_bytes or 0) / BYTES_PER_TASK)
+    return max(workload, listing.sparkSession.sparkContext.defaultParallelism)
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -158,21 +132,48 @@ def _expand_folders(
             entries = [
                 {"path": path, "is_folder": not entry.is_file, "n_bytes": entry.size}
                 for entry in found
-                if not re.search(f"/[{_ESCAPED_FIRST}]", path := entry.path.removeprefix(f"{root}/"))
+                if not is_hidden(path := entry.path.removeprefix(f"{root}/"))
             ]
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
-def _read_bodies(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_pieces(
+    batches: Iterable[pa.RecordBatch], uri: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    storage, root = _connect(uri)
+    for batch in batches:
+        for pieces in batched(batch.to_pylist(), FILES_PER_BATCH):
+            for piece in pieces:
+                with io.BufferedReader(storage.open_input_file(f"{root}/{piece['path']}")) as file:
+                    piece["body"] = _lines_from(file, piece["piece"] * size, size)
+            yield pa.RecordBatch.from_pylist(list(pieces))
+
+
+def _lines_from(file: io.BufferedReader, start: int, size: int) -> bytes:
+    """The first line, then the other lines that begin in the ``size`` bytes from ``start``."""
+    header = file.readline()
+    if start > len(header):
+        file.seek(start - 1)
+        file.readline()
+    room = start + size - file.tell()
+    return header + file.read(room - 1) + file.readline() if room > 0 else header
+
+
+def _inspect(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     storage, root = _connect(uri)
 
-    def read(path: str) -> bytes:
-        with storage.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            return stream.readall()
+    def inspect(path: str) -> dict:
+        with io.BufferedReader(storage.open_input_file(f"{root}/{path}")) as file:
+            header = last = file.readline(len(STANDARD_HEADER + "\r\n"))
+            digest = hashlib.sha256(header)
+            while block := file.read(_BLOCK_BYTES):
+                digest.update(block)
+                last = block
+            found = {"path": path, "n_bytes": file.tell(), "sha256": digest.hexdigest()}
+            return found | {"header": header, "last_byte": last[-1:]}
 
     for batch in batches:
-        for paths in batched(batch["path"].to_pylist(), FILES_PER_BATCH):
-            yield pa.record_batch({"path": list(paths), "body": [read(path) for path in paths]})
+        yield pa.RecordBatch.from_pylist([inspect(path) for path in batch["path"].to_pylist()])
 
 
 def _write_bodies(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

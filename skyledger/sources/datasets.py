@@ -44,4 +44,4 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def file_position() -> Column:
     """A row's place in its Parquet file: an identity that does not depend on how tasks split it."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")

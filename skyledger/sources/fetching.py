@@ -41,8 +41,9 @@ _OUTCOME = pa.schema(
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
     """Status and body of one request. The URL's last part is a plain file name and gets escaped."""
     folder, _, name = url.rpartition("/")
+    escaped = f"{folder}/{urllib.parse.quote(name)}"
     try:
-        with urllib.request.urlopen(f"{folder}/{urllib.parse.quote(name)}", timeout=timeout) as reply:
+        with urllib.request.urlopen(escaped, timeout=timeout) as reply:
             return reply.status or OK, reply.read()
     except urllib.error.HTTPError as refusal:
         refusal.close()
@@ -98,7 +99,7 @@ class HttpFetcher:
 
 @dataclass(frozen=True)
 class RecordedFetcher:
-    """Fetch from ``responses``: rows of ``url``, ``attempt`` (from 1), ``http_status`` and ``body``.
+    """Fetch from recorded rows of ``url, attempt, http_status, body``; attempts start at 1.
 
     A try without a row, or with a null status, got no answer.
     """

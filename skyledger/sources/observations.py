@@ -1,6 +1,8 @@
 """The forms in which observations are stored: the typed year table and the CSV export."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,6 +10,8 @@ from skyledger.functions.parsing import iso_date
 from skyledger.schema import HEADER_NAMES, MEASURES, TEXT_COLUMNS
 from skyledger.sources.tables import Table, YearTable
 
+logger = logging.getLogger(__name__)
+
 # A stored row is a reading plus its provenance: the file or the delivery that it came from.
 STORED_SCHEMA = (
     "year int, station string, obs_date date, "
@@ -15,7 +19,7 @@ STORED_SCHEMA = (
     + "url string, file_name string, received_at timestamp_ntz, delivery_id bigint"
 )
 
-# With these settings any text survives a round trip, padding and line breaks included.
+# With these settings any text is read back as written, padding and line breaks included.
 _LOSSLESS_CSV = {
     "header": "true",
     "enforceSchema": "false",
@@ -32,8 +36,17 @@ _LOSSLESS_CSV = {
 def as_stored(readings: DataFrame) -> DataFrame:
     """Give readings the columns of the year table; provenance that they lack is null."""
     stored = StructType.fromDDL(STORED_SCHEMA)
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in stored if f.name not in readings.columns}
-    return readings.withColumns(absent | {"year": F.year("obs_date")}).select(*stored.names)
+    absent = [field for field in stored if field.name not in readings.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return readings.withColumns(nulls | {"year": F.year("obs_date")}).select(*stored.names)
+
+
+def packed_by_year(stored: DataFrame) -> DataFrame:
+    """Shuffle rows from scattered small inputs so that each year is written as well-sized files.
+
+    Small years share a task and a large one is split over many.
+    """
+    return stored.hint("rebalance", "year")
 
 
 def quarantine(spark: SparkSession, table: str, job: str) -> Table:
@@ -41,6 +54,14 @@ def quarantine(spark: SparkSession, table: str, job: str) -> Table:
     return Table(spark, f"{table}/_quarantine/{job}")
 
 
+def set_aside(rejects: DataFrame, table: Table) -> None:
+    """Make ``rejects`` the contents of a report or quarantine table, and warn if there are any."""
+    written = Observation()
+    table.replace(rejects.observe(written, F.count("*").alias("n")))
+    if count := written.get["n"]:
+        logger.warning("%d unusable files or rows are set aside in %s", count, table.path)
+
+
 def export_by_year(observations: DataFrame, path: str) -> None:
     """Write text observations as CSV with the standard header, in one folder per year.
 
@@ -48,7 +69,8 @@ def export_by_year(observations: DataFrame, path: str) -> None:
     holds for them; other years stay.
     """
     rows = observations.select(F.year(iso_date("obs_date")).alias("year"), *TEXT_COLUMNS)
-    _export(observations.sparkSession, path).replace_years(rows.toDF("year", *HEADER_NAMES.values()))
+    headed = rows.toDF("year", *HEADER_NAMES.values())
+    _export(observations.sparkSession, path).replace_years(headed)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._files.isFile(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

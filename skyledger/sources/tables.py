@@ -42,6 +42,10 @@ class Table:
         self._commits = Folder(spark, f"{path}/_commits")
         self._io = {"format": file_format, **(options or {})}
 
+    @property
+    def path(self) -> str:
+        return self._root.path
+
     def exists(self) -> bool:
         return self._has_commit(1)
 
@@ -62,12 +66,12 @@ class Table:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         commit = self._latest()
         if commit.schema is None:
-            raise FileNotFoundError(f"no table at {self._root.path}")
+            raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(commit.schema)
         if not commit.folders:
             return self._spark.createDataFrame([], schema).limit(0)
         rows = self._spark.read.load(
-            self._absolute(commit.folders), schema=schema, basePath=self._root.path, **self._io
+            self._absolute(commit.folders), schema=schema, basePath=self.path, **self._io
         )
         return rows.select(*schema.names)
 
@@ -91,7 +95,7 @@ class Table:
         written = self._write_folders(rows, f"w{uuid.uuid4().hex}")
         kept = keep(base.folders, written)
         if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the rows' columns differ from those of {self._root.path}")
+            raise ValueError(f"the rows' columns differ from those of {self.path}")
         last_batch = max(batch, base.last_batch)
         self._publish(_Commit(base.number + 1, kept + written, rows.schema.jsonValue(), last_batch))
 
@@ -99,7 +103,7 @@ class Table:
         self._commits.create_text(f"{commit.number}.json", json.dumps(asdict(commit)))
 
     def _write_folders(self, rows: DataFrame, write_id: str) -> list[str]:
-        rows.write.save(f"{self._root.path}/write={write_id}", **self._io)
+        rows.write.save(f"{self.path}/write={write_id}", **self._io)
         return [f"write={write_id}"]
 
     def _latest(self) -> _Commit:
@@ -116,7 +120,7 @@ class Table:
         return self._commits.has(f"{number}.json")
 
     def _absolute(self, folders: list[str]) -> list[str]:
-        return [f"{self._root.path}/{folder}" for folder in folders]
+        return [f"{self.path}/{folder}" for folder in folders]
 
 
 class YearTable(Table):
@@ -133,8 +137,7 @@ class YearTable(Table):
         self._write(rows, other_years, -1)
 
     def _write_folders(self, rows: DataFrame, write_id: str) -> list[str]:
-        # Rebalancing packs small years into few files and splits large ones over many tasks.
-        rows.hint("rebalance", "year").withColumn("write", F.lit(write_id)).write.save(
-            self._root.path, mode="append", partitionBy=["year", "write"], **self._io
+        rows.withColumn("write", F.lit(write_id)).write.save(
+            self.path, mode="append", partitionBy=["year", "write"], **self._io
         )
         return self._root.matching(f"year=*/write={write_id}")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.station_files import accepted, rejected, standard_lines, typed_lines
+from skyledger.operators.station_files import accepted, file_lines, rejected, typed_lines
 from skyledger.plans.reuse import cached
-from skyledger.sources.archive import list_files, with_origin
+from skyledger.sources.archive import list_files
+from skyledger.sources.archive_paths import with_origin
 from skyledger.sources.fetching import OK
-from skyledger.sources.observations import as_stored, quarantine
+from skyledger.sources.observations import as_stored, packed_by_year, quarantine
 from skyledger.sources.tables import YearTable
 from skyledger.streaming.outputs import checkpointed, current_rows, keep_changes
 
@@ -37,18 +38,20 @@ def read_progress(spark: SparkSession, target: str) -> DataFrame:
     return current_rows(spark, target, ["window_start"]).orderBy("window_start")
 
 
-def start_file_ingest(files: DataFrame, table: str, every: str | None = None) -> StreamingQuery:
-    """Append the dated lines of each arriving sound file to the year table, exactly once.
+def start_file_ingest(
+    files: DataFrame, table: str, every: str | None = None, by_name: bool = False
+) -> StreamingQuery:
+    """Append the whole, dated lines of each arriving file to the year table, exactly once.
 
     Whatever is refused goes to the table's ``stream`` quarantine. Both tables record the last
-    batch that they took, so a batch that is replayed after a stop is added only where it is missing.
+    batch they took, so one that is replayed after a stop is added only where it is missing.
     """
     spark = files.sparkSession
     routes = [
         (quarantine(spark, table, "stream"), rejected),
-        (YearTable(spark, table), lambda lines: as_stored(accepted(lines))),
+        (YearTable(spark, table), lambda lines: packed_by_year(as_stored(accepted(lines)))),
     ]
-    stream = typed_lines(standard_lines(files))
+    stream = typed_lines(file_lines(files, by_name))
     for destination, share in routes:
         destination.create_if_absent(share(stream).schema)
 
@@ -65,4 +68,4 @@ def read_ingest_rejects(spark: SparkSession, root: str, table: str) -> DataFrame
     """The stream's quarantine, plus the archive's empty files, which Spark's source passes over."""
     empty = with_origin(list_files(spark, root).where("n_bytes = 0"))
     files = empty.select("url", "file_year", "file_name", F.lit("").alias("body"))
-    return quarantine(spark, table, "stream").read().unionByName(rejected(standard_lines(files)))
+    return quarantine(spark, table, "stream").read().unionByName(rejected(file_lines(files)))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.archive import with_origin
+from skyledger.sources.archive_paths import with_origin
 from skyledger.sources.storage import Folder
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -23,10 +23,12 @@ def parquet_stream(
 ) -> DataFrame:
     """The rows of a Parquet file, or of the files in a folder as they appear."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
-    parent, _, name = Folder(spark, path).path.rpartition("/")
-    # The file source takes a single file only if its path is written as a pattern.
-    pattern = f"{parent}/{{{name}}}"
-    return _streaming_session(spark).readStream.schema(schema).options(**limit).parquet(pattern)
+    source = Folder(spark, path)
+    if source.is_file():
+        # The file source takes a single file only if its path is written as a pattern.
+        parent, _, name = source.path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    return _streaming_session(spark).readStream.schema(schema).options(**limit).parquet(path)
 
 
 def archive_stream(

@@ -30,7 +30,7 @@ def keep_whole(aggregate: DataFrame, target: str, every: str | None) -> Streamin
     Table(aggregate.sparkSession, target).create_if_absent(aggregate.schema)
 
     def write(result: DataFrame, batch: int) -> None:
-        Table(result.sparkSession, target).replace(result.hint("rebalance"), batch)
+        Table(result.sparkSession, target).replace(result.repartition(1), batch)
 
     return checkpointed(aggregate, target, every).outputMode("complete").foreachBatch(write).start()
 
@@ -44,7 +44,7 @@ def keep_changes(aggregate: DataFrame, target: str, every: str | None) -> Stream
 
     def write(changes: DataFrame, batch: int) -> None:
         # A batch that is replayed after a stop appends the same rows again, which reading ignores.
-        Table(changes.sparkSession, target).append(_stamped(changes, batch).hint("rebalance"), batch)
+        Table(changes.sparkSession, target).append(_stamped(changes, batch), batch)
 
     return checkpointed(aggregate, target, every).outputMode("update").foreachBatch(write).start()
 

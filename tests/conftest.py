@@ -5,8 +5,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from skyledger.plans import lookup
+from skyledger.plans import chunks, lookup
 from skyledger.session import local_session
+from skyledger.sources import archive
 from tests import odd_tables
 from tests.builders import write_tables
 
@@ -78,5 +79,7 @@ def as_if_large(configure, monkeypatch) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", 100)
+    monkeypatch.setattr(archive, "PIECE_BYTES", 101)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "HOT_KEYS", 2)

@@ -13,7 +13,7 @@ ODD_NUMBERS = [None, "", "   ", "-0.0", "0", "+1.5", ".5", "5.", "1.2e+01", " 12
 NOT_NUMBERS = ["NaN", "-Infinity", "1e999", "1,5", "1.5D", "0x10", "\t5", "5\n", "１２", "-", "."]
 ODD_DATES = [" 1930-03-03 ", "0001-01-01", "1582-10-10", "1932-02-29", "9999-12-31"]
 NOT_DATES = [None, "", "1930-02-30", "1930-3-3", "1930-03", "0000-01-01", "1930-03-03T", "19300303"]
-ODD_LABELS = [None, "", " ", "a", "A", "é", "é", "\U0001f327", "Ａ", 'x "y", z', "\\"]
+ODD_LABELS = [None, "", " ", "a", "A", "é", "e\u0301", "\U0001f327", "Ａ", 'x "y", z', "\\"]
 ODD_TEXTS = [*ODD_LABELS, "two\nlines", "cr\rlf\r\n", '"', '""', "#", " pad ", "\\N", "null"]
 INTERVALS = [
     *[None, "1929-1937", " 1930-1930 ", "1931-1929", "0001-9999", "1950-1960", "1/1/1929-3/3/1930"],
@@ -56,6 +56,7 @@ def _observations(chance: random.Random) -> list[dict]:
         {"station": "stuck", "obs_date": f"1930-01-{day:02}", "temp_mean": "0.1", "dewp": dewp}
         for day, dewp in zip(range(1, 29), [None, 3, 4, 5] * 7)
     ]
+    stuck += [stuck[10] | {"temp_mean": "0.2"}, stuck[0] | {"obs_date": "1930-01-30"}]
     steady = [{"station": "spike", "obs_date": "1929-07-01", "temp_mean": t} for t in [50, 51] * 9]
     copies = [{"station": "001", "obs_date": "1930-03-03", "temp_mean": "31.5", "dewp": "20"}] * 200
     return rows + rows[:20] + stuck + steady + [steady[0] | {"temp_mean": 150}] + copies + [{}, {}]
@@ -76,13 +77,13 @@ def _archives() -> dict[str, list[dict]]:
     good = station_file("001", {"1930-01-01": 30.5, "1930-01-02": 9999.9, "1929-12-31": 28})
     revised = station_file("001", {"1930-01-01": 31.5, "1930-02-02": 33})
     line = csv_line(station="002", obs_date=" 1930-05-05", station_name='É "X", 北', temp_mean=" 1")
+    broken = [" ", line + ",", line[:-3], line[:-1]]
+    bare = [start + "," * 16 for start in (",", "002,1930-05-06", '0"2,1930-05-07', '"0"2,1930')]
+    quotes = csv_line(station='"', obs_date="1930-05-08", latitude=",", sndp='""')
+    commas = csv_line(station=",", obs_date="1930-05-08", latitude=",", longitude=",", sndp=",")
+    long = csv_line(obs_date="1930-05-09", station_name="a\rb\u2028" + '","' * 9_000)
     ragged = "\r\n".join(
-        [
-            *[STANDARD_HEADER, line, line, "", " ", line + ",", line[:-3], line[:-1], STANDARD_HEADER],
-            *["," * 17, "002,1930-05-06" + "," * 16, '0"2,1930-05-07' + "," * 16],
-            *['"0"2,1930-05-07' + "," * 16, csv_line(station='"', obs_date="1930-05-08", sndp='""')],
-            csv_line(obs_date="1930-05-09", station_name="a\rb " + '","' * 9_000),
-        ]
+        [STANDARD_HEADER, line, line, "", *broken, STANDARD_HEADER, *bare, quotes, commas, long]
     )
     swapped = good.replace('"STATION","DATE"', '"DATE","STATION"')
     stored = {
@@ -96,7 +97,7 @@ def _archives() -> dict[str, list[dict]]:
         "blank.csv": "\n" + good,
         "header.csv": STANDARD_HEADER,
         "cr.csv": STANDARD_HEADER + "\r",
-        "marked.csv": "﻿" + good,
+        "marked.csv": "\ufeff" + good,
         "_ragged.csv.gz": ragged,
         ".swapped: 100%.csv": swapped,
         "few.csv": 'TEMP,"DATE",REMARK\n5,1930-01-01,\n6,1930-01-02\n',
@@ -136,11 +137,15 @@ def _archives() -> dict[str, list[dict]]:
     files = [(f"{ROOT}1930/{name}", name, body) for name, body in stored.items()]
     files += [(f"{MIRROR}1930/same.csv", "same.csv", good), ("urn:elsewhere", "same.csv", revised)]
     start = datetime(2024, 3, 10, 1, 50)
+    roots = [ROOT, MIRROR, ROOT]
     return {
-        "archive_roots": [{"root_id": i, "base_url": u} for i, u in enumerate([ROOT, MIRROR, ROOT])],
-        "listing_pages": [{"url": u, "list_year": int(u[-5:-1]), "html": h} for u, h in pages.items()],
+        "archive_roots": [{"root_id": i, "base_url": url} for i, url in enumerate(roots)],
+        "listing_pages": [
+            {"url": url, "list_year": int(url[-5:-1]), "html": html} for url, html in pages.items()
+        ],
         "file_responses": [
-            row | {"answered_at": start + timedelta(minutes=5 * i)} for i, row in enumerate(responses)
+            row | {"answered_at": start + timedelta(minutes=5 * i)}
+            for i, row in enumerate(responses)
         ],
         "station_files": [
             {"url": url, "file_year": 1930, "file_name": name, "body": body}

@@ -100,7 +100,8 @@ def test_percentile_pairs_are_within_their_rank_error(spark, request, folder):
 def test_station_estimates_are_close_to_the_true_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     exact = run_sql(
-        f"""SELECT year, month, count(*), count(DISTINCT station), count(DISTINCT (station, obs_date))
+        f"""SELECT year, month, count(*), count(DISTINCT station),
+                   count(DISTINCT (station, obs_date))
             FROM {sql_parts.READINGS} WHERE station IS NOT NULL AND obs_date IS NOT NULL
             GROUP BY ROLLUP (year, month) ORDER BY year NULLS FIRST, month NULLS FIRST""",
         data_dir,
@@ -138,3 +139,16 @@ def test_copies_of_a_row_are_drawn_independently(spark):
     rows = spark.range(30_000).selectExpr("id", "double(if(id % 3 = 0, 0, id)) AS a", "1D AS b")
     sample = sample_pairs(rows, "a", "b", "id", size=3_000)
     assert sample.where("x = 0").count() == pytest.approx(1_000, abs=100)
+
+
+def test_sample_is_full_even_if_few_rows_have_both_values(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 200 = 0, 1D, NULL) AS a", "1D AS b")
+    assert sample_pairs(rows, "a", "b", "id", size=100).count() == 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [distributions.approx_rank_pairs, distributions.scatter_sample, quality.approx_station_counts],
+)
+def test_no_rows_give_no_estimates(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

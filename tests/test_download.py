@@ -17,6 +17,7 @@ from tests import odd_tables
 from tests.builders import frame, listing_page, sorted_tuples, station_file, tuples
 
 ROOT = "https://weather.example/daily/"
+SILENCE = (None, "")
 COLD = station_file("001", {"1930-01-01": 10})
 WARM = station_file("002", {"1930-01-01": 70})
 
@@ -32,7 +33,7 @@ class Network:
             earlier = log.read_text().split("\n").count(url)
             with log.open("a") as lines:
                 lines.write(f"{url}\n")
-            status, body = [*answers.get(url, [])[earlier:], (None, "")][0]
+            status, body = [*answers.get(url, [])[earlier:], SILENCE][0]
             if status is None:
                 raise TimeoutError(f"nothing within {timeout} seconds")
             return status, body if isinstance(body, bytes) else body.encode()
@@ -65,7 +66,7 @@ def archive(tmp_path) -> Path:
 def test_live_and_recorded_fetchers_follow_the_same_rules(spark, tmp_path):
     responses = odd_tables.tables()["file_responses"]
     recorded = {(r["url"], r["attempt"]): (r["http_status"], r["body"]) for r in responses}
-    answers = {url: [recorded.get((url, n), (None, "")) for n in range(1, 5)] for url, _ in recorded}
+    answers = {url: [recorded.get((url, n), SILENCE) for n in range(1, 5)] for url, _ in recorded}
     requests = spark.createDataFrame([(url,) for url in [*answers, "nowhere"]], "url string")
 
     live = Network(tmp_path / "log", answers).fetch(requests)
@@ -98,8 +99,9 @@ def test_requests_escape_the_name_and_pass_on_timeout_and_status(monkeypatch):
 
 def test_download_stores_successes_unchanged_and_records_failures(roots, archive, tmp_path):
     raw = b"\xff\x00 not text\r"
-    files = {"a.csv": [(503, "busy"), (200, COLD)], "b.gz": [(200, raw)], "c.csv": [(404, "no")] * 9}
-    network = serve(tmp_path / "log", files | {"n" * 300: [(200, COLD)]})
+    files = {"a.csv": [(503, "busy"), (200, COLD)], "b.gz": [(200, raw)]}
+    hopeless = {"c.csv": [(404, "no")] * 9, "n" * 300: [(200, COLD)]}
+    network = serve(tmp_path / "log", files | hopeless)
     download = download_archive(roots, str(archive), 1930, 1931, fetch=network.fetch)
 
     assert on_disk(archive) == {"a.csv": COLD.encode(), "b.gz": raw}
@@ -119,9 +121,11 @@ def test_equal_names_from_two_archives_are_two_files(spark, archive, tmp_path):
     answers = {f"{root}1930/": [(200, listing_page("a.csv"))] for root in bodies}
     answers |= {f"{root}1930/a.csv": [(200, body)] for root, body in bodies.items()}
     roots = frame(spark, "archive_roots", [{"base_url": root} for root in bodies])
-    download_archive(roots, str(archive), 1930, 1930, fetch=Network(tmp_path / "log", answers).fetch)
-    stored = read_files(spark, str(archive)).drop("path")
-    assert sorted_tuples(stored) == sorted((f"{r}1930/a.csv", 1930, "a.csv", b) for r, b in bodies.items())
+    network = Network(tmp_path / "log", answers)
+    download_archive(roots, str(archive), 1930, 1930, fetch=network.fetch)
+    stored = read_files(spark, str(archive)).drop("piece")
+    expected = [(f"{root}1930/a.csv", 1930, "a.csv", body) for root, body in bodies.items()]
+    assert sorted_tuples(stored) == sorted(expected)
 
 
 def test_rerun_overwrites_single_files_and_never_harms_a_stored_copy(roots, archive, tmp_path):
@@ -131,10 +135,10 @@ def test_rerun_overwrites_single_files_and_never_harms_a_stored_copy(roots, arch
     network = serve(tmp_path / "2", second | {"new": [(200, WARM)]})
     download = download_archive(roots, str(archive), 1930, 1930, fetch=network.fetch)
 
-    assert [outcome for _, outcome in sorted_tuples(download.files, "url", "outcome")] == [
-        *["failed", "added", "replaced", "unchanged", "unlisted"]
-    ]
-    expected = dict.fromkeys(first, COLD.encode()) | dict.fromkeys(["revised", "new"], WARM.encode())
+    outcomes = [outcome for _, outcome in sorted_tuples(download.files, "url", "outcome")]
+    assert outcomes == ["failed", "added", "replaced", "unchanged", "unlisted"]
+    bodies = dict.fromkeys(first, COLD) | {"revised": WARM, "new": WARM}
+    expected = {name: body.encode() for name, body in bodies.items()}
     assert on_disk(archive) == expected
 
 

@@ -1,5 +1,7 @@
 """The exploration entry points, the written report and the command line."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,7 +73,12 @@ def test_bad_arguments_are_refused(observations, action, arguments):
 
 @pytest.mark.parametrize(
     "arguments",
-    [("1930", "dewp", "slp", 2), (None, "dew", "slp", 2), (None, "dewp", "", 2), (None, "dewp", "slp", "")],
+    [
+        ("1930", "dewp", "slp", 2),
+        (None, "dew", "slp", 2),
+        (None, "dewp", "", 2),
+        (None, "dewp", "slp", ""),
+    ],
 )
 def test_report_checks_its_arguments_before_writing(observations, tmp_path, arguments):
     with pytest.raises(ValueError):
@@ -86,12 +93,14 @@ def test_rerun_replaces_a_stopped_report(spark, observations, tmp_path):
     write_report(observations, interval, "temp_mean", "visib", 10, target)
 
     chart = chart_prediction(observations, "temp_mean", "visib", 10, interval)
+    describe = partial(describe_measure, observations, "temp_mean", interval=interval)
+    means = partial(chart_means, observations, "temp_mean", interval=interval)
     expected = {
-        "describe_all": describe_measure(observations, "temp_mean", "all", interval),
-        "describe_by_year": describe_measure(observations, "temp_mean", "year", interval),
-        "describe_by_year_month": describe_measure(observations, "temp_mean", "year_month", interval),
-        "mean_by_year": chart_means(observations, "temp_mean", "year", interval),
-        "mean_by_month_of_year": chart_means(observations, "temp_mean", "month_of_year", interval),
+        "describe_all": describe("all"),
+        "describe_by_year": describe("year"),
+        "describe_by_year_month": describe("year_month"),
+        "mean_by_year": means("year"),
+        "mean_by_month_of_year": means("month_of_year"),
         "histogram": chart_histogram(observations, "temp_mean", interval=interval),
         "prediction": chart.line,
         "points": chart.points,
@@ -107,7 +116,8 @@ def test_commands_from_year_folders_to_a_report(run, tmp_path):
     }
     archive, table = write_tree(tmp_path / "archive", tree), tmp_path / "table"
     assert run("means", archive, "TEMP") == [["1929", "40.0"], ["1930", "20.0"]]
-    assert [row[:3] for row in run("load", archive, table)] == [["1929", "1", "2"], ["1930", "1", "1"]]
+    loaded = run("load", archive, table)
+    assert [row[:3] for row in loaded] == [["1929", "1", "2"], ["1930", "1", "1"]]
 
     newer = write_tree(tmp_path / "newer", {"1930/1.csv": station_file("1", {"1930-01-01": 30})})
     run("merge", newer, table)
@@ -124,6 +134,19 @@ def test_commands_from_year_folders_to_a_report(run, tmp_path):
     assert overview[0] == ["all", "0", "3", "30.0"]
 
 
+def test_files_with_extra_columns_can_be_explored_loaded_and_merged(run, tmp_path):
+    def archive(name: str, temperature: int) -> str:
+        body = f'"DATE","TEMP","TEMP_FLAGS"\n"1930-01-01"," {temperature}","4"\n'
+        return write_tree(tmp_path / name, {"1930/1.csv": body})
+
+    table = tmp_path / "table"
+    assert run("means", archive("old", 10), "TEMP") == [["1930", "10.0"]]
+    assert run("load", tmp_path / "old", table) == []
+    run("load", tmp_path / "old", table, "--by-name")
+    run("merge", archive("new", 20), table, "--by-name")
+    assert run("means", table, "TEMP") == [["1930", "20.0"]]
+
+
 def test_a_bad_command_ends_with_a_message(run, tmp_path, capsys):
     archive = write_tree(tmp_path, {"1929/1.csv": ""})
     with pytest.raises(SystemExit):

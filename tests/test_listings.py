@@ -25,14 +25,16 @@ def pages(spark, html: str):
 
 
 def test_a_row_gives_the_visible_text_of_its_first_link(spark):
-    html = "<a>before</a><table>" + "".join(row for row, _ in ROWS_AND_LINKS) + "</table><a>after</a>"
+    rows = "".join(row for row, _ in ROWS_AND_LINKS)
+    html = f"<a>before</a><table>{rows}</table><a>after</a>"
     expected = [(pos, link) for pos, (_, link) in enumerate(ROWS_AND_LINKS) if link is not None]
     assert sorted_tuples(listing_links(pages(spark, html), skip=0), "pos", "link_text") == expected
 
 
 def test_manifest_skips_headings_repeats_and_unsafe_names(spark):
-    html = listing_page("a b.txt", "a b.txt", "", "../up", "x..y", "sub/dir", "back\\slash", "&#47;")
-    assert sorted_tuples(file_manifest(pages(spark, html))) == [("u/", "a b.txt", 1930, "u/a b.txt")]
+    unsafe = ["", "../up", "x..y", "sub/dir", "back\\slash", "&#47;"]
+    manifest = file_manifest(pages(spark, listing_page("a b.txt", "a b.txt", *unsafe)))
+    assert sorted_tuples(manifest) == [("u/", "a b.txt", 1930, "u/a b.txt")]
 
 
 def test_long_pages_are_read_to_their_end(spark):

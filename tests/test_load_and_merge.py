@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from skyledger.jobs.load import load_archive, load_files, load_observations, scan_archive
 from skyledger.jobs.merge import merge_files, upsert_deliveries
 from skyledger.jobs.yearly_summary import YearlySummary
-from skyledger.operators.station_files import accepted, lines_by_name
+from skyledger.operators.station_files import accepted, file_lines
 from skyledger.schema import HEADER_NAMES, STANDARD_HEADER, TEXT_COLUMNS
 from skyledger.sources.observations import quarantine
 from skyledger.sources.tables import Table, YearTable
@@ -47,7 +47,8 @@ def table(tmp_path) -> str:
 
 
 def files(spark, **bodies):
-    return frame(spark, "station_files", [{"url": url, "body": body} for url, body in bodies.items()])
+    rows = [{"url": url, "body": body} for url, body in bodies.items()]
+    return frame(spark, "station_files", rows)
 
 
 def feed(spark, *rows):
@@ -56,9 +57,8 @@ def feed(spark, *rows):
 
 def test_scan_never_reads_another_header_by_position(spark, archive, table):
     rows = scan_archive(spark, archive, report=table)
-    assert sorted_tuples(rows, "temp_mean", "station", "file_year") == [
-        *[("1", "001", 1929), ("2", "001", 1929), ("3", "001", 1929), ("4", "002", 1930)]
-    ]
+    found = sorted_tuples(rows, "temp_mean", "station", "file_year")
+    assert found == [("1", "001", 1929), ("2", "001", 1929), ("3", "001", 1929), ("4", "002", 1930)]
     assert sorted_tuples(Table(spark, table).read(), "file_name", "line_number", "problem") == [
         ("cut.csv", 3, "broken_line"),
         ("empty.csv", 1, "empty"),
@@ -68,7 +68,8 @@ def test_scan_never_reads_another_header_by_position(spark, archive, table):
 
 def test_scan_by_name_puts_swapped_columns_right(spark, archive):
     rows = scan_archive(spark, archive, by_name=True).where("file_name = 'swapped.csv'")
-    assert tuples(rows, "station", "obs_date", "temp_mean", "dewp") == [("003", "1930-01-01", "6", None)]
+    found = tuples(rows, "station", "obs_date", "temp_mean", "dewp")
+    assert found == [("003", "1930-01-01", "6", None)]
 
 
 @given(
@@ -81,7 +82,7 @@ def test_lines_are_read_as_pythons_csv_module_writes_them(spark, rows, order, qu
     writer = csv.DictWriter(body, order, quoting=quoting)
     writer.writeheader()
     writer.writerows(dict(zip(HEADER_NAMES.values(), row)) for row in rows)
-    found = accepted(lines_by_name(files(spark, a=body.getvalue())))
+    found = accepted(file_lines(files(spark, a=body.getvalue()), by_name=True))
     assert tuples(found, *TEXT_COLUMNS) == [tuple(field or None for field in row) for row in rows]
 
 
@@ -125,8 +126,8 @@ def test_merging_files_survives_a_stop_and_a_repeat(spark, table):
     assert sorted_tuples(stored.read()) == before
 
     for _ in range(2):
-        merged = merge_files(files(spark, **new), table)
-        assert sorted_tuples(merged, "year", "temp_mean") == [(1930, 3), (1930, 6), (1932, 7), (1935, 5)]
+        merged = sorted_tuples(merge_files(files(spark, **new), table), "year", "temp_mean")
+        assert merged == [(1930, 3), (1930, 6), (1932, 7), (1935, 5)]
     assert set(untouched_year) <= set(stored.folders())
     refused = quarantine(spark, table, "merge").read()
     assert tuples(refused, "url", "problem") == [("spoiled", "bad_header")]
@@ -152,9 +153,8 @@ def test_upsert_survives_a_stop_a_repeat_and_an_older_feed(spark, table):
 
     for deliveries in (newer, older, newer):
         merged = upsert_deliveries(deliveries, table)
-        assert sorted_tuples(merged, "station", "temp_mean", "delivery_id") == [
-            *[(None, 3, None), ("a", None, 1), ("b", 2, None), ("c", 4, 2)]
-        ]
+        found = sorted_tuples(merged, "station", "temp_mean", "delivery_id")
+        assert found == [(None, 3, None), ("a", None, 1), ("b", 2, None), ("c", 4, 2)]
     set_aside = quarantine(spark, table, "upsert").read()
     assert sorted_tuples(set_aside, "delivery_id", "problem") == [(3, "no_station"), (4, "no_date")]
 

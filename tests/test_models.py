@@ -132,7 +132,11 @@ def test_clusters_are_a_settled_grouping(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("levels", "clusters"),
-    [([5, 5], [0, 0]), ([9, 1, 9, 4], [2, 0, 2, 1]), ([0, 0.01, 1, 100, 9000, 0], [0, 1, 2, 3, 4, 0])],
+    [
+        ([5, 5], [0, 0]),
+        ([9, 1, 9, 4], [2, 0, 2, 1]),
+        ([0, 0.01, 1, 100, 9000, 0], [0, 1, 2, 3, 4, 0]),
+    ],
 )
 def test_few_distinct_profiles_get_a_cluster_each(spark, levels, clusters):
     year = [(i, f"1930-{m:02}-01", t) for i, t in enumerate(levels) for m in range(1, 13)]
@@ -146,7 +150,8 @@ def test_dew_point_model_beats_the_single_line(spark, medium_dir):
     line = run_sql(f"SELECT {sql_parts.line('temp_mean', 'dewp')} FROM {TRAINING_ROWS}", medium_dir)
     scored = models.dew_point_model(spark, medium_dir).toPandas()
     from_line = line["intercept"][0].as_py() + line["slope"][0].as_py() * scored.temp_mean
-    assert (scored.dewp - scored.predicted).abs().mean() < 0.75 * (scored.dewp - from_line).abs().mean()
+    errors = [(scored.dewp - guess).abs().mean() for guess in (scored.predicted, from_line)]
+    assert errors[0] < 0.75 * errors[1]
 
 
 def test_wet_day_model_beats_the_wet_share(spark, medium_dir):

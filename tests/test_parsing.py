@@ -1,7 +1,9 @@
 """Numbers, dates and intervals are read by the same strict rules in Spark and in Python."""
 
 import math
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -30,6 +32,14 @@ def test_only_plain_decimals_are_numbers(spark):
     assert [or_none(parse_number, text) for text in [*NUMBERS, *NOT_NUMBERS]] == expected
 
 
+def test_every_short_string_of_number_characters_follows_the_grammar(spark):
+    texts = ["".join(chars) for size in range(6) for chars in product(" 1.e+-", repeat=size)]
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *")
+    expected = [float(text) if grammar.fullmatch(text) else None for text in texts]
+    assert [value for (value,) in tuples(readings_of(spark, dewp=texts), "dewp")] == expected
+    assert [or_none(parse_number, text) for text in texts] == expected
+
+
 def test_negative_zero_becomes_zero(spark):
     assert math.copysign(1, readings_of(spark, prcp=["-0.00"]).first().prcp) == 1
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.explore import describe_measure
 from skyledger.jobs.load import load_observations
-from skyledger.plans import lookup as lookups
-from skyledger.plans.lookup import lookup
+from skyledger.plans import lookup
+from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import scratch_folder, shared_folder
 from skyledger.queries.inputs import observations
 from tests.builders import sorted_tuples, tuples
@@ -88,20 +88,20 @@ def entries(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_in_a_large_table_equals_a_plain_join(skewed, entries, as_if_large, how):
     expected = sorted_tuples(skewed.join(entries, "key", how))
-    assert sorted_tuples(lookup(skewed, entries, ["key"], how)) == expected
+    assert sorted_tuples(Lookup(entries, ["key"]).join(skewed, how)) == expected
 
 
 def test_lookup_gives_no_task_a_whole_hot_key(skewed, entries, as_if_large):
-    tasks = tuples(lookup(skewed, entries, ["key"]).select(F.spark_partition_id(), "label"))
+    tasks = tuples(Lookup(entries, ["key"]).join(skewed).select(F.spark_partition_id(), "label"))
     assert max(Counter(task for task, _ in tasks).values()) < 500
 
 
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, entries, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100_000)
-    rows = spark.range(2 * lookups.HOT_KEYS).selectExpr("id AS key")
-    assert "SortMergeJoin" not in final_plan(lookup(rows, entries, ["key"]))
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100_000)
+    rows = spark.range(2 * lookup.HOT_KEYS).selectExpr("id AS key")
+    assert "SortMergeJoin" not in final_plan(Lookup(entries, ["key"]).join(rows))
     wide = entries.withColumn("label", F.repeat("label", 100))
-    assert "SortMergeJoin" in final_plan(lookup(rows, wide, ["key"]))
+    assert "SortMergeJoin" in final_plan(Lookup(wide, ["key"]).join(rows))
 
 
 def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):

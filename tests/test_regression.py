@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +10,7 @@ from pytest import approx
 from skyledger.operators import pair_moments
 from skyledger.operators.regression import fit_line, line_with_ends, prediction, year_holdout
 from skyledger.operators.requests import describe_requests
+from skyledger.plans import chunks
 from skyledger.queries.requests import INTERVAL_BATCH_PREDICT_SQL, interval_batch_predict
 from tests.builders import frame, readings_of, sorted_tuples, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -65,7 +65,7 @@ def test_a_lone_year_has_nothing_to_be_tested_against(spark):
 @pytest.mark.parametrize("held", [100, 10**9])
 def test_tasks_may_reduce_and_flush_in_small_chunks(spark, odd_dir, configure, monkeypatch, held):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
-    monkeypatch.setattr(pair_moments, "CHUNK_ROWS", 70)
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", 70)
     monkeypatch.setattr(pair_moments, "MAX_HELD_SUMMARIES", held)
     expected = run_sql(INTERVAL_BATCH_PREDICT_SQL, odd_dir)
     assert_same_rows(interval_batch_predict(spark, odd_dir), expected)

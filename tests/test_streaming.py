@@ -21,6 +21,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.stopping import stopped_at_commit
 
 FEED = "observation_feed"
+PAIR = ("temp_mean", "dewp")
 
 # Each job: its source table, how to start it, how to read it, and the SQL for its final result.
 JOBS = {
@@ -32,7 +33,7 @@ JOBS = {
     ),
     "station lines": (
         FEED,
-        lambda stream, archive, target: feed.start_station_lines(stream, "temp_mean", "dewp", target),
+        lambda stream, archive, target: feed.start_station_lines(stream, *PAIR, target),
         feed.read_station_lines,
         streams.STREAM_OLS_FIT_SQL,
     ),
@@ -50,7 +51,7 @@ JOBS = {
     ),
     "scoring": (
         FEED,
-        lambda stream, archive, target: feed.start_scoring(stream, archive, "temp_mean", "dewp", target),
+        lambda stream, archive, target: feed.start_scoring(stream, archive, *PAIR, target),
         feed.read_daily_errors,
         streams.STREAM_PREDICTION_ERRORS_SQL,
     ),
@@ -152,7 +153,7 @@ def test_streams_leave_the_callers_settings_alone(spark, inbox):
     assert spark.conf.getAll == before
 
 
-def test_streamed_files_give_the_table_that_a_batch_load_gives(spark, odd_dir, inbox, tmp_path, target):
+def test_streamed_files_give_the_table_of_a_batch_load(spark, odd_dir, inbox, tmp_path, target):
     def ingest() -> None:
         arriving = archive_stream(spark, str(inbox), files_per_batch=5)
         downloads.start_file_ingest(arriving, target).awaitTermination()

@@ -72,7 +72,7 @@ def test_a_file_is_created_only_once(spark, tmp_path):
     assert folder.read_text("1.json") == "first é"
 
 
-@given(st.lists(st.text(' ",\\\r\n\t#\0a\'é﻿\U0001f327', max_size=8), min_size=50))
+@given(st.lists(st.text(' ",\\\r\n\t#\0a\'é\ufeff\U0001f327', max_size=8), min_size=50))
 def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("export"))
     export_by_year(observations_of(spark, station=texts, station_name=texts, sndp=texts), path)
