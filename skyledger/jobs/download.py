@@ -80,6 +80,8 @@ def download_archive(
     spark = roots.sparkSession
     pages = listing_urls(roots, first_year, last_year)
     listings = fetch_and_keep(pages, fetch_listings or fetch, f"{target}/_download/listings")
+    if unanswered := listings.where("NOT ok").count():
+        logger.warning("%d listings could not be fetched and so list no files", unanswered)
 
     known = listed_files(listings).join(inspect_files(spark, target), "url", "full")
     passed_over = F.when(F.col("file_name").isNull(), "unlisted").when(

@@ -7,6 +7,7 @@ from skyledger.operators.station_files import accepted, file_lines, rejected, ty
 from skyledger.plans.reuse import cached
 from skyledger.sources.archive import read_files, year_folders
 from skyledger.sources.observations import as_stored, packed_by_year, quarantine, set_aside
+from skyledger.sources.storage import Folder
 from skyledger.sources.tables import Table, YearTable
 
 
@@ -51,6 +52,8 @@ def load_observations(observations: DataFrame, table: str) -> DataFrame:
 
 def open_observations(spark: SparkSession, source: str) -> DataFrame:
     """The rows at ``source``, be it a year table, an archive of year folders or plain Parquet."""
+    if not Folder(spark, source).exists():
+        raise FileNotFoundError(f"no observations at {source}")
     table = YearTable(spark, source)
     if table.exists():
         return table.read()

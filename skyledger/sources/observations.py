@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,9 +56,8 @@ def quarantine(spark: SparkSession, table: str, job: str) -> Table:
 
 def set_aside(rejects: DataFrame, table: Table) -> None:
     """Make ``rejects`` the contents of a report or quarantine table, and warn if there are any."""
-    written = Observation()
-    table.replace(rejects.observe(written, F.count("*").alias("n")))
-    if count := written.get["n"]:
+    table.replace(rejects.hint("rebalance"))
+    if count := table.read().count():
         logger.warning("%d unusable files or rows are set aside in %s", count, table.path)
 
 

@@ -147,8 +147,18 @@ def test_files_with_extra_columns_can_be_explored_loaded_and_merged(run, tmp_pat
     assert run("means", table, "TEMP") == [["1930", "20.0"]]
 
 
-def test_a_bad_command_ends_with_a_message(run, tmp_path, capsys):
-    archive = write_tree(tmp_path, {"1929/1.csv": ""})
+@pytest.mark.parametrize(
+    ("source", "message"), [("archive", "invalid interval"), ("nowhere", "no observations at")]
+)
+def test_a_bad_command_ends_with_a_message(run, tmp_path, capsys, source, message):
+    write_tree(tmp_path / "archive", {"1929/1.csv": ""})
     with pytest.raises(SystemExit):
-        run("describe", archive, "TEMP", "--interval", "1929")
-    assert "invalid interval" in capsys.readouterr().err
+        run("describe", tmp_path / source, "TEMP", "--interval", "1929")
+    assert message in capsys.readouterr().err
+
+
+def test_downloading_from_a_dead_address_says_so(run, tmp_path, caplog):
+    dead = (tmp_path / "nowhere").as_uri()
+    summary = run("download", tmp_path / "archive", dead, "--last-year", 1929)
+    assert summary == [["1929", "0", "0"], ["NULL", "0", "0"]]
+    assert "1 listings could not be fetched" in caplog.text
