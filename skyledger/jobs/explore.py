@@ -14,7 +14,7 @@ from skyledger.functions.statistics import line_at
 from skyledger.operators.distribution import histogram
 from skyledger.operators.regression import line_with_ends
 from skyledger.operators.scatter import scatter_points
-from skyledger.operators.selection import select_interval, to_readings, with_dates
+from skyledger.operators.selection import select_interval, to_readings
 from skyledger.operators.summary import describe, mean_series
 from skyledger.operators.tally import tally
 from skyledger.schema import require_measures
@@ -32,7 +32,7 @@ def describe_measure(
 ) -> DataFrame:
     """The seven statistics of a measure within an interval, per period in calendar order."""
     require_measures(measure)
-    return describe(select_interval(to_readings(observations), interval), measure, by)
+    return describe(to_readings(select_interval(observations, interval)), measure, by)
 
 
 def chart_means(
@@ -40,7 +40,7 @@ def chart_means(
 ) -> DataFrame:
     """A measure's mean per period within an interval, in calendar order."""
     require_measures(measure)
-    selected = select_interval(with_dates(observations), interval)
+    selected = select_interval(observations, interval)
     return mean_series(selected, by, [measure]).drop("measure")
 
 
@@ -49,7 +49,7 @@ def chart_histogram(
 ) -> DataFrame:
     """A measure's histogram within an interval."""
     require_measures(measure)
-    counts = tally(select_interval(with_dates(observations), interval), [measure])
+    counts = tally(select_interval(observations, interval), [measure])
     return histogram(counts, bins=bins).drop("measure")
 
 
@@ -63,6 +63,6 @@ def chart_prediction(
     """Predict ``target`` where ``predictor`` is ``value``, from their line within an interval."""
     require_measures(target, predictor)
     x = parse_number(value)
-    selected = select_interval(to_readings(observations), interval)
+    selected = to_readings(select_interval(observations, interval))
     line = line_with_ends(selected, predictor, target).withColumn("predicted", line_at(x))
     return PredictionChart(line, scatter_points(selected, predictor, target))

@@ -12,8 +12,8 @@ from skyledger.operators.deliveries import STATION_DAY, standing_deliveries
 from skyledger.operators.selection import to_readings
 from skyledger.operators.station_files import (
     accepted,
+    accepted_files,
     file_lines,
-    has_usable_header,
     rejected,
     typed_lines,
 )
@@ -38,9 +38,9 @@ def merge_files(files: DataFrame, table: str, by_name: bool = False) -> DataFram
     spark = files.sparkSession
     stored = YearTable(spark, table)
     before = stored.read()
-    with cached(files), cached(typed_lines(file_lines(files, by_name))) as lines:
+    with cached(typed_lines(file_lines(files, by_name))) as lines:
         set_aside(rejected(lines), quarantine(spark, table, "merge"))
-        reissued = Lookup(files.where(has_usable_header(by_name)).select("url").distinct(), ["url"])
+        reissued = Lookup(accepted_files(lines).select("url").distinct(), ["url"])
         new_rows = as_stored(accepted(lines))
         # A file may hold days of another year, so the table is asked where its old rows lie.
         years = _years(new_rows.unionByName(reissued.join(before, "left_semi")))

@@ -41,7 +41,7 @@ def write_report(
     """
     require_measures(measure, predictor)
     parse_number(value)
-    readings = select_interval(to_readings(observations), interval)
+    readings = to_readings(select_interval(observations, interval))
 
     with cached(readings.select("obs_date", *sorted({measure, predictor}))) as selected:
         monthly = materialize(

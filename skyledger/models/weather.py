@@ -1,17 +1,17 @@
 """Models of the dew point, of rain and of tomorrow's temperature.
 
-Each learns from the rows dated before ``first_test_day`` and scores the rows from that day on, so
-its output is also a fair test of it.
+Each learns from the observations dated before ``first_test_day`` and scores those from that day
+on, so its output is also a fair test of it.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.models.additive import fit_probability, fit_value
 from skyledger.operators.climate import daily_means, days_back
-from skyledger.operators.selection import complete_rows
+from skyledger.operators.selection import between_dates, complete_rows, to_readings
 from skyledger.plans.reuse import fence, materialize
 from skyledger.schema import MEASURES
 
@@ -36,12 +36,12 @@ RECENT_DAYS = (2, 7, 30)
 NEXT_DAY_INPUTS = {f"mean_of_{days} - previous": (-100, -15, 15, 100) for days in RECENT_DAYS}
 
 
-def predict_dew_points(readings: DataFrame, first_test_day: date) -> DataFrame:
+def predict_dew_points(observations: DataFrame, first_test_day: date) -> DataFrame:
     """The test rows that have a temperature, with a dew point ``predicted`` from the rest.
 
     What is learned is how far the dew point lies below the temperature.
     """
-    past, test = _split(readings, first_test_day)
+    past, test = _split(observations, first_test_day)
     training = complete_rows(past, "temp_mean", "dewp", keep=MEASURES)
     depression = fit_value(training, _tamed("temp_mean - dewp"), DEW_POINT_INPUTS)
     scored = complete_rows(test, "temp_mean", keep=["station", "obs_date", *MEASURES])
@@ -49,9 +49,9 @@ def predict_dew_points(readings: DataFrame, first_test_day: date) -> DataFrame:
     return scored.select("station", "obs_date", "temp_mean", "dewp", predicted)
 
 
-def predict_wet_days(readings: DataFrame, first_test_day: date) -> DataFrame:
+def predict_wet_days(observations: DataFrame, first_test_day: date) -> DataFrame:
     """The test rows: whether each was ``wet``, and its ``probability`` by the other measures."""
-    past, test = _split(readings, first_test_day)
+    past, test = _split(observations, first_test_day)
     training = complete_rows(past, "prcp", keep=MEASURES)
     probability = fit_probability(training, "prcp > 0", WET_DAY_INPUTS)
     return fence(test.select("station", "obs_date", *MEASURES)).select(
@@ -59,13 +59,13 @@ def predict_wet_days(readings: DataFrame, first_test_day: date) -> DataFrame:
     )
 
 
-def forecast_next_day(readings: DataFrame, first_test_day: date) -> DataFrame:
+def forecast_next_day(observations: DataFrame, first_test_day: date) -> DataFrame:
     """Each test station-day that follows a reported day: ``actual, previous, predicted``.
 
     A forecast uses only the station's earlier days. With nothing to learn from, it is ``previous``.
     """
     history = {f"mean_of_{n}": F.avg("day_mean").over(days_back(n, 1)) for n in RECENT_DAYS}
-    days = daily_means(readings, "temp_mean").withColumns(
+    days = daily_means(to_readings(observations), "temp_mean").withColumns(
         {"previous": F.avg("day_mean").over(days_back(1, 1)), **history}
     )
     past, test = _split(materialize(days.where("previous IS NOT NULL")), first_test_day)
@@ -84,6 +84,6 @@ def _tamed(difference: str) -> str:
     return f"least(greatest({difference}, -100), 100)"
 
 
-def _split(dated: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
-    is_test = F.col("obs_date") >= first_test_day
-    return dated.where(~is_test), dated.where(is_test)
+def _split(rows: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
+    past = between_dates(rows, date.min, first_test_day - timedelta(days=1))
+    return to_readings(past), to_readings(between_dates(rows, first_test_day, date.max))

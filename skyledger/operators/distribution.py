@@ -49,7 +49,7 @@ def quantiles(counts: DataFrame, percents: Sequence[int], keys: Sequence[str] =
     """Per measure and period, the first ``value`` by which each ``percent`` of ``n`` is reached.
 
     Percent 0 is the minimum. Reading the places off the tally costs less than feeding every value
-    to a sketch, and has no error.
+    to a sketch, has no error, and needs no single task to merge the sketches of all the others.
     """
     if not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"percents must lie from 0 to 100, not {percents}")

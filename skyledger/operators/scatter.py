@@ -5,13 +5,14 @@ Everything here uses the rows that have both values and calls them ``x`` and ``y
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.bins import DEFAULT_BINS, Bins, bin_range
+from skyledger.operators.distribution import quantiles
 from skyledger.operators.ranking import sort_columns
 from skyledger.operators.selection import complete_pairs
+from skyledger.operators.tally import tally
 from skyledger.plans.reuse import fence, materialize
 
 
@@ -43,21 +44,11 @@ def rank_pairs(readings: DataFrame, x: str, y: str) -> DataFrame:
     return sort_columns(complete_pairs(readings, x, y), ["x", "y"])
 
 
-def percentile_pairs(readings: DataFrame, x: str, y: str, accuracy: int = 10_000) -> DataFrame:
-    """``rank_pairs`` thinned to the 101 whole percents, from one pass with quantile sketches.
-
-    Ranks are off by at most ``n / accuracy``. Both ends are exact.
-    """
-    shares = F.lit(np.arange(1, 100) / 100)
-    ladders = [
-        F.concat(
-            F.array(F.min(axis)), F.percentile_approx(axis, shares, accuracy), F.array(F.max(axis))
-        ).alias(axis)
-        for axis in ("x", "y")
-    ]
-    sketched = complete_pairs(readings, x, y).agg(F.count("*").alias("n"), *ladders).where("n > 0")
-    steps = sketched.select("n", F.posexplode(F.arrays_zip("x", "y")).alias("percent", "pair"))
-    return steps.select("percent", "n", "pair.x", "pair.y")
+def percentile_pairs(readings: DataFrame, x: str, y: str) -> DataFrame:
+    """``rank_pairs`` thinned to one row per whole ``percent`` of the ``n`` pairs, from 0 to 100."""
+    counts = tally(complete_pairs(readings, x, y), ["x", "y"])
+    by_percent = quantiles(counts, range(101)).groupBy("percent", "n")
+    return by_percent.pivot("measure", ["x", "y"]).max("value").orderBy("percent")
 
 
 def sample_pairs(

@@ -29,9 +29,9 @@ PERIODS = {
 
 def with_dates(observations: DataFrame) -> DataFrame:
     """Make ``obs_date`` a date: text is read strictly and timestamps lose their time of day."""
-    is_text = dict(observations.dtypes)["obs_date"] == "string"
-    day = iso_date("obs_date") if is_text else F.col("obs_date").cast("date")
-    return observations.withColumn("obs_date", day)
+    if _has_text_dates(observations):
+        return observations.withColumn("obs_date", iso_date("obs_date"))
+    return observations.withColumn("obs_date", F.col("obs_date").cast("date"))
 
 
 def to_readings(observations: DataFrame, missing: Mapping[str, float] = MISSING_CODES) -> DataFrame:
@@ -77,23 +77,36 @@ def with_periods(dated: DataFrame) -> DataFrame:
 
 def within(interval: Interval | None) -> Column:
     """Whether a row is dated in the interval. Without one, every row is selected."""
-    return F.lit(True) if interval is None else F.col("obs_date").between(*interval)
+    if interval is None:
+        return F.lit(True)
+    # Passed as text, because PySpark cannot hand a date before the year 1000 to the JVM.
+    begin, end = (F.lit(bound.isoformat()).cast("date") for bound in interval)
+    return F.col("obs_date").between(begin, end)
 
 
-def between_dates(dated: DataFrame, begin: date, end: date) -> DataFrame:
-    """The rows dated from ``begin`` to ``end``, both included.
+def between_dates(observations: DataFrame, begin: date, end: date) -> DataFrame:
+    """The rows dated from ``begin`` to ``end``, both included, with ``obs_date`` as a date.
 
+    The bounds reach the scan whether dates are stored as text or typed, so select before parsing.
     A ``year`` column is taken to be the year of ``obs_date`` and bounded too, so that a year table
     reads only the folders it needs.
     """
-    if "year" in dated.columns:
-        dated = dated.where(F.col("year").between(begin.year, end.year))
-    return dated.where(within(Interval(begin, end)))
-
-
-def select_interval(dated: DataFrame, text: str | None) -> DataFrame:
+    rows, day = observations, F.col("obs_date")
+    if "year" in rows.columns:
+        rows = rows.where(F.col("year").between(begin.year, end.year))
+    if not _has_text_dates(rows):
+        return with_dates(rows).where(within(Interval(begin, end)))
+    # Valid dates sort as their text does. Parquet cannot trim, so it gets a looser test of its own.
+    first, last = begin.isoformat(), end.isoformat()
+    may_match = ((day >= first) | day.startswith(" ")) & (day < f"{last}!")
+    in_range = rows.where(may_match & F.trim(day).between(first, last))
+    return with_dates(in_range).where(day.isNotNull())
+
+
+def select_interval(observations: DataFrame, text: str | None) -> DataFrame:
     """The rows of a typed interval, or all rows for ``None``. Bad text raises ``ValueError``."""
-    return dated if text is None else between_dates(dated, *Interval.parse(text))
+    everything = WorkingSet(observations)
+    return (everything if text is None else everything.set(text)).rows
 
 
 @dataclass(frozen=True)
@@ -105,7 +118,9 @@ class WorkingSet:
 
     @property
     def rows(self) -> DataFrame:
-        return self.base if self.interval is None else between_dates(self.base, *self.interval)
+        if self.interval is None:
+            return with_dates(self.base)
+        return between_dates(self.base, *self.interval)
 
     def set(self, text: str) -> Self:
         """Choose a typed interval in place of the present one."""
@@ -119,3 +134,7 @@ class WorkingSet:
     def reset(self) -> Self:
         """Return to all rows, undated ones too."""
         return replace(self, interval=None)
+
+
+def _has_text_dates(rows: DataFrame) -> bool:
+    return dict(rows.dtypes)["obs_date"] == "string"

@@ -1,11 +1,11 @@
 """From the text of station files to rows, keeping account of whatever cannot be read.
 
 ``files`` has one row per file: its ``body`` and any columns that identify it, which are passed on.
-*Lines* have those columns, ``line_number`` (the header is 1) and the 18 text columns. A line that
-cannot be used has a ``problem`` instead, and its text in ``line``. A refused file is one such line.
+*Lines* have those columns, ``line_number``, the text as ``line``, and the 18 text columns or else
+a ``problem``. Line 1 is the header; a refused file has only that line.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import (
@@ -30,20 +30,34 @@ def file_lines(files: DataFrame, by_name: bool = False) -> DataFrame:
     a header must name ``DATE`` and no column twice. Unknown columns are ignored and absent ones
     are null.
     """
-    return _split(files, by_name).where("line_number > 1 OR problem IS NOT NULL")
-
-
-def has_usable_header(by_name: bool = False) -> Column:
-    """Whether ``file_lines`` reads a file rather than refusing it."""
-    if not by_name:
-        return is_sound(F.col("body"))
-    names = _header_names()
-    return F.array_contains(names, HEADER_NAMES["obs_date"]) & (F.array_distinct(names) == names)
+    body, sound = F.col("body"), F.col("verdict") == "sound"
+    texts = F.when(sound, all_lines(body)).otherwise(F.array(first_line(body)))
+    lines = (
+        _layouts(files, by_name)
+        .select("*", F.posexplode(texts).alias("index", "line"))
+        .where("index = 0 OR line != ''")
+        .withColumn("fields", raw_fields(F.col("line")))
+    )
+    file_columns = files.drop("body").columns
+    whole = sound & (F.size("fields") == F.col("width"))
+    checked = lines.select(
+        *file_columns,
+        (F.col("index") + 1).alias("line_number"),
+        F.when(whole, None).when(sound, "broken_line").otherwise(F.col("verdict")).alias("problem"),
+        "line",
+        F.when(whole, F.col("fields")).alias("fields"),
+        "places",
+    )
+    cells = [
+        field_text(F.expr(f"get(fields, places[{column}])")).alias(name)
+        for column, name in enumerate(TEXT_COLUMNS)
+    ]
+    return fence(checked).select(*file_columns, *LINE_COLUMNS, *cells)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Turn lines into readings with their ``year``; a line without a date becomes a problem."""
-    undated = F.when(F.col("obs_date").isNull(), "undated_line")
+    undated = F.when(F.expr("line_number > 1 AND obs_date IS NULL"), "undated_line")
     typed = to_readings(lines).withColumn("problem", F.coalesce("problem", undated))
     return typed.select(
         *_file_columns(lines),
@@ -58,8 +72,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted(lines: DataFrame) -> DataFrame:
-    """The data of the lines that have no problem."""
-    return lines.where(F.col("problem").isNull()).drop(*LINE_COLUMNS)
+    """The data of the lines that follow a header and have no problem."""
+    return lines.where("line_number > 1 AND problem IS NULL").drop(*LINE_COLUMNS)
+
+
+def accepted_files(lines: DataFrame) -> DataFrame:
+    """The files that were not refused, also those with nothing after their header."""
+    return lines.where("line_number = 1 AND problem IS NULL").select(*_file_columns(lines))
 
 
 def rejected(lines: DataFrame) -> DataFrame:
@@ -80,7 +99,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         "n_undated": whole & F.col("obs_date").isNull(),
         "n_misfiled": F.year("obs_date") != F.col("file_year"),
     }
-    lines = with_dates(_split(files.select("url", "file_year", "body"), by_name=False))
+    lines = with_dates(file_lines(files.select("url", "file_year", "body")))
     verdict = F.coalesce(F.when(is_first, F.col("problem")), F.lit("sound")).alias("verdict")
     counts = lines.groupBy("url", verdict).agg(*[F.count_if(t).alias(n) for n, t in tests.items()])
     return counts.withColumns({n: F.when(F.col("verdict") == "sound", F.col(n)) for n in tests})
@@ -90,40 +109,17 @@ def _file_columns(lines: DataFrame) -> list[str]:
     return lines.columns[: lines.columns.index("line_number")]
 
 
-def _header_names() -> Column:
-    return raw_fields(first_line(F.col("body")))
-
-
-def _split(files: DataFrame, by_name: bool) -> DataFrame:
-    """Every file's first line and, unless the file is refused, its other non-empty lines."""
-    body, sound = F.col("body"), F.col("verdict") == "sound"
-    names = _header_names() if by_name else F.lit(list(HEADER_NAMES.values()))
-    places = [F.array_position("names", name).cast("int") - 1 for name in HEADER_NAMES.values()]
-    layouts = files.withColumn("names", names).withColumns(
-        {
-            "verdict": header_verdict(body, has_usable_header(by_name)),
-            "width": F.size("names"),
-            "places": F.array(*places),
-        }
-    )
-    texts = F.when(sound, all_lines(body)).otherwise(F.array(first_line(body)))
-    lines = (
-        layouts.select("*", F.posexplode(texts).alias("index", "line"))
-        .where("index = 0 OR line != ''")
-        .withColumn("fields", raw_fields(F.col("line")))
-    )
-    file_columns = files.drop("body").columns
-    whole = sound & (F.size("fields") == F.col("width"))
-    checked = lines.select(
-        *file_columns,
-        (F.col("index") + 1).alias("line_number"),
-        F.when(whole, None).when(sound, "broken_line").otherwise(F.col("verdict")).alias("problem"),
-        "line",
-        F.when(whole, F.col("fields")).alias("fields"),
-        "places",
+def _layouts(files: DataFrame, by_name: bool) -> DataFrame:
+    """Add each header's ``verdict`` and ``width``, and the ``places`` of our columns in it."""
+    body, names = F.col("body"), F.col("names")
+    if by_name:
+        headed = files.withColumn("names", raw_fields(first_line(body)))
+        has_date = F.array_contains(names, HEADER_NAMES["obs_date"])
+        usable = has_date & (F.array_distinct(names) == names)
+    else:
+        headed = files.withColumn("names", F.lit(list(HEADER_NAMES.values())))
+        usable = is_sound(body)
+    places = [F.expr(f"int(array_position(names, '{name}')) - 1") for name in HEADER_NAMES.values()]
+    return headed.withColumns(
+        {"verdict": header_verdict(body, usable), "width": F.size(names), "places": F.array(places)}
     )
-    cells = [
-        field_text(F.expr(f"get(fields, places[{column}])")).alias(name)
-        for column, name in enumerate(TEXT_COLUMNS)
-    ]
-    return fence(checked).select(*file_columns, *LINE_COLUMNS, *cells)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.reuse import materialize
+from skyledger.plans.reuse import fence, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# With this many of the most frequent keys set aside, no other key holds 1/10,000 of the rows.
+# A key is hot if it holds more than one row in this many, so fewer than this many keys are hot.
 HOT_KEYS = 10_000
 
 
@@ -17,7 +17,7 @@ class Lookup:
     """A table that is computed and measured once, and can then be joined to any rows.
 
     If it is small it is broadcast, and the rows are not shuffled at all. Otherwise only rows with
-    ordinary keys are shuffled: those with a frequent or null key stay where they are and meet a
+    ordinary keys are shuffled: those with a hot or null key stay where they are and meet a
     broadcast of just their entries.
     """
 
@@ -32,8 +32,9 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(table), keys, how)
 
-        most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot_keys = materialize(most_frequent.select(*keys, F.lit(True).alias("_hot")))
+        counts = fence(rows.groupBy(*keys).count())
+        hot = counts.where(F.col("count") > counts.agg(F.sum("count") / HOT_KEYS).scalar())
+        hot_keys = materialize(hot.select(*keys, F.lit(True).alias("_hot")))
         hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")
 
         marked = rows.join(F.broadcast(hot_keys), keys, "left")

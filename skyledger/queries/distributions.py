@@ -126,6 +126,12 @@ def approx_rank_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter.percentile_pairs(readings(spark, data_dir), "temp_mean", "dewp")
 
 
+APPROX_RANK_PAIRS_SQL = f"""
+    SELECT percent, n, x, y
+    FROM (SELECT count(*) AS n, unnest(range(101))::INT AS percent FROM {sql.PAIRS})
+    JOIN ({RANK_PAIRS_SQL}) ON pos = greatest((percent * n + 99) // 100, 1)"""
+
+
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed pairs of temperature and dew point, with how often each occurs."""
     return scatter.scatter_points(readings(spark, data_dir), "temp_mean", "dewp")

@@ -9,7 +9,7 @@ from skyledger.models.clusters import cluster_stations
 from skyledger.models.linear import fit_linear_model
 from skyledger.models.robust_line import fit_robust_line
 from skyledger.models.year_effects import fit_year_effects
-from skyledger.queries.inputs import readings
+from skyledger.queries.inputs import observations, readings
 
 FIRST_TEST_DAY = date(1937, 1, 1)
 
@@ -37,14 +37,14 @@ def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dew_point_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dew points predicted from all other measures."""
-    return weather.predict_dew_points(readings(spark, data_dir), FIRST_TEST_DAY)
+    return weather.predict_dew_points(observations(spark, data_dir), FIRST_TEST_DAY)
 
 
 def wet_day_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of precipitation, a mostly zero measure that a straight line suits badly."""
-    return weather.predict_wet_days(readings(spark, data_dir), FIRST_TEST_DAY)
+    return weather.predict_wet_days(observations(spark, data_dir), FIRST_TEST_DAY)
 
 
 def next_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperature forecast one day ahead."""
-    return weather.forecast_next_day(readings(spark, data_dir), FIRST_TEST_DAY)
+    return weather.forecast_next_day(observations(spark, data_dir), FIRST_TEST_DAY)

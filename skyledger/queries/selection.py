@@ -8,7 +8,7 @@ from skyledger.operators import selection
 from skyledger.operators.selection import WorkingSet
 from skyledger.operators.summary import summarise_stages
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import dated, observations, readings
+from skyledger.queries.inputs import observations, readings
 
 
 def select_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ SELECT_MEASURES_SQL = f"""
 
 def interval_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the whole years 1929 and 1930."""
-    return selection.select_interval(dated(spark, data_dir), "1929-1930")
+    return selection.select_interval(observations(spark, data_dir), "1929-1930")
 
 
 INTERVAL_YEARS_SQL = f"FROM {sql.DATED} WHERE year(obs_date) IN (1929, 1930)"
@@ -32,7 +32,7 @@ INTERVAL_YEARS_SQL = f"FROM {sql.DATED} WHERE year(obs_date) IN (1929, 1930)"
 
 def interval_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows from 1 January 1929 to 3 March 1930, typed day first."""
-    return selection.select_interval(dated(spark, data_dir), "01/01/1929-03/03/1930")
+    return selection.select_interval(observations(spark, data_dir), "01/01/1929-03/03/1930")
 
 
 INTERVAL_DATES_SQL = f"FROM {sql.DATED} WHERE obs_date BETWEEN '1929-01-01' AND '1930-03-03'"
@@ -40,7 +40,7 @@ INTERVAL_DATES_SQL = f"FROM {sql.DATED} WHERE obs_date BETWEEN '1929-01-01' AND
 
 def between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """1929-1930 narrowed to July 1929 to June 1931. Narrowing brings no row of 1931 back."""
-    chosen = WorkingSet(dated(spark, data_dir)).set("1929-1930")
+    chosen = WorkingSet(observations(spark, data_dir)).set("1929-1930")
     return chosen.narrow(date(1929, 7, 1), date(1931, 6, 30)).rows
 
 
@@ -50,7 +50,7 @@ BETWEEN_DATES_SQL = f"""
 
 def interval_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows after an interval was set and lifted again: all of them, undated ones too."""
-    return WorkingSet(dated(spark, data_dir)).set("1929-1930").reset().rows
+    return WorkingSet(observations(spark, data_dir)).set("1929-1930").reset().rows
 
 
 INTERVAL_RESET_SQL = f"FROM {sql.DATED}"

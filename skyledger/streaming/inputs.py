@@ -1,9 +1,11 @@
 """Opening streams: Parquet feeds with a declared schema, and files arriving in an archive."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,5 +84,7 @@ def _streaming_session(spark: SparkSession) -> SparkSession:
     inherited = session.conf.getAll
     for key, value in (defaults | spark.conf.getAll).items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # What a running session refuses to change is shared through the context anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session

@@ -82,4 +82,4 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(chunks, "CHUNK_ROWS", 100)
     monkeypatch.setattr(archive, "PIECE_BYTES", 101)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    monkeypatch.setattr(lookup, "HOT_KEYS", 30)

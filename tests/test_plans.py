@@ -65,6 +65,12 @@ def test_only_the_used_columns_are_read_and_each_is_parsed_once(spark, small_dir
     assert plan.count("RLIKE") == 2
 
 
+def test_an_interval_reaches_parquet_even_if_dates_are_text(spark, small_dir):
+    pushed = final_plan(QUERIES["interval_describe"](spark, small_dir)).split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(obs_date,1929-01-01)" in pushed
+    assert "LessThan(obs_date,1930-12-31" in pushed
+
+
 def test_an_interval_prunes_the_year_table_and_reaches_parquet(spark, small_dir, tmp_path):
     table = load_observations(observations(spark, small_dir), str(tmp_path))
     plan = final_plan(describe_measure(table, "dewp", "year", "1/2/1930-3/3/1931"))

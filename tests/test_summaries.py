@@ -90,7 +90,13 @@ def test_merged_moments_stay_precise_far_from_zero(spark, tenths, offset, partit
 
 @pytest.mark.parametrize(
     ("text", "rows"),
-    [(None, 9), ("1929-1930", 8), ("01/01/1929-03/03/1930", 6), ("1/3/1930-4/3/1930", 2)],
+    [
+        (None, 9),
+        ("0001-9999", 9),
+        ("1929-1930", 8),
+        ("01/01/1929-03/03/1930", 6),
+        ("1/3/1930-4/3/1930", 2),
+    ],
 )
 def test_intervals_include_both_ends(readings, text, rows):
     assert select_interval(readings, text).count() == rows
@@ -101,6 +107,14 @@ def test_reversed_interval_selects_nothing(readings, text):
     assert select_interval(readings, text).isEmpty()
 
 
+def test_text_and_typed_dates_select_the_same_rows(spark):
+    inside = [" 1930-01-02", "1930-01-02 ", "  1930-03-03", "1930-03-03  "]
+    outside = [" 1930-01-01", "1930-01-01 ", " 1930-03-04", "1930-02-30", "1930-03-03 x", None]
+    text = observations_of(spark, obs_date=inside + outside, station=inside + outside)
+    for rows in (text, to_readings(text)):
+        assert tuples(select_interval(rows, "2/1/1930-3/3/1930"), "station") == list(zip(inside))
+
+
 def test_setting_replaces_while_narrowing_intersects(readings):
     first = WorkingSet(readings).set("1929-1929")
     summer_on = (date(1929, 7, 1), date(1931, 6, 30))
