@@ -36,7 +36,7 @@ def merge_files(files: DataFrame, table: str, by_name: bool = False) -> DataFram
     table's ``merge`` quarantine.
     """
     spark = files.sparkSession
-    stored = YearTable(spark, table)
+    stored = YearTable(spark, table).pinned()
     before = stored.read()
     with cached(typed_lines(file_lines(files, by_name))) as lines:
         set_aside(rejected(lines), quarantine(spark, table, "merge"))
@@ -46,7 +46,7 @@ def merge_files(files: DataFrame, table: str, by_name: bool = False) -> DataFram
         years = _years(new_rows.unionByName(reissued.join(before, "left_semi")))
         kept = reissued.join(before.where(F.col("year").isin(years)), "left_anti")
         stored.replace_years(packed_by_year(new_rows).unionByName(kept), years)
-    return stored.read()
+    return YearTable(spark, table).read()
 
 
 def upsert_deliveries(feed: DataFrame, table: str) -> DataFrame:
@@ -56,7 +56,7 @@ def upsert_deliveries(feed: DataFrame, table: str) -> DataFrame:
     without a station or date go to the table's ``upsert`` quarantine.
     """
     spark = feed.sparkSession
-    stored = YearTable(spark, table)
+    stored = YearTable(spark, table).pinned()
     before = stored.read()
     problem = F.when(F.col("station").isNull(), "no_station").when(
         iso_date("obs_date").isNull(), "no_date"
@@ -71,7 +71,7 @@ def upsert_deliveries(feed: DataFrame, table: str) -> DataFrame:
         standing = standing_deliveries(delivered.unionByName(rivals))
         kept = days.join(touched, "left_anti")
         stored.replace_years(as_stored(kept.unionByName(packed_by_year(standing))))
-    return stored.read()
+    return YearTable(spark, table).read()
 
 
 def _years(rows: DataFrame) -> list[int]:

@@ -33,7 +33,7 @@ def fit_linear_model(readings: DataFrame, target: str, predictors: Sequence[str]
         .first()
     )
     coefficients = [None] * len(columns)
-    if n > len(predictors) and all(varying):
+    if n > len(predictors) and all(varying) and np.isfinite(products).all():
         slopes = _slopes(_symmetric(products, len(columns)))
         if slopes is not None:
             coefficients = [means[-1] - slopes @ means[:-1], *slopes]

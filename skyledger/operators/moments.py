@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.statistics import shape
 from skyledger.schema import MEASURES
 
 
@@ -24,8 +25,7 @@ def moments_of_readings(
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.var_pop("value").alias("variance"),
-        F.skewness("value").alias("skewness"),
-        F.kurtosis("value").alias("kurtosis"),
+        *shape("value"),
     )
     return shapes.select(
         F.lit(list(measures))[F.col("place")].alias("measure"),
@@ -35,8 +35,8 @@ def moments_of_readings(
         "min",
         "max",
         F.expr("if(min < max, n * variance, 0) AS m2"),
-        F.expr("if(min < max, n * skewness * pow(variance, 1.5), 0) AS m3"),
-        F.expr("if(min < max, n * (kurtosis + 3) * variance * variance, 0) AS m4"),
+        F.expr("coalesce(n * skewness * pow(variance, 1.5), 0) AS m3"),
+        F.expr("coalesce(n * (kurtosis + 3) * variance * variance, 0) AS m4"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.chunks import in_chunks
 from skyledger.plans.ordering import running_totals
+from skyledger.plans.reuse import materialize
 from skyledger.schema import MEASURES
 
 MAX_SLICE_ROWS = 4_000_000
@@ -27,10 +28,10 @@ def sort_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     where a single value fills many slices. The result ascends by ``pos``.
     """
     cells = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
-    counts = cells.groupBy("place", "value").agg(F.count("*").alias("n"))
+    counts = materialize(cells.groupBy("place", "value").agg(F.count("*").alias("n")))
     runs = running_totals(counts, ["place"], "value", ["n"])
 
-    total = runs.agg(F.max("total_n")).first()[0] or 1
+    total = counts.where("place = 0").agg(F.sum("n")).first()[0] or 1
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = min(MAX_SLICE_ROWS, (total - 1) // cores + 1)
     pieces = (

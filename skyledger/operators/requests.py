@@ -1,8 +1,10 @@
 """Answering whole tables of typed requests with one pass over the observations.
 
-Requests are dirty, so a faulty one gets nulls instead of failing the others.
+Requests are dirty, so a faulty one goes unanswered instead of failing the others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from skyledger.operators.pair_moments import (
 from skyledger.operators.regression import lines_between
 from skyledger.plans.date_blocks import BLOCK_KEYS, answer_ranges, day_number, in_every_block
 from skyledger.plans.lookup import Lookup
+from skyledger.plans.reuse import materialize
 from skyledger.schema import MEASURES
 
 
@@ -48,6 +51,37 @@ def describe_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     return statistics_of_moments(answers, ["interval_id", "valid"])
 
 
+def yearly_mean_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each request's series of yearly means: a row per ``year`` with values in its interval.
+
+    A year that the interval covers in part counts only with that part. Faulty requests get no rows.
+    """
+    totals = [
+        F.struct(F.lit(name).alias("measure"), F.count(name).alias("n"), F.sum(name).alias("total"))
+        for name in MEASURES
+    ]
+    days = materialize(readings.groupBy("obs_date").agg(F.array(totals).alias("totals")))
+    daily = days.select(day_number("obs_date").alias("day"), F.inline("totals"))
+    blocks = _add_totals(in_every_block(daily), ["measure", *BLOCK_KEYS])
+
+    years = days.agg(F.collect_set(F.year("obs_date"))).scalar()
+    questions = (
+        with_interval_bounds(requests)
+        .where("form != 'invalid'")
+        .withColumn("year", F.explode(years))
+        .selectExpr(
+            "interval_id",
+            "measure_name AS measure",
+            "year",
+            "greatest(begin_date, make_date(year, 1, 1)) AS begin_date",
+            "least(end_date, make_date(year, 12, 31)) AS end_date",
+        )
+        .where("begin_date <= end_date")
+    )
+    answers = answer_ranges(questions, blocks, ["measure"], _add_totals).where("n > 0")
+    return answers.selectExpr("interval_id", "year", "n", "total / n AS mean")
+
+
 def predict_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Score each request's ``value_text`` with its own pair's line, fitted to all readings."""
     lines = lines_between(requests, readings, "predictor_name", "target_name")
@@ -71,6 +105,10 @@ def predict_requests_in_intervals(
     return _scored(with_lines(answers)).select("request_id", "n", "intercept", "slope", "predicted")
 
 
+def _add_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
 def _scored(lines: DataFrame) -> DataFrame:
     typed = with_numbers(lines.withColumn("value", F.col("value_text")), {"value": None})
     return typed.withColumn("predicted", line_at(F.col("value")))

@@ -98,7 +98,8 @@ def between_dates(observations: DataFrame, begin: date, end: date) -> DataFrame:
         return with_dates(rows).where(within(Interval(begin, end)))
     # Valid dates sort as their text does. Parquet cannot trim, so it gets a looser test of its own.
     first, last = begin.isoformat(), end.isoformat()
-    may_match = ((day >= first) | day.startswith(" ")) & (day < f"{last}!")
+    past_any_padding = f"{last}!"
+    may_match = ((day >= first) | day.startswith(" ")) & (day < past_any_padding)
     in_range = rows.where(may_match & F.trim(day).between(first, last))
     return with_dates(in_range).where(day.isNotNull())
 

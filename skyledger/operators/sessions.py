@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.intervals import with_interval_bounds
 from skyledger.functions.parsing import iso_date
 from skyledger.plans.date_blocks import BLOCK_KEYS, answer_ranges, day_number, in_every_block
-from skyledger.plans.ordering import ordered_blocks
-from skyledger.plans.reuse import materialize
+from skyledger.plans.ordering import ordered_blocks, task_per_block
 
 
 def replay_sessions(steps: DataFrame, dated: DataFrame) -> DataFrame:
     """Each step with the bounds it left in force and the number of rows of ``dated`` in them."""
     daily = dated.groupBy(day_number("obs_date").alias("day")).agg(F.count("*").alias("n_rows"))
     blocks = _add_up(in_every_block(daily), BLOCK_KEYS)
-    sized = answer_ranges(materialize(bounds_after_steps(steps)), blocks, [], _add_up)
+    sized = answer_ranges(bounds_after_steps(steps), blocks, [], _add_up)
     return sized.fillna(0, "n_rows").select(
         "step_id", "session_id", "accepted", "begin_date", "end_date", "n_rows"
     )
@@ -33,7 +32,7 @@ def bounds_after_steps(steps: DataFrame) -> DataFrame:
     A step of an unknown kind or with invalid text is not ``accepted`` and changes nothing.
     """
     blocks = ordered_blocks(_decode(steps), "session_id", "step_id")
-    local = _replay(blocks, ["block", "session_id"], "step_id")
+    local = _replay(task_per_block(blocks), ["block", "session_id"], "step_id")
 
     # Only a block's last session can go on in the next, so one row per block is handed over.
     last_step = F.max(F.struct("session_id", "step_id", "afresh", "begin_date", "end_date"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.lookup import Lookup
+from skyledger.plans.reuse import materialize
 
 BLOCK_SIZES = tuple(8**level for level in range(6))
 BLOCK_KEYS = ("block_size", "block_index")
@@ -47,12 +48,9 @@ def answer_ranges(
     ``BLOCK_KEYS``; ``merge(parts, by)`` reduces summaries to one row per ``by``. A question that
     meets no data gets nulls. Questions that repeat are answered once.
     """
-    ranged = questions.withColumns(
-        {
-            "first_day": F.coalesce(F.unix_date("begin_date") + _EPOCH_DAY, F.lit(0)),
-            "stop_day": F.coalesce(F.unix_date("end_date") + _EPOCH_DAY + 1, F.lit(_STOP_DAY)),
-        }
-    )
+    first_day = F.coalesce(F.unix_date("begin_date") + _EPOCH_DAY, F.lit(0))
+    stop_day = F.coalesce(F.unix_date("end_date") + _EPOCH_DAY + 1, F.lit(_STOP_DAY))
+    ranged = materialize(questions.withColumns({"first_day": first_day, "stop_day": stop_day}))
     by = [*keys, *RANGE_KEYS]
     tiles = _tiles(ranged.select(*by).distinct())
     answers = merge(Lookup(blocks, [*keys, *BLOCK_KEYS]).join(tiles, "inner"), by)

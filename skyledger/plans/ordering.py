@@ -17,6 +17,12 @@ def ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
+def task_per_block(blocks: DataFrame) -> DataFrame:
+    """Partition for a window within each ``block``; hashing would pile several on one task."""
+    most_blocks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartitionById(most_blocks, "block")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]
 ) -> DataFrame:
@@ -45,4 +51,5 @@ def running_totals(
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in counts
     }
-    return blocks.join(F.broadcast(offsets), [*keys, "block"]).withColumns(running).drop("block")
+    placed = task_per_block(blocks).join(F.broadcast(offsets), [*keys, "block"])
+    return placed.withColumns(running).drop("block")

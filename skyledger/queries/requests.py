@@ -39,6 +39,18 @@ INTERVAL_BATCH_DESCRIBE_SQL = f"""
     FROM ({sql.statistics("selected", "interval_id, valid")})"""
 
 
+def interval_batch_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series of yearly means for every request, each with its own interval and measure."""
+    asked = read_dataset(spark, data_dir, "interval_requests")
+    return requests.yearly_mean_requests(asked, readings(spark, data_dir))
+
+
+INTERVAL_BATCH_MEANS_SQL = f"""
+    SELECT interval_id, year, count(*) AS n, avg(value) AS mean
+    FROM {_INTERVALS} JOIN {sql.VALUES} ON measure = measure_name AND {_SELECTED}
+    WHERE year IS NOT NULL AND value IS NOT NULL GROUP BY interval_id, year"""
+
+
 def ols_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction request scored with the line of its own pair of measures."""
     asked = read_dataset(spark, data_dir, "prediction_requests")

@@ -24,7 +24,7 @@ from skyledger.functions.csv_text import is_sound
 from skyledger.plans.literals import literal_rows
 from skyledger.plans.reuse import materialize
 from skyledger.schema import STANDARD_HEADER
-from skyledger.sources.archive_paths import is_hidden, stored_path, with_origin
+from skyledger.sources.archive_paths import YEAR_FOLDER, is_hidden, stored_path, with_origin
 from skyledger.sources.storage import Folder
 
 PIECE_BYTES = 4 * 2**20
@@ -36,7 +36,7 @@ _BLOCK_BYTES = 2**16
 
 def year_folders(spark: SparkSession, root: str) -> list[str]:
     """The names of the archive's year folders."""
-    return [name for name in Folder(spark, root).matching("*") if re.fullmatch(r"-?[0-9]+", name)]
+    return [name for name in Folder(spark, root).matching("*") if re.fullmatch(YEAR_FOLDER, name)]
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

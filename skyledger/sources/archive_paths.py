@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+YEAR_FOLDER = r"-?[0-9]{1,9}"
 MAX_NAME_BYTES = 255
 
 # Characters that file systems reject in a name, and first characters that would hide a file.

@@ -3,14 +3,20 @@
 Spark's overwrite mode deletes before it has finished writing, which loses data if the job stops in
 between. Here every write goes to new folders, ``year=1930/write=<id>``, and then a numbered record
 in ``_commits`` names the folders that make up the table. Nothing is ever deleted:
-``unused_folders`` tells a retention job what may go. A table takes one writer at a time.
+``unused_folders`` tells a retention job what may go.
+
+A table takes one writer at a time. A write that another has overtaken raises ``FileExistsError``
+because its commit number is taken, and can simply be run again.
 """
 
 import bisect
+import copy
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +47,7 @@ class Table:
         self._root = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
         self._io = {"format": file_format, **(options or {})}
+        self._pin: _Commit | None = None
 
     @property
     def path(self) -> str:
@@ -78,35 +85,41 @@ class Table:
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable, as empty, before its first rows arrive."""
         if not self.exists():
-            self._publish(_Commit(number=1, schema=schema.jsonValue()))
+            self._commit(_Commit(), schema, [], [])
 
     def replace(self, rows: DataFrame, batch: int = -1) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, lambda old, new: [], batch)
+        base = self._latest()
+        self._commit(base, rows.schema, [], self._write(rows), batch)
 
     def append(self, rows: DataFrame, batch: int = -1) -> None:
         """Add ``rows``. A writer that numbers its batches can skip those up to ``last_batch``."""
-        self._write(rows, lambda old, new: old, batch)
+        base = self._latest()
+        self._commit(base, rows.schema, base.folders, self._write(rows), batch)
 
-    def _write(
-        self, rows: DataFrame, keep: Callable[[list[str], list[str]], list[str]], batch: int
+    def pinned(self) -> Self:
+        """The table held at its present state, for a read and the one write derived from it."""
+        held = copy.copy(self)
+        held._pin = self._latest()
+        return held
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = f"write={_new_write_id()}"
+        rows.write.save(f"{self.path}/{folder}", **self._io)
+        return [folder]
+
+    def _commit(
+        self, base: _Commit, schema: StructType, kept: list[str], added: list[str], batch: int = -1
     ) -> None:
-        base = self._latest()
-        written = self._write_folders(rows, f"w{uuid.uuid4().hex}")
-        kept = keep(base.folders, written)
-        if kept and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
+        if kept and StructType.fromJson(base.schema).simpleString() != schema.simpleString():
             raise ValueError(f"the rows' columns differ from those of {self.path}")
         last_batch = max(batch, base.last_batch)
-        self._publish(_Commit(base.number + 1, kept + written, rows.schema.jsonValue(), last_batch))
-
-    def _publish(self, commit: _Commit) -> None:
+        commit = _Commit(base.number + 1, kept + added, schema.jsonValue(), last_batch)
         self._commits.create_text(f"{commit.number}.json", json.dumps(asdict(commit)))
 
-    def _write_folders(self, rows: DataFrame, write_id: str) -> list[str]:
-        rows.write.save(f"{self.path}/write={write_id}", **self._io)
-        return [f"write={write_id}"]
-
     def _latest(self) -> _Commit:
+        if self._pin is not None:
+            return self._pin
         # Commits are numbered without gaps, so the last is found without listing them all.
         beyond = 1
         while self._has_commit(beyond):
@@ -128,16 +141,19 @@ class YearTable(Table):
 
     def replace_years(self, rows: DataFrame, years: Iterable[int] = ()) -> None:
         """Replace the years that occur in ``rows``, and ``years`` even if that empties them."""
-        named = {f"year={year}" for year in years}
-
-        def other_years(old: list[str], new: list[str]) -> list[str]:
-            replaced = named | {folder.split("/")[0] for folder in new}
-            return [folder for folder in old if folder.split("/")[0] not in replaced]
+        base, added = self._latest(), self._write(rows)
+        replaced = {f"year={year}" for year in years} | set(map(posixpath.dirname, added))
+        kept = [folder for folder in base.folders if posixpath.dirname(folder) not in replaced]
+        self._commit(base, rows.schema, kept, added)
 
-        self._write(rows, other_years, -1)
-
-    def _write_folders(self, rows: DataFrame, write_id: str) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
+        write_id = _new_write_id()
         rows.withColumn("write", F.lit(write_id)).write.save(
             self.path, mode="append", partitionBy=["year", "write"], **self._io
         )
         return self._root.matching(f"year=*/write={write_id}")
+
+
+def _new_write_id() -> str:
+    # The letter keeps Spark from ever reading an id in a folder name as a number.
+    return f"w{uuid.uuid4().hex}"

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.sources.archive_paths import with_origin
+from skyledger.sources.archive_paths import YEAR_FOLDER, with_origin
 from skyledger.sources.storage import Folder
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -30,7 +31,7 @@ def parquet_stream(
         # The file source takes a single file only if its path is written as a pattern.
         parent, _, name = source.path.rpartition("/")
         path = f"{parent}/{{{name}}}"
-    return _streaming_session(spark).readStream.schema(schema).options(**limit).parquet(path)
+    return _file_stream(spark).schema(schema).options(**limit).parquet(path)
 
 
 def archive_stream(
@@ -39,15 +40,16 @@ def archive_stream(
     """Each non-empty file of the year folders once: ``url, file_year, file_name, body``."""
     prefix = f"{Folder(spark, root).path}/"
     files = (
-        _streaming_session(spark)
-        .readStream.format("binaryFile")
+        _file_stream(spark)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(f"{prefix}[0-9][0-9][0-9][0-9]")
+        .load(f"{prefix}*[0-9]")
         .select(
             F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
             F.col("content").cast("string").alias("body"),
         )
+        .where(F.col("path").rlike(f"^{YEAR_FOLDER}/"))
     )
     return with_origin(files).select("url", "file_year", "file_name", "body")
 
@@ -69,6 +71,11 @@ def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(first_rows)
 
 
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    # By default Spark silently skips a file whose timestamp is a week older than the newest one's.
+    return _streaming_session(spark).readStream.option("maxFileAge", "36500d")
+
+
 def _streaming_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with defaults that suit large streams; the caller's settings win."""
     defaults = {

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -126,6 +127,15 @@ def test_a_correction_leaves_no_trace_of_what_it_replaces(spark, inbox, target):
     assert means_after(delivery(1, 11, "a", "1930-01-01")) == [(1930, 1, 0, None)]
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, inbox, target):
+    for n in range(2):
+        stream = deliver(spark, inbox, delivery(n, 0, "a", "1930-01-01", dewp=n))
+        if n:
+            os.utime(inbox / f"{n}.parquet", (0, 0))
+        feed.start_monthly_statistics(stream, "dewp", target).awaitTermination()
+    assert tuples(feed.read_monthly_statistics(spark, target), "n") == [(2,)]
+
+
 def test_a_resumed_histogram_keeps_its_first_bins(spark, inbox, target):
     for i, archive in enumerate([[0, 10], [0, 1000]]):
         stream = deliver(spark, inbox, delivery(i, 0, "a", None, dewp=10))

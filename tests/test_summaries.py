@@ -74,6 +74,11 @@ def test_equal_values_have_no_shape_however_they_are_partitioned(spark, value):
     assert tuples(describe_measures(rows, measures=["slp"]), *shape) == [(None, None, 0)]
 
 
+def test_an_absurdly_small_spread_does_not_fail_the_job(spark):
+    rows = to_readings(observations_of(spark, prcp=["0", "1e-100", "1e-100"]))
+    assert tuples(describe(rows, "prcp"), "n", "max", "skewness") == [(3, 1e-100, None)]
+
+
 @given(
     st.lists(st.integers(-50, 50), min_size=3, max_size=80).filter(lambda v: len(set(v)) > 1),
     st.sampled_from([0, 1_000_000]),

@@ -50,6 +50,16 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert sorted_tuples(table.read()) == [(1930, "a")]
 
 
+def test_an_overtaken_update_fails_instead_of_undoing_the_other(spark, tmp_path):
+    table = YearTable(spark, str(tmp_path))
+    table.replace(rows(spark, (1930, "a")))
+    held = table.pinned()
+    table.append(rows(spark, (1930, "b")))
+    with pytest.raises(FileExistsError):
+        held.replace_years(held.read())
+    assert sorted_tuples(table.read()) == [(1930, "a"), (1930, "b")]
+
+
 def test_writes_leave_other_files_in_the_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for _ in range(2):
