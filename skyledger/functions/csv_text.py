@@ -43,16 +43,14 @@ def header_verdict(body: Column, accepted: Column) -> Column:
     return F.when(body == "", "empty").when(accepted, "sound").otherwise("bad_header")
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line without their enclosing quotes; null for any other line."""
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a well-formed line; null for any other line."""
     # Nearly all lines quote every field and hold no other quotes, and those are quick to cut up.
     plainly_quoted = line.rlike(anchored(r'"[^"]*+(?:","[^"]*+)*+"'))
-    well_formed = line.rlike(anchored(rf"{_FIELD}(?:,{_FIELD})*+"))
-    return F.when(plainly_quoted, F.split(F.substring(line, 2, F.length(line) - 2), '","')).when(
-        well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT))
-    )
+    quickly = F.split(F.substring(line, 2, F.length(line) - 2), '","')
 
-
-def field_text(raw_field: Column) -> Column:
-    """Finish one of ``raw_fields``: doubled quotes become single and an empty field is null."""
-    return F.replace(F.nullif(raw_field, F.lit("")), F.lit('""'), F.lit('"'))
+    # A line holds no line feed, so one can keep the fields apart while their quotes are undoubled.
+    well_formed = line.rlike(anchored(rf"{_FIELD}(?:,{_FIELD})*+"))
+    texts = F.array_join(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT)), "\n")
+    carefully = F.split(F.replace(texts, F.lit('""'), F.lit('"')), "\n")
+    return F.when(plainly_quoted, quickly).when(well_formed, carefully)

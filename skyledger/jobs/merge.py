@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import iso_date
-from skyledger.operators.deliveries import STATION_DAY, standing_deliveries
+from skyledger.operators.deliveries import standing_deliveries
 from skyledger.operators.selection import to_readings
 from skyledger.operators.station_files import (
     accepted,
@@ -19,6 +19,7 @@ from skyledger.operators.station_files import (
 )
 from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import cached
+from skyledger.schema import STATION_DAY
 from skyledger.sources.archive import read_files
 from skyledger.sources.observations import as_stored, packed_by_year, quarantine, set_aside
 from skyledger.sources.tables import YearTable

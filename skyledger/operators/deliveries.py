@@ -6,7 +6,7 @@ Rows that share a ``delivery_id`` are copies of one delivery.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STATION_DAY = ("station", "obs_date")
+from skyledger.schema import STATION_DAY
 
 
 def standing_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from skyledger.plans.chunks import in_chunks
 from skyledger.plans.ordering import running_totals
 from skyledger.plans.reuse import materialize
-from skyledger.schema import MEASURES
+from skyledger.schema import MEASURES, STATION_DAY
 
 MAX_SLICE_ROWS = 4_000_000
 
-_STATION_DAY = ["station", "obs_date"]
 _CONTENDERS = "measure string, year int, side string, station string, obs_date date, value double"
 
 
@@ -96,10 +95,10 @@ def _local_winners(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa
 
 def _year_winners(rows: pa.Table, year: int, count: int) -> pa.Table:
     """The winners among one year's rows, which come in the order that breaks ties."""
-    station, day = (pc.rank(rows[key], tiebreaker="dense").to_numpy() for key in _STATION_DAY)
+    station, day = (pc.rank(rows[key], tiebreaker="dense").to_numpy() for key in STATION_DAY)
     station_day = day * len(rows) + station
     winners = []
-    for measure in rows.drop_columns(_STATION_DAY).column_names:
+    for measure in rows.drop_columns(STATION_DAY).column_names:
         values = rows[measure].to_numpy()
         for side, signed in (("low", values), ("high", -values)):
             scores = np.where(np.isnan(values), np.inf, signed)

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import (
     all_lines,
-    field_text,
     first_line,
     header_verdict,
     is_sound,
-    raw_fields,
+    split_fields,
 )
 from skyledger.operators.selection import to_readings, with_dates
 from skyledger.plans.reuse import fence
-from skyledger.schema import HEADER_NAMES, MEASURES, TEXT_COLUMNS
+from skyledger.schema import HEADER_NAMES, MEASURES, STATION_DAY, TEXT_COLUMNS
 
 LINE_COLUMNS = ("line_number", "problem", "line")
 
@@ -36,7 +35,7 @@ def file_lines(files: DataFrame, by_name: bool = False) -> DataFrame:
         _layouts(files, by_name)
         .select("*", F.posexplode(texts).alias("index", "line"))
         .where("index = 0 OR line != ''")
-        .withColumn("fields", raw_fields(F.col("line")))
+        .withColumn("fields", split_fields(F.col("line")))
     )
     file_columns = files.drop("body").columns
     whole = sound & (F.size("fields") == F.col("width"))
@@ -49,26 +48,19 @@ def file_lines(files: DataFrame, by_name: bool = False) -> DataFrame:
         "places",
     )
     cells = [
-        field_text(F.expr(f"get(fields, places[{column}])")).alias(name)
+        F.expr(f"nullif(get(fields, places[{column}]), '')").alias(name)
         for column, name in enumerate(TEXT_COLUMNS)
     ]
     return fence(checked).select(*file_columns, *LINE_COLUMNS, *cells)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines into readings with their ``year``; a line without a date becomes a problem."""
+    """Turn lines into readings. Lacking a date is a problem, and only problems keep their text."""
     undated = F.when(F.expr("line_number > 1 AND obs_date IS NULL"), "undated_line")
-    typed = to_readings(lines).withColumn("problem", F.coalesce("problem", undated))
-    return typed.select(
-        *_file_columns(lines),
-        "line_number",
-        "problem",
-        F.when(F.col("problem").isNotNull(), F.col("line")).alias("line"),
-        F.year("obs_date").alias("year"),
-        "station",
-        "obs_date",
-        *MEASURES,
-    )
+    # Fused with the splitting, the parsing would make a method too long for the JVM to compile.
+    texts = fence(lines.select(*_file_columns(lines), *LINE_COLUMNS, *STATION_DAY, *MEASURES))
+    typed = to_readings(texts).withColumn("problem", F.coalesce("problem", undated))
+    return typed.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -113,7 +105,7 @@ def _layouts(files: DataFrame, by_name: bool) -> DataFrame:
     """Add each header's ``verdict`` and ``width``, and the ``places`` of our columns in it."""
     body, names = F.col("body"), F.col("names")
     if by_name:
-        headed = files.withColumn("names", raw_fields(first_line(body)))
+        headed = files.withColumn("names", split_fields(first_line(body)))
         has_date = F.array_contains(names, HEADER_NAMES["obs_date"])
         usable = has_date & (F.array_distinct(names) == names)
     else:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.bins import DEFAULT_BINS, Bins, bin_range
-from skyledger.operators.deliveries import STATION_DAY, standing_deliveries
+from skyledger.operators.deliveries import standing_deliveries
 from skyledger.operators.regression import fit_line
 from skyledger.operators.selection import complete_pairs, complete_rows, to_readings, with_periods
 from skyledger.operators.summary import describe_groups
-from skyledger.schema import require_measures
+from skyledger.schema import STATION_DAY, require_measures
 from skyledger.sources.tables import Table
 from skyledger.streaming.inputs import distinct_deliveries
 from skyledger.streaming.outputs import (

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.explore import describe_measure
 from skyledger.jobs.load import load_observations
+from skyledger.operators.station_files import accepted, file_lines, typed_lines
 from skyledger.plans import lookup
 from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import scratch_folder, shared_folder
 from skyledger.queries.inputs import observations
+from skyledger.sources.datasets import read_dataset
 from tests.builders import sorted_tuples, tuples
 from tests.catalogue import QUERIES
 
+# The JVM only interprets a method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8_000
+
 
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it ran, after adaptive changes."""
@@ -79,6 +84,15 @@ def test_an_interval_prunes_the_year_table_and_reaches_parquet(spark, small_dir,
     assert "ReadSchema: struct<obs_date:date,dewp:double>" in plan
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_code_for_reading_files_is_short_enough_to_be_compiled(spark, small_dir, capsys, by_name):
+    lines = file_lines(read_dataset(spark, small_dir, "station_files"), by_name)
+    for rows in (accepted(lines), typed_lines(lines)):
+        rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0, a third a null key, and the others a key each."""
