@@ -2,54 +2,73 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyledger.plans.reuse import fence, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot if it holds more than one row in this many, so fewer than this many keys are hot.
-HOT_KEYS = 10_000
+# Hot keys are looked for among this share of the rows. The sample shapes the plan, not the result.
+SAMPLE_SHARE = 0.002
+
+# A key is spread over this many salts for each shuffle partition that it would fill.
+SALTS_PER_PARTITION = 4
 
 
 class Lookup:
     """A table that is computed and measured once, and can then be joined to any rows.
 
-    If it is small it is broadcast, and the rows are not shuffled at all. Otherwise only rows with
-    ordinary keys are shuffled: those with a hot or null key stay where they are and meet a
-    broadcast of just their entries.
+    If it is small it is broadcast, and the rows are not shuffled at all. Otherwise both sides are
+    shuffled once. Rows with a hot or null key are salted, and only the hot entries are repeated.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table = materialize(table)
-        self._is_small = _size_in_bytes(self._table) <= MAX_BROADCAST_BYTES
+        self.table = materialize(table)
+        size = _size_in_bytes(self.table)
+        self.is_empty = size == 0
+        self._is_small = size <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join with ``rows`` on the left: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        keys, table = self._keys, self._table
+        keys = self._keys
         if self._is_small:
-            return rows.join(F.broadcast(table), keys, how)
-
-        counts = fence(rows.groupBy(*keys).count())
-        hot = counts.where(F.col("count") > counts.agg(F.sum("count") / HOT_KEYS).scalar())
-        hot_keys = materialize(hot.select(*keys, F.lit(True).alias("_hot")))
-        hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")
+            return rows.join(F.broadcast(self.table), keys, how)
 
-        marked = rows.join(F.broadcast(hot_keys), keys, "left")
-        stays = F.col("_hot").isNotNull()
+        hot = F.broadcast(_hot_keys(rows, keys))
+        salts = F.coalesce("_salts", F.lit(1))
+        salt = F.spark_partition_id() % salts
         for key in keys:
-            stays |= F.col(key).isNull()
-        in_place = marked.where(stays).drop("_hot").join(F.broadcast(hot_entries), keys, how)
-        shuffled = marked.where(~stays).drop("_hot").join(table.hint("merge"), keys, how)
-        return in_place.unionByName(shuffled)
+            salt = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(salt)
+        salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        entries = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+        return salted.join(entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that need several ``_salts``: fewer than ``SALTS_PER_PARTITION`` for each partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = fence(rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * partitions * SALTS_PER_PARTITION).cast("int")
+    return materialize(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The size of a table of flat columns as Spark rows: a word per column, plus its text."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for name, data_type in table.dtypes:
-        if data_type in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """The size of a table as Spark rows: a word per value, plus its text."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_value_bytes(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, F.lit(8))
+    if isinstance(data_type, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda item: _value_bytes(item, data_type.elementType))
+        return 16 + F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0))
+    return F.lit(8)

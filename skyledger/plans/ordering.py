@@ -51,5 +51,27 @@ def running_totals(
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in counts
     }
-    placed = task_per_block(blocks).join(F.broadcast(offsets), [*keys, "block"])
-    return placed.withColumns(running).drop("block")
+    return _with_offsets(blocks, offsets, keys).withColumns(running).drop("block")
+
+
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, for any number of groups of any size.
+
+    Nulls sort first. Only a group that goes on from an earlier block needs an offset, so what is
+    broadcast has at most one row per block.
+    """
+    blocks = ordered_blocks(rows, *keys, *order)
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("block")) - F.col("count")
+    sizes = blocks.groupBy(*keys, "block").count()
+    offsets = sizes.select(*keys, "block", earlier.alias("position")).where("position > 0")
+    within = F.row_number().over(Window.partitionBy(*keys, "block").orderBy(*order)) - 1
+    position = F.coalesce("position", F.lit(0)) + within
+    return _with_offsets(blocks, offsets, keys).withColumn("position", position).drop("block")
+
+
+def _with_offsets(blocks: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join by group and block. They are compared as a struct, so that null keys match."""
+    place = F.struct(*keys, "block")
+    known = F.broadcast(offsets.withColumn("_place", place).drop(*keys, "block"))
+    placed = task_per_block(blocks).withColumn("_place", place)
+    return placed.join(known, "_place", "left").drop("_place")

@@ -15,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which every executor can reach.
+    """The application's own checkpoint folder: every executor reaches it, and it goes at the end.
 
     A cluster must name one in ``spark.checkpoint.dir``. Only a local session, where all tasks see
     the same disk, falls back on a temporary folder.
@@ -24,8 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if named:
-        if not (current and current.startswith(f"{Folder(spark, named).path}/")):
-            context.setCheckpointDir(named)
+        shared = Folder(spark, named)
+        if not (current and current.startswith(f"{shared.path}/skyledger-")):
+            context.setCheckpointDir(shared.temporary_child("skyledger"))
     elif not current:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

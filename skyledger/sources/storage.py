@@ -23,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a file."""
         return self._files.isFile(self._root)

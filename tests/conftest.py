@@ -40,14 +40,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -84,4 +90,4 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(chunks, "CHUNK_ROWS", 100)
     monkeypatch.setattr(archive, "PIECE_BYTES", 101)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 30)
+    monkeypatch.setattr(lookup, "SAMPLE_SHARE", 0.5)

@@ -118,7 +118,7 @@ def test_lookup_gives_no_task_a_whole_hot_key(skewed, entries, as_if_large):
 
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, entries, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100_000)
-    rows = spark.range(2 * lookup.HOT_KEYS).selectExpr("id AS key")
+    rows = spark.range(20_000).selectExpr("id AS key")
     assert "SortMergeJoin" not in final_plan(Lookup(entries, ["key"]).join(rows))
     wide = entries.withColumn("label", F.repeat("label", 100))
     assert "SortMergeJoin" in final_plan(Lookup(wide, ["key"]).join(rows))
