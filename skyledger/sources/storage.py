@@ -1,14 +1,26 @@
 """Small-file operations on whatever file system Spark itself would use for a path."""
 
+import re
+import string
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind one of Spark's URIs, for Python code on an executor."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", quote(uri, string.punctuation)))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._context = spark.sparkContext
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -57,6 +69,24 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move_over(self, source: str, name: str) -> None:
+        """Make the file ``source`` the file ``name``, in place of any contents that it had."""
+        hadoop = self._context._jvm.org.apache.hadoop.fs
+        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        self._files.mkdirs(self._child(name).getParent())
+        files = hadoop.FileContext.getFileContext(self._root.toUri(), self._files.getConf())
+        files.rename(self._child(source), self._child(name), options)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new folder in this one, hidden from readers, that ends with the block."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
     def temporary_child(self, label: str) -> str:
         """Make a uniquely named folder in this one that goes away when the application ends."""
         child = self._child(f"{label}-{uuid.uuid4().hex}")
