@@ -12,12 +12,13 @@ import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.sources.storage import open_in_task
+
 # A skippable frame starts with its magic number and the length of what follows.
 SKIPPABLE_HEADER = "<II"
 _HEADER_BYTES = struct.calcsize(SKIPPABLE_HEADER)
@@ -62,7 +63,7 @@ def read_archives(
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-            files, path = pafs.FileSystem.from_uri(uri)
+            files, path = open_in_task(uri)
             with files.open_input_file(path) as file:
                 for record in read_records(file, max_record_bytes):
                     if strict and "error" in record:

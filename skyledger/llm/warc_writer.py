@@ -9,7 +9,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.warc import DICTIONARY_MAGIC, SKIPPABLE_HEADER
 from skyledger.plans.lookup import Lookup
-from skyledger.sources.storage import Folder
+from skyledger.sources.storage import Folder, open_in_task
 
 # A revisit record is no smaller than a response with a shorter payload than this.
 MIN_REVISIT_BYTES = 1000
@@ -135,7 +134,7 @@ def _store(records: Iterator[bytes], dictionary: bytes, folder_uri: str, name: s
         dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None,
         write_checksum=True,
     )
-    files, folder = pafs.FileSystem.from_uri(folder_uri)
+    files, folder = open_in_task(folder_uri)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
         if dictionary:
