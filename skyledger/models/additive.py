@@ -1,42 +1,77 @@
 """Additive models: a sum of piecewise-linear curves, one per input, fitted with MLlib.
 
 A curve bends at fixed knots and is flat beyond the outer ones, so a gross error in an input moves
-a prediction only so far. A missing input gets a learned constant of its own. Because the knots are
-given rather than estimated, the numeric model needs a single pass over the training rows. A fitted
-model is a plain column expression that scores batches and streams alike.
+a prediction only so far. A missing input gets a learned constant of its own. Fits go on until their
+coefficients settle, and warn if they do not. A fitted model is a plain column expression that
+scores batches and streams alike.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.reuse import cached
 
+logger = logging.getLogger(__name__)
+
 # Each input is an SQL expression over the rows' columns, with its knots in ascending order.
 Knots = Mapping[str, Sequence[float]]
 
 # Just enough ridge penalty to settle inputs that always go together or never vary.
 RIDGE = 1e-4
 
-# Each step is a pass over the training rows, and later ones hardly change a probability.
-NEWTON_STEPS = 3
+# A fit has settled when no coefficient moves by more than this in a pass over the training rows.
+TOLERANCE = 1e-3
+MAX_PASSES = 50
+
 
+def fit_value(training: DataFrame, label: str, inputs: Knots, gross_error: float) -> Column:
+    """An expression that predicts the number ``label``; null if there are no training rows.
 
-def fit_value(training: DataFrame, label: str, inputs: Knots) -> Column:
-    """An expression that predicts the number ``label``; null if there are no training rows."""
-    learner = GeneralizedLinearRegression(regParam=RIDGE)
-    return _fit(learner, _examples(training, label, inputs), inputs)
+    The loss is Huber's: squared for errors up to ``gross_error`` and linear beyond, so an absurd
+    label counts but cannot dominate. Infinity gives least squares.
+    """
+    learner = GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight")
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = F.when(error > gross_error, gross_error / error).otherwise(1.0)
+    with cached(_examples(training, label, inputs)) as examples:
+        if examples.isEmpty():
+            return F.lit(None).cast("double")
+        scored, before = examples.withColumn("prediction", F.lit(0.0)), np.inf
+        for _ in range(MAX_PASSES):
+            model = learner.fit(scored.withColumn("weight", weight).drop("prediction"))
+            coefficients = np.append(model.coefficients.toArray(), model.intercept)
+            if np.abs(coefficients - before).max() < TOLERANCE:
+                break
+            scored, before = model.transform(examples), coefficients
+        else:
+            _warn_unsettled(label)
+    return _expression(model, inputs)
 
 
 def fit_probability(training: DataFrame, label: str, inputs: Knots) -> Column:
     """An expression for the chance that ``label`` is true; null if there are no training rows."""
-    learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=NEWTON_STEPS)
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE, maxIter=MAX_PASSES, tol=TOLERANCE
+    )
     with cached(_examples(training, label, inputs)) as examples:
-        return 1 / (1 + F.exp(-_fit(learner, examples, inputs)))
+        share = examples.agg(F.avg("label")).first()[0]
+        if share in (None, 0, 1):
+            return F.lit(share).cast("double")
+        model = learner.fit(examples)
+    if model.summary.numIterations >= MAX_PASSES:
+        _warn_unsettled(label)
+    return 1 / (1 + F.exp(-_expression(model, inputs)))
+
+
+def _warn_unsettled(label: str) -> None:
+    logger.warning("the fit of %s has not converged after %d passes", label, MAX_PASSES)
 
 
 def _examples(training: DataFrame, label: str, inputs: Knots) -> DataFrame:
@@ -44,10 +79,7 @@ def _examples(training: DataFrame, label: str, inputs: Knots) -> DataFrame:
     return training.select(F.expr(f"double({label}) AS label"), features.alias("features"))
 
 
-def _fit(learner: GeneralizedLinearRegression, examples: DataFrame, inputs: Knots) -> Column:
-    if examples.isEmpty():
-        return F.lit(None).cast("double")
-    model = learner.fit(examples)
+def _expression(model: GeneralizedLinearRegressionModel, inputs: Knots) -> Column:
     terms = zip(model.coefficients, _features(inputs))
     return F.expr(" + ".join(f"{weight:.17e} * {term}" for weight, term in terms)) + model.intercept
 

@@ -1,5 +1,7 @@
 """Climate types: stations grouped by the shape and level of their year."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,8 +11,11 @@ from pyspark.sql import functions as F
 from skyledger.operators.climate import station_values
 from skyledger.plans.reuse import materialize
 
+logger = logging.getLogger(__name__)
+
 MONTHS = range(1, 13)
 MAX_STARTS = 10
+MAX_PASSES = 300
 
 
 def seasonal_profiles(readings: DataFrame, measure: str) -> DataFrame:
@@ -50,7 +55,10 @@ def _assign_clusters(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     # A start can, rarely, end with an empty cluster. Another seed then gets its turn.
     for start in range(MAX_STARTS):
-        model = KMeans(k=wanted, seed=seed + start, initSteps=k, maxIter=300, tol=1e-9).fit(vectors)
+        learner = KMeans(k=wanted, seed=seed + start, initSteps=k, maxIter=MAX_PASSES, tol=1e-9)
+        model = learner.fit(vectors)
+        if model.summary.numIter >= MAX_PASSES:
+            logger.warning("the clusters have not converged after %d passes", MAX_PASSES)
         levels = [centre.mean() for centre in model.clusterCenters()]
         numbers = F.lit(np.argsort(np.argsort(levels)).tolist())
         members = model.transform(vectors).withColumn("cluster", numbers[F.col("prediction")])

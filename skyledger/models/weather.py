@@ -1,7 +1,8 @@
 """Models of the dew point, of rain and of tomorrow's temperature.
 
 Each learns from the observations dated before ``first_test_day`` and scores those from that day
-on, so its output is also a fair test of it.
+on, so its output is also a fair test of it. Temperatures are fitted with a loss that grows only
+linearly beyond ``gross_error`` degrees.
 """
 
 from datetime import date, timedelta
@@ -15,6 +16,8 @@ from skyledger.operators.selection import between_dates, complete_rows, to_readi
 from skyledger.plans.reuse import fence, materialize
 from skyledger.schema import MEASURES
 
+GROSS_ERROR = 25.0
+
 # Knots span each input's ordinary range, in °F, hPa, miles, knots and inches.
 _WEATHER = {
     "temp_mean": (-20, 32, 60, 100),
@@ -36,14 +39,16 @@ RECENT_DAYS = (2, 7, 30)
 NEXT_DAY_INPUTS = {f"mean_of_{days} - previous": (-100, -15, 15, 100) for days in RECENT_DAYS}
 
 
-def predict_dew_points(observations: DataFrame, first_test_day: date) -> DataFrame:
+def predict_dew_points(
+    observations: DataFrame, first_test_day: date, gross_error: float = GROSS_ERROR
+) -> DataFrame:
     """The test rows that have a temperature, with a dew point ``predicted`` from the rest.
 
     What is learned is how far the dew point lies below the temperature.
     """
     past, test = _split(observations, first_test_day)
     training = complete_rows(past, "temp_mean", "dewp", keep=MEASURES)
-    depression = fit_value(training, _tamed("temp_mean - dewp"), DEW_POINT_INPUTS)
+    depression = fit_value(training, "temp_mean - dewp", DEW_POINT_INPUTS, gross_error)
     scored = complete_rows(test, "temp_mean", keep=["station", "obs_date", *MEASURES])
     predicted = (F.col("temp_mean") - depression).alias("predicted")
     return scored.select("station", "obs_date", "temp_mean", "dewp", predicted)
@@ -59,7 +64,9 @@ def predict_wet_days(observations: DataFrame, first_test_day: date) -> DataFrame
     )
 
 
-def forecast_next_day(observations: DataFrame, first_test_day: date) -> DataFrame:
+def forecast_next_day(
+    observations: DataFrame, first_test_day: date, gross_error: float = GROSS_ERROR
+) -> DataFrame:
     """Each test station-day that follows a reported day: ``actual, previous, predicted``.
 
     A forecast uses only the station's earlier days. With nothing to learn from, it is ``previous``.
@@ -69,7 +76,7 @@ def forecast_next_day(observations: DataFrame, first_test_day: date) -> DataFram
         {"previous": F.avg("day_mean").over(days_back(1, 1)), **history}
     )
     past, test = _split(materialize(days.where("previous IS NOT NULL")), first_test_day)
-    change = fit_value(past, _tamed("day_mean - previous"), NEXT_DAY_INPUTS)
+    change = fit_value(past, "day_mean - previous", NEXT_DAY_INPUTS, gross_error)
     return test.select(
         "station",
         "obs_date",
@@ -79,11 +86,6 @@ def forecast_next_day(observations: DataFrame, first_test_day: date) -> DataFram
     )
 
 
-def _tamed(difference: str) -> str:
-    """Limit a temperature difference to 100 °F, so that no absurd reading can dominate a fit."""
-    return f"least(greatest({difference}, -100), 100)"
-
-
 def _split(rows: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
     past = between_dates(rows, date.min, first_test_day - timedelta(days=1))
     return to_readings(past), to_readings(between_dates(rows, first_test_day, date.max))

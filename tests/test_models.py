@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from skyledger.models import weather
+from skyledger.models import additive, weather
 from skyledger.models.clusters import cluster_stations
 from skyledger.models.linear import fit_linear_model
 from skyledger.models.robust_line import fit_robust_line
@@ -207,6 +207,23 @@ def test_scores_do_not_peek_at_what_they_predict(spark, small_dir, predict, targ
     assert_same_rows(honest.select(scores), changed.select(scores))
 
 
+def test_an_absurd_label_counts_but_does_not_dominate(spark):
+    rows = spark.range(200).selectExpr("if(id = 0, 1e12D, 150 + id % 2) AS label", "id % 2 AS x")
+    robust, plain = (additive.fit_value(rows, "label", {"x": (0, 1)}, e) for e in (25, np.inf))
+    found = rows.where("x = 0").select(robust, plain).first()
+    assert tuple(found) == (approx(150 + 25 / 99, abs=0.01), approx(1e10, rel=0.01))
+
+
+def test_the_logistic_fit_converges_or_says_that_it_has_not(spark, monkeypatch, caplog):
+    rows = spark.range(2000).selectExpr("id % 2 AS x", "if(id % 2 = 0, id < 20, id > 20) AS label")
+    chance = additive.fit_probability(rows, "label", {"x": (0, 1)})
+    assert rows.where("x = 0").select(chance).first()[0] == approx(0.01, abs=1e-4)
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr(additive, "MAX_PASSES", 2)
+    additive.fit_probability(rows, "label", {"x": (0, 1)})
+    assert "not converged" in caplog.text
+
+
 def test_models_with_nothing_to_learn_from(spark):
     days = ["1937-01-01", "1937-01-02"]
     rows = readings_of(spark, station=["a", "a"], obs_date=days, temp_mean=[30, 35], dewp=[1, 2])
