@@ -1,8 +1,7 @@
 """Expressions over the flat HTML tables that web servers use as directory listings."""
 
-import html
+from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +13,16 @@ _ROW_END = r"(?i)</tr\s*>"
 _LINK = rf"(?is)<a(?=[\s/>]){_TAG_REST}(.*?)(?:</a\s*>|\z)"
 _ANY_TAG = rf"</?[a-zA-Z]{_TAG_REST}"
 
+# A character reference. Some old names may lack their semicolon; the longest of those wins.
+_BARE_NAMES = sorted((name for name in html5 if name[-1] != ";"), key=len, reverse=True)
+_NUMERIC = r"\A&#(?:[0-9]++|[xX][0-9a-fA-F]++);?"
+_NAMED = (r"\A&[0-9a-zA-Z]{1,32}+;", rf"\A&(?:{'|'.join(_BARE_NAMES)})")
+
+# HTML reads the references 128 to 159 as Windows-1252, and 0 as no character at all.
+_WINDOWS = {f"#{code}": bytes([code]).decode("cp1252", "ignore") for code in range(128, 160)}
+_REFERENCES = html5 | {name: text for name, text in _WINDOWS.items() if text} | {"#0": "\ufffd"}
+_TABLE = "".join(f"\1&{name}\2{text}" for name, text in _REFERENCES.items())
+
 
 def table_rows(page: Column) -> Column:
     """One piece of the page per ``tr`` element, running from its start to the next one's."""
@@ -29,9 +38,31 @@ def first_link_markup(row: Column) -> Column:
 
 def visible_text(markup: Column) -> Column:
     """Markup without its tags, with entities decoded and white space kept."""
-    decode = F.pandas_udf(_decode_entities, "string")
-    return decode(F.regexp_replace(markup, _ANY_TAG, ""))
+    pieces = F.split(F.regexp_replace(markup, _ANY_TAG, ""), "(?=&)")
+    return F.array_join(F.transform(pieces, _decode_start), "")
+
+
+def _decode_start(piece: Column) -> Column:
+    def decoded(pattern: str, meaning) -> Column:
+        reference = F.regexp_substr(piece, F.lit(pattern))
+        return F.concat(meaning(reference), F.regexp_replace(piece, pattern, ""))
+
+    readings = [decoded(_NUMERIC, _numbered), *(decoded(pattern, _named) for pattern in _NAMED)]
+    return F.when(piece.startswith("&"), F.coalesce(*readings, piece)).otherwise(piece)
+
+
+def _named(reference: Column) -> Column:
+    entry = F.concat(F.lit("\1"), reference, F.lit("\2"))
+    text = F.substring_index(F.split_part(F.lit(_TABLE), entry, F.lit(2)), "\1", 1)
+    return F.when(F.contains(F.lit(_TABLE), entry), text)
 
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+def _numbered(reference: Column) -> Column:
+    decimal = F.regexp_extract(reference, "#([0-9]*)", 1).try_cast("long")
+    from_hex = F.conv(F.regexp_extract(reference, r"(?i)x0*(\w{1,8})", 1), 16, 10).cast("long")
+    code = F.coalesce(decimal, from_hex)
+    exists = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    # The byte order mark in front keeps U+FEFF itself from being taken for one.
+    units = F.unhex(F.format_string("0000FEFF%08X", F.when(exists, code).otherwise(0xFFFD)))
+    character = F.coalesce(_named(F.concat(F.lit("&#"), code)), F.decode(units, "UTF-32"))
+    return F.when(reference.isNotNull(), character)

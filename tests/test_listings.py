@@ -1,7 +1,10 @@
 """Reading links from made-up directory listings."""
 
+import html
+
 import pytest
 
+from skyledger.functions.html_text import visible_text
 from skyledger.operators.listings import file_manifest, listing_links, listing_urls
 from tests.builders import frame, listing_page, sorted_tuples
 
@@ -45,3 +48,13 @@ def test_long_pages_are_read_to_their_end(spark):
 def test_years_must_be_in_order(spark):
     with pytest.raises(ValueError, match="lies after"):
         listing_urls(frame(spark, "archive_roots", []), 1931, 1930)
+
+
+def test_character_references_are_decoded_as_pythons_html_module_does(spark):
+    texts = [f"a&{name}b" for name in html.entities.html5]
+    texts += [f"&#{code};&#x{code:X} " for code in (0, 9, 38, 128, 129, 233, 0xD800, 0xFEFF, 0x1F327)]
+    texts += ["", "&", "&&amp;amp;", "&notit;", "&nothing", "&zz;", "&#;", "&#x;", "&#1114112;"]
+    texts += ["&#" + "9" * 30, "&#x" + "F" * 30 + ";", "&#x" + "0" * 30 + "41g"]
+    rows = spark.createDataFrame(list(zip(texts)), "markup string")
+    found = [text for text, in rows.select(visible_text(rows.markup)).collect()]
+    assert found == list(map(html.unescape, texts))
