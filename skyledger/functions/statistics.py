@@ -8,10 +8,6 @@ skewness, kurtosis and slope then come out as arbitrary numbers. Everything here
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Among values smaller than this the cubed variance can underflow, which makes Spark's skewness
-# fail the whole job. For the shape of a distribution they count as zero.
-NEGLIGIBLE = 1e-30
-
 
 def varies(value: Column | str) -> Column:
     """Whether the group holds two different values."""
@@ -23,27 +19,6 @@ def sample_stddev(value: Column | str) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def shape(value: str) -> list[Column]:
-    """Population ``skewness`` and excess ``kurtosis``; null for equal values."""
-    flushed = F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(F.col(value))
-    return [
-        F.when(varies(value), F.skewness(flushed)).alias("skewness"),
-        F.when(varies(value), F.kurtosis(flushed)).alias("kurtosis"),
-    ]
-
-
-def seven_statistics(value: str) -> list[Column]:
-    """Count, mean, range, population skewness and excess kurtosis, and sample deviation."""
-    return [
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        *shape(value),
-        sample_stddev(value).alias("stddev"),
-    ]
-
-
 def least_squares_line(x: str, y: str) -> list[Column]:
     """``n``, ``intercept`` and ``slope`` over the complete pairs; no line unless their x varies."""
     has_line = varies(F.when(F.col(y).isNotNull(), F.col(x)))

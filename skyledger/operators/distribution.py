@@ -20,20 +20,18 @@ from skyledger.schema import MEASURES
 def histogram(counts: DataFrame, keys: Sequence[str] = (), bins: int = DEFAULT_BINS) -> DataFrame:
     """Count each measure's values in equal-width bins from its smallest to its largest value.
 
-    With ``keys`` there is one histogram per group, all on the measure's shared bins. Empty bins
-    are kept; a group without values has no rows.
+    With calendar ``keys`` there is one histogram per period, all on the measure's shared bins.
+    Empty bins are kept; a group without values has no rows.
     """
     values = counts.where(F.col("value").isNotNull())
     ranges = values.groupBy("measure").agg(bin_range("value").alias("range"))
     ranged = values.join(F.broadcast(ranges.select("measure", "range.*")), "measure")
     scale = Bins(F.col("lo"), F.col("hi"), bins)
     group = ["measure", *keys, "lo", "hi"]
-    filled = (
-        ranged.groupBy(*group, scale.index_of(F.col("value")).alias("bin"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*group)
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled"))
-    )
+    counted = ranged.groupBy(*group, scale.index_of(F.col("value")).alias("filled"))
+    # Bins, measures and periods bound these rows, so one task fills the gaps and sorts them.
+    few = counted.agg(F.sum("n").alias("n")).repartition(1)
+    filled = few.groupBy(*group).agg(F.expr("map_from_entries(collect_list((filled, n))) filled"))
     every_bin = filled.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return every_bin.select(
         "measure",
@@ -42,7 +40,7 @@ def histogram(counts: DataFrame, keys: Sequence[str] = (), bins: int = DEFAULT_B
         scale.lower_edge(F.col("bin")).alias("bin_lo"),
         scale.upper_edge(F.col("bin")).alias("bin_hi"),
         F.coalesce(F.try_element_at("filled", "bin"), F.lit(0)).alias("n"),
-    ).orderBy("measure", *keys, "bin")
+    ).sortWithinPartitions("measure", *keys, "bin")
 
 
 def quantiles(counts: DataFrame, percents: Sequence[int], keys: Sequence[str] = ()) -> DataFrame:

@@ -10,50 +10,64 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.statistics import shape
 from skyledger.schema import MEASURES
 
+# Spark's own skewness fails the whole job if the cube of a variance underflows, which takes values
+# below this size. Those are kept from it and summed as plain powers, so they count all the same.
+_TINY = "value != 0 AND abs(value) < 1e-30D"
 
-def moments_of_readings(
-    readings: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """One summary per ``measure`` and ``keys``."""
-    values = readings.select(*keys, F.posexplode(F.array(*measures)).alias("place", "value"))
-    shapes = values.groupBy("place", *keys).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.var_pop("value").alias("variance"),
-        *shape("value"),
+
+def moments_of_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One summary of ``value`` per ``keys``, from a single aggregate; also works on a stream."""
+    split = values.selectExpr(
+        *keys, "value", f"if({_TINY}, NULL, value) AS usual", f"if({_TINY}, value, NULL) AS tiny"
+    )
+    sums = split.groupBy(*keys).agg(
+        F.expr("""named_struct(
+            'n', count(value), 'mean', avg(value), 'min', min(value), 'max', max(value),
+            'u', count(usual), 'v', nvl(var_pop(usual), 0),
+            'skew', nvl(skewness(usual), 0), 'kurt', nvl(kurtosis(usual), 0) + 3,
+            't1', nvl(sum(tiny), 0), 't2', nvl(sum(pow(tiny, 2)), 0),
+            't3', nvl(sum(pow(tiny, 3)), 0), 't4', nvl(sum(pow(tiny, 4)), 0)) AS sums""")
     )
-    return shapes.select(
-        F.lit(list(measures))[F.col("place")].alias("measure"),
+    # Both parts move to the common mean: the usual values from their own, by d, the tiny from 0.
+    shifts = ["nvl(try_divide((sums.n - sums.u) * sums.mean - sums.t1, sums.u), 0) d", "-sums.mean e"]
+    return sums.selectExpr(*keys, "sums.*", *shifts).selectExpr(
         *keys,
         "n",
         "mean",
         "min",
         "max",
-        F.expr("if(min < max, n * variance, 0) AS m2"),
-        F.expr("coalesce(n * skewness * pow(variance, 1.5), 0) AS m3"),
-        F.expr("coalesce(n * (kurtosis + 3) * variance * variance, 0) AS m4"),
+        "if(min < max, u * (v + d * d) + t2 + e * (2 * t1 + e * (n - u)), 0) AS m2",
+        """if(min < max, u * (skew * pow(v, 1.5) + d * (3 * v + d * d))
+            + t3 + e * (3 * t2 + e * (3 * t1 + e * (n - u))), 0) AS m3""",
+        """if(min < max, u * (kurt * v * v + d * (4 * skew * pow(v, 1.5) + d * (6 * v + d * d)))
+            + t4 + e * (4 * t3 + e * (6 * t2 + e * (4 * t1 + e * (n - u)))), 0) AS m4""",
     )
 
 
+def moments_of_readings(
+    readings: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """One summary per ``measure`` and ``keys``."""
+    values = readings.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value"))
+    name = F.lit(list(measures))[F.col("measure")]
+    return moments_of_values(values, ["measure", *keys]).withColumn("measure", name)
+
+
 def moments_of_tally(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One summary per ``keys`` from rows of ``value`` and ``n``.
 
-    Each partition's share of a group is merged first, so no task sees all values of a long tally.
+    The groups' means are broadcast, so ``keys`` must be measures and calendar periods.
     """
-    value = F.col("value")
-    parts = counts.select(
-        *keys,
-        F.spark_partition_id().alias("share"),
-        F.when(value.isNull(), 0).otherwise(F.col("n")).alias("n"),
-        *[value.alias(name) for name in ("mean", "min", "max")],
-        *[F.lit(0.0).alias(name) for name in ("m2", "m3", "m4")],
+    rows = counts.selectExpr(
+        *keys, f"struct({', '.join(keys)}) AS group", "value", "if(isnull(value), 0, n) AS n"
     )
-    return merge_moments(merge_moments(parts, [*keys, "share"]), keys)
+    means = rows.groupBy("group").agg(F.expr("try_divide(sum(value * n), sum(n)) AS mean"))
+    centred = rows.join(F.broadcast(means), "group").selectExpr("*", "value - mean AS d")
+    summary = ["sum(n) n", "max(mean) mean", "min(value) min", "max(value) max"]
+    summary += [f"nvl(sum(n{' * d' * power}), 0) m{power}" for power in (2, 3, 4)]
+    return centred.groupBy(*keys).agg(*map(F.expr, summary))
 
 
 def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,13 +92,13 @@ def merge_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def statistics_of_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys`` and the seven statistics of each summary."""
-    return moments.select(
+    return moments.selectExpr(
         *keys,
         "n",
         "mean",
         "min",
         "max",
-        F.expr("if(min < max, try_divide(m3 / n, pow(m2 / n, 1.5)), NULL) AS skewness"),
-        F.expr("if(min < max, try_divide(m4 / n, pow(m2 / n, 2)) - 3, NULL) AS kurtosis"),
-        F.expr("CASE WHEN min < max THEN sqrt(m2 / (n - 1)) WHEN n > 1 THEN 0 END AS stddev"),
+        "if(min < max, try_divide(m3 / n, pow(m2 / n, 1.5)), NULL) AS skewness",
+        "if(min < max, try_divide(m4 / n, pow(m2 / n, 2)) - 3, NULL) AS kurtosis",
+        "CASE WHEN min < max THEN sqrt(m2 / (n - 1)) WHEN n > 1 THEN 0 END AS stddev",
     )

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.intervals import Interval
-from skyledger.functions.statistics import sample_stddev, seven_statistics
-from skyledger.operators.moments import moments_of_tally, statistics_of_moments
-from skyledger.operators.selection import period_keys, with_dates, with_periods, within
+from skyledger.functions.statistics import sample_stddev
+from skyledger.operators.moments import moments_of_tally, moments_of_values, statistics_of_moments
+from skyledger.operators.selection import period_keys, to_readings, with_dates, with_periods, within
 from skyledger.operators.tally import tally
 from skyledger.plans.literals import literal_rows
+from skyledger.plans.ordering import in_calendar_order
 from skyledger.schema import MEASURES
 
 
 def describe_groups(readings: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """The seven statistics of one measure per ``keys``; also works on a stream."""
-    return readings.groupBy(*keys).agg(*seven_statistics(measure))
+    values = readings.select(*keys, F.col(measure).alias("value"))
+    return statistics_of_moments(moments_of_values(values, keys), keys)
 
 
 def describe(readings: DataFrame, measure: str, by: str = "all") -> DataFrame:
@@ -28,7 +30,7 @@ def describe(readings: DataFrame, measure: str, by: str = "all") -> DataFrame:
     keys = period_keys(by)
     if not keys:
         return describe_groups(readings, measure, keys)
-    return describe_groups(with_periods(readings), measure, keys).orderBy(*keys)
+    return in_calendar_order(describe_groups(with_periods(readings), measure, keys), *keys)
 
 
 def describe_measures(
@@ -37,14 +39,17 @@ def describe_measures(
     """The seven statistics of many measures per period, from one scan of the observations."""
     keys = ["measure", *period_keys(by)]
     moments = moments_of_tally(_tally_by_period(observations, by, measures), keys)
-    return statistics_of_moments(moments, keys).orderBy(*keys)
+    return in_calendar_order(statistics_of_moments(moments, keys), *keys)
 
 
 def mean_series(observations: DataFrame, by: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Each measure's ``mean`` per period: a yearly series, or a seasonal profile by month."""
-    keys = ["measure", *period_keys(by)]
-    mean = F.expr("sum(value * n) / sum(n) FILTER (WHERE value IS NOT NULL) AS mean")
-    return _tally_by_period(observations, by, measures).groupBy(*keys).agg(mean).orderBy(*keys)
+    keys = period_keys(by)
+    readings = with_periods(to_readings(observations.select("obs_date", *measures)))
+    each = ", ".join(f"named_struct('measure', '{name}', 'mean', avg({name}))" for name in measures)
+    means = readings.groupBy(*keys).agg(F.expr(f"array({each}) AS means"))
+    series = means.select(*keys, F.inline("means")).select("measure", *keys, "mean")
+    return in_calendar_order(series, "measure", *keys)
 
 
 def column_mean(readings: DataFrame, measure: str) -> DataFrame:

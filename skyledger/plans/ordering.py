@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.plans.reuse import materialize
 
 
+def in_calendar_order(summary: DataFrame, *keys: str) -> DataFrame:
+    """Sort a result whose rows the calendar bounds, in the task that finishes its aggregate.
+
+    ``orderBy`` would spend a sampling job and a shuffle on these few rows.
+    """
+    return summary.coalesce(1).sortWithinPartitions(*keys) if keys else summary
+
+
 def ordered_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """Cut rows, which must be distinct in ``order``, into evenly sized runs numbered by ``block``.
 

@@ -1,7 +1,10 @@
 """The plans have the shapes that large data needs."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +16,7 @@ from skyledger.jobs.load import load_observations
 from skyledger.operators.station_files import accepted, file_lines, typed_lines
 from skyledger.plans import lookup
 from skyledger.plans.lookup import Lookup
+from skyledger.plans.ordering import running_totals, with_positions
 from skyledger.plans.reuse import scratch_folder, shared_folder
 from skyledger.queries.inputs import observations
 from skyledger.sources.datasets import read_dataset
@@ -56,6 +60,24 @@ def test_one_scan_without_python_or_nested_loops(spark, small_dir, name):
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("listing_links", 0),
+        ("mean_by_year", 1),
+        ("mean_by_month_of_year", 1),
+        ("interval_describe", 1),
+        ("describe_all", 3),
+        ("describe_by_year_month", 3),
+        ("histogram", 4),
+    ],
+)
+def test_summaries_need_few_shuffles_and_no_python(spark, small_dir, name, shuffles):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    assert len(re.findall(r"\bExchange", re.sub("ReusedExchange.*", "", plan))) <= shuffles
+    assert not re.search("Window|Python|InArrow", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -116,6 +138,18 @@ def test_lookup_gives_no_task_a_whole_hot_key(skewed, entries, as_if_large):
     assert max(Counter(task for task, _ in tasks).values()) < 500
 
 
+def test_lookup_in_a_large_table_reads_the_rows_once(skewed, entries, as_if_large):
+    assert final_plan(Lookup(entries, ["key"]).join(skewed)).count("Range (0, 3000, step=1") == 1
+
+
+def test_running_totals_and_positions_keep_the_null_group(skewed, as_if_large):
+    expected = skewed.selectExpr("id", "rank() OVER (PARTITION BY key ORDER BY id)")
+    totals = running_totals(skewed.withColumn("n", F.lit(1)), ["key"], "id", ["n"])
+    positions = with_positions(skewed, ["key"], ["id"]).selectExpr("id", "position + 1")
+    assert sorted_tuples(totals, "id", "running_n") == sorted_tuples(expected)
+    assert sorted_tuples(positions) == sorted_tuples(expected)
+
+
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, entries, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100_000)
     rows = spark.range(20_000).selectExpr("id AS key")
@@ -128,6 +162,18 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
 
+def test_an_application_leaves_no_checkpoints_behind(tmp_path):
+    script = f"""if True:
+        from skyledger.plans.reuse import materialize
+        from skyledger.session import local_session
+        spark = local_session(1, {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+        print(materialize(spark.range(3)).count())"""
+    root = Path(__file__).parents[1]
+    # Reading the output to its end also waits for the JVM, which tidies up as it exits.
+    ended = subprocess.run([sys.executable, "-c", script], capture_output=True, cwd=root, timeout=120)
+    assert ended.stdout == b"3\n" and not list(tmp_path.rglob("rdd-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pytest import approx
 
+from skyledger.operators.moments import merge_moments, moments_of_readings, statistics_of_moments
 from skyledger.operators.selection import WorkingSet, select_interval, to_readings
 from skyledger.operators.summary import describe, describe_measures, mean_series
 from skyledger.schema import MEASURES
@@ -76,7 +77,23 @@ def test_equal_values_have_no_shape_however_they_are_partitioned(spark, value):
 
 def test_an_absurdly_small_spread_does_not_fail_the_job(spark):
     rows = to_readings(observations_of(spark, prcp=["0", "1e-100", "1e-100"]))
-    assert tuples(describe(rows, "prcp"), "n", "max", "skewness") == [(3, 1e-100, None)]
+    assert tuples(describe(rows, "prcp"), "n", "max", "kurtosis") == [(3, 1e-100, None)]
+
+
+@pytest.mark.parametrize(
+    "values", [[0, 1e-31, 1e-31], [5e-31, 9e-31, 2e-30, 3e-30], [1e-60, -4e-60, 9e-60], [1e-99, 1, 5]]
+)
+def test_tiny_values_have_the_shape_of_any_others(spark, values):
+    z = (values - np.mean(values)) / np.std(values)
+    rows = observations_of(spark, prcp=values)
+    merged = merge_moments(moments_of_readings(to_readings(rows), [], ["prcp"]), ["measure"])
+    for described in (
+        describe(to_readings(rows), "prcp"),
+        describe_measures(rows, measures=["prcp"]),
+        statistics_of_moments(merged, []),
+    ):
+        found = tuples(described, "skewness", "kurtosis")
+        assert found == [approx((np.mean(z**3), np.mean(z**4) - 3))]
 
 
 @given(
