@@ -21,7 +21,7 @@ from skyledger.operators.pair_moments import (
 from skyledger.operators.regression import lines_between
 from skyledger.plans.date_blocks import BLOCK_KEYS, answer_ranges, day_number, in_every_block
 from skyledger.plans.lookup import Lookup
-from skyledger.plans.reuse import materialize
+from skyledger.plans.reuse import fence, materialize
 from skyledger.schema import MEASURES
 
 
@@ -33,16 +33,19 @@ def validate_intervals(requests: DataFrame) -> DataFrame:
     )
 
 
+def as_questions(requests: DataFrame) -> DataFrame:
+    """Add each request's bounds, and its ``measure``, which is null if the request is faulty."""
+    valid = (F.col("form") != "invalid") & F.col("measure_name").isin(*MEASURES)
+    measure = F.when(valid, F.col("measure_name"))
+    return with_interval_bounds(requests).withColumn("measure", measure)
+
+
 def describe_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The seven statistics of each request's ``measure_name`` over its ``interval_text``."""
     daily = moments_of_readings(readings.withColumn("day", day_number("obs_date")), ["day"])
     blocks = merge_moments(in_every_block(daily.where("n > 0")), ["measure", *BLOCK_KEYS])
 
-    valid = (F.col("form") != "invalid") & F.col("measure_name").isin(*MEASURES)
-    questions = with_interval_bounds(requests).withColumn(
-        "measure", F.when(valid, F.col("measure_name"))
-    )
-    answers = answer_ranges(questions, blocks, ["measure"], merge_moments).withColumns(
+    answers = answer_ranges(as_questions(requests), blocks, ["measure"], merge_moments).withColumns(
         {
             "valid": F.col("measure").isNotNull(),
             "n": F.expr("if(measure IS NULL, NULL, coalesce(n, 0))"),
@@ -64,22 +67,26 @@ def yearly_mean_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:
     daily = days.select(day_number("obs_date").alias("day"), F.inline("totals"))
     blocks = _add_totals(in_every_block(daily), ["measure", *BLOCK_KEYS])
 
-    years = days.agg(F.collect_set(F.year("obs_date"))).scalar()
+    # Equal requests are answered once, and each only for the reported years within its interval.
+    wish = F.struct("measure", "begin_date", "end_date").alias("wish")
+    asked = materialize(as_questions(requests).dropna(subset="measure").select("interval_id", wish))
+    reported = days.agg(F.collect_set(F.year("obs_date"))).scalar()
+    own_years = """filter(reported, y -> wish.begin_date IS NULL
+                          OR y BETWEEN year(wish.begin_date) AND year(wish.end_date))"""
     questions = (
-        with_interval_bounds(requests)
-        .where("form != 'invalid'")
-        .withColumn("year", F.explode(years))
+        fence(asked.select("wish").distinct().withColumn("reported", reported))
+        .selectExpr("wish", f"explode({own_years}) AS year")
         .selectExpr(
-            "interval_id",
-            "measure_name AS measure",
-            "year",
-            "greatest(begin_date, make_date(year, 1, 1)) AS begin_date",
-            "least(end_date, make_date(year, 12, 31)) AS end_date",
+            "*",
+            "wish.measure",
+            "greatest(wish.begin_date, make_date(year, 1, 1)) AS begin_date",
+            "least(wish.end_date, make_date(year, 12, 31)) AS end_date",
         )
-        .where("begin_date <= end_date")
     )
     answers = answer_ranges(questions, blocks, ["measure"], _add_totals).where("n > 0")
-    return answers.selectExpr("interval_id", "year", "n", "total / n AS mean")
+    points = F.expr("collect_list(struct(year, n, total / n AS mean)) AS points")
+    series = Lookup(answers.groupBy("wish").agg(points), ["wish"])
+    return series.join(asked, "inner").select("interval_id", F.inline("points"))
 
 
 def predict_requests(requests: DataFrame, readings: DataFrame) -> DataFrame:

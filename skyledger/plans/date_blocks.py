@@ -48,16 +48,21 @@ def answer_ranges(
     ``BLOCK_KEYS``; ``merge(parts, by)`` reduces summaries to one row per ``by``. A question that
     meets no data gets nulls. Questions that repeat are answered once.
     """
-    first_day = F.coalesce(F.unix_date("begin_date") + _EPOCH_DAY, F.lit(0))
-    stop_day = F.coalesce(F.unix_date("end_date") + _EPOCH_DAY + 1, F.lit(_STOP_DAY))
-    ranged = materialize(questions.withColumns({"first_day": first_day, "stop_day": stop_day}))
+    ranged = materialize(with_day_range(questions))
     by = [*keys, *RANGE_KEYS]
-    tiles = _tiles(ranged.select(*by).distinct())
+    tiles = tiles_of(ranged.select(*by).distinct())
     answers = merge(Lookup(blocks, [*keys, *BLOCK_KEYS]).join(tiles, "inner"), by)
     return Lookup(answers, by).join(ranged).drop(*RANGE_KEYS)
 
 
-def _tiles(ranges: DataFrame) -> DataFrame:
+def with_day_range(questions: DataFrame) -> DataFrame:
+    """Add the ``RANGE_KEYS`` of ``begin_date`` to ``end_date``, which are never null."""
+    first_day = F.coalesce(F.unix_date("begin_date") + _EPOCH_DAY, F.lit(0))
+    stop_day = F.coalesce(F.unix_date("end_date") + _EPOCH_DAY + 1, F.lit(_STOP_DAY))
+    return questions.withColumns({"first_day": first_day, "stop_day": stop_day})
+
+
+def tiles_of(ranges: DataFrame) -> DataFrame:
     """For each range, the blocks that lie within it while the next larger block does not."""
     sized = ranges.withColumn("block_size", F.explode(F.lit(list(BLOCK_SIZES))))
     within = sized.withColumns(

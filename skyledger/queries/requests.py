@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import requests
+from skyledger.operators.request_histograms import histogram_requests
 from skyledger.operators.sessions import replay_sessions
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import dated, readings
+from skyledger.queries.inputs import dated, observations, readings
 from skyledger.queries.regression import OLS_ALL_PAIRS_SQL
 from skyledger.sources.datasets import read_dataset
 
@@ -51,6 +52,28 @@ INTERVAL_BATCH_MEANS_SQL = f"""
     WHERE year IS NOT NULL AND value IS NOT NULL GROUP BY interval_id, year"""
 
 
+def interval_batch_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50-bin histogram for every request, each with its own interval and measure."""
+    asked = read_dataset(spark, data_dir, "interval_requests")
+    return histogram_requests(asked, observations(spark, data_dir))
+
+
+INTERVAL_BATCH_HISTOGRAM_SQL = f"""
+    WITH asked AS (
+        SELECT *, coalesce(form <> 'invalid' AND measure_name IN {sql.MEASURE_LIST}, false) AS valid
+        FROM {_INTERVALS}),
+    selected AS (
+        SELECT interval_id, value
+        FROM asked JOIN {sql.VALUES} ON measure = measure_name AND {_SELECTED}),
+    counted AS (
+        SELECT key AS interval_id, bin, bin_lo, bin_hi, count(value) AS n
+        FROM {sql.bin_edges("selected", "value", "interval_id")} AS bins
+        LEFT JOIN selected ON key = selected.interval_id AND {sql.in_bin("value", "bins")}
+        GROUP BY key, bin, bin_lo, bin_hi)
+    SELECT interval_id, valid, bin, bin_lo, bin_hi, if(valid, coalesce(n, 0), NULL) AS n
+    FROM asked LEFT JOIN counted USING (interval_id)"""
+
+
 def ols_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction request scored with the line of its own pair of measures."""
     asked = read_dataset(spark, data_dir, "prediction_requests")
