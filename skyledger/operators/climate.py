@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.parsing import with_numbers
 from skyledger.operators.selection import complete_rows, with_periods
 
+FREEZING = 32
+
 
 def station_values(readings: DataFrame, measure: str) -> DataFrame:
     """``station``, ``obs_date``, its ``year`` and ``month``, and ``value``, where all are known."""
@@ -100,3 +102,32 @@ def seasonal_profile_by_latitude(readings: DataFrame, measure: str) -> DataFrame
         .agg(F.count("*").alias("n"), F.avg(measure).alias("mean"))
         .orderBy("band", "month")
     )
+
+
+def climate_indices(readings: DataFrame) -> DataFrame:
+    """Per station and year: frost days, wet days, total precipitation and the longest dry spell.
+
+    A day's low is its smallest ``temp_min`` and its precipitation its largest ``prcp``. A day that
+    is absent or has no precipitation value ends a dry spell, and so does the end of the year.
+    """
+    rows = complete_rows(readings, "station", "obs_date", keep=["temp_min", "prcp"])
+    days = rows.groupBy("station", "obs_date").agg(
+        F.min("temp_min").alias("low"), F.max("prcp").alias("prcp")
+    )
+    by_day = Window.partitionBy("station", "year").orderBy("obs_date")
+    day, is_dry = F.unix_date("obs_date"), F.col("prcp") <= 0
+    goes_on = F.lag(F.when(is_dry, day)).over(by_day).eqNullSafe(day - 1)
+    spells = with_periods(days).withColumn("start", F.when(~goes_on, day))
+    length = F.when(is_dry, day - F.max("start").over(by_day) + 1).when(~is_dry, 0)
+    return (
+        spells.withColumn("spell", length)
+        .groupBy("station", "year")
+        .agg(
+            F.count("low").alias("n_low_days"),
+            F.count_if(F.col("low") < FREEZING).alias("frost_days"),
+            F.count("prcp").alias("n_prcp_days"),
+            F.count_if(~is_dry).alias("wet_days"),
+            F.sum("prcp").alias("total_prcp"),
+            F.max("spell").alias("longest_dry_spell"),
+        )
+    )

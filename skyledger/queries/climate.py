@@ -61,6 +61,28 @@ STATION_TRENDS_SQL = f"""
     GROUP BY station"""
 
 
+def station_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's yearly frost days, wet days, total precipitation and longest dry spell."""
+    return climate.climate_indices(readings(spark, data_dir))
+
+
+STATION_CLIMATE_INDICES_SQL = f"""
+    WITH days AS (
+        SELECT station, year, obs_date, min(temp_min) AS low, max(prcp) AS rain FROM {sql.READINGS}
+        WHERE station IS NOT NULL AND obs_date IS NOT NULL GROUP BY ALL),
+    spells AS (
+        SELECT station, year, count(*) AS spell
+        FROM (SELECT *, dayofyear(obs_date) - row_number() OVER (
+                  PARTITION BY station, year ORDER BY obs_date) AS run FROM days WHERE rain <= 0)
+        GROUP BY station, year, run)
+    SELECT station, year, count(low) AS n_low_days, count(*) FILTER (low < 32) AS frost_days,
+           count(rain) AS n_prcp_days, count(*) FILTER (rain > 0) AS wet_days,
+           sum(rain) AS total_prcp,
+           if(n_prcp_days > 0, coalesce(max(longest), 0), NULL)::INT AS longest_dry_spell
+    FROM days LEFT JOIN (SELECT station, year, max(spell) AS longest FROM spells GROUP BY ALL)
+    USING (station, year) GROUP BY station, year"""
+
+
 def sigma_clipped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperature by month of year, after repeatedly removing 3-sigma outliers."""
     values = climate.station_values(readings(spark, data_dir), "temp_mean")
