@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.bins import DEFAULT_BINS
 from skyledger.jobs import explore
+from skyledger.jobs.clean import publish_clean_table
 from skyledger.jobs.download import download_archive
 from skyledger.jobs.load import load_archive, open_observations
 from skyledger.jobs.merge import merge_archive, upsert_deliveries
-from skyledger.jobs.report import report_overview, write_report
+from skyledger.jobs.reconcile import reconcile_archive
+from skyledger.jobs.report import read_report, report_overview, write_prediction, write_report
 from skyledger.operators.coverage import year_contents
 from skyledger.operators.listings import FIRST_YEAR, LAST_YEAR
 from skyledger.operators.selection import PERIODS
@@ -19,8 +21,9 @@ from skyledger.plans.literals import literal_rows
 from skyledger.schema import HEADER_NAMES, MEASURES
 from skyledger.sources.datasets import SCHEMAS
 from skyledger.sources.fetching import HttpFetcher
+from skyledger.sources.tables import Table
 
-# Every command's result has at most a row per month or bin, so it is printed whole.
+# Every command's result has at most a row per month, bin or listing, so it is printed whole.
 _ALL_ROWS = 2**31 - 2
 
 
@@ -40,12 +43,38 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Download remote archives into year folders."""
-    roots = literal_rows(spark, [(url.rstrip("/") + "/",) for url in args.urls], "base_url string")
-    fetch = HttpFetcher(args.concurrency, args.timeout)
-    return download_archive(
-        roots, args.archive, args.first_year, args.last_year, resume=args.resume, fetch=fetch
+    """Download remote archives into year folders; fail if a listing went unanswered."""
+    summary = download_archive(
+        _roots(spark, args),
+        args.archive,
+        args.first_year,
+        args.last_year,
+        resume=args.resume,
+        plain=args.plain,
+        reports=args.reports,
+        fetch=HttpFetcher(args.concurrency, args.timeout),
     ).summary()
+    if not summary.where("unanswered > 0").isEmpty():
+        summary.show(_ALL_ROWS, truncate=False)
+        raise SystemExit("some listings went unanswered; download again with --resume")
+    return summary
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check year folders against the remote listings, without fetching any file."""
+    fetch = HttpFetcher(args.concurrency, args.timeout)
+    years, faults = reconcile_archive(
+        _roots(spark, args), args.archive, args.first_year, args.last_year, fetch
+    )
+    if args.output:
+        Table(spark, args.output).replace(faults)
+    return years.orderBy("base_url", "year")
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish a table with one row per station and day, without contradictory readings."""
+    days = publish_clean_table(open_observations(spark, args.source), args.table)
+    return days.groupBy("year").count().orderBy("year")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,6 +113,10 @@ def _histogram(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Predict a measure from a value of another, by their least-squares line."""
+    if args.output:
+        question = (args.measure, args.predictor, args.value)
+        write_prediction(spark, args.source, *question, args.output, args.interval, by_name=True)
+        return read_report(spark, args.output, "prediction")
     rows = open_observations(spark, args.source)
     chart = explore.chart_prediction(rows, args.measure, args.predictor, args.value, args.interval)
     return chart.line
@@ -96,6 +129,10 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report_overview(spark, args.target).orderBy("section", "item")
 
 
+def _roots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return literal_rows(spark, [(url.rstrip("/") + "/",) for url in args.urls], "base_url string")
+
+
 def _contents(stored: DataFrame) -> DataFrame:
     return year_contents(stored, "temp_mean").drop("n", "mean").orderBy("year")
 
@@ -114,14 +151,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    download = command("download", _download)
-    download.add_argument("archive", help="folder for the year folders")
-    download.add_argument("urls", nargs="+", help="base URLs, each with one listing per year")
-    download.add_argument("--first-year", type=int, default=FIRST_YEAR)
-    download.add_argument("--last-year", type=int, default=LAST_YEAR)
+    download, reconcile = command("download", _download), command("reconcile", _reconcile)
+    for crawl in (download, reconcile):
+        crawl.add_argument("archive", help="folder for the year folders")
+        crawl.add_argument("urls", nargs="+", help="base URLs, each with one listing per year")
+        crawl.add_argument("--first-year", type=int, default=FIRST_YEAR)
+        crawl.add_argument("--last-year", type=int, default=LAST_YEAR)
+        crawl.add_argument("--concurrency", type=int, default=HttpFetcher.concurrency)
+        crawl.add_argument("--timeout", type=float, default=HttpFetcher.timeout, help="in seconds")
     download.add_argument("--resume", action="store_true", help="skip files that are complete")
-    download.add_argument("--concurrency", type=int, default=HttpFetcher.concurrency)
-    download.add_argument("--timeout", type=float, default=HttpFetcher.timeout, help="in seconds")
+    download.add_argument("--plain", action="store_true", help="store files as <year>/<name>")
+    download.add_argument("--reports", type=int, default=20, help="how often to report progress")
+    reconcile.add_argument("--output", help="folder for a table of the files at fault")
+
+    clean = command("clean", _clean)
+    clean.add_argument("source", help="year table, folder of year folders, or Parquet")
+    clean.add_argument("table", help="folder of the cleaned table")
 
     for loader in (command("load", _load), command("merge", _merge)):
         loader.add_argument("archive", help="folder of year folders")
@@ -146,5 +191,6 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("--by", choices=PERIODS, default="all")
     means.add_argument("--by", choices=PERIODS, default="year")
     histogram.add_argument("--bins", type=int, default=DEFAULT_BINS)
+    predict.add_argument("--output", help="folder for the chart's points, line and prediction")
     report.add_argument("target", help="folder for the report's tables")
     return parser

@@ -1,6 +1,9 @@
 """Downloading remote archives into year folders: afresh, after a stop, or to refresh them."""
 
 import logging
+import math
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -11,47 +14,62 @@ from skyledger.operators.listings import (
     LAST_YEAR,
     file_manifest,
     ingest_summary,
+    listing_state,
     listing_urls,
 )
-from skyledger.plans.reuse import materialize
-from skyledger.sources.archive import inspect_files, write_files
-from skyledger.sources.archive_paths import can_be_stored, stored_path
+from skyledger.plans.reuse import materialize, scratch_folder
+from skyledger.sources.archive import inspect_files, write_files, year_folders
+from skyledger.sources.archive_paths import is_plain, place_by_origin, plain_place
+from skyledger.sources.download_log import DownloadLog
 from skyledger.sources.fetching import Fetcher, HttpFetcher
 from skyledger.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# Files are requested in waves of about this many at most. A lost task repeats only its own share of
+# one wave, and the log and the progress report follow each wave.
+FILES_PER_WAVE = 20_000
+
+_FETCHED = "outcome IN ('added', 'replaced', 'unchanged')"
+_YEAR_AND_NAME = ["year", "file_name"]
+
 
 @dataclass(frozen=True)
 class Download:
     """The record of a download, as it is kept in the archive's ``_download`` folder.
 
-    ``listings`` has the answer for each listing page. ``files`` has a row for each URL that was
-    listed or already stored: the request's ``tries``, ``status`` and ``error``, the ``n_bytes``
-    and ``sha256`` of the file that is stored now, if any, and one of these outcomes:
+    ``listings`` has the answer for each listing page, and its state as ``listing``. ``tries`` is
+    this run's part of the log. ``files`` has a row for each URL that was listed or already stored:
+    the request's ``tries``, ``status`` and ``error``, the ``n_bytes`` and ``sha256`` of the file
+    that is stored now, if any, and one of these outcomes:
 
     - ``added``, ``replaced``, ``unchanged``: fetched and stored;
     - ``failed``: not fetched; an older copy is untouched;
     - ``skipped``: already complete, so not requested;
+    - ``conflict``: not requested, because other URLs claim the same plain file;
     - ``unlisted``: stored earlier and not offered in this run.
     """
 
     listings: DataFrame
     files: DataFrame
+    tries: DataFrame
     first_year: int
     last_year: int
 
     def summary(self) -> DataFrame:
-        """The numbers of files listed and fetched, per year and in total."""
-        listed = self.files.where("outcome != 'unlisted'")
-        fetched = listed.withColumn("ok", ~F.col("outcome").isin("failed", "skipped"))
-        return ingest_summary(fetched, self.first_year, self.last_year)
+        """Per year and in total: the files listed and fetched, and the listings that were lacking.
+
+        An ``absent`` listing does not exist. One that went ``unanswered`` or is ``unusable`` may
+        well stand for a year of files.
+        """
+        listed = self.files.where("outcome != 'unlisted'").withColumn("ok", F.expr(_FETCHED))
+        return ingest_summary(listed, self.first_year, self.last_year, self.listings)
 
 
 def fetch_and_keep(requests: DataFrame, fetch: Fetcher, path: str) -> DataFrame:
     """Fetch every ``url`` now and keep the answers in a table; using them fetches nothing."""
     answers = Table(requests.sparkSession, path)
-    answers.replace(fetch(requests))
+    answers.replace(fetch(requests).drop("log"))
     return answers.read()
 
 
@@ -68,6 +86,8 @@ def download_archive(
     last_year: int = LAST_YEAR,
     *,
     resume: bool = False,
+    plain: bool = False,
+    reports: int = 1,
     fetch: Fetcher = HttpFetcher(),
     fetch_listings: Fetcher | None = None,
 ) -> Download:
@@ -76,54 +96,109 @@ def download_archive(
     Files are added or overwritten one by one and none is deleted. With ``resume``, files that are
     already complete, with the standard header and a final line end, are not requested again.
     Bodies go from the fetcher straight to their files; only their sizes and digests are recorded.
+    The tries are logged, and progress is reported, in at least ``reports`` steps.
+
+    A plain ``<year>/<name>`` file counts as the copy of the one URL with that year and name. With
+    ``plain``, new files are stored like that too, and names that several URLs claim are reported
+    and left alone. Without it, a stored plain file that several claim raises ``ValueError``.
     """
     spark = roots.sparkSession
     pages = listing_urls(roots, first_year, last_year)
-    listings = fetch_and_keep(pages, fetch_listings or fetch, f"{target}/_download/listings")
-    if unanswered := listings.where("NOT ok").count():
-        logger.warning("%d listings could not be fetched and so list no files", unanswered)
-
-    known = listed_files(listings).join(inspect_files(spark, target), "url", "full")
-    passed_over = F.when(F.col("file_name").isNull(), "unlisted").when(
-        F.col("complete") & resume, "skipped"
-    )
-    work = materialize(known.withColumn("outcome", passed_over).drop("complete"))
-    requested = _fetch_and_store(work.where("outcome IS NULL"), fetch, target)
-    outcomes = requested.unionByName(work.where("outcome IS NOT NULL"), allowMissingColumns=True)
-
-    counts = Observation()
-    files = Table(spark, f"{target}/_download/files")
-    files.replace(
-        outcomes.observe(
-            counts,
-            F.expr("count(file_name) AS listed"),
-            F.expr("count_if(outcome IN ('added', 'replaced', 'unchanged')) AS fetched"),
-            F.expr("count_if(outcome = 'failed') AS failed"),
-        )
+    answers = fetch_and_keep(pages, fetch_listings or fetch, f"{target}/_download/listings")
+    listings = answers.withColumn("listing", listing_state()).drop("body")
+    if lacking := listings.where("listing IN ('unanswered', 'unusable')").count():
+        logger.warning("%d listings could not be fetched or read, and so list no files", lacking)
+
+    work = materialize(_plan(listed_files(answers), target, resume, plain))
+    tests = ["outcome IS DISTINCT FROM 'unlisted'", "outcome IS NULL", "outcome = 'conflict'"]
+    listed, wanted, conflicts = work.agg(*[F.count_if(F.expr(test)) for test in tests]).first()
+    if conflicts:
+        example = work.where("outcome = 'conflict'").first().url
+        problem = f"{conflicts} URLs, such as {example}, claim the same plain files"
+        if not plain:
+            raise ValueError(problem)
+        logger.warning(problem)
+
+    files, log = Table(spark, f"{target}/_download/files"), DownloadLog(spark, target)
+    run, fetched = uuid.uuid4().hex, 0
+    waves = max(min(reports, wanted), math.ceil(wanted / FILES_PER_WAVE))
+    for number, requests in enumerate(_in_waves(work.where("outcome IS NULL"), waves)):
+        done = materialize(_fetch_and_store(requests, fetch, target, plain))
+        log.append(done, run, listed)
+        counts = Observation()
+        outcomes = done.drop("log").observe(counts, F.expr(f"count_if({_FETCHED}) AS fetched"))
+        if number == 0:
+            files.replace(outcomes.unionByName(work.dropna(subset="outcome"), True))
+        else:
+            files.append(outcomes)
+        fetched += counts.get["fetched"]
+        logger.info("fetched %d of %d files (%d%%)", fetched, listed, 100 * fetched // (listed or 1))
+    tries = log.read().where(F.col("run") == run).drop("run")
+    return Download(listings, files.read(), tries, first_year, last_year)
+
+
+def match_stored(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each wanted file its stored ``copy``, and how many URLs claim its year and name.
+
+    ``stored`` comes from ``inspect_files``. A file's own copy goes before a plain one.
+    """
+    copy = F.struct("path", "n_bytes", "sha256", "complete")
+    own = stored.where(~is_plain("path")).select("url", copy.alias("own"))
+    shared = stored.where(is_plain("path")).select(
+        F.col("file_year").alias("year"), "file_name", copy.alias("shared")
     )
-    logger.info("download to %s: %s", target, counts.get)
-    return Download(listings.drop("body"), files.read(), first_year, last_year)
-
-
-def _fetch_and_store(requests: DataFrame, fetch: Fetcher, target: str) -> DataFrame:
-    new_path = stored_path(F.col("url"), F.col("year"), F.col("file_name"))
-    answers = fetch(requests).withColumn("path", F.coalesce("path", new_path))
-    storable = can_be_stored(F.col("path"))
-    checked = answers.withColumns(
-        {
-            "body": F.when(storable, F.col("body")),
-            "error": F.when(storable, F.col("error")).otherwise("name too long to store"),
-        }
-    ).withColumn("digest", F.sha2("body", 256))
+    claims = wanted.groupBy(_YEAR_AND_NAME).agg(F.count("*").alias("claims"))
+    names = claims.join(shared, _YEAR_AND_NAME, "left")
+    matched = wanted.join(materialize(names), _YEAR_AND_NAME).join(own, "url", "left")
+    return matched.select(*wanted.columns, "claims", F.coalesce("own", "shared").alias("copy"))
+
+
+def _plan(wanted: DataFrame, target: str, resume: bool, plain: bool) -> DataFrame:
+    """Every wanted or stored file, with its ``outcome`` if it is not to be requested."""
+    spark = wanted.sparkSession
+    columns = [*wanted.columns, "path", "n_bytes", "sha256", "outcome"]
+    stored = inspect_files(spark, target).withColumn("year", F.col("file_year"))
+    stored = stored.withColumn("outcome", F.lit("unlisted"))
+    if not (plain or year_folders(spark, target)):
+        return wanted.unionByName(stored.select(columns), allowMissingColumns=True)
+
+    stored = materialize(stored)
+    matched = match_stored(materialize(wanted), stored).select("*", "copy.*")
+    is_contested = (F.col("claims") > 1) & F.coalesce(is_plain("path"), F.lit(plain))
+    outcome = F.when(is_contested, "conflict").when(F.col("complete") & resume, "skipped")
+    unlisted = stored.join(matched, "path", "left_anti")
+    return matched.withColumn("outcome", outcome).select(columns).union(unlisted.select(columns))
+
+
+def _in_waves(requests: DataFrame, waves: int) -> Iterator[DataFrame]:
+    if waves <= 1:
+        yield requests
+        return
+    spark = requests.sparkSession
+    folder = scratch_folder(spark, "waves")
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(waves)))
+    numbered.repartition("wave").write.parquet(folder, "append", partitionBy="wave")
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+    for wave in range(waves):
+        yield stored.where(F.col("wave") == wave).drop("wave")
+
+
+def _fetch_and_store(requests: DataFrame, fetch: Fetcher, target: str, plain: bool) -> DataFrame:
+    year, name = map(F.col, _YEAR_AND_NAME)
+    place = plain_place(year, name) if plain else place_by_origin(F.col("url"), year, name)
+    answers = fetch(requests).withColumns({"place": place, "digest": F.sha2("body", 256)})
     outcome = (
         F.when(F.col("digest").isNull(), "failed")
         .when(F.col("sha256").isNull(), "added")
         .when(F.col("sha256") == F.col("digest"), "unchanged")
         .otherwise("replaced")
     )
-    judged = checked.withColumns(
+    path = F.coalesce("path", "place.path")
+    judged = answers.withColumns(
         {
             "outcome": outcome,
+            "path": path,
+            "place": F.col("place").withField("path", path),
             "n_bytes": F.coalesce(F.octet_length("body"), "n_bytes"),
             "sha256": F.coalesce("digest", "sha256"),
         }

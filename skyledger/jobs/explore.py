@@ -12,7 +12,7 @@ from skyledger.functions.bins import DEFAULT_BINS
 from skyledger.functions.parsing import parse_number
 from skyledger.functions.statistics import line_at
 from skyledger.operators.distribution import histogram
-from skyledger.operators.regression import line_with_ends
+from skyledger.operators.regression import line_with_ends, prediction
 from skyledger.operators.scatter import scatter_points
 from skyledger.operators.selection import select_interval, to_readings
 from skyledger.operators.summary import describe, mean_series
@@ -21,10 +21,21 @@ from skyledger.schema import require_measures
 
 
 class PredictionChart(NamedTuple):
-    """One row with the ``line``, its ends and the prediction; and the observed ``points``."""
+    """One row with the ``line``, its ends and the prediction ``at`` a value; and the ``points``."""
 
     line: DataFrame
     points: DataFrame
+    at: float
+
+    def layers(self) -> DataFrame:
+        """One table to draw from: ``layer``, ``x``, ``y``, ``n`` and the line's ``fitted`` value.
+
+        The layers are ``point``, ``line_start``, ``line_end`` and ``prediction``.
+        """
+        marks = f"'line_start', x_min, 'line_end', x_max, 'prediction', {self.at!r}D"
+        points = self.points.selectExpr("'point' AS layer", "*")
+        layers = points.unionByName(self.line.selectExpr(f"stack(3, {marks}) AS (layer, x)"), True)
+        return layers.withColumn("fitted", prediction(self.line, "x"))
 
 
 def describe_measure(
@@ -65,4 +76,4 @@ def chart_prediction(
     x = parse_number(value)
     selected = to_readings(select_interval(observations, interval))
     line = line_with_ends(selected, predictor, target).withColumn("predicted", line_at(x))
-    return PredictionChart(line, scatter_points(selected, predictor, target))
+    return PredictionChart(line, scatter_points(selected, predictor, target), x)

@@ -1,15 +1,20 @@
 """Reading the archive's many small CSV files, and loading them into the typed year table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.selection import to_readings
 from skyledger.operators.station_files import accepted, file_lines, rejected, typed_lines
-from skyledger.plans.reuse import cached
+from skyledger.plans.reuse import cached, scratch_folder
 from skyledger.sources.archive import read_files, year_folders
 from skyledger.sources.observations import as_stored, packed_by_year, quarantine, set_aside
 from skyledger.sources.storage import Folder
 from skyledger.sources.tables import Table, YearTable
 
+logger = logging.getLogger(__name__)
+
 
 def scan_archive(
     spark: SparkSession, source: str, *, by_name: bool = False, report: str | None = None
@@ -17,12 +22,19 @@ def scan_archive(
     """The whole lines of the archive's files as text observations, with the file of each.
 
     Only files with the standard header are read, unless ``by_name`` lets each file's own header
-    place its columns. Refused files and broken lines are written to the table ``report``, if given.
+    place its columns. Refused files and broken lines are warned of, and written to the table
+    ``report`` if one is given. The files are read and split once, into the shared folder.
     """
     lines = file_lines(read_files(spark, source), by_name)
+    lines = lines.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
+    folder, counts = scratch_folder(spark, "lines"), Observation()
+    lines.observe(counts, F.count("problem").alias("problems")).write.parquet(folder, "append")
+    lines = spark.read.schema(lines.schema).parquet(folder)
     if report is not None:
         set_aside(rejected(lines), Table(spark, report))
-    return accepted(lines).drop("piece")
+    elif problems := counts.get["problems"]:
+        logger.warning("%d refused files or broken lines of %s are left out", problems, source)
+    return accepted(lines)
 
 
 def load_archive(spark: SparkSession, source: str, table: str, by_name: bool = False) -> DataFrame:
@@ -50,13 +62,16 @@ def load_observations(observations: DataFrame, table: str) -> DataFrame:
     return stored.read()
 
 
-def open_observations(spark: SparkSession, source: str) -> DataFrame:
-    """The rows at ``source``, be it a year table, an archive of year folders or plain Parquet."""
-    if not Folder(spark, source).exists():
+def open_observations(
+    spark: SparkSession, source: str, *, by_name: bool = True, report: str | None = None
+) -> DataFrame:
+    """The rows at ``source``, be it a year table, plain Parquet or an archive (``scan_archive``)."""
+    folder = Folder(spark, source)
+    if not folder.exists():
         raise FileNotFoundError(f"no observations at {source}")
     table = YearTable(spark, source)
     if table.exists():
         return table.read()
-    if year_folders(spark, source):
-        return scan_archive(spark, source, by_name=True)
+    if year_folders(spark, source) or not (folder.is_file() or folder.matching("[^._]*")):
+        return scan_archive(spark, source, by_name=by_name, report=report)
     return spark.read.parquet(source)

@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.intervals import Interval
 from skyledger.functions.parsing import parse_number
 from skyledger.jobs.explore import chart_histogram, chart_prediction
+from skyledger.jobs.load import open_observations
 from skyledger.operators.moments import merge_moments, moments_of_readings, statistics_of_moments
 from skyledger.operators.selection import PERIODS, select_interval, to_readings, with_periods
 from skyledger.operators.summary import describe
+from skyledger.plans.ordering import in_calendar_order
 from skyledger.plans.reuse import cached, materialize
 from skyledger.schema import require_measures
 from skyledger.sources.tables import Table
@@ -62,6 +65,32 @@ def write_report(
         _write_side_by_side(observations.sparkSession, tables, target)
 
 
+def write_prediction(
+    spark: SparkSession,
+    source: str,
+    measure: str,
+    predictor: str,
+    value: str | float,
+    target: str,
+    interval: str | None = None,
+    by_name: bool = False,
+) -> None:
+    """Write all that a prediction's chart shows to ``target``, once the arguments are checked.
+
+    ``prediction`` has the line's coefficients and ``chart`` its layers (``PredictionChart``).
+    If ``source`` is an archive, ``rejected`` has its refused files and broken lines.
+    """
+    require_measures(measure, predictor)
+    parse_number(value)
+    if interval is not None:
+        Interval.parse(interval)
+    rows = open_observations(spark, source, by_name=by_name, report=f"{target}/rejected")
+    chart = chart_prediction(rows, measure, predictor, value, interval)
+    line = Table(spark, f"{target}/prediction")
+    line.replace(chart.line)
+    Table(spark, f"{target}/chart").replace(chart._replace(line=line.read()).layers())
+
+
 def read_report(spark: SparkSession, target: str, name: str) -> DataFrame:
     """One table of a written report."""
     return Table(spark, f"{target}/{name}").read()
@@ -80,7 +109,7 @@ def report_overview(spark: SparkSession, target: str) -> DataFrame:
 
 def _rolled_up(monthly: DataFrame, by: str) -> DataFrame:
     keys = PERIODS[by]
-    return statistics_of_moments(merge_moments(monthly, keys), keys).orderBy(*keys)
+    return in_calendar_order(statistics_of_moments(merge_moments(monthly, keys), keys), *keys)
 
 
 def _write_side_by_side(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:

@@ -1,6 +1,8 @@
 """From an archive's address to its files: one listing page per year, one link per file."""
 
-from pyspark.sql import DataFrame
+from http import HTTPStatus
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.html_text import first_link_markup, table_rows, visible_text
@@ -25,6 +27,19 @@ def listing_urls(
     return listings.withColumn("url", F.expr("base_url || string(year) || '/'"))
 
 
+def listing_state() -> Column:
+    """What a fetcher's answer for a listing is: ``read``, ``unusable``, ``absent`` or ``unanswered``.
+
+    A page without any table row, such as an error page, is unusable.
+    """
+    has_rows = F.size(table_rows(F.col("body").cast("string"))) > 0
+    return (
+        F.when(F.col("ok"), F.when(has_rows, "read").otherwise("unusable"))
+        .when(F.col("status").isin(HTTPStatus.NOT_FOUND.value, HTTPStatus.GONE.value), "absent")
+        .otherwise("unanswered")
+    )
+
+
 def listing_links(pages: DataFrame, skip: int = HEADING_ROWS) -> DataFrame:
     """Replace each page's ``html`` by a row per linked table row: its ``pos`` and ``link_text``.
 
@@ -55,15 +70,20 @@ def file_manifest(pages: DataFrame) -> DataFrame:
 
 
 def ingest_summary(
-    files: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+    files: DataFrame,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    listings: DataFrame | None = None,
 ) -> DataFrame:
-    """How many files were ``listed`` and ``fetched`` (``ok``) in each year, and in all (null)."""
+    """How many files were ``listed`` and ``fetched`` (``ok``) in each year, and in all (null).
+
+    Given the ``listings``, those that were not read are counted too, by their ``listing`` state.
+    """
     every_year = files.sparkSession.range(first_year, last_year + 1, numPartitions=1)
-    counts = files.selectExpr("year", "1 AS listed", "if(ok, 1, 0) AS fetched").unionByName(
-        every_year.selectExpr("int(id) AS year", "0 AS listed", "0 AS fetched")
-    )
-    return (
-        counts.rollup("year")
-        .agg(F.sum("listed").alias("listed"), F.sum("fetched").alias("fetched"))
-        .orderBy(F.asc_nulls_last("year"))
-    )
+    counts = files.selectExpr("year", "1 AS listed", "int(ok) AS fetched")
+    counts = counts.unionByName(every_year.selectExpr("int(id) AS year"), allowMissingColumns=True)
+    if listings is not None:
+        states = [f"int(listing = '{name}') AS {name}" for name in ("absent", "unanswered", "unusable")]
+        counts = counts.unionByName(listings.selectExpr("year", *states), allowMissingColumns=True)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]]
+    return counts.rollup("year").agg(*totals).orderBy(F.asc_nulls_last("year"))

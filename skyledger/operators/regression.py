@@ -124,7 +124,7 @@ def fill_from_station_lines(readings: DataFrame, x: str, y: str) -> DataFrame:
     station_lines = fits.dropna(subset=["station", "slope"]).select(
         F.col("station").alias("gap_at"), "intercept", "slope"
     )
-    # Rows that need no filling get a null key, which the lookup never shuffles.
+    # Rows that need no filling get a null key, and so no line.
     is_gap = F.col(y).isNull() & F.col(x).isNotNull()
     rows = readings.withColumn("gap_at", F.when(is_gap, F.col("station")))
     choices = {

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.jobs.archive_summary import summarise_archives
-from skyledger.jobs.download import download_archive, fetch_and_keep, listed_files
+from skyledger.jobs.download import Download, download_archive, fetch_and_keep, listed_files
+from skyledger.jobs.reconcile import reconcile_archive
 from skyledger.operators import listings
 from skyledger.plans.reuse import scratch_folder
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import local_archive, recorded_files, recorded_listings
 from skyledger.schema import STANDARD_HEADER
+from skyledger.sources.archive import inspect_files
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.download_log import with_progress
 
 
 def listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,7 @@ INGEST_SUMMARY_SQL = f"""
 
 def archive_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download every listed file into empty year folders; the size and digest of each."""
-    files = _download(spark, data_dir, scratch_folder(spark, "archive"))
+    files = _download(spark, data_dir, scratch_folder(spark, "archive")).files
     return files.selectExpr(
         "url", "year", "file_name", "outcome != 'failed' AS ok", "n_bytes", "sha256"
     )
@@ -110,7 +113,7 @@ ARCHIVE_DOWNLOAD_SQL = f"""
 
 def archive_download_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart a stopped download: each listed file is skipped as complete, fetched, or failed."""
-    files = _download(spark, data_dir, local_archive(spark, data_dir), resume=True)
+    files = _download(spark, data_dir, local_archive(spark, data_dir), resume=True).files
     return files.where("outcome != 'unlisted'").selectExpr(
         "url",
         "if(outcome IN ('skipped', 'failed'), outcome, 'fetched') AS outcome",
@@ -129,7 +132,7 @@ ARCHIVE_DOWNLOAD_RESUME_SQL = rf"""
 
 def archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download over an existing archive: each stored file is added, replaced, unchanged or kept."""
-    files = _download(spark, data_dir, local_archive(spark, data_dir))
+    files = _download(spark, data_dir, local_archive(spark, data_dir)).files
     return files.where("sha256 IS NOT NULL").selectExpr(
         "url", "if(outcome IN ('unlisted', 'failed'), 'kept', outcome) AS outcome", "sha256"
     )
@@ -143,6 +146,85 @@ ARCHIVE_REFRESH_SQL = f"""
     FULL JOIN (SELECT url, body AS fresh FROM {_WANTED} WHERE body IS NOT NULL) USING (url)"""
 
 
+def plain_folder_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download over plain ``<year>/<name>`` folders: what became of each name, and its digest."""
+    target = local_archive(spark, data_dir, plain=True)
+    files = _download(spark, data_dir, target, plain=True).files
+    outcome = "if(outcome IN ('replaced', 'unchanged'), 'overwritten', outcome) AS outcome"
+    names = files.selectExpr("year", "file_name", outcome).distinct()
+    stored = inspect_files(spark, target).selectExpr("file_year AS year", "file_name", "sha256")
+    return names.join(stored, ["year", "file_name"], "left")
+
+
+PLAIN_FOLDER_DOWNLOAD_SQL = f"""
+    SELECT year, file_name,
+           CASE WHEN claims IS NULL THEN 'unlisted' WHEN claims > 1 THEN 'conflict'
+                WHEN fresh IS NULL THEN 'failed' WHEN kept IS NULL THEN 'added'
+                ELSE 'overwritten' END AS outcome,
+           sha256(if(claims = 1, coalesce(fresh, kept), kept)) AS sha256
+    FROM (SELECT file_year AS year, file_name, arg_min(body, url) AS kept
+          FROM station_files GROUP BY ALL)
+    FULL JOIN (SELECT year, file_name, count(*) AS claims, min(body) AS fresh
+               FROM {_WANTED} GROUP BY ALL) USING (year, file_name)"""
+
+
+def logged_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a download: every try, with the files fetched by then out of those listed."""
+    download = _download(spark, data_dir, scratch_folder(spark, "archive"), reports=4)
+    # date_format would pass this zoneless time through the session's time zone; a cast does not.
+    written = r"regexp_replace(string(answered_at), '(:..)$', '$1.')"
+    return with_progress(download.tries).selectExpr(
+        "url",
+        "attempt",
+        "http_status AS status",
+        "n_bytes",
+        f"rpad({written}, length('yyyy-MM-dd HH:mm:ss.SSSSSS'), '0') AS answered_at",
+        "n_fetched",
+        "n_listed",
+    )
+
+
+LOGGED_DOWNLOAD_SQL = f"""
+    WITH wanted AS {_WANTED}, tries AS (
+        SELECT url, unnest(range(1, coalesce(attempt, 3) + 1))::INT AS attempt
+        FROM wanted LEFT JOIN {sql.FETCHED} USING (url))
+    SELECT url, attempt, http_status AS status, strlen(body) AS n_bytes,
+           strftime(answers.answered_at, '%Y-%m-%d %H:%M:%S.%f') AS answered_at,
+           CASE WHEN answers.answered_at IS NOT NULL THEN
+               count(*) FILTER (http_status = 200) OVER (ORDER BY answers.answered_at)
+           END AS n_fetched,
+           (SELECT count(*) FROM wanted) AS n_listed
+    FROM tries LEFT JOIN file_responses AS answers USING (url, attempt)"""
+
+
+def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive's years checked against their listings: intact, damaged and missing files."""
+    roots, folder = read_dataset(spark, data_dir, "archive_roots"), local_archive(spark, data_dir)
+    return reconcile_archive(roots, folder, fetch=recorded_listings(spark, data_dir)).years
+
+
+ARCHIVE_RECONCILIATION_SQL = rf"""
+    WITH years AS (
+        SELECT base_url, year, url AS listing_url,
+               CASE WHEN html IS NULL THEN 'absent'
+                    WHEN regexp_matches(html, '(?i)<tr\b') THEN 'read' ELSE 'unusable' END AS listing
+        FROM ({LISTING_URLS_SQL}) LEFT JOIN listing_pages USING (url)),
+    files AS (
+        SELECT listing_url, url IS NOT NULL AS listed, intact
+        FROM ({FILE_MANIFEST_SQL}) FULL JOIN (
+            SELECT listing_url, file_name, ends_with(body, e'\n')
+                   AND regexp_matches(body, '^{STANDARD_HEADER}\r?\n') AS intact
+            FROM years JOIN station_files ON url = listing_url || file_name
+        ) USING (listing_url, file_name))
+    SELECT base_url, year, listing, count(intact) AS n_stored,
+           if(listing = 'read', count(*) FILTER (listed AND intact), NULL) AS n_intact,
+           if(listing = 'read', count(*) FILTER (listed AND NOT intact), NULL) AS n_damaged,
+           if(listing = 'read', count(*) FILTER (listed AND intact IS NULL), NULL) AS n_missing,
+           if(listing = 'read', count(*) FILTER (NOT listed), NULL) AS n_unlisted,
+           coalesce(n_damaged + n_missing = 0, false) AS complete
+    FROM years LEFT JOIN files USING (listing_url) GROUP BY base_url, year, listing"""
+
+
 def archive_to_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperature statistics, all the way from remote listings through stored files."""
     return summarise_archives(
@@ -159,11 +241,11 @@ ARCHIVE_TO_MONTHLY_SUMMARY_SQL = sql.statistics(
 )
 
 
-def _download(spark: SparkSession, data_dir: str, target: str, resume: bool = False) -> DataFrame:
+def _download(spark: SparkSession, data_dir: str, target: str, **options) -> Download:
     return download_archive(
         read_dataset(spark, data_dir, "archive_roots"),
         target,
-        resume=resume,
         fetch=recorded_files(spark, data_dir),
         fetch_listings=recorded_listings(spark, data_dir),
-    ).files
+        **options,
+    )

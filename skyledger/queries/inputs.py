@@ -24,10 +24,10 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_readings(observations(spark, data_dir))
 
 
-def local_archive(spark: SparkSession, data_dir: str) -> str:
+def local_archive(spark: SparkSession, data_dir: str, plain: bool = False) -> str:
     """A new tree of year folders that holds the files packed in ``station_files``."""
     root = scratch_folder(spark, "archive")
-    unpack_files(read_dataset(spark, data_dir, "station_files"), root)
+    unpack_files(read_dataset(spark, data_dir, "station_files"), root, plain)
     return root
 
 

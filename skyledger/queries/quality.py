@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.jobs.clean import publish_clean_table
 from skyledger.operators import coverage, quality
+from skyledger.plans.reuse import scratch_folder
 from skyledger.queries import sql_parts as sql
 from skyledger.queries.inputs import dated, observations, readings
-from skyledger.schema import MISSING_CODES
+from skyledger.schema import MEASURES, MISSING_CODES
 
 
 def measure_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +83,29 @@ STUCK_THERMOMETERS_SQL = f"""
     GROUP BY station, run, value HAVING n_days >= 5"""
 
 
+def clean_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A published table of one row per station and day, without contradictions or repeats."""
+    return publish_clean_table(observations(spark, data_dir), scratch_folder(spark, "table"))
+
+
+CLEAN_DAILY_TABLE_SQL = f"""
+    WITH chains AS (
+        SELECT *, [v FOR v IN [temp_min, temp_mean, temp_max] IF v IS NOT NULL] AS temperatures,
+               [v FOR v IN [wdsp, mxspd, gust] IF v IS NOT NULL] AS winds,
+               temperatures = list_sort(temperatures) AS t_ok, winds = list_sort(winds) AS w_ok
+        FROM {sql.READINGS} WHERE station IS NOT NULL AND obs_date IS NOT NULL),
+    kept AS (
+        SELECT * REPLACE (
+            if(t_ok, temp_min, NULL) AS temp_min, if(t_ok, temp_mean, NULL) AS temp_mean,
+            if(t_ok, temp_max, NULL) AS temp_max, if(w_ok, wdsp, NULL) AS wdsp,
+            if(w_ok, mxspd, NULL) AS mxspd, if(w_ok, gust, NULL) AS gust)
+        FROM chains)
+    SELECT station, obs_date, year, count(*) AS n_rows,
+           count(*) FILTER (NOT (t_ok AND w_ok)) AS n_faulty,
+           {", ".join(f"median(DISTINCT {name}) AS {name}" for name in MEASURES)}
+    FROM kept GROUP BY station, obs_date, year"""
+
+
 def station_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each station has of each measure, which shows the sensors that it lacks."""
     return coverage.sensor_coverage(readings(spark, data_dir))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.explore import chart_prediction
+from skyledger.jobs.report import read_report, write_prediction
 from skyledger.operators import regression
+from skyledger.plans.reuse import scratch_folder
 from skyledger.queries import sql_parts as sql
-from skyledger.queries.inputs import observations, readings
+from skyledger.queries.inputs import local_archive, observations, readings
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,25 @@ PREDICT_VALUE_SQL = f"""
           FROM {sql.READINGS})"""
 
 
+def prediction_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layer of that prediction's chart, made straight from the CSV year folders."""
+    target = scratch_folder(spark, "chart")
+    write_prediction(spark, local_archive(spark, data_dir), "temp_mean", "visib", 2, target)
+    return read_report(spark, target, "chart")
+
+
+PREDICTION_CHART_SQL = f"""
+    WITH records AS (SELECT visib AS x, temp_mean AS y FROM {sql.file_readings("station_files")}),
+    line AS (SELECT {sql.line("x", "y")} FROM records),
+    layers AS (
+        SELECT 'point' AS layer, x, y, count(*) AS n
+        FROM records WHERE x + y IS NOT NULL GROUP BY x, y
+        UNION ALL SELECT 'line_start', min(x), NULL, NULL FROM records
+        UNION ALL SELECT 'line_end', max(x), NULL, NULL FROM records
+        UNION ALL SELECT 'prediction', 2, NULL, NULL)
+    SELECT *, (SELECT intercept FROM line) + (SELECT slope FROM line) * x AS fitted FROM layers"""
+
+
 def ols_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all 144 ordered pairs of measures, to find which predicts which."""
     return regression.fit_all_pairs(readings(spark, data_dir))

@@ -9,14 +9,13 @@ from skyledger.queries.inputs import local_archive, readings
 from skyledger.sources.datasets import SCHEMAS, dataset_path
 from skyledger.sources.tables import YearTable
 from skyledger.streaming import downloads, feed
-from skyledger.streaming.inputs import archive_stream, parquet_stream
+from skyledger.streaming.inputs import parquet_stream
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each year of the typed table holds after the archive's files were streamed into it."""
-    files = archive_stream(spark, local_archive(spark, data_dir))
     table = scratch_folder(spark, "table")
-    downloads.start_file_ingest(files, table).awaitTermination()
+    downloads.start_file_ingest(spark, local_archive(spark, data_dir), table).awaitTermination()
     contents = year_contents(YearTable(spark, table).read(), "temp_mean")
     return contents.withColumnsRenamed({"n": "n_temp", "mean": "mean_temp"})
 
@@ -30,7 +29,8 @@ STREAM_FILE_INGEST_SQL = f"""
 def stream_download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """A download's successes, failures, timeouts and bytes for every ten minutes."""
     responses, target = _stream_and_target(spark, data_dir, "file_responses")
-    downloads.start_progress(responses, target).awaitTermination()
+    tries = responses.selectExpr("answered_at", "http_status", "octet_length(body) AS n_bytes")
+    downloads.start_progress(tries, target).awaitTermination()
     return downloads.read_progress(spark, target)
 
 

@@ -1,190 +1,158 @@
 """The local archive: downloaded files, unchanged, in one folder per year.
 
-Tasks do the listing, reading and writing. Spark's own file sources would gather the whole listing
-in one process and pass over empty files, which are exactly what a stopped download leaves.
+Spark's ``binaryFile`` source reads them, one row per file. It passes over empty files, which are
+exactly what a stopped download leaves, and over names that start with a dot or an underscore. A
+listing by tasks finds those, so that every file is accounted for.
 """
 
 import hashlib
-import io
-import math
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import is_sound
 from skyledger.plans.literals import literal_rows
-from skyledger.plans.reuse import materialize
-from skyledger.schema import STANDARD_HEADER
-from skyledger.sources.archive_paths import YEAR_FOLDER, is_hidden, stored_path, with_origin
-from skyledger.sources.storage import Folder
+from skyledger.plans.lookup import Lookup
+from skyledger.sources import archive_paths as paths
+from skyledger.sources.storage import Folder, open_in_task
 
-PIECE_BYTES = 4 * 2**20
-BYTES_PER_TASK = 128 * 2**20
-FILES_PER_TASK = 5_000
-FILES_PER_BATCH = 64
-_BLOCK_BYTES = 2**16
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+CONTENT_SCHEMA = "path string, content binary"
+
+# Hadoop's checksumming layer over local disks cannot open a file with a colon in its name.
+READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def year_folders(spark: SparkSession, root: str) -> list[str]:
     """The names of the archive's year folders."""
-    return [name for name in Folder(spark, root).matching("*") if re.fullmatch(YEAR_FOLDER, name)]
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``n_bytes`` of every file, without hidden ones such as unfinished writes."""
-    schema = "path string, is_folder boolean, n_bytes bigint"
-    years = year_folders(spark, root)
-    entries = literal_rows(spark, [(year, True, 0) for year in years], schema)
-    if years:
-        expand = partial(_expand_folders, uri=Folder(spark, root).uri)
-        entries = (
-            entries.mapInArrow(partial(expand, recursive=False), schema)
-            .repartition(spark.sparkContext.defaultParallelism, "path")
-            .mapInArrow(partial(expand, recursive=True), schema)
-        )
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    names = Folder(spark, root).matching("*")
+    return [name for name in names if re.fullmatch(paths.YEAR_FOLDER, name)]
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file's ``url``, ``file_year``, ``file_name`` and text (``body``), in ``piece`` 0.
-
-    A file too large for one row is cut at line ends into more pieces, which different tasks read.
-    Each starts with a copy of the file's first line and so can be parsed like a file of its own.
-    The set of files is fixed by this call; their contents are read when the result is used.
-    """
-    folder = Folder(spark, root)
+    """Every file's ``url``, ``file_year``, ``file_name`` and text (``body``)."""
     # A mistyped path must not pass for an empty archive, which would empty a table loaded from it.
-    if not folder.exists():
+    if not Folder(spark, root).exists():
         raise FileNotFoundError(f"no archive at {root}")
-    listing = materialize(list_files(spark, root))
-    pieces = listing.selectExpr(
-        "path", f"explode(sequence(0L, (n_bytes - 1) DIV {PIECE_BYTES})) AS piece"
-    ).repartition(_reading_tasks(listing), "path", "piece")
-    read = partial(_read_pieces, uri=folder.uri, size=PIECE_BYTES)
-    return with_origin(pieces.mapInArrow(read, "path string, piece bigint, body binary")).select(
-        "url", "file_year", "file_name", "piece", F.col("body").cast("string")
-    )
+    return as_files(_contents(spark, root), root)
 
 
 def inspect_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file's ``url``, ``path``, ``n_bytes`` and ``sha256``, and whether it is ``complete``.
+    """Every file's names, ``path``, ``n_bytes`` and ``sha256``, and whether it is ``complete``.
 
     A complete file has the standard header and ends with a line end.
     """
-    if not year_folders(spark, root):
-        schema = "url string, path string, n_bytes bigint, sha256 string, complete boolean"
-        return literal_rows(spark, [], schema)
-    listing = materialize(list_files(spark, root))
-    inspected = listing.repartition(_reading_tasks(listing), "path").mapInArrow(
-        partial(_inspect, uri=Folder(spark, root).uri),
-        "path string, n_bytes bigint, sha256 string, header binary, last_byte binary",
+    text = F.col("content").cast("string")
+    return _with_origin(_contents(spark, root), root).select(
+        "url",
+        "file_year",
+        "file_name",
+        "path",
+        F.length("content").cast("long").alias("n_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        (is_sound(text) & text.endswith("\n")).alias("complete"),
     )
-    complete = is_sound(F.col("header").cast("string")) & (F.col("last_byte") == b"\n")
-    return with_origin(inspected).select(
-        "url", "path", "n_bytes", "sha256", complete.alias("complete")
+
+
+def as_files(contents: DataFrame, root: str) -> DataFrame:
+    """Rows of a relative ``path`` and its ``content`` in the form of ``read_files``."""
+    body = F.col("content").cast("string").alias("body")
+    return _with_origin(contents, root).select("url", "file_year", "file_name", body)
+
+
+def within_archive(binary_files: DataFrame, root: str) -> DataFrame:
+    """The ``content`` and relative ``path`` of the archive files among a source's rows."""
+    start = len(Folder(binary_files.sparkSession, root).path) + 2
+    path = F.col("path")
+    return binary_files.select(F.substr(path, F.lit(start)).alias("path"), "content").where(
+        path.rlike(f"^{paths.YEAR_FOLDER}/") & ~path.rlike(paths.LOOKS_HIDDEN)
     )
 
 
+def passed_over(spark: SparkSession, root: str) -> DataFrame:
+    """The same for the files that Spark's source leaves out."""
+    years = literal_rows(spark, list(zip(year_folders(spark, root))), "year string")
+    return years.mapInArrow(partial(_find_passed_over, uri=Folder(spark, root).uri), CONTENT_SCHEMA)
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """The rows without ``body``; computing them stores each non-null body at its row's ``path``.
+    """Computing the result stores each non-null ``body`` at its ``place``; it has the other columns.
 
     A file is written under a hidden name and then moved into place. Readers never see half of
     one, an older copy survives a failure, and a task that runs twice does no harm.
     """
     write = partial(_write_bodies, uri=Folder(files.sparkSession, root).uri)
     as_bytes = files.withColumn("body", F.col("body").cast("binary"))
-    return as_bytes.mapInArrow(write, files.drop("body").schema)
+    return as_bytes.mapInArrow(write, files.drop("body", "place").schema)
 
 
-def unpack_files(files: DataFrame, root: str) -> int:
-    """Restore an archive from rows of ``url, file_year, file_name, body``; return their number."""
-    path = stored_path(F.col("url"), F.col("file_year"), F.col("file_name"))
-    return write_files(files.select(path.alias("path"), "body"), root).count()
+def unpack_files(files: DataFrame, root: str, plain: bool = False) -> int:
+    """Restore an archive from rows of ``url, file_year, file_name, body``; return its file count.
 
+    ``plain`` folders have room for one file of a year and name, which is that of the smallest URL.
+    """
+    year, name = F.col("file_year"), F.col("file_name")
+    if plain:
+        files = files.groupBy(year, name).agg(F.min_by("body", "url").alias("body"))
+    place = paths.plain_place(year, name) if plain else paths.place_by_origin(F.col("url"), year, name)
+    return write_files(files.select(place.alias("place"), "body"), root).count()
 
-def _reading_tasks(listing: DataFrame) -> int:
-    n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
-    workload = math.ceil(n_files / FILES_PER_TASK + (n_bytes or 0) / BYTES_PER_TASK)
-    return max(workload, listing.sparkSession.sparkContext.defaultParallelism)
 
+def _contents(spark: SparkSession, root: str) -> DataFrame:
+    folder, years = Folder(spark, root), year_folders(spark, root)
+    if not years:
+        return literal_rows(spark, [], CONTENT_SCHEMA)
+    sources = [f"{folder.pattern}/{year}" for year in years]
+    files = spark.read.load(sources, "binaryFile", BINARY_FILE_SCHEMA, **READ_OPTIONS)
+    return within_archive(files, root).unionByName(passed_over(spark, root))
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
+def _with_origin(files: DataFrame, root: str) -> DataFrame:
+    folder = Folder(files.sparkSession, f"{root}/{paths.LONG_NAMES}")
+    if not folder.exists():
+        return paths.with_origin(files, None)
+    records = files.sparkSession.read.text(folder.pattern, wholetext=True)
+    names = records.selectExpr("_metadata.file_name digest", "left(value, length(value) - 1) text")
+    return paths.with_origin(files, Lookup(names, ["digest"]))
 
-def _expand_folders(
-    batches: Iterable[pa.RecordBatch], uri: str, recursive: bool
-) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
-    for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"]))
-        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
-            found = storage.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-            entries = [
-                {"path": path, "is_folder": not entry.is_file, "n_bytes": entry.size}
-                for entry in found
-                if not is_hidden(path := entry.path.removeprefix(f"{root}/"))
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-
-def _read_pieces(
-    batches: Iterable[pa.RecordBatch], uri: str, size: int
-) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
-    for batch in batches:
-        for pieces in batched(batch.to_pylist(), FILES_PER_BATCH):
-            for piece in pieces:
-                with io.BufferedReader(storage.open_input_file(f"{root}/{piece['path']}")) as file:
-                    piece["body"] = _lines_from(file, piece["piece"] * size, size)
-            yield pa.RecordBatch.from_pylist(list(pieces))
-
-
-def _lines_from(file: io.BufferedReader, start: int, size: int) -> bytes:
-    """The first line, then the other lines that begin in the ``size`` bytes from ``start``."""
-    header = file.readline()
-    if start > len(header):
-        file.seek(start - 1)
-        file.readline()
-    room = start + size - file.tell()
-    return header + file.read(room - 1) + file.readline() if room > 0 else header
-
-
-def _inspect(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
-
-    def inspect(path: str) -> dict:
-        with io.BufferedReader(storage.open_input_file(f"{root}/{path}")) as file:
-            header = last = file.readline(len(STANDARD_HEADER + "\r\n"))
-            digest = hashlib.sha256(header)
-            while block := file.read(_BLOCK_BYTES):
-                digest.update(block)
-                last = block
-            found = {"path": path, "n_bytes": file.tell(), "sha256": digest.hexdigest()}
-            return found | {"header": header, "last_byte": last[-1:]}
 
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist([inspect(path) for path in batch["path"].to_pylist()])
+def _find_passed_over(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage, root = open_in_task(uri)
+    for year in (year for batch in batches for year in batch["year"].to_pylist()):
+        for entry in storage.get_file_info(fs.FileSelector(f"{root}/{year}", recursive=True)):
+            path = entry.path.removeprefix(f"{root}/")
+            is_missed = entry.size == 0 or re.search(paths.LOOKS_HIDDEN, path)
+            if entry.is_file and is_missed and not re.search(paths.NOT_ARCHIVED, path):
+                with storage.open_input_file(entry.path) as file:
+                    yield pa.record_batch({"path": [path], "content": [file.read()]})
 
 
 def _write_bodies(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = open_in_task(uri)
+
+    def store(path: str, content: bytes) -> None:
+        folder = posixpath.dirname(f"{root}/{path}")
+        draft = f"{folder}/{paths.DRAFT_PREFIX}{uuid.uuid4().hex}"
+        storage.create_dir(folder)
+        with storage.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        storage.move(draft, f"{root}/{path}")
+
     for batch in batches:
-        for path, body in zip(batch["path"].to_pylist(), batch["body"]):
+        for place, body in zip(batch["place"].to_pylist(), batch["body"]):
             if body.is_valid:
-                folder = posixpath.dirname(f"{root}/{path}")
-                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                storage.create_dir(folder)
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(body.as_py())
-                storage.move(draft, f"{root}/{path}")
-        yield batch.drop_columns("body")
+                for text in map(str.encode, place["long_names"]):
+                    store(f"{paths.LONG_NAMES}/{hashlib.sha256(text).hexdigest()}", text + b"\n")
+                store(place["path"], body.as_py())
+        yield batch.drop_columns(["body", "place"])

@@ -2,59 +2,91 @@
 
 A file lies at ``<year>/<origin>/<name>``. The origin folder spells out the address of the archive
 it came from, so equal names from different archives do not collide and a file's URL can be read
-off its path. Files placed directly in a year folder are read too; their path serves as their URL.
-"""
+off its path. A *plain* file lies at ``<year>/<name>``, and its path serves as its URL.
 
-import re
+An origin or name that no file system would take, mostly for its length, is stored under its digest.
+The file ``long-names/<digest>`` then holds the real text.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.lookup import Lookup
+
 YEAR_FOLDER = r"-?[0-9]{1,9}"
-MAX_NAME_BYTES = 255
+LONG_NAMES = "long-names"
+DRAFT_PREFIX = ".draft-"
+
+# Relative paths that lead to no archive file: unfinished writes, and anything in a hidden folder.
+NOT_ARCHIVED = r"/\.draft-|\._COPYING_$|/[._][^/]*/"
+
+# Relative paths of archive files that Spark's own sources take for hidden.
+LOOKS_HIDDEN = "/[._]"
+
+_MAX_NAME_BYTES = 255
 
 # Characters that file systems reject in a name, and first characters that would hide a file.
 _ESCAPED_ANYWHERE = "%/:\0"
 _ESCAPED_FIRST = "._"
 
-# Opens an origin folder that holds a whole URL, one that does not end in ``<year>/<name>``.
+# These open a digest, and an origin that is a whole URL because it does not end in <year>/<name>.
+_DIGEST = "%~"
 _WHOLE_URL = "%-"
 
 
-def stored_path(url: Column, year: Column, name: Column) -> Column:
-    """Where a file is kept, relative to the archive's root."""
-    year = year.cast("string")
-    ending = F.concat(year, F.lit("/"), name)
+def place_by_origin(url: Column, year: Column, name: Column) -> Column:
+    """A struct of the file's ``path`` below the archive's root, and the ``long_names`` in it."""
+    ending = F.concat(year.cast("string"), F.lit("/"), name)
     base_url = F.left(url, F.length(url) - F.length(ending))
     whole_url = F.concat(F.lit(_WHOLE_URL), _escape(url))
     origin = F.when(url.endswith(ending) & (url != ending), _escape(base_url)).otherwise(whole_url)
-    return F.concat_ws("/", year, origin, _escape(name))
+    return _place(year, F.array(origin, _escape(name)))
 
 
-def can_be_stored(path: Column) -> Column:
-    """Whether every part of the path is short enough for common file systems."""
-    return F.forall(F.split(path, "/"), lambda part: F.octet_length(part) <= MAX_NAME_BYTES)
+def plain_place(year: Column, name: Column) -> Column:
+    """The same for a plain file."""
+    return _place(year, F.array(name))
 
 
-def with_origin(files: DataFrame) -> DataFrame:
-    """Add the ``url``, ``file_year`` and ``file_name`` that each relative ``path`` stands for."""
-    path = F.col("path")
-    parts = F.split(path, "/")
-    year, origin, last = parts[0], parts[1], F.element_at(parts, -1)
+def with_origin(files: DataFrame, long_names: Lookup | None) -> DataFrame:
+    """Add the ``url``, ``file_year`` and ``file_name`` that each relative ``path`` stands for.
+
+    ``long_names`` has the ``text`` of each ``digest``, if the archive uses any.
+    """
+    parts = F.split("path", "/")
+    named = files.withColumns({"origin": parts[1], "last": F.element_at(parts, -1)})
+    for part in ("origin", "last") if long_names else ():
+        keyed = named.withColumn("digest", F.regexp_extract(part, rf"\A{_DIGEST}(.*)", 1))
+        named = long_names.join(keyed).withColumn(part, F.coalesce("text", part))
+        named = named.drop("digest", "text")
+
+    year, origin, last = parts[0], F.col("origin"), F.col("last")
     has_origin = F.size(parts) == 3
     name = F.when(has_origin, _unescape(last)).otherwise(last)
     whole_url = F.substr(origin, F.lit(len(_WHOLE_URL) + 1))
     url = (
-        F.when(~has_origin, path)
+        F.when(~has_origin, F.col("path"))
         .when(origin.startswith(_WHOLE_URL), _unescape(whole_url))
         .otherwise(F.concat(_unescape(origin), year, F.lit("/"), name))
     )
-    return files.withColumns({"url": url, "file_year": year.cast("int"), "file_name": name})
+    columns = {"url": url, "file_year": year.cast("int"), "file_name": name}
+    return named.withColumns(columns).drop("origin", "last")
+
+
+def is_plain(path: str) -> Column:
+    return F.array_size(F.split(path, "/")) == 2
+
+
+def _place(year: Column, parts: Column) -> Column:
+    def is_unfit(part: Column) -> Column:
+        reserved = rf"[/\x00]|\A\.{{0,2}}\z|\A{_DIGEST}|\A\{DRAFT_PREFIX}|\._COPYING_$"
+        return (F.octet_length(part) > _MAX_NAME_BYTES) | part.rlike(reserved)
 
+    def stored(part: Column) -> Column:
+        return F.when(is_unfit(part), F.concat(F.lit(_DIGEST), F.sha2(part, 256))).otherwise(part)
 
-def is_hidden(path: str) -> bool:
-    """Whether a relative path leads to no archive file, but to a draft or the like."""
-    return re.search(f"/[{_ESCAPED_FIRST}]", path) is not None
+    path = F.concat_ws("/", year.cast("string"), F.transform(parts, stored))
+    return F.struct(path.alias("path"), F.filter(parts, is_unfit).alias("long_names"))
 
 
 def _code(character: str) -> str:

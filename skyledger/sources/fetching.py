@@ -1,9 +1,9 @@
 """Getting the bodies of URLs, from the network or from a table of recorded answers.
 
 A fetcher takes rows with a ``url`` and adds ``ok``, the number of ``tries``, the last ``status``
-received, the ``body`` as bytes if a try got status 200, and an ``error`` if none did. A failure is
-a row like any other and never fails the job. The result is lazy: write it down before using it
-twice, or everything is fetched twice.
+received, the ``body`` as bytes if a try got status 200, an ``error`` if none did, and a ``log`` of
+each try (``TRY_SCHEMA``; times are UTC). A failure is a row like any other and never fails the job.
+The result is lazy: write it down before using it twice, or everything is fetched twice.
 """
 
 import http.client
@@ -13,10 +13,11 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http import HTTPStatus
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +27,16 @@ Fetcher = Callable[[DataFrame], DataFrame]
 MAX_TRIES = 3
 OK = HTTPStatus.OK.value
 BODIES_PER_BATCH = 64
+TRY_SCHEMA = "attempt int, answered_at timestamp_ntz, http_status int, n_bytes bigint"
 
+_TRY = pa.struct(
+    {
+        "attempt": pa.int32(),
+        "answered_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "n_bytes": pa.int64(),
+    }
+)
 _OUTCOME = pa.schema(
     {
         "ok": pa.bool_(),
@@ -34,6 +44,7 @@ _OUTCOME = pa.schema(
         "status": pa.int32(),
         "body": pa.binary(),
         "error": pa.string(),
+        "log": pa.list_(_TRY),
     }
 )
 
@@ -46,8 +57,8 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
         with urllib.request.urlopen(escaped, timeout=timeout) as reply:
             return reply.status or OK, reply.read()
     except urllib.error.HTTPError as refusal:
-        refusal.close()
-        return refusal.code, b""
+        with refusal:
+            return refusal.code, refusal.read()
 
 
 @dataclass(frozen=True)
@@ -68,7 +79,8 @@ class HttpFetcher:
             raise ValueError("concurrency, tries and timeout must all be positive")
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *from_arrow_schema(_OUTCOME)])
+        outcome = from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True)
+        schema = StructType([*requests.schema, *outcome])
         return requests.repartition(self.concurrency, "url").mapInArrow(self._fetch_all, schema)
 
     def _fetch_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,39 +94,47 @@ class HttpFetcher:
                 )
 
     def _fetch(self, url: str) -> dict:
-        status = error = None
-        for earlier_tries in range(self.max_tries):
-            if earlier_tries:
-                time.sleep(self.pause * 2 ** (earlier_tries - 1))
+        outcome = {"ok": False, "log": []}
+        for attempt in range(1, self.max_tries + 1):
+            if attempt > 1:
+                time.sleep(self.pause * 2 ** (attempt - 2))
+            status = n_bytes = None
             try:
                 status, body = self.get(url, self.timeout)
+                n_bytes = len(body)
+                outcome |= {"status": status, "error": f"HTTP status {status}"}
             except (OSError, ValueError, http.client.HTTPException) as failure:
-                error = f"{type(failure).__name__}: {failure}"
-                continue
+                outcome["error"] = f"{type(failure).__name__}: {failure}"
+            outcome["tries"] = attempt
+            outcome["log"].append((attempt, datetime.now(UTC), status, n_bytes))
             if status == OK:
-                return {"ok": True, "tries": earlier_tries + 1, "status": status, "body": body}
-            error = f"HTTP status {status}"
-        return {"ok": False, "tries": self.max_tries, "status": status, "error": error}
+                return outcome | {"ok": True, "body": body, "error": None}
+        return outcome
 
 
 @dataclass(frozen=True)
 class RecordedFetcher:
-    """Fetch from recorded rows of ``url, attempt, http_status, body``; attempts start at 1.
+    """Fetch from recorded rows of ``url, attempt, answered_at, http_status, body``.
 
-    A try without a row, or with a null status, got no answer.
+    Attempts start at 1. A try without a row, or with a null status, got no answer. A URL without
+    any answer is given ``unknown_status``.
     """
 
     responses: DataFrame
     max_tries: int = MAX_TRIES
+    unknown_status: int | None = None
 
     @classmethod
     def of_pages(cls, pages: DataFrame) -> "RecordedFetcher":
-        """Serve each ``url`` its ``html`` at the first try."""
-        return cls(pages.selectExpr("url", "1 AS attempt", f"{OK} AS http_status", "html AS body"))
+        """Serve each ``url`` its ``html`` at the first try; other pages are not found."""
+        at_once = ["1 AS attempt", "CAST(NULL AS timestamp_ntz) AS answered_at"]
+        responses = pages.selectExpr("url", *at_once, f"{OK} AS http_status", "html AS body")
+        return cls(responses, unknown_status=HTTPStatus.NOT_FOUND.value)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         attempt, status = F.col("attempt"), F.col("http_status")
         succeeded = F.when(status == OK, attempt)
+        size = F.octet_length("body").cast("long").alias("n_bytes")
         answers = (
             self.responses.where(attempt.between(1, self.max_tries))
             .groupBy("url")
@@ -122,15 +142,24 @@ class RecordedFetcher:
                 F.min(succeeded).alias("first_success"),
                 F.min_by("body", succeeded).alias("body"),
                 F.max_by(status, F.when(status.isNotNull(), attempt)).alias("last_status"),
+                F.collect_list(F.struct(attempt, "answered_at", status, size)).alias("recorded"),
             )
         )
         ok = F.col("first_success").isNotNull()
-        failure = F.expr("coalesce('HTTP status ' || last_status, 'no answer')")
+        tries = F.coalesce("first_success", F.lit(self.max_tries))
+        last_status = F.coalesce("last_status", F.lit(self.unknown_status))
+        failure = F.coalesce(F.concat(F.lit("HTTP status "), last_status), F.lit("no answer"))
         return requests.join(answers, "url", "left").select(
             *requests.columns,
             ok.alias("ok"),
-            F.coalesce("first_success", F.lit(self.max_tries)).alias("tries"),
-            F.when(ok, OK).otherwise(F.col("last_status")).alias("status"),
+            tries.alias("tries"),
+            F.when(ok, OK).otherwise(last_status).alias("status"),
             F.col("body").cast("binary"),
             F.when(~ok, failure).alias("error"),
+            F.transform(F.sequence(F.lit(1), tries), _recorded_try).alias("log"),
         )
+
+
+def _recorded_try(attempt: Column) -> Column:
+    unanswered = F.struct(attempt, *[F.lit(None)] * 3).cast(StructType.fromDDL(TRY_SCHEMA))
+    return F.coalesce(F.get(F.filter("recorded", lambda row: row.attempt == attempt), 0), unanswered)

@@ -1,13 +1,15 @@
 """The forms in which observations are stored: the typed year table and the CSV export."""
 
 import logging
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.parsing import iso_date
-from skyledger.schema import HEADER_NAMES, MEASURES, TEXT_COLUMNS
+from skyledger.schema import HEADER_NAMES, MEASURES, STANDARD_HEADER, TEXT_COLUMNS
+from skyledger.sources.storage import Folder
 from skyledger.sources.tables import Table, YearTable
 
 logger = logging.getLogger(__name__)
@@ -56,8 +58,9 @@ def quarantine(spark: SparkSession, table: str, job: str) -> Table:
 
 def set_aside(rejects: DataFrame, table: Table) -> None:
     """Make ``rejects`` the contents of a report or quarantine table, and warn if there are any."""
-    table.replace(rejects.hint("rebalance"))
-    if count := table.read().count():
+    counts = Observation()
+    table.replace(rejects.hint("rebalance").observe(counts, F.count("*").alias("rows")))
+    if count := counts.get["rows"]:
         logger.warning("%d unusable files or rows are set aside in %s", count, table.path)
 
 
@@ -65,17 +68,28 @@ def export_by_year(observations: DataFrame, path: str) -> None:
     """Write text observations as CSV with the standard header, in one folder per year.
 
     Undated rows get a folder of their own. The years that occur replace what an earlier export
-    holds for them; other years stay.
+    holds for them, so any CSV reader sees each row once; other years stay.
+
+    Spark's overwrite mode would delete a year's folder with whatever else lies in it. Here finished
+    files take the place of the export's own, and any that a smaller year no longer needs keep just
+    their header. After a stop, export again.
     """
     rows = observations.select(F.year(iso_date("obs_date")).alias("year"), *TEXT_COLUMNS)
-    headed = rows.toDF("year", *HEADER_NAMES.values())
-    _export(observations.sparkSession, path).replace_years(headed)
+    headed = packed_by_year(rows).toDF("year", *HEADER_NAMES.values())
+    export = Folder(observations.sparkSession, path)
+    with export.staging() as staging:
+        headed.write.save(f"{export.path}/{staging}", "csv", partitionBy="year", **_LOSSLESS_CSV)
+        for staged in export.matching(f"{staging}/year=*"):
+            year = staged.removeprefix(f"{staging}/")
+            new, old = (export.matching(f"{folder}/part-*.csv") for folder in (staged, year))
+            for number, (source, _) in enumerate(zip_longest(new, old)):
+                if source is None:
+                    export.create_text(source := f"{staged}/header", f"{STANDARD_HEADER}\n")
+                export.move_over(source, f"{year}/part-{number:05}.csv")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The ``year`` and text columns of an export. Only empty text has changed: it is now null."""
-    return _export(spark, path).read().toDF("year", *TEXT_COLUMNS)
-
-
-def _export(spark: SparkSession, path: str) -> YearTable:
-    return YearTable(spark, path, "csv", _LOSSLESS_CSV)
+    schema = "".join(f"{name} string, " for name in HEADER_NAMES.values()) + "year int"
+    rows = spark.read.load(Folder(spark, path).pattern, "csv", schema, **_LOSSLESS_CSV)
+    return rows.toDF(*TEXT_COLUMNS, "year").select("year", *TEXT_COLUMNS)

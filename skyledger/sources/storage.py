@@ -32,6 +32,11 @@ class Folder:
         """The folder's full, percent-encoded address, which means the same on every machine."""
         return self._root.toUri().toASCIIString()
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take brackets and stars in it for wildcards."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
@@ -47,7 +52,7 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
-        found = self._files.globStatus(self._child(pattern)) or []
+        found = self._files.globStatus(self._path_class(f"{self.pattern}/{pattern}")) or []
         return sorted(entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found)
 
     def read_text(self, name: str) -> str:

@@ -14,7 +14,7 @@ import copy
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.storage import Folder
 
+MERGED_WRITES = 16
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -34,19 +36,12 @@ class _Commit:
 
 
 class Table:
-    """A table of files under ``path``."""
+    """A table of Parquet files under ``path``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
-        self._io = {"format": file_format, **(options or {})}
         self._pin: _Commit | None = None
 
     @property
@@ -77,10 +72,7 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         if not commit.folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        rows = self._spark.read.load(
-            self._absolute(commit.folders), schema=schema, basePath=self.path, **self._io
-        )
-        return rows.select(*schema.names)
+        return self._read(commit.folders, schema)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable, as empty, before its first rows arrive."""
@@ -92,10 +84,26 @@ class Table:
         base = self._latest()
         self._commit(base, rows.schema, [], self._write(rows), batch)
 
-    def append(self, rows: DataFrame, batch: int = -1) -> None:
-        """Add ``rows``. A writer that numbers its batches can skip those up to ``last_batch``."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int = -1,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``. A writer that numbers its batches can skip those up to ``last_batch``.
+
+        Every ``MERGED_WRITES`` writes of one level are merged into one of the next, through
+        ``condense``, which may drop outdated rows. So a billion appends leave at most about a
+        hundred writes to read, and a row is rewritten fewer than eight times.
+        """
         base = self._latest()
-        self._commit(base, rows.schema, base.folders, self._write(rows), batch)
+        kept, added, level = base.folders, self._write(rows), 0
+        while len({_write_of(folder) for folder in _at_level(kept + added, level)}) >= MERGED_WRITES:
+            merging = _at_level(kept + added, level)
+            level += 1
+            kept = [folder for folder in kept if folder not in merging]
+            added = self._write(condense(self._read(merging, rows.schema)), level)
+        self._commit(base, rows.schema, kept, added, batch)
 
     def pinned(self) -> Self:
         """The table held at its present state, for a read and the one write derived from it."""
@@ -103,9 +111,13 @@ class Table:
         held._pin = self._latest()
         return held
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write={_new_write_id()}"
-        rows.write.save(f"{self.path}/{folder}", **self._io)
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self._absolute(folders)).select(*schema.names)
+
+    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+        folder = f"write={_new_write_id(level)}"
+        rows.write.parquet(f"{self.path}/{folder}")
         return [folder]
 
     def _commit(
@@ -146,14 +158,21 @@ class YearTable(Table):
         kept = [folder for folder in base.folders if posixpath.dirname(folder) not in replaced]
         self._commit(base, rows.schema, kept, added)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write_id = _new_write_id()
-        rows.withColumn("write", F.lit(write_id)).write.save(
-            self.path, mode="append", partitionBy=["year", "write"], **self._io
-        )
+    def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
+        write_id = _new_write_id(level)
+        marked = rows.withColumn("write", F.lit(write_id))
+        marked.write.parquet(self.path, "append", partitionBy=["year", "write"])
         return self._root.matching(f"year=*/write={write_id}")
 
 
-def _new_write_id() -> str:
+def _new_write_id(level: int) -> str:
     # The letter keeps Spark from ever reading an id in a folder name as a number.
-    return f"w{uuid.uuid4().hex}"
+    return f"w{level}-{uuid.uuid4().hex}"
+
+
+def _write_of(folder: str) -> str:
+    return posixpath.basename(folder)
+
+
+def _at_level(folders: list[str], level: int) -> list[str]:
+    return [folder for folder in folders if _write_of(folder).startswith(f"write=w{level}-")]

@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.station_files import accepted, file_lines, rejected, typed_lines
+from skyledger.plans.literals import literal_rows
 from skyledger.plans.reuse import cached
-from skyledger.sources.archive import list_files
-from skyledger.sources.archive_paths import with_origin
+from skyledger.sources.archive import CONTENT_SCHEMA, as_files, passed_over
 from skyledger.sources.fetching import OK
 from skyledger.sources.observations import as_stored, packed_by_year, quarantine
-from skyledger.sources.tables import YearTable
+from skyledger.sources.tables import Table, YearTable
+from skyledger.streaming.inputs import DEFAULT_FILES_PER_BATCH, archive_stream
 from skyledger.streaming.outputs import checkpointed, current_rows, keep_changes
 
 
 def start_progress(
-    responses: DataFrame, target: str, window: str = "10 minutes", every: str | None = None
+    tries: DataFrame, target: str, window: str = "10 minutes", every: str | None = None
 ) -> StreamingQuery:
     """Keep counts of successes, failures, timeouts and bytes per window of ``answered_at``.
 
-    Answers may be logged hours late, so no window is ever closed.
+    ``tries`` is a stream like ``log_stream``. Answers may be logged hours late, so no window closes.
     """
     status = F.col("http_status")
-    counts = responses.groupBy(F.window("answered_at", window)).agg(
+    counts = tries.groupBy(F.window("answered_at", window)).agg(
         F.count_if(status == OK).alias("n_ok"),
         F.count_if(status != OK).alias("n_failed"),
         F.count_if(status.isNull()).alias("n_timeout"),
-        F.sum(F.when(status == OK, F.octet_length("body")).otherwise(0)).alias("n_bytes"),
+        F.sum(F.when(status == OK, F.col("n_bytes")).otherwise(0)).alias("n_bytes"),
     )
     # date_format would pass this zoneless time through the session's time zone; a cast does not.
     minute = F.substring(F.col("window.start").cast("string"), 1, len("yyyy-MM-dd HH:mm"))
     progress = counts.select(minute.alias("window_start"), *counts.drop("window").columns)
-    return keep_changes(progress, target, every)
+    return keep_changes(progress, ["window_start"], target, every)
 
 
 def read_progress(spark: SparkSession, target: str) -> DataFrame:
@@ -39,33 +40,41 @@ def read_progress(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_file_ingest(
-    files: DataFrame, table: str, every: str | None = None, by_name: bool = False
+    spark: SparkSession,
+    root: str,
+    table: str,
+    every: str | None = None,
+    by_name: bool = False,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append the whole, dated lines of each arriving file to the year table, exactly once.
+    """Append the whole, dated lines of each file arriving under ``root`` to the year table, once.
 
-    Whatever is refused goes to the table's ``stream`` quarantine. Both tables record the last
-    batch they took, so one that is replayed after a stop is added only where it is missing.
+    Whatever is refused, empty files too, goes to the table's ``stream`` quarantine. Both tables
+    record the last batch they took, so one that is replayed is added only where it is missing.
+    Files that Spark's source passes over join the next batch, and a ledger remembers which.
     """
-    spark = files.sparkSession
-    routes = [
-        (quarantine(spark, table, "stream"), rejected),
-        (YearTable(spark, table), lambda lines: packed_by_year(as_stored(accepted(lines)))),
-    ]
-    stream = typed_lines(file_lines(files, by_name))
-    for destination, share in routes:
-        destination.create_if_absent(share(stream).schema)
+    stored, refused = YearTable(spark, table), quarantine(spark, table, "stream")
+    ledger = Table(spark, f"{table}/_passed_over")
 
-    def write(lines: DataFrame, batch: int) -> None:
-        with cached(lines):
-            for destination, share in routes:
-                if batch > destination.last_batch():
-                    destination.append(share(lines), batch)
+    def lines_of(contents: DataFrame) -> DataFrame:
+        return typed_lines(file_lines(as_files(contents, root), by_name))
 
-    return checkpointed(stream, table, every).foreachBatch(write).start()
+    nothing = literal_rows(spark, [], f"{CONTENT_SCHEMA}, batch bigint")
+    no_lines = lines_of(nothing)
+    stored.create_if_absent(as_stored(accepted(no_lines)).schema)
+    refused.create_if_absent(rejected(no_lines).schema)
+    ledger.create_if_absent(nothing.schema)
 
+    def write(contents: DataFrame, batch: int) -> None:
+        if batch > ledger.last_batch():
+            unseen = passed_over(spark, root).join(ledger.read(), "path", "left_anti")
+            ledger.append(unseen.withColumn("batch", F.lit(batch).cast("long")), batch)
+        late = ledger.read().where(F.col("batch") == batch).drop("batch")
+        with cached(lines_of(contents.unionByName(late))) as lines:
+            if batch > refused.last_batch():
+                refused.append(rejected(lines), batch)
+            if batch > stored.last_batch():
+                stored.append(packed_by_year(as_stored(accepted(lines))), batch)
 
-def read_ingest_rejects(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The stream's quarantine, plus the archive's empty files, which Spark's source passes over."""
-    empty = with_origin(list_files(spark, root).where("n_bytes = 0"))
-    files = empty.select("url", "file_year", "file_name", F.lit("").alias("body"))
-    return quarantine(spark, table, "stream").read().unionByName(rejected(file_lines(files)))
+    files = archive_stream(spark, root, files_per_batch)
+    return checkpointed(files, table, every).foreachBatch(write).start()

@@ -49,7 +49,7 @@ def start_station_lines(
     require_measures(x, y)
     pairs = complete_pairs(to_readings(feed), x, y, ["delivery_id", "station"])
     deliveries = distinct_deliveries(pairs.where("station IS NOT NULL"))
-    return keep_changes(fit_line(deliveries, "x", "y", ["station"]), target, every)
+    return keep_changes(fit_line(deliveries, "x", "y", ["station"]), ["station"], target, every)
 
 
 def read_station_lines(spark: SparkSession, target: str) -> DataFrame:
@@ -60,7 +60,7 @@ def start_standing_deliveries(
     feed: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the standing delivery of each station and date, as corrections replace earlier ones."""
-    return keep_changes(standing_deliveries(to_readings(feed)), target, every)
+    return keep_changes(standing_deliveries(to_readings(feed)), STATION_DAY, target, every)
 
 
 def read_standing_deliveries(spark: SparkSession, target: str) -> DataFrame:

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.sources.archive_paths import YEAR_FOLDER, with_origin
+from skyledger.sources.archive import BINARY_FILE_SCHEMA, READ_OPTIONS, within_archive
+from skyledger.sources.download_log import LOG_SCHEMA, DownloadLog
 from skyledger.sources.storage import Folder
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -37,21 +37,15 @@ def parquet_stream(
 def archive_stream(
     spark: SparkSession, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Each non-empty file of the year folders once: ``url, file_year, file_name, body``."""
-    prefix = f"{Folder(spark, root).path}/"
-    files = (
-        _file_stream(spark)
-        .format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(f"{prefix}*[0-9]")
-        .select(
-            F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-            F.col("content").cast("string").alias("body"),
-        )
-        .where(F.col("path").rlike(f"^{YEAR_FOLDER}/"))
-    )
-    return with_origin(files).select("url", "file_year", "file_name", "body")
+    """The ``path`` and ``content`` of each file of the year folders that Spark's source sees."""
+    reader = _file_stream(spark).options(maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
+    files = reader.load(f"{Folder(spark, root).pattern}/*[0-9]", "binaryFile", BINARY_FILE_SCHEMA)
+    return within_archive(files, root)
+
+
+def log_stream(spark: SparkSession, archive: str) -> DataFrame:
+    """The tries of the downloads into ``archive``, as they are logged."""
+    return parquet_stream(spark, DownloadLog(spark, archive).path, LOG_SCHEMA)
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:

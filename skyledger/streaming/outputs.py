@@ -35,16 +35,20 @@ def keep_whole(aggregate: DataFrame, target: str, every: str | None) -> Streamin
     return checkpointed(aggregate, target, every).outputMode("complete").foreachBatch(write).start()
 
 
-def keep_changes(aggregate: DataFrame, target: str, every: str | None) -> StreamingQuery:
+def keep_changes(
+    aggregate: DataFrame, keys: Sequence[str], target: str, every: str | None
+) -> StreamingQuery:
     """Append the rows that each batch changed; for results that grow with the data.
 
-    A batch costs only as much as it changes. ``current_rows`` reads the table.
+    A batch costs only as much as it changes, and outdated rows go as the table merges its writes.
+    ``current_rows`` reads the table.
     """
     Table(aggregate.sparkSession, target).create_if_absent(_stamped(aggregate, 0).schema)
 
     def write(changes: DataFrame, batch: int) -> None:
         # A batch that is replayed after a stop appends the same rows again, which reading ignores.
-        Table(changes.sparkSession, target).append(_stamped(changes, batch), batch)
+        table = Table(changes.sparkSession, target)
+        table.append(_stamped(changes, batch), batch, lambda rows: _latest(rows, keys))
 
     return checkpointed(aggregate, target, every).outputMode("update").foreachBatch(write).start()
 

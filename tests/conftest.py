@@ -5,9 +5,10 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from skyledger.jobs import download
+from skyledger.operators import cleaning
 from skyledger.plans import chunks, lookup
 from skyledger.session import local_session
-from skyledger.sources import archive
 from tests import odd_tables
 from tests.builders import write_tables
 
@@ -88,6 +89,7 @@ def as_if_large(configure, monkeypatch) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     monkeypatch.setattr(chunks, "CHUNK_ROWS", 100)
-    monkeypatch.setattr(archive, "PIECE_BYTES", 101)
+    monkeypatch.setattr(cleaning, "MAX_GATHERED_ROWS", 1)
+    monkeypatch.setattr(download, "FILES_PER_WAVE", 7)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "SAMPLE_SHARE", 0.5)

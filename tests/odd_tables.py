@@ -20,7 +20,8 @@ INTERVALS = [
     *["29/02/1932-29/02/1932", "3/3/1930-1/1/1929", "31/12/1929-09/01/1937", "10/10/1582-1/1/1930"],
     *["", "1930", "1930 - 1931", "0000-1931", "1929-3/3/1930", "31/2/1930-1/3/1930", "1930-1931\n"],
 ]
-ROOT, MIRROR = "https://a.example/daily/", "https://b.example:8080/d%20a+b/"
+ROOT, MIRROR = "https://a.example/daily/", "https://b.example:8080/" + "d%20a+b/" * 40
+LONG_NAME = "é" * 300
 
 
 def tables() -> dict[str, list[dict]]:
@@ -103,6 +104,7 @@ def _archives() -> dict[str, list[dict]]:
         "few.csv": 'TEMP,"DATE",REMARK\n5,1930-01-01,\n6,1930-01-02\n',
         "twice.csv": 'DATE,"DATE"\n1930-01-01,1930-01-02\n',
         "[a]*{b} é+&.csv": good,
+        LONG_NAME: good[:-1],
     }
     answers = {
         "same.csv": [(200, good), (200, revised)],
@@ -114,6 +116,7 @@ def _archives() -> dict[str, list[dict]]:
         "header.csv": [(200, "")],
         " névé: 5%25.csv ": [(200, good)],
         "_new.csv": [(200, revised)],
+        LONG_NAME: [(200, revised)],
         "silent.csv": [(None, "")],
     }
     names = [*answers, "same.csv", "dead.csv", "", "../up.csv", "a/b", "a\\b", "<b>a</b>&amp;b"]
@@ -144,7 +147,7 @@ def _archives() -> dict[str, list[dict]]:
             {"url": url, "list_year": int(url[-5:-1]), "html": html} for url, html in pages.items()
         ],
         "file_responses": [
-            row | {"answered_at": start + timedelta(minutes=5 * i)}
+            row | {"answered_at": start + timedelta(minutes=5 * (i - i % 2), seconds=i // 6 / 8)}
             for i, row in enumerate(responses)
         ],
         "station_files": [

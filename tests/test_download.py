@@ -11,10 +11,14 @@ import pytest
 
 from skyledger.jobs.archive_summary import summarise_archives
 from skyledger.jobs.download import download_archive, fetch_and_keep
+from skyledger.jobs.load import scan_archive
+from skyledger.jobs.reconcile import reconcile_archive
 from skyledger.sources.archive import read_files
 from skyledger.sources.fetching import HttpFetcher, RecordedFetcher, http_get
+from skyledger.streaming.downloads import read_progress, start_progress
+from skyledger.streaming.inputs import log_stream
 from tests import odd_tables
-from tests.builders import frame, listing_page, sorted_tuples, station_file, tuples
+from tests.builders import frame, listing_page, sorted_tuples, station_file, tuples, write_tree
 
 ROOT = "https://weather.example/daily/"
 SILENCE = (None, "")
@@ -71,7 +75,7 @@ def test_live_and_recorded_fetchers_follow_the_same_rules(spark, tmp_path):
 
     live = Network(tmp_path / "log", answers).fetch(requests)
     replayed = RecordedFetcher(frame(spark, "file_responses", responses))(requests)
-    outcome = ["url", "ok", "tries", "status", "body", "length(error) > 0"]
+    outcome = ["url", "ok", "tries", "status", "body", "length(error) > 0", "log.http_status"]
     assert sorted_tuples(live.selectExpr(outcome)) == sorted_tuples(replayed.selectExpr(outcome))
 
 
@@ -94,13 +98,13 @@ def test_requests_escape_the_name_and_pass_on_timeout_and_status(monkeypatch):
         raise urllib.error.HTTPError(url, 404, "Not Found", {}, io.BytesIO(b"error page"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get(f"{ROOT}1930/a &#?.csv", 7) == (404, b"")
+    assert http_get(f"{ROOT}1930/a &#?.csv", 7) == (404, b"error page")
 
 
 def test_download_stores_successes_unchanged_and_records_failures(roots, archive, tmp_path):
     raw = b"\xff\x00 not text\r"
     files = {"a.csv": [(503, "busy"), (200, COLD)], "b.gz": [(200, raw)]}
-    hopeless = {"c.csv": [(404, "no")] * 9, "n" * 300: [(200, COLD)]}
+    hopeless = {"c.csv": [(404, "no")] * 9}
     network = serve(tmp_path / "log", files | hopeless)
     download = download_archive(roots, str(archive), 1930, 1931, fetch=network.fetch)
 
@@ -109,10 +113,10 @@ def test_download_stores_successes_unchanged_and_records_failures(roots, archive
         ("a.csv", "added", 2, 200, hashlib.sha256(COLD.encode()).hexdigest()),
         ("b.gz", "added", 1, 200, hashlib.sha256(raw).hexdigest()),
         ("c.csv", "failed", 3, 404, None),
-        ("n" * 300, "failed", 1, 200, None),
     ]
     assert sorted_tuples(download.listings, "year", "ok") == [(1930, True), (1931, False)]
-    assert tuples(download.summary()) == [(1930, 4, 2), (1931, 0, 0), (None, 4, 2)]
+    summary = tuples(download.summary(), "year", "listed", "fetched", "unanswered")
+    assert summary == [(1930, 3, 2, 0), (1931, 0, 0, 1), (None, 3, 2, 1)]
     assert network.requests()["1930/"] == 1 and network.requests()["1930/c.csv"] == 3
 
 
@@ -123,7 +127,7 @@ def test_equal_names_from_two_archives_are_two_files(spark, archive, tmp_path):
     roots = frame(spark, "archive_roots", [{"base_url": root} for root in bodies])
     network = Network(tmp_path / "log", answers)
     download_archive(roots, str(archive), 1930, 1930, fetch=network.fetch)
-    stored = read_files(spark, str(archive)).drop("piece")
+    stored = read_files(spark, str(archive))
     expected = [(f"{root}1930/a.csv", 1930, "a.csv", body) for root, body in bodies.items()]
     assert sorted_tuples(stored) == sorted(expected)
 
@@ -163,3 +167,82 @@ def test_summary_from_base_urls_reports_what_it_lacks(roots, archive, tmp_path):
     assert tuples(summary.statistics, "year", "month", "n", "mean") == [(1930, 1, 2, 40)]
     assert tuples(summary.failed_fetches, "file_name") == [("dead",)]
     assert tuples(summary.rejected, "file_name", "problem") == [("notes", "bad_header")]
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_long_urls_and_names_are_stored_resumed_and_scanned(spark, archive, tmp_path, plain):
+    root, name = f"{ROOT}{'deep/' * 60}", "n" * 300
+    answers = {f"{root}1930/": [(200, listing_page(name))] * 2, f"{root}1930/{name}": [(200, COLD)]}
+    roots = frame(spark, "archive_roots", [{"base_url": root}])
+    options = {"resume": True, "plain": plain, "fetch": Network(tmp_path / "log", answers).fetch}
+    for outcome in ("added", "skipped"):
+        done = download_archive(roots, str(archive), 1930, 1930, **options)
+        assert tuples(done.files, "url", "outcome") == [(f"{root}1930/{name}", outcome)]
+    assert tuples(scan_archive(spark, str(archive)), "file_name", "temp_mean") == [(name, "10")]
+
+
+def test_a_plain_file_is_the_copy_of_the_one_url_that_claims_it(spark, roots, archive, tmp_path):
+    write_tree(archive, {"1930/a.csv": COLD})
+    for resume, requests, temperature in [(True, 0, "10"), (False, 1, "70")]:
+        network = serve(tmp_path / temperature, {"a.csv": [(200, WARM)]})
+        download_archive(roots, str(archive), 1930, 1930, resume=resume, fetch=network.fetch)
+        assert network.requests()["1930/a.csv"] == requests
+        assert tuples(scan_archive(spark, str(archive)), "temp_mean") == [(temperature,)]
+    assert (archive / "1930/a.csv").read_text() == WARM
+
+
+def test_a_plain_file_that_two_archives_claim_is_left_alone(spark, archive, tmp_path):
+    write_tree(archive, {"1930/a.csv": COLD})
+    bases = [ROOT, "https://mirror.example/"]
+    roots = frame(spark, "archive_roots", [{"base_url": base} for base in bases])
+    pages = {f"{base}1930/": [(200, listing_page("a.csv"))] * 2 for base in bases}
+    network = Network(tmp_path / "log", pages)
+    with pytest.raises(ValueError, match="claim the same plain files"):
+        download_archive(roots, str(archive), 1930, 1930, fetch=network.fetch)
+    files = download_archive(roots, str(archive), 1930, 1930, plain=True, fetch=network.fetch).files
+    assert set(tuples(files, "url", "outcome")) == {(f"{page}a.csv", "conflict") for page in pages}
+    assert (archive / "1930/a.csv").read_text() == COLD and sum(network.requests().values()) == 4
+
+
+def test_a_running_download_can_be_followed_in_its_log(spark, roots, archive, tmp_path, caplog):
+    network = serve(tmp_path / "log", {f"{n}.csv": [(503, "busy"), (200, COLD)] for n in range(8)})
+    progress, seen = str(tmp_path / "progress"), []
+
+    def totals() -> tuple:
+        start_progress(log_stream(spark, str(archive)), progress).awaitTermination()
+        return tuple(read_progress(spark, progress).groupBy().sum().first())
+
+    def look_and_fetch(requests):
+        seen.append(totals()[0] or 0)
+        return network.fetch(requests)
+
+    fetchers = {"fetch": look_and_fetch, "fetch_listings": network.fetch}
+    with caplog.at_level("INFO", "skyledger"):
+        download_archive(roots, str(archive), 1930, 1930, reports=2, **fetchers)
+    assert seen[0] == 0 < seen[1] < 8 and totals() == (8, 8, 0, 8 * len(COLD))
+    assert f"fetched {seen[1]} of 8 files" in caplog.text and "8 of 8 files (100%)" in caplog.text
+
+
+def test_reconciling_tells_what_is_wrong_and_asks_only_for_listings(roots, archive, tmp_path):
+    stored = {"intact": [(200, COLD)], "damaged": [(200, COLD[:-1])], "unlisted": [(200, COLD)]}
+    download_archive(roots, str(archive), 1930, 1930, fetch=serve(tmp_path / "1", stored).fetch)
+    write_tree(archive, {"1931/plain": COLD})
+    listings = {
+        1930: [(200, listing_page("intact", "damaged", "missing"))],
+        1931: [(200, listing_page("plain"))],
+        1932: [(404, "")],
+        1933: [(503, "")],
+        1934: [(200, "<h1>Error</h1>")],
+    }
+    network = Network(tmp_path / "2", {f"{ROOT}{year}/": tries for year, tries in listings.items()})
+    years, faults = reconcile_archive(roots, str(archive), 1930, 1934, network.fetch)
+    assert sorted_tuples(years, "year", "listing", "n_stored", "n_intact", "complete") == [
+        (1930, "read", 3, 1, False),
+        (1931, "read", 1, 1, True),
+        (1932, "absent", 0, None, False),
+        (1933, "unanswered", 0, None, False),
+        (1934, "unusable", 0, None, False),
+    ]
+    states = ["damaged", "missing", "unlisted"]
+    assert sorted_tuples(faults) == [(f"{ROOT}1930/{state}", state) for state in states]
+    assert set(network.requests()) == {f"{year}/" for year in listings}

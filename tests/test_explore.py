@@ -159,6 +159,19 @@ def test_a_bad_command_ends_with_a_message(run, tmp_path, capsys, source, messag
 
 def test_downloading_from_a_dead_address_says_so(run, tmp_path, caplog):
     dead = (tmp_path / "nowhere").as_uri()
-    summary = run("download", tmp_path / "archive", dead, "--last-year", 1929)
-    assert summary == [["1929", "0", "0"], ["NULL", "0", "0"]]
+    with pytest.raises(SystemExit, match="unanswered"):
+        run("download", tmp_path / "archive", dead, "--last-year", 1929)
     assert "1 listings could not be fetched" in caplog.text
+
+
+def test_predicting_from_a_cleaned_table_writes_every_layer_of_the_chart(spark, run, tmp_path):
+    body = "STATION,DATE,VISIB,TEMP\na,1930-01-01,1,10\na,1930-01-01,1,10\nb,1930-01-01,3,30\n"
+    run("clean", write_tree(tmp_path / "archive", {"1930/1.csv": body}), tmp_path / "table")
+    run("predict", tmp_path / "table", "TEMP", "--from", "VISIB", "--at", 2, "--output", tmp_path)
+    assert sorted(map(tuple, read_report(spark, str(tmp_path), "chart").collect())) == [
+        ("line_end", 3, None, None, 30),
+        ("line_start", 1, None, None, 10),
+        ("point", 1, 10, 1, 10),
+        ("point", 3, 30, 1, 30),
+        ("prediction", 2, None, None, 20),
+    ]

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from skyledger.jobs.clean import publish_clean_table
 from skyledger.jobs.load import load_archive, load_files, load_observations, scan_archive
 from skyledger.jobs.merge import merge_files, upsert_deliveries
 from skyledger.jobs.yearly_summary import YearlySummary
@@ -66,6 +67,22 @@ def test_scan_never_reads_another_header_by_position(spark, archive, table):
     ]
 
 
+def test_a_large_file_is_reported_once_and_with_true_line_numbers(spark, tmp_path, table):
+    header, line = station_file("001", {"1930-01-01": 1}).splitlines(keepends=True)
+    tree = {"1930/broken": header + line * 70_000 + "oops\n", "1930/refused": line * 140_000}
+    assert scan_archive(spark, write_tree(tmp_path / "large", tree), report=table).count() == 70_000
+    report = sorted_tuples(Table(spark, table).read(), "file_name", "line_number")
+    assert report == [("broken", 70_002), ("refused", 1)]
+
+
+def test_every_name_is_read_once_and_what_is_left_out_is_warned_of(spark, tmp_path, caplog):
+    names = [".a", "_b", "_c=d", "e:f", "g[h]*"]
+    tree = {f"1930/{name}": TREE["notes/b.csv"] for name in [*names, ".backup/a"]}
+    rows = scan_archive(spark, write_tree(tmp_path / "[odd]", tree | {"1931/empty": ""}))
+    assert sorted_tuples(rows, "file_name") == list(zip(names))
+    assert "1 refused files or broken lines" in caplog.text
+
+
 def test_scan_by_name_puts_swapped_columns_right(spark, archive):
     rows = scan_archive(spark, archive, by_name=True).where("file_name = 'swapped.csv'")
     found = tuples(rows, "station", "obs_date", "temp_mean", "dewp")
@@ -177,3 +194,23 @@ def test_summary_counts_each_delivery_once_wherever_an_update_stops(spark, table
         assert totals() == [(1930, 3, 2, 1)]
     with pytest.raises(FileExistsError):
         summary.create(observations_of(spark, dewp=[1]))
+
+
+def test_cleaning_merges_a_days_reports_and_says_what_it_rejects(spark, table):
+    rows = observations_of(
+        spark,
+        station=["a"] * 5 + [None],
+        obs_date=["1930-01-01"] * 4 + ["soon", "1930-01-01"],
+        temp_min=[10, 10, 20, 99, 1, 1],
+        temp_max=[30, 30, None, 40, 2, 2],
+        dewp=[1, 1, 2, 9, 0, 0],
+    )
+    with stopped_at_commit(2):
+        publish_clean_table(rows, table)
+    days = publish_clean_table(rows, table)
+    assert tuples(days, "n_rows", "n_faulty", "temp_min", "temp_max", "dewp") == [(4, 1, 15, 30, 2)]
+    assert sorted_tuples(quarantine(spark, table, "clean").read(), "problem", "date_text") == [
+        ("no_date", "soon"),
+        ("no_station", "1930-01-01"),
+        ("temperatures_out_of_order", "1930-01-01"),
+    ]

@@ -10,12 +10,13 @@ import pytest
 from skyledger.jobs.load import load_files
 from skyledger.queries import streams
 from skyledger.queries.inputs import readings
+from skyledger.sources import tables
 from skyledger.sources.archive import unpack_files
 from skyledger.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from skyledger.sources.observations import quarantine
 from skyledger.sources.tables import Table, YearTable
 from skyledger.streaming import downloads, feed
-from skyledger.streaming.inputs import archive_stream, parquet_stream
+from skyledger.streaming.inputs import parquet_stream
 from skyledger.streaming.outputs import compact_changes
 from tests.builders import arrow_table, delivery, readings_of, sorted_tuples, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -58,7 +59,9 @@ JOBS = {
     ),
     "progress": (
         "file_responses",
-        lambda stream, archive, target: downloads.start_progress(stream, target),
+        lambda stream, archive, target: downloads.start_progress(
+            stream.selectExpr("*", "octet_length(body) AS n_bytes"), target
+        ),
         downloads.read_progress,
         streams.STREAM_DOWNLOAD_PROGRESS_SQL,
     ),
@@ -155,6 +158,22 @@ def test_a_running_stream_keeps_its_table_up_to_date(spark, inbox, target):
         query.stop()
 
 
+def test_a_running_stream_merges_its_changes_as_it_goes(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_WRITES", 2)
+    for n in range(4):
+        deliver(spark, inbox, delivery(n, n, "a", "1930-01-01", temp_mean=n))
+    stream = parquet_stream(spark, str(inbox), SCHEMAS[FEED], files_per_batch=1)
+    feed.start_standing_deliveries(stream, target).awaitTermination()
+    table = Table(spark, target)
+    assert len(table.folders()) == 1 and tuples(table.read(), "temp_mean") == [(3,)]
+
+
+def test_a_stream_gives_tiny_values_their_shape(spark, inbox, target):
+    rows = [delivery(n, 0, "a", "1930-01-01", prcp=v) for n, v in enumerate([0, 1e-31, 1e-31])]
+    feed.start_monthly_statistics(deliver(spark, inbox, *rows), "prcp", target).awaitTermination()
+    assert feed.read_monthly_statistics(spark, target).first().skewness == pytest.approx(-(0.5**0.5))
+
+
 def test_streams_leave_the_callers_settings_alone(spark, inbox):
     before = spark.conf.getAll
     settings = deliver(spark, inbox).sparkSession.conf
@@ -165,8 +184,7 @@ def test_streams_leave_the_callers_settings_alone(spark, inbox):
 
 def test_streamed_files_give_the_table_of_a_batch_load(spark, odd_dir, inbox, tmp_path, target):
     def ingest() -> None:
-        arriving = archive_stream(spark, str(inbox), files_per_batch=5)
-        downloads.start_file_ingest(arriving, target).awaitTermination()
+        downloads.start_file_ingest(spark, str(inbox), target, files_per_batch=5).awaitTermination()
 
     files = read_dataset(spark, odd_dir, "station_files")
     unpack_files(files.where("file_name < 'e'"), str(inbox))
@@ -179,5 +197,5 @@ def test_streamed_files_give_the_table_of_a_batch_load(spark, odd_dir, inbox, tm
 
     loaded = str(tmp_path / "loaded")
     assert_same_rows(YearTable(spark, target).read(), load_files(files, loaded))
-    rejects = downloads.read_ingest_rejects(spark, str(inbox), target)
+    rejects = quarantine(spark, target, "stream").read()
     assert_same_rows(rejects, quarantine(spark, loaded, "load").read())

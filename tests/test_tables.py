@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from skyledger.schema import STANDARD_HEADER
+from skyledger.sources import tables
 from skyledger.sources.observations import export_by_year, read_export
 from skyledger.sources.storage import Folder
 from skyledger.sources.tables import Table, YearTable
@@ -93,9 +94,31 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
 def test_exporting_a_year_again_replaces_only_that_year(spark, tmp_path: Path):
     days = ["1929-05-05", "1930-05-05", "soon"]
     export_by_year(observations_of(spark, obs_date=days, station=["old"] * 3), str(tmp_path))
-    headers = [path.read_text().split("\n")[0] for path in tmp_path.glob("year=*/*/*.csv")]
+    headers = [path.read_text().split("\n")[0] for path in tmp_path.glob("year=*/*.csv")]
     assert headers == [STANDARD_HEADER] * 3
 
     export_by_year(observations_of(spark, obs_date=["1930-01-01"], station=["new"]), str(tmp_path))
     found = sorted_tuples(read_export(spark, str(tmp_path)), "year", "station")
     assert found == [(None, "old"), (1929, "old"), (1930, "new")]
+
+
+def test_a_plain_reader_sees_each_row_once_after_a_year_has_shrunk(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 2)
+    for stations in ("abcde", "xy"):
+        days = ["1930-01-01"] * len(stations)
+        export_by_year(observations_of(spark, obs_date=days, station=stations), str(tmp_path))
+        (tmp_path / "year=1930" / f"_notes on {stations}").write_text("mine")
+        found = sorted_tuples(spark.read.csv(str(tmp_path), header=True), "STATION")
+        assert found == list(zip(stations))
+    assert len(list(tmp_path.glob("*/_notes*"))) == 2 and not list(tmp_path.glob("_staging*"))
+
+
+@pytest.mark.parametrize("kind", [Table, YearTable])
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(tables, "MERGED_WRITES", 3)
+    table, folders = kind(spark, str(tmp_path)), []
+    for batch in range(10):
+        table.append(spark.sql(f"SELECT 1930 AS year, {batch} AS label"), batch)
+        folders.append(len(table.folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted_tuples(table.read()) == [(1930, batch) for batch in range(10)]
