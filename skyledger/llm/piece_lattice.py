@@ -14,11 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.texts import flat_bytes
+from skyledger.llm.texts import cut_bytes, flat_bytes
 
 # Longer pieces are left out; this keeps scaled forward weights within the range of a double.
 LONGEST_PIECE = 24
 
+# A longer run without white space is scored as consecutive stretches of this many bytes. Every byte
+# counts, but no piece reaches from one stretch into the next.
+LONGEST_STRETCH = 4096
+
 
 class Vocabulary(NamedTuple):
     """A trie of pieces in a double array. The root is slot 0.
@@ -72,11 +76,18 @@ class _Step(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct lower-case words, each after a space; and which word and text each use is."""
-    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
-    uses = lists.flatten().dictionary_encode()
-    words = pc.utf8_replace_slice(pc.utf8_lower(uses.dictionary), 0, 0, " ")
-    return words, uses.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    """The distinct words; and which word, in which text, each use is.
+
+    A word is a space and its letters in lower case. Digits and signs belong to no language, so a
+    word of only those is empty.
+    """
+    lists = pc.utf8_split_whitespace(texts)
+    spellings = lists.flatten().dictionary_encode()
+    letters = pc.replace_substring_regex(spellings.dictionary, r"[^\p{L}\p{M}]+", "")
+    spaced = pc.if_else(pc.equal(letters, ""), "", pc.utf8_replace_slice(letters, 0, 0, " "))
+    words = pc.utf8_lower(spaced).dictionary_encode()
+    uses = words.indices.take(spellings.indices)
+    return words.dictionary, uses.to_numpy(), pc.list_parent_indices(lists).to_numpy()
 
 
 def log_likelihoods(
@@ -86,11 +97,11 @@ def log_likelihoods(
 
     ``probabilities`` has a row for each language and a column for each piece.
     """
-    order = _longest_first(words)
-    sums = np.zeros((len(probabilities), len(words)))
-    for step in _forward(words.take(order), vocabulary, probabilities):
+    stretches, owners = _stretches(words)
+    sums = np.zeros((len(probabilities), len(stretches)))
+    for step in _forward(stretches, vocabulary, probabilities):
         sums[:, : step.growth.shape[1]] += np.log(step.growth)
-    return sums[:, np.argsort(order)]
+    return np.array([np.bincount(owners, row, len(words)) for row in sums], float)
 
 
 def expected_counts(
@@ -101,12 +112,11 @@ def expected_counts(
     Each word's count flows back from its end. At every position it is shared among the pieces
     that end there, by their part in the forward sum, and goes on from where they start.
     """
-    order = _longest_first(words)
-    words = words.take(order)
+    words, owners = _stretches(words)
     _, bounds = flat_bytes(words)
     origins = bounds[:-1] + np.arange(len(words))
     flow = np.zeros(bounds[-1] + len(words))
-    flow[origins + np.diff(bounds)] = counts[order]
+    flow[origins + np.diff(bounds)] = counts[owners]
     expected = np.zeros(vocabulary.size)
     steps = list(enumerate(_forward(words, vocabulary, probabilities[None]), 1))
     for end, step in reversed(steps):
@@ -116,8 +126,14 @@ def expected_counts(
     return expected
 
 
-def _longest_first(words: pa.Array) -> np.ndarray:
-    return np.argsort(-pc.binary_length(words).to_numpy(), kind="stable")
+def _stretches(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words, or the stretches of overlong ones, longest first; and the word of each."""
+    data, bounds = flat_bytes(words)
+    owners = np.repeat(np.arange(len(words)), -(-np.diff(bounds) // LONGEST_STRETCH))
+    earlier = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    cuts = np.append(bounds[owners] + earlier * LONGEST_STRETCH, len(data))
+    order = np.argsort(-np.diff(cuts), kind="stable")
+    return cut_bytes(data, cuts).take(order), owners[order]
 
 
 def _forward(words: pa.Array, vocabulary: Vocabulary, probabilities: np.ndarray) -> Iterator[_Step]:

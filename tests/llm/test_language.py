@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, prose, table, with_clashes
 PIECES = [b"a", b"b", b"ab", b"aa", b"bab", b"abba", b"aaaaa"]
 VOCABULARY = Vocabulary.of(PIECES)
 PROBABILITIES = np.random.default_rng(0).dirichlet(np.ones(VOCABULARY.size), 2)
-WORDS = st.lists(st.text("ab", min_size=1, max_size=10), min_size=1, max_size=6)
+WORDS = st.lists(st.text("ab", max_size=10), min_size=1, max_size=6)
 
 LABELLED = "text string, lang string"
 SYLLABLES = {"north": "sk tr ung ald ver en", "south": "la mi os ción ra en", "east": "да ни ко ст"}
@@ -52,7 +52,8 @@ def test_expected_counts_weigh_every_segmentation(words):
         weights = np.array([PROBABILITIES[0, cut].prod() for cut in cuts])
         for cut, weight in zip(cuts, weights):
             np.add.at(expected, cut, count * weight / weights.sum())
-    assert expected_counts(pa.array(words), counts, VOCABULARY, PROBABILITIES[0]) == approx(expected)
+    found = expected_counts(pa.array(words), counts, VOCABULARY, PROBABILITIES[0])
+    assert found == approx(expected)
 
 
 def test_a_very_long_word_does_not_underflow():
@@ -63,9 +64,10 @@ def test_a_very_long_word_does_not_underflow():
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(30, n, parts), lang) for lang, parts in SYLLABLES.items() for n in range(60)]
-    rows += [(None, "north"), ("", "west"), ("unlabelled", None), rows[0]]
+    rows += [(None, "north"), ("", "west"), ("unlabelled", None), ("123", "east"), rows[0]]
     vocabulary = Vocabulary.from_rank_file(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
-    return fit_languages(with_clashes(table(spark, LABELLED, rows)), vocabulary, sample_documents=30)
+    labelled = with_clashes(table(spark, LABELLED, rows))
+    return fit_languages(labelled, vocabulary, sample_documents=30)
 
 
 def identified(spark, model, texts: list) -> list[tuple]:
@@ -75,7 +77,8 @@ def identified(spark, model, texts: list) -> list[tuple]:
 def test_unseen_texts_are_identified_by_all_of_their_words(spark, model):
     assert model.languages == sorted(SYLLABLES) and model.probabilities.sum(axis=1) == approx(1)
     north, south, east = (prose(12, 99, parts) for parts in SYLLABLES.values())
-    texts = [north, south.upper(), east.replace(" ", ""), f"{north} " * 5_000 + f"{east} " * 20_000]
+    texts = [north + " 12 $$$" * 99, south.upper(), east.replace(" ", "") * 20_000]
+    texts += [f"{north} " * 5_000 + f"{east} " * 20_000]
     found = identified(spark, model, texts)
     assert found == [(lang, approx(1)) for lang in ("north", "south", "east", "east")]
 
