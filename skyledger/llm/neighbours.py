@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skyledger.plans.literals import literal_rows
 from skyledger.plans.reuse import materialize
@@ -30,14 +31,15 @@ from skyledger.plans.reuse import materialize
 # Bounds all that is collected or broadcast: at most this many cells, and this many squared routes.
 MAX_PIVOTS = 1024
 
-QUERIES_PER_TILE = 4096
-DATA_PER_TILE = 4096
+# Larger tiles mean fewer copies of each row. A side of a tile grows to this many bytes of vectors
+# once there is enough work to give every shuffle partition a tile.
+TILE_BYTES = 32 * 2**20
+MIN_TILE_ROWS = 512
 
 # Distances on the sphere are right to about 1e-8; the bounds give way by far more than that.
 _SLACK = 1e-5
 
-_SCORES_AT_ONCE = 2**20
-_RESULT = "query_id bigint, neighbour_id bigint, score double"
+_SCORES_AT_ONCE = 2**22
 
 
 class Cells(NamedTuple):
@@ -57,8 +59,8 @@ def top_k_by_inner_product(
 ) -> DataFrame:
     """Each query's best ``k`` data rows: ``query_id``, ``rank``, ``neighbour_id`` and ``score``.
 
-    Ranks count from 1 and ties go to the smaller id, which must be an integer. Scores are doubles,
-    so they are exact for integer vectors while they stay below 2**53.
+    Ranks count from 1 and ties go to the smaller id, which must be an integer. If both sides have
+    integer vectors, scores are exact longs, held at the ends of their range; else they are doubles.
 
     Rows with a null id or vector, or with a null or non-finite component, take no part. Shorter
     vectors are padded with zeros. Of rows that share an id, the smallest vector counts. With fewer
@@ -67,11 +69,15 @@ def top_k_by_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = data.sparkSession
-    queries, data = (materialize(_usable(rows, id_column, vector)) for rows in (queries, data))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    elements = [rows.schema[vector].dataType.elementType for rows in (queries, data)]
+    number = "bigint" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
+    result = f"query_id bigint, neighbour_id bigint, score {number}"
+    typed = F.col(id_column).cast("long"), F.col(vector).cast(f"array<{number}>")
+    queries, data = (materialize(_usable(rows.select(*typed))) for rows in (queries, data))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     count, width, largest = data.agg(F.count("*"), F.max(F.size("vector")), F.max(squares)).first()
     if count == 0 or queries.isEmpty():
-        return _ranked(literal_rows(spark, [], _RESULT), k)
+        return _ranked(literal_rows(spark, [], result), k)
 
     norm = math.sqrt(largest) or 1.0
     chosen = data.orderBy(F.xxhash64("id")).limit(min(math.isqrt(count), MAX_PIVOTS))
@@ -82,7 +88,10 @@ def top_k_by_inner_product(
     query_cells, data_cells = _summary(queries, len(pivots)), _summary(data, len(pivots))
     apart = _distances(pivots, pivots)
     reach = _reach(data, apart, query_cells, k + exclude_own_id)
-    members, routes = _plan_groups(apart, reach, query_cells, data_cells)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even_share = math.isqrt(int(query_cells.counts.sum()) * count // partitions)
+    tile_rows = max(1, min(TILE_BYTES // (8 * width + 8), max(even_share, MIN_TILE_ROWS)))
+    members, routes = _plan_groups(apart, reach, query_cells, data_cells, tile_rows)
     tiling = "cell int, group int, query_parts int, data_parts int"
     members = F.broadcast(literal_rows(spark, members, tiling))
     routes = F.broadcast(literal_rows(spark, routes, f"{tiling}, least_distance double"))
@@ -93,24 +102,20 @@ def top_k_by_inner_product(
 
     query_tiles = _tiles(queries.join(members, "cell"), own="query", other="data")
     data_tiles = _tiles(needed, own="data", other="query")
-    return _ranked(query_tiles.cogroup(data_tiles).applyInArrow(solve, _RESULT), k)
+    return _ranked(query_tiles.cogroup(data_tiles).applyInArrow(solve, result), k)
 
 
-def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    typed = rows.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.col(vector).cast("array<double>").alias("vector"),
-    )
+def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    kept = typed.where(F.col("id").isNotNull() & finite)
+    kept = rows.toDF("id", "vector").where(F.col("id").isNotNull() & finite)
     return kept.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows. Components past ``width`` would meet only zeros, and are left out."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :width]
 
 
@@ -162,7 +167,7 @@ def _reach(data: DataFrame, apart: np.ndarray, query_cells: Cells, wanted: int)
 
 
 def _plan_groups(
-    apart: np.ndarray, reach: np.ndarray, query_cells: Cells, data_cells: Cells
+    apart: np.ndarray, reach: np.ndarray, query_cells: Cells, data_cells: Cells, tile_rows: int
 ) -> tuple[list[tuple], list[tuple]]:
     """The group of each query cell, and the groups to which each data cell sends rows.
 
@@ -170,22 +175,22 @@ def _plan_groups(
     carries only the rows whose d is at least ``apart - reach`` for some cell of the group.
     """
     members, routes = [], []
-    for group, cells in enumerate(_neighbouring_cells(apart, query_cells.counts)):
+    for group, cells in enumerate(_neighbouring_cells(apart, query_cells.counts, tile_rows)):
         least = (apart[cells] - reach[cells, None]).min(axis=0)
         sources = np.flatnonzero((data_cells.counts > 0) & (least <= data_cells.radii))
-        query_parts = math.ceil(query_cells.counts[cells].sum() / QUERIES_PER_TILE)
-        data_parts = math.ceil(data_cells.counts[sources].sum() / DATA_PER_TILE)
+        query_parts = math.ceil(query_cells.counts[cells].sum() / tile_rows)
+        data_parts = math.ceil(data_cells.counts[sources].sum() / tile_rows)
         members += [(cell, group, query_parts, data_parts) for cell in cells.tolist()]
         routes += [(cell, group, query_parts, data_parts, least[cell]) for cell in sources.tolist()]
     return members, routes
 
 
-def _neighbouring_cells(apart: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+def _neighbouring_cells(apart: np.ndarray, counts: np.ndarray, room: int) -> Iterator[np.ndarray]:
     """Take a cell and as many of its nearest as fit in one tile of queries, until none is left."""
     left = np.flatnonzero(counts)
     while len(left):
         left = left[np.argsort(apart[left[0], left], kind="stable")]
-        fitting = max(1, np.searchsorted(np.cumsum(counts[left]), QUERIES_PER_TILE, "right"))
+        fitting = max(1, np.searchsorted(np.cumsum(counts[left]), room, "right"))
         yield left[:fitting]
         left = left[fitting:]
 
@@ -205,21 +210,33 @@ def _best_in_tile(
     offered = offered.sort_by("id")
     query_ids, data_ids = asked["id"].to_numpy(), offered["id"].to_numpy()
     names = ["query_id", "neighbour_id", "score"]
-    yield pa.table([query_ids[:0], data_ids[:0], np.empty(0)], names)
-    if not len(data_ids):
-        return
     queries = _matrix(asked["vector"].combine_chunks(), width)
     data = _matrix(offered["vector"].combine_chunks(), width)
+    yield pa.table([query_ids[:0], data_ids[:0], np.empty(0, data.dtype)], names)
+    if not len(data):
+        return
     k, step = min(k, len(data)), max(1, _SCORES_AT_ONCE // len(data))
     for start in range(0, len(queries), step):
-        ids, scores = query_ids[start : start + step], queries[start : start + step] @ data.T
+        ids, scores = query_ids[start : start + step], _scores(queries[start : start + step], data)
         allowed = (ids[:, None] != data_ids) | (not exclude_own_id)
-        scores[~allowed] = -np.inf
+        scores[~allowed] = scores.min()
         last = np.partition(scores, -k, axis=1)[:, [-k]]
         better, tied = scores > last, (scores == last) & allowed
         room = k - better.sum(axis=1, keepdims=True)
         rows, columns = np.nonzero(better | tied & (np.cumsum(tied, axis=1) <= room))
-        yield pa.table([ids[rows], data_ids[columns], scores[rows, columns] + 0.0], names)
+        yield pa.table([ids[rows], data_ids[columns], scores[rows, columns]], names)
+
+
+def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Doubles multiply far faster than integers, and as exactly while sums stay below 2**53."""
+    rounded = queries.astype(float) @ data.astype(float, copy=False).T
+    if data.dtype == float:
+        return rounded
+    longest = [np.sqrt(np.einsum("ij,ij->i", m, m, dtype=float).max()) for m in (queries, data)]
+    if math.prod(longest) < 2**52:
+        return rounded.astype(np.int64)
+    held = np.where(rounded > 0, np.iinfo(np.int64).max, np.iinfo(np.int64).min)
+    return np.where(np.abs(rounded) < 2.0**63, queries @ data.T, held)
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ready-made corpus jobs: each applies one operator to a whole table of a data folder."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +31,12 @@ def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
-    # Unlike floor(), this keeps a double, so NaN and infinity stay recognisable.
-    def quantised(x):
-        scaled = x.cast("double") * 64
-        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("double")
-
-    rows = read_table(spark, data_dir, "embeddings")
-    rows = rows.withColumn("embedding", F.transform("embedding", quantised))
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    quantised = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    rows = read_table(spark, data_dir, "embeddings").where(finite)
+    rows = rows.withColumn("embedding", quantised)
     best = top_k_by_inner_product(rows.where("vec_id % 20 = 0"), rows, 20, exclude_own_id=True)
-    return best.select(
-        "query_id",
-        "rank",
-        F.col("neighbour_id").alias("vec_id"),
-        F.col("score").try_cast("long").alias("score"),
-    )
+    return best.withColumnRenamed("neighbour_id", "vec_id")
 
 
 NEAREST_EMBEDDINGS_SQL = """

@@ -21,7 +21,8 @@ def brute_force(vectors: np.ndarray, query_ids: range, k: int) -> list[tuple]:
 
 
 def search(spark, vectors: np.ndarray, k: int) -> list[tuple]:
-    rows = table(spark, SCHEMA, list(enumerate(vectors.astype(float).tolist())))
+    schema = SCHEMA if vectors.dtype == float else SCHEMA.replace("double", "bigint")
+    rows = table(spark, schema, list(enumerate(vectors.tolist())))
     queries = rows.where("vec_id % 5 = 0")
     return sorted_tuples(top_k_by_inner_product(queries, rows, k, exclude_own_id=True))
 
@@ -31,7 +32,8 @@ def clusters(chance: np.random.Generator) -> np.ndarray:
 
 
 SHAPES = {
-    "even": lambda chance: chance.integers(-30, 30, (500, 32)),
+    "even": lambda chance: chance.integers(-30, 30, (300, 16)) / 8,
+    "beyond doubles": lambda chance: 2**30 * np.array([1, -1]) + chance.integers(9, size=(200, 1)),
     "clusters": clusters,
     "ties, copies and zeros": lambda chance: chance.integers(-1, 2, (600, 2)),
     "uneven norms": lambda chance: clusters(chance) * chance.choice([0, 1, 1, 1, 2, 50], (900, 1)),
@@ -40,8 +42,7 @@ SHAPES = {
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 20)
-    monkeypatch.setattr(neighbours, "DATA_PER_TILE", 100)
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 3_000)
 
 
 @pytest.mark.parametrize("shape", SHAPES)
