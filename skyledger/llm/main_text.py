@@ -7,32 +7,35 @@ long neighbours.
 1. Aggregate the text length, punctuation and number of blocks of each root-to-leaf path.
 2. Smooth each ratio along the tree of paths, so that headings and lists beside the paragraphs share
    in theirs. It fades at each container and stops at furniture such as ``nav`` or ``class="ad"``.
-3. Fuse the smoothed ratios by their geometric mean.
+3. Fuse the smoothed ratios by their geometric mean, weighted by nearness to the page's title.
 4. Select the paths that reach a share of the page's best.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Collection
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.tag_paths import TagPath, read_blocks
+from skyledger.llm.html_blocks import read_blocks
+from skyledger.llm.tag_paths import TagPath, tag_paths
 from skyledger.llm.texts import text_or_empty
 
 THRESHOLD = 0.5
 
 # How much of a ratio passes into or out of a container, outside an article element and within one.
 _FADE = 0.2
-_FADE_IN_ARTICLE = 0.85
+_FADE_IN_ARTICLE = 0.9
+
+# The weight of a path that is far from every h1; one beside an h1 has weight 1.
+_FAR_FROM_TITLE = 0.3
 
 # A path with more of its text in links is a list of links, wherever it stands.
-_MAX_LINK_SHARE = 0.7
+_MAX_LINK_SHARE = 0.6
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-_PUNCTUATION = regex.compile(r"\p{Terminal_Punctuation}")
+_PROSE_TAGS = ("p", "h1", "h2", "h3", "h4", "h5", "h6")
 
 
 def main_text(html: str | Column, threshold: float = THRESHOLD) -> Column:
@@ -52,61 +55,86 @@ def main_text(html: str | Column, threshold: float = THRESHOLD) -> Column:
 
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     """``main_text`` of one page."""
-    paths, blocks = read_blocks(html)
-    paths = _without_furniture(paths)
-    marks: Counter[TagPath] = Counter()
-    for path, text in blocks:
-        marks[path] += len(_PUNCTUATION.findall(text))
+    elements, blocks = read_blocks(html)
+    path_of = tag_paths(elements, blocks)
+    scores = _fused_ratios(_without_furniture(list(dict.fromkeys(path_of.values()))))
+    bar = threshold * max(scores.values(), default=0)
+    # A page's title often stands just outside the container of its paragraphs.
+    selected = {p for p, score in scores.items() if score >= bar * _FADE ** (p.like.tag == "h1")}
+    return " ".join(block.text for block in blocks if path_of[block.element] in selected)
 
-    leaves = [path for path in paths if path.blocks and not _is_link_list(path)]
-    # Dividing by the root of the block count weighs a path's total and its mean per block alike.
-    text_ratios = {path: (path.chars - path.link_chars) / math.sqrt(path.blocks) for path in leaves}
-    mark_ratios = {path: (1 + marks[path]) / math.sqrt(path.blocks) for path in leaves}
-    text_ratios, mark_ratios = _smooth(paths, text_ratios), _smooth(paths, mark_ratios)
-    fused = {path: math.sqrt(text_ratios[path] * mark_ratios[path]) for path in leaves}
 
-    bar = threshold * max(fused.values(), default=0)
-    # A page's title often stands just outside the container of its paragraphs.
-    selected = {p for p, score in fused.items() if score >= (bar * _FADE if p.tag == "h1" else bar)}
-    return " ".join(text for path, text in blocks if path in selected)
+def _fused_ratios(paths: list[TagPath]) -> dict[TagPath, float]:
+    leaves = [path for path in paths if path.blocks and not _is_link_list(path)]
+    text_ratios = {p: (p.chars - p.link_chars) / _spread(p) for p in leaves}
+    text = _smooth(paths, text_ratios)
+    marks = _smooth(paths, {p: (1 + p.marks) / _spread(p) for p in leaves})
+    titles = {p: 1.0 for p in leaves if p.like.tag == "h1"}
+    # A title belongs to the richest text beside it, also if that has a container of its own.
+    below = _gather(paths, {p: ratio for p, ratio in text_ratios.items() if p not in titles})
+    richest = {path.parent: path for path in sorted(paths, key=below.__getitem__)}
+    title = _smooth(paths, titles, unfaded=set(richest.values()))
+    return {p: math.sqrt(text[p] * marks[p]) * min(1, _FAR_FROM_TITLE + title[p]) for p in leaves}
+
+
+def _spread(path: TagPath) -> float:
+    """What a path's totals are divided by.
+
+    Its root weighs a total and its mean per block alike. Blocks that each have a parent of their
+    own, as teasers and comments do, count by their mean alone.
+    """
+    return math.sqrt(path.blocks * (path.parent or path).elements)
 
 
 def _is_link_list(path: TagPath) -> bool:
-    return path.link_chars > _MAX_LINK_SHARE * path.chars and not (
-        path.in_article and path.tag in ("p", *_HEADINGS)
-    )
+    is_prose = path.like.in_article and path.like.tag in _PROSE_TAGS
+    return path.link_chars > _MAX_LINK_SHARE * path.chars and not is_prose
 
 
 def _without_furniture(paths: list[TagPath]) -> list[TagPath]:
     """A marked element around ``main``, or around the title and most text, only wraps the page."""
-    prose = {path: 0 if path.tag == "h1" else path.chars - path.link_chars for path in paths}
-    landmarks = {path: {path.tag} & {"main", "h1"} for path in paths}
+    prose = {path: 0 if path.like.tag == "h1" else path.chars - path.link_chars for path in paths}
+    landmarks = {path: {path.like.tag} & {"main", "h1"} for path in paths}
     for path in reversed(paths[1:]):
         prose[path.parent] += prose[path]
         landmarks[path.parent] |= landmarks[path]
 
     kept = {paths[0]}
     for path in paths[1:]:
-        has_most = path.tag != "header" and 2 * prose[path] > prose[paths[0]]
+        has_most = path.like.tag != "header" and 2 * prose[path] > prose[paths[0]]
         wraps_page = "main" in landmarks[path] or "h1" in landmarks[path] and has_most
-        if path.parent in kept and (wraps_page or not path.is_furniture):
+        if path.parent in kept and (wraps_page or not path.like.is_furniture):
             kept.add(path)
     return [path for path in paths if path in kept]
 
 
-def _smooth(paths: list[TagPath], values: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Each path's sum of all values, faded at each container on the way between them."""
+def _gather(paths: list[TagPath], values: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Each path's sum of the values at and below it, faded at each container on the way up."""
     below = defaultdict(float, values)
     for path in reversed(paths[1:]):
-        below[path.parent] += _passes(path) * below[path]
+        below[path.parent] += _passes_out(path) * below[path]
+    return below
+
+
+def _smooth(
+    paths: list[TagPath], values: dict[TagPath, float], unfaded: Collection[TagPath] = ()
+) -> dict[TagPath, float]:
+    """Each path's sum of all values, faded at each container on the way between them."""
+    below = _gather(paths, values)
     smoothed = {paths[0]: below[paths[0]]}
     for path in paths[1:]:
-        from_elsewhere = max(0.0, smoothed[path.parent] - _passes(path) * below[path])
-        smoothed[path] = below[path] + _passes(path) * from_elsewhere
+        from_elsewhere = max(0.0, smoothed[path.parent] - _passes_out(path) * below[path])
+        smoothed[path] = below[path] + (1 if path in unfaded else _passes_in(path)) * from_elsewhere
     return smoothed
 
 
-def _passes(path: TagPath) -> float:
+def _passes_in(path: TagPath) -> float:
     if not path.is_container:
         return 1.0
-    return _FADE_IN_ARTICLE if path.parent.in_article and path.tag != "article" else _FADE
+    return _FADE_IN_ARTICLE if path.parent.like.in_article and path.like.tag != "article" else _FADE
+
+
+def _passes_out(path: TagPath) -> float:
+    """Containers that repeat and hold only text stand in for paragraphs."""
+    is_paragraph = path.elements > path.parent.elements and path.like.holds <= {"p"}
+    return 1.0 if is_paragraph else _passes_in(path)

@@ -1,158 +1,54 @@
-"""Reading a page into its blocks of text and the tree of tag paths that lead to them."""
+"""The tree of a page's tag paths, each with the totals of the text that it leads to."""
 
-import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from dataclasses import dataclass
 
-# Elements by the part they play in HTML. Any other element is inline and leaves its block whole.
-_TEXT_BLOCKS = set(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
-)
-_CONTAINERS = set(
-    "article aside center details dialog div fieldset footer form header main menu nav "
-    "section".split()
-)
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_PROSE = set(
-    "audio button canvas iframe noembed noframes noscript object script select style svg template "
-    "textarea title video".split()
-)
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+import regex
 
-# The open elements that a start tag closes by implication, besides a paragraph.
-_CLOSES = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
+from skyledger.llm.html_blocks import CONTAINERS, Block, Element
 
-# Words of a class, id or role that mark page furniture, and first words that make it a mere remark.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-_REMARKS = {"category", "has", "no", "tag", "with", "without"}
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_PUNCTUATION = regex.compile(r"\p{Terminal_Punctuation}")
 
 
 @dataclass(eq=False, repr=False, slots=True)
 class TagPath:
-    """All elements that are reached from the root by the same tags and class names."""
+    """All elements that are reached from the root by the same steps; ``like`` is one of them."""
 
     parent: "TagPath | None"
-    tag: str
+    like: Element
     is_container: bool
-    is_furniture: bool
-    in_article: bool
+    elements: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
-    children: dict = field(default_factory=dict)
-
-
-def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
-    """The page's paths, parents before children, and its blocks of text in page order."""
-    reader = _BlockReader()
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    return reader.paths, reader.blocks
-
-
-class _BlockReader(HTMLParser):
-    """Tolerates missing and stray end tags, in time linear in the page."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.paths = [TagPath(None, "body", True, False, False)]
-        self.blocks: list[tuple[TagPath, str]] = []
-        self._open = [("", self.paths[0], False)]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
-            self.handle_data(" " if tag in ("br", "hr") else "")
-            return
-        if tag in ("html", "head", "body"):
-            return
-        named = {name: value or "" for name, value in attrs}
-        names = _names(named) if named else []
-        is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
-        if is_block:
-            self.end_block()
-            while (inner := self._open[-1][1].tag) == "p" or inner in _CLOSES.get(tag, ()):
-                self.handle_endtag(inner)
-        _, path, hidden = self._open[-1]
-        is_furniture = _is_furniture(tag, names, path.in_article)
-        if is_block:
-            path = self._child(path, tag, names, is_furniture)
-        hidden = hidden or tag in _NOT_PROSE or is_furniture and not is_block
-        hidden = hidden or "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
-        self._open.append((tag, path, hidden))
-        self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
-        if is_block or tag == "br":
-            self.end_block()
-        while self._open_tags[tag]:
-            inner, path, _ = self._open[-1]
-            if not is_block and tag not in _NOT_PROSE and inner == path.tag:
-                return
-            self._open.pop()
-            self._open_tags[inner] -= 1
-            if inner == tag:
-                return
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            if self._open_tags["a"]:
-                self._link_chars += len(data.strip())
-
-    def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            path = self._open[-1][1]
-            path.blocks += 1
-            path.chars += len(text)
-            path.link_chars += min(self._link_chars, len(text))
-            self.blocks.append((path, text))
-        self._pieces, self._link_chars = [], 0
-
-    def _child(self, parent: TagPath, tag: str, names: list[tuple], is_furniture: bool) -> TagPath:
-        # Text elements differ by class only in style; a named table cell is part of a layout.
-        is_container = tag in _CONTAINERS or tag == "td" and bool(names)
-        step = (tag, is_furniture, frozenset(names if is_container else ()))
-        if step not in parent.children:
-            in_article = parent.in_article or tag == "article"
-            parent.children[step] = TagPath(parent, tag, is_container, is_furniture, in_article)
-            self.paths.append(parent.children[step])
-        return parent.children[step]
-
-
-def _names(attributes: dict[str, str]) -> list[tuple[str, ...]]:
-    """Each class, id and role as its lower-case words, without the digits that number them."""
-    names = " ".join(attributes.get(kind, "") for kind in ("class", "id", "role")).split()
-    words = (tuple(word.lower() for word in _NAME_WORD.findall(name)) for name in names)
-    return [name for name in words if name]
-
-
-def _is_furniture(tag: str, names: list[tuple[str, ...]], in_article: bool) -> bool:
-    """An article's own header holds its title, and so is no furniture."""
-    marks = {tag} & _FURNITURE
-    for name in names:
-        if name[0] not in _REMARKS:
-            marks |= _FURNITURE_WORDS.intersection(name)
-    return bool(marks - {"header"} if in_article else marks)
+    marks: int = 0
+
+
+def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
+    """Each element's path. Among the values, a path first occurs after its parent."""
+    path_of: dict[Element, TagPath] = {}
+    known: dict[tuple, TagPath] = {}
+    for element in elements:
+        parent, is_container = path_of.get(element.parent), _is_container(element)
+        step = (parent, element.tag, element.is_furniture, is_container and _identity(element))
+        if step not in known:
+            known[step] = TagPath(parent, element, is_container)
+        path_of[element] = known[step]
+        known[step].elements += 1
+    for block in blocks:
+        path = path_of[block.element]
+        path.blocks += 1
+        path.chars += len(block.text)
+        path.link_chars += block.link_chars
+        path.marks += len(_PUNCTUATION.findall(block.text))
+    return path_of
+
+
+def _is_container(element: Element) -> bool:
+    """A table cell with a name or with blocks in it is part of a layout, unless in an article."""
+    is_layout = element.tag == "td" and bool(element.names or element.holds)
+    return element.tag in CONTAINERS or is_layout and not element.in_article
+
+
+def _identity(container: Element) -> frozenset:
+    """What tells containers of one tag apart: their names, or else the tags that they hold."""
+    return container.names or frozenset(() if container.tag == "section" else container.holds)

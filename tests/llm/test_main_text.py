@@ -1,5 +1,7 @@
 """Main text extraction from made-up pages."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +10,9 @@ from skyledger.llm.main_text import extract, main_text
 from tests.builders import tuples
 from tests.llm.corpus import documents, prose
 
-PARAGRAPHS = [f"{prose(25, n)}, {prose(20, -n)}. {prose(9, n + 50)}." for n in range(1, 5)] + ["Yes"]
+PARAGRAPHS = [f"{prose(25, n)}, {prose(20, -n)}. {prose(9, n + 50)}." for n in range(1, 5)]
+PARAGRAPHS += ["Yes"]
+FRAGMENTS = "<p> </p> <li> <td> <b> </b> <div> </div> <![ <! &# < > x".split()
 STORY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 OTHER = f"{prose(12, 70)}, {prose(8, 71)}."
 LINKS = "<ul>" + "<li><a href='/'>Somewhere else entirely, today</a>" * 12 + "</ul>"
@@ -16,7 +20,8 @@ LINKS = "<ul>" + "<li><a href='/'>Somewhere else entirely, today</a>" * 12 + "</
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>
         <h1>Title</h1></header>{STORY}<footer>{OTHER}</footer></article><section id="comments">
-        {f"<article><p>{OTHER * 9}</p></article>" * 9}</section></main><aside>{OTHER * 30}</aside>""",
+        {f"<article><p>{OTHER * 9}</p></article>" * 9}</section></main>
+        <aside>{OTHER * 30}</aside>""",
     "named boxes": f"""<div class="page with-sidebar"><div class="cookieNotice">{OTHER}</div>
         <div class="post"><h1>Title</h1><div class="body">{STORY}<div class="ad-slot">{OTHER}</div>
         </div></div><form><label>{OTHER}</label><select><option>x</select></form></div>""",
@@ -33,7 +38,8 @@ LAYOUTS = {
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_selected(layout):
     head = "<!DOCTYPE html><head><title>Tab</title><script>s = '</p>'</script><style>p{}</style>"
-    assert extract(f"{head}<body><!-- note -->{LAYOUTS[layout]}") == " ".join(["Title", *PARAGRAPHS])
+    page = f"{head}<body><!-- note -->{LAYOUTS[layout]}"
+    assert extract(page) == " ".join(["Title", *PARAGRAPHS])
 
 
 @pytest.mark.parametrize(
@@ -53,7 +59,7 @@ def test_small_pages(html, text):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <b> </b> <div> </div> <![ <! &# < > x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text = extract("".join(parts))
     assert text == " ".join(text.split())
@@ -64,3 +70,31 @@ def test_null_empty_deep_and_long_pages(spark):
     pages = [None, "", "<div>" * 20_000 + "deep" + "</b>" * 20_000, f"<p>{long}", f"<p>{long}"]
     found = tuples(documents(spark, pages), main_text("text"))
     assert found == [("",), ("",), ("deep",), (long,), (long,)]
+
+
+def unmarked_page(seed: int) -> tuple[str, str]:
+    """A page of nested boxes whose tags and names give nothing away, and its article."""
+    chance = random.Random(seed)
+    tag, is_named = chance.choice(["div", "div", "td"]), chance.random() < 0.5
+
+    def box(*content: str) -> str:
+        name = f" class='{prose(3, chance.random())}'" * is_named
+        return f"<{tag}{name}>{''.join(content)}</{tag}>"
+
+    def text(sentences: int) -> str:
+        lengths = (chance.randint(4, 18) for _ in range(sentences))
+        return " ".join(f"{prose(words, chance.random())}." for words in lengths)
+
+    title, paragraphs = text(1), [text(chance.randint(1, 6)) for _ in range(chance.randint(2, 9))]
+    form = chance.choice(["<p>{}</p>"] * 3 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"])
+    story = chance.choice(["{}", "<div>{}</div>"]).format("".join(map(form.format, paragraphs)))
+    comments = [f"<div><h4>Name</h4><p>{text(chance.randint(1, 3))}</p></div>" for _ in range(6)]
+    parts = [box(f"<h1>{title}</h1>", story), box(LINKS), box(f"<h3>More</h3><p>{text(2)}</p>")]
+    parts += [box(text(1)), box("<h3>Said</h3>", *comments[: chance.randint(0, 6)])]
+    page = ("<div>{}</div>" if tag == "div" else "<table><tr>{}</table>").format
+    return page("".join(chance.sample(parts, len(parts)))), " ".join([title, *paragraphs])
+
+
+def test_the_ratios_alone_find_the_article_among_unmarked_boxes():
+    exact = [extract(html) == article for html, article in map(unmarked_page, range(400))]
+    assert sum(exact) > 0.95 * len(exact)
