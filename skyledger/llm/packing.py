@@ -54,11 +54,12 @@ def pack_pieces(
     runs = literal_rows(
         pieces.sparkSession,
         _slot_runs(plan_patterns(histogram, capacity // step)),
-        "size bigint, first bigint, stop bigint, per_sequence bigint, first_sequence bigint",
+        "size bigint, first bigint, stop bigint, sequences bigint, first_sequence bigint",
     )
     ranked = with_positions(sized, ["size"], ["lot", "piece"])
     seated = ranked.join(F.broadcast(runs), "size").where("first <= position AND position < stop")
-    sequence = F.expr("first_sequence + (position - first) DIV per_sequence")
+    # Pieces are dealt round, so copies of a document, which rank side by side, end up apart.
+    sequence = F.expr("first_sequence + (position - first) % sequences")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "position")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     places = seated.withColumn("sequence_id", sequence).withColumn("offset", offset)
@@ -93,7 +94,7 @@ def _slot_runs(plan: Counter[Pattern]) -> list[tuple]:
     runs, taken, sequences = [], Counter(), 0
     for pattern, uses in sorted(plan.items(), reverse=True):
         for size, slots in Counter(pattern).items():
-            runs.append((size, taken[size], taken[size] + slots * uses, slots, sequences))
+            runs.append((size, taken[size], taken[size] + slots * uses, uses, sequences))
             taken[size] += slots * uses
         sequences += uses
     return runs
