@@ -51,7 +51,8 @@ class Tries:
             if pairs.shape[1] > _PAIRS_AT_ONCE:
                 stack += np.array_split(pairs, 2, axis=1)
                 continue
-            higher, lower = np.where(self._open[pairs[0]] >= self._open[pairs[1]], pairs, pairs[::-1])
+            in_order = self._open[pairs[0]] >= self._open[pairs[1]]
+            higher, lower = np.where(in_order, pairs, pairs[::-1])
             still_open = self._open[higher]
             errors = np.bitwise_count((self._bits[higher] ^ self._bits[lower]) >> still_open)
             alive, branches, same = errors <= budget, still_open > 0, higher == lower

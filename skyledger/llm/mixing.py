@@ -99,7 +99,8 @@ def plan_mix(
 
     target = _target(weighted, budget * (total or 0), max_repeats).alias("target")
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)).alias("rate")
-    sources = Lookup(weighted.select("group", "source_size", "group_count", target, rate), ["group"])
+    shares = weighted.select("group", "source_size", "group_count", target, rate)
+    sources = Lookup(shares, ["group"])
 
     units = sizes.groupBy("group", "id").agg(F.sum("size").cast("double").alias("size"))
     units = sources.join(units).withColumn("mass", F.col("size") * (F.col("rate") % 1))

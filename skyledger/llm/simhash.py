@@ -94,7 +94,8 @@ def drop_near_duplicates(
     is_first = F.bool_or(F.col(id_column).eqNullSafe(F.col("component_id"))).alias("is_first")
     verdicts = groups.groupBy(key).agg(is_first, F.count("*").alias("n"))
     exceptions = Lookup(verdicts.where("NOT is_first OR n > 1").drop("n"), ["key"])
-    kept = exceptions.join(docs.select(key, F.struct("*").alias("row"))).where("is_first IS NOT FALSE")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    kept = exceptions.join(rows).where("is_first IS NOT FALSE")
     if not exceptions.table.where("is_first").isEmpty():
         kept = kept.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row")[text])).alias("row"))
     return kept.select("row.*")

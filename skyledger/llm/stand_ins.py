@@ -1,6 +1,7 @@
 """Column expressions that make up a value of the same kind, script and format as a real one."""
 
 import hmac
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def _below(seed: Column, place: Column | int, limit: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(limit)).cast("int")
 
 
-def _redraw(text: Column, seed: Column, alphabet_for) -> Column:
+def _redraw(text: Column, seed: Column, alphabet_for: Callable[..., Column]) -> Column:
     """Draw each character anew from ``alphabet_for(character, place)``; null keeps it."""
 
     def draw(character: Column, place: Column) -> Column:

@@ -56,13 +56,13 @@ def write_archives(
     payload = F.coalesce(html, F.lit("")).cast("binary")
     digest = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
     rows = pages.select(
-        F.col(id_column).alias("id"),
+        F.col(id_column).alias("page"),
         F.make_valid_utf8(F.coalesce(url, F.lit("about:blank"))).alias("url"),
         payload.alias("payload"),
         digest.alias("digest"),
     )
     groups = rows.where("digest IS NOT NULL").groupBy("digest")
-    repeated = groups.agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    repeated = groups.agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1")
     marked = Lookup(repeated.drop("n"), ["digest"]).join(rows).drop("digest")
 
     dictionary, uri = _train_dictionary(rows, captured_at), target.uri
@@ -84,10 +84,10 @@ def page_id_of(record_id: str) -> Column:
 
 
 def format_record(
-    captured_at: datetime, id: int | None, url: str, payload: bytes, original: int | None = None
+    captured_at: datetime, page: int | None, url: str, payload: bytes, original: int | None = None
 ) -> bytes:
     """A response record, or a revisit if another page is the payload's ``original``."""
-    is_revisit = None not in (id, original) and id != original
+    is_revisit = None not in (page, original) and page != original
     block = _header(
         "HTTP/1.1 200 OK",
         {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)},
@@ -96,7 +96,7 @@ def format_record(
         block += payload
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _RECORD_ID.format(quote(str(id))),
+        "WARC-Record-ID": _RECORD_ID.format(quote(str(page))),
         "WARC-Date": f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
         "WARC-Target-URI": quote(url, safe="%:/?#[]@!$&'()*+,;="),
         "WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}",
@@ -118,7 +118,7 @@ def _header(first_line: str, fields: dict) -> bytes:
 def _train_dictionary(rows: DataFrame, captured_at: datetime) -> bytes:
     """Empty if the pages are too few to learn from; the files then have no dictionary frame."""
     head = F.substring("payload", 1, DICTIONARY_SAMPLE_BYTES).alias("payload")
-    sample = rows.select("id", "url", head).take(DICTIONARY_SAMPLE_RECORDS)
+    sample = rows.select("page", "url", head).take(DICTIONARY_SAMPLE_RECORDS)
     records = [format_record(captured_at, *page) for page in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=512, d=8).as_bytes()

@@ -1,4 +1,4 @@
-"""Zstandard web archives. The pages are made up, and the damaged archives are damaged on purpose."""
+"""Zstandard web archives. The pages are made up, and any damage is done on purpose."""
 
 import base64
 import hashlib
@@ -16,9 +16,12 @@ from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 
 SCHEMA = "page_id bigint, url string, html string"
 WHEN = datetime(2024, 3, 1, tzinfo=UTC)
-RECORDS = [format_record(WHEN, n, f"http://a.example/{n}", prose(60, n).encode()) for n in range(60)]
+RECORDS = [
+    format_record(WHEN, n, f"http://a.example/{n}", prose(60, n).encode()) for n in range(60)
+]
 DICTIONARY = zstandard.train_dictionary(2048, RECORDS)
-FRAMES = list(map(zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True).compress, RECORDS))
+COMPRESSOR = zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True)
+FRAMES = [COMPRESSOR.compress(record) for record in RECORDS]
 
 
 def skippable(content: bytes, magic: int = 0x184D2A5D) -> bytes:
@@ -70,7 +73,7 @@ def test_a_faulty_record_is_refused_with_its_fault(record, fault):
 def test_other_writers_may_fold_lines_and_use_base_32():
     digest = base64.b32encode(hashlib.sha1(b"note").digest()).decode()
     record = parse_record(
-        "WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2024-03-01\r\n"
+        "WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2024-03\r\n"
         f"WARC-Block-Digest: SHA-1:{digest}\r\nContent-Length: 4\r\n\r\nnote\r\n\r\n".encode()
     )
     assert (record["record_type"], record["payload"]) == ("resource", b"note")
@@ -79,10 +82,12 @@ def test_other_writers_may_fold_lines_and_use_base_32():
 def test_pages_survive_a_round_trip(spark, tmp_path, as_if_large):
     texts = [*ODD_TEXTS, "a\r\n\r\nWARC/1.1", prose(400_000), *(prose(40, n) for n in range(80))]
     pages = [(n, "http://a.example/\r\né", text) for n, text in enumerate(texts)]
-    pages += [(n, None, "é" * 500) for n in (-1, 100, 101)] + [(n, "", "x" * 999) for n in (102, 103)]
+    pages += [(n, None, "é" * 500) for n in (-1, 100, 101)]
+    pages += [(n, "", "x" * 999) for n in (102, 103)]
     pages += [(None, None, "é" * 500), pages[-1]]
     folder = tmp_path / "an archive, 100% é"
-    assert write_archives(with_clashes(table(spark, SCHEMA, pages)), str(folder), WHEN) == len(pages)
+    rows = with_clashes(table(spark, SCHEMA, pages))
+    assert write_archives(rows, str(folder), WHEN) == len(pages)
     assert all(path.read_bytes()[:4] == skippable(b"")[:4] for path in folder.iterdir())
 
     expected = []
