@@ -1,5 +1,6 @@
 """Expressions over the flat HTML tables that web servers use as directory listings."""
 
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -43,7 +44,7 @@ def visible_text(markup: Column) -> Column:
 
 
 def _decode_start(piece: Column) -> Column:
-    def decoded(pattern: str, meaning) -> Column:
+    def decoded(pattern: str, meaning: Callable[[Column], Column]) -> Column:
         reference = F.regexp_substr(piece, F.lit(pattern))
         return F.concat(meaning(reference), F.regexp_replace(piece, pattern, ""))
 

@@ -132,7 +132,8 @@ def download_archive(
         else:
             files.append(outcomes)
         fetched += counts.get["fetched"]
-        logger.info("fetched %d of %d files (%d%%)", fetched, listed, 100 * fetched // (listed or 1))
+        percent = 100 * fetched // listed if listed else 100
+        logger.info("fetched %d of %d files (%d%%)", fetched, listed, percent)
     tries = log.read().where(F.col("run") == run).drop("run")
     return Download(listings, files.read(), tries, first_year, last_year)
 

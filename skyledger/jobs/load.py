@@ -65,7 +65,7 @@ def load_observations(observations: DataFrame, table: str) -> DataFrame:
 def open_observations(
     spark: SparkSession, source: str, *, by_name: bool = True, report: str | None = None
 ) -> DataFrame:
-    """The rows at ``source``, be it a year table, plain Parquet or an archive (``scan_archive``)."""
+    """The rows at ``source``: a year table, plain Parquet or an archive (see ``scan_archive``)."""
     folder = Folder(spark, source)
     if not folder.exists():
         raise FileNotFoundError(f"no observations at {source}")

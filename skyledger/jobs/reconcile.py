@@ -44,7 +44,8 @@ def reconcile_archive(
     state = F.when(F.col("complete"), "intact").when(~F.col("complete"), "damaged")
     unlisted = stored.join(matched, "path", "left_anti").withColumn("state", F.lit("unlisted"))
     files = matched.withColumn("state", state.otherwise("missing")).unionByName(unlisted, True)
-    files = files.selectExpr("left(url, length(url) - length(file_name)) AS address", "url", "state")
+    address = F.expr("left(url, length(url) - length(file_name)) AS address")
+    files = files.select(address, "url", "state")
 
     tests = {f"n_{name}": F.col("state") == name for name in _STATES}
     counts = files.groupBy("address").agg(*[F.count_if(t).alias(n) for n, t in tests.items()])

@@ -24,10 +24,7 @@ MAX_GATHERED_ROWS = 50_000
 
 def with_faults(readings: DataFrame) -> DataFrame:
     """Add ``faults``, the names of the ``CHAINS`` that each row contradicts."""
-    broken = [
-        F.when(reduce(or_, (F.col(low) > F.col(high) for low, high in combinations(chain, 2))), name)
-        for name, chain in CHAINS.items()
-    ]
+    broken = [F.when(_is_out_of_order(chain), name) for name, chain in CHAINS.items()]
     return readings.withColumn("faults", F.array_compact(F.array(broken)))
 
 
@@ -57,6 +54,10 @@ def merge_reports(checked: DataFrame) -> DataFrame:
     return merged.unionByName(crowded.table.join(medians, list(STATION_DAY), "left"))
 
 
+def _is_out_of_order(chain: tuple[str, ...]) -> Column:
+    return reduce(or_, (F.col(low) > F.col(high) for low, high in combinations(chain, 2)))
+
+
 def _middle_of(values: str) -> Column:
     lower, upper = (f"get({values}, shiftright(size({values}) - {less}, 1))" for less in (1, 0))
     return F.expr(f"{lower} / 2 + {upper} / 2")

@@ -28,7 +28,7 @@ def listing_urls(
 
 
 def listing_state() -> Column:
-    """What a fetcher's answer for a listing is: ``read``, ``unusable``, ``absent`` or ``unanswered``.
+    """A fetched listing's state: ``read``, ``unusable``, ``absent`` or ``unanswered``.
 
     A page without any table row, such as an error page, is unusable.
     """
@@ -83,7 +83,8 @@ def ingest_summary(
     counts = files.selectExpr("year", "1 AS listed", "int(ok) AS fetched")
     counts = counts.unionByName(every_year.selectExpr("int(id) AS year"), allowMissingColumns=True)
     if listings is not None:
-        states = [f"int(listing = '{name}') AS {name}" for name in ("absent", "unanswered", "unusable")]
+        unread = ("absent", "unanswered", "unusable")
+        states = [f"int(listing = '{name}') AS {name}" for name in unread]
         counts = counts.unionByName(listings.selectExpr("year", *states), allowMissingColumns=True)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]]
     return counts.rollup("year").agg(*totals).orderBy(F.asc_nulls_last("year"))

@@ -31,7 +31,10 @@ def moments_of_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
             't3', nvl(sum(pow(tiny, 3)), 0), 't4', nvl(sum(pow(tiny, 4)), 0)) AS sums""")
     )
     # Both parts move to the common mean: the usual values from their own, by d, the tiny from 0.
-    shifts = ["nvl(try_divide((sums.n - sums.u) * sums.mean - sums.t1, sums.u), 0) d", "-sums.mean e"]
+    shifts = [
+        "nvl(try_divide((sums.n - sums.u) * sums.mean - sums.t1, sums.u), 0) AS d",
+        "-sums.mean AS e",
+    ]
     return sums.selectExpr(*keys, "sums.*", *shifts).selectExpr(
         *keys,
         "n",

@@ -207,7 +207,8 @@ ARCHIVE_RECONCILIATION_SQL = rf"""
     WITH years AS (
         SELECT base_url, year, url AS listing_url,
                CASE WHEN html IS NULL THEN 'absent'
-                    WHEN regexp_matches(html, '(?i)<tr\b') THEN 'read' ELSE 'unusable' END AS listing
+                    WHEN regexp_matches(html, '(?i)<tr\b') THEN 'read'
+                    ELSE 'unusable' END AS listing
         FROM ({LISTING_URLS_SQL}) LEFT JOIN listing_pages USING (url)),
     files AS (
         SELECT listing_url, url IS NOT NULL AS listed, intact

@@ -87,7 +87,7 @@ def passed_over(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Computing the result stores each non-null ``body`` at its ``place``; it has the other columns.
+    """The rows' other columns; computing them stores each non-null ``body`` at its ``place``.
 
     A file is written under a hidden name and then moved into place. Readers never see half of
     one, an older copy survives a failure, and a task that runs twice does no harm.
@@ -105,7 +105,9 @@ def unpack_files(files: DataFrame, root: str, plain: bool = False) -> int:
     year, name = F.col("file_year"), F.col("file_name")
     if plain:
         files = files.groupBy(year, name).agg(F.min_by("body", "url").alias("body"))
-    place = paths.plain_place(year, name) if plain else paths.place_by_origin(F.col("url"), year, name)
+        place = paths.plain_place(year, name)
+    else:
+        place = paths.place_by_origin(F.col("url"), year, name)
     return write_files(files.select(place.alias("place"), "body"), root).count()
 
 

@@ -31,7 +31,7 @@ class DownloadLog:
 
 
 def with_progress(tries: DataFrame) -> DataFrame:
-    """Add ``n_fetched``: how many tries had succeeded when this one was answered, itself included."""
+    """Add ``n_fetched``: how many tries had succeeded by the time this one was answered."""
     instants = tries.where("answered_at IS NOT NULL").groupBy("answered_at")
     successes = instants.agg(F.expr("count_if(http_status = 200) AS n"))
     so_far = running_totals(successes, [], "answered_at", ["n"])

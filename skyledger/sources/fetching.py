@@ -162,4 +162,5 @@ class RecordedFetcher:
 
 def _recorded_try(attempt: Column) -> Column:
     unanswered = F.struct(attempt, *[F.lit(None)] * 3).cast(StructType.fromDDL(TRY_SCHEMA))
-    return F.coalesce(F.get(F.filter("recorded", lambda row: row.attempt == attempt), 0), unanswered)
+    answers = F.filter("recorded", lambda row: row.attempt == attempt)
+    return F.coalesce(F.get(answers, 0), unanswered)

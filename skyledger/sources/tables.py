@@ -98,8 +98,7 @@ class Table:
         """
         base = self._latest()
         kept, added, level = base.folders, self._write(rows), 0
-        while len({_write_of(folder) for folder in _at_level(kept + added, level)}) >= MERGED_WRITES:
-            merging = _at_level(kept + added, level)
+        while _count_writes(merging := _at_level(kept + added, level)) >= MERGED_WRITES:
             level += 1
             kept = [folder for folder in kept if folder not in merging]
             added = self._write(condense(self._read(merging, rows.schema)), level)
@@ -170,8 +169,8 @@ def _new_write_id(level: int) -> str:
     return f"w{level}-{uuid.uuid4().hex}"
 
 
-def _write_of(folder: str) -> str:
-    return posixpath.basename(folder)
+def _count_writes(folders: list[str]) -> int:
+    return len(set(map(posixpath.basename, folders)))
 
 
 def _at_level(folders: list[str], level: int) -> list[str]:

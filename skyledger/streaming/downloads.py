@@ -20,7 +20,7 @@ def start_progress(
 ) -> StreamingQuery:
     """Keep counts of successes, failures, timeouts and bytes per window of ``answered_at``.
 
-    ``tries`` is a stream like ``log_stream``. Answers may be logged hours late, so no window closes.
+    ``tries`` is a stream like ``log_stream``. Answers may come hours late, so no window closes.
     """
     status = F.col("http_status")
     counts = tries.groupBy(F.window("answered_at", window)).agg(

@@ -52,7 +52,8 @@ def test_years_must_be_in_order(spark):
 
 def test_character_references_are_decoded_as_pythons_html_module_does(spark):
     texts = [f"a&{name}b" for name in html.entities.html5]
-    texts += [f"&#{code};&#x{code:X} " for code in (0, 9, 38, 128, 129, 233, 0xD800, 0xFEFF, 0x1F327)]
+    codes = (0, 9, 38, 128, 129, 233, 0xD800, 0xFEFF, 0x1F327)
+    texts += [f"&#{code};&#x{code:X} " for code in codes]
     texts += ["", "&", "&&amp;amp;", "&notit;", "&nothing", "&zz;", "&#;", "&#x;", "&#1114112;"]
     texts += ["&#" + "9" * 30, "&#x" + "F" * 30 + ";", "&#x" + "0" * 30 + "41g"]
     rows = spark.createDataFrame(list(zip(texts)), "markup string")

@@ -170,7 +170,8 @@ def test_an_application_leaves_no_checkpoints_behind(tmp_path):
         print(materialize(spark.range(3)).count())"""
     root = Path(__file__).parents[1]
     # Reading the output to its end also waits for the JVM, which tidies up as it exits.
-    ended = subprocess.run([sys.executable, "-c", script], capture_output=True, cwd=root, timeout=120)
+    command = [sys.executable, "-c", script]
+    ended = subprocess.run(command, capture_output=True, cwd=root, timeout=120)
     assert ended.stdout == b"3\n" and not list(tmp_path.rglob("rdd-*"))
 
 

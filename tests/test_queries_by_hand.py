@@ -60,7 +60,8 @@ def ask(run):
         (4, 5, "temp_mean", "dewp", "warm"),
         (5, None, "TEMP", "dewp", 0),
     )
-    return run(observations=observations, interval_requests=intervals, prediction_requests=predictions)
+    requests = {"interval_requests": intervals, "prediction_requests": predictions}
+    return run(observations=observations, **requests)
 
 
 def test_single_figures(ask):
@@ -81,7 +82,8 @@ def test_a_swapped_pair_has_the_inverse_line(ask):
     ]
     columns = ("request_id", "n", "predicted")
     unanswered = (5, None, None)
-    assert ask("ols_predict", *columns) == [(1, 3, 51), (2, 3, 100), (3, 3, 1), (4, 3, None), unanswered]
+    overall = [(1, 3, 51), (2, 3, 100), (3, 3, 1), (4, 3, None), unanswered]
+    assert ask("ols_predict", *columns) == overall
     in_intervals = [(1, 3, 51), (2, 2, 100), (3, 1, None), (4, None, None), unanswered]
     assert ask("interval_batch_predict", *columns) == in_intervals
 
@@ -108,7 +110,8 @@ def test_cells_and_sensors_are_counted_by_what_they_hold(ask):
         ("temp_mean", 1933, 0, 0, 1, 1),
     ]
     covered = ask("station_sensor_coverage", where="measure IN ('dewp', 'gust')")
-    assert covered == [("a", "dewp", 3, 2), ("a", "gust", 3, 0), ("b", "dewp", 2, 1), ("b", "gust", 2, 0)]
+    assert covered[:2] == [("a", "dewp", 3, 2), ("a", "gust", 3, 0)]
+    assert covered[2:] == [("b", "dewp", 2, 1), ("b", "gust", 2, 0)]
 
 
 def test_distributions(ask):
@@ -129,7 +132,8 @@ def test_gaps_do_not_stretch_the_thirty_day_window(run):
     days = [("1930-01-01", 0), ("1930-01-01", 20), ("1930-01-30", 30), ("1930-01-31", 50)]
     days += [("1930-03-05", 7), ("someday", 0)]
     ask = run(observations=rows("station obs_date temp_mean", *(("a", *day) for day in days)))
-    assert [row[2:] for row in ask("daily_moving_mean")] == [(10, 1, 10), (30, 2, 20), (50, 2, 40), (7, 1, 7)]
+    means = ask("daily_moving_mean", "obs_date", "day_mean", "n_days", "moving_mean")
+    assert [row[1:] for row in means] == [(10, 1, 10), (30, 2, 20), (50, 2, 40), (7, 1, 7)]
     assert ask("station_coverage") == [("a", 6, 4, date(1930, 1, 1), date(1930, 3, 5), 32)]
 
 
@@ -165,8 +169,10 @@ def test_equal_values_are_no_contradiction(run):
 def test_a_dry_spell_ends_at_a_gap_an_unknown_day_or_the_new_year(run):
     january = {1: 0, 2: 0, 4: 0, 5: None, 6: 0, 7: 0, 8: 0, 9: 0}
     days = [("a", date(1930, 1, day), rain, 30 + day) for day, rain in january.items()]
-    days += [("a", "1930-01-09", 0.5, None), ("a", "1929-12-31", 0, None), ("a", "1931-01-01", None, 0)]
-    assert run(observations=rows("station obs_date prcp temp_min", *days))("station_climate_indices") == [
+    days += [("a", "1930-01-09", 0.5, None)]
+    days += [("a", "1929-12-31", 0, None), ("a", "1931-01-01", None, 0)]
+    ask = run(observations=rows("station obs_date prcp temp_min", *days))
+    assert ask("station_climate_indices") == [
         ("a", 1929, 0, 0, 1, 0, 0, 1),
         ("a", 1930, 8, 1, 7, 1, 0.5, 3),
         ("a", 1931, 1, 1, 0, 0, None, None),

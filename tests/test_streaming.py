@@ -171,7 +171,8 @@ def test_a_running_stream_merges_its_changes_as_it_goes(spark, inbox, target, mo
 def test_a_stream_gives_tiny_values_their_shape(spark, inbox, target):
     rows = [delivery(n, 0, "a", "1930-01-01", prcp=v) for n, v in enumerate([0, 1e-31, 1e-31])]
     feed.start_monthly_statistics(deliver(spark, inbox, *rows), "prcp", target).awaitTermination()
-    assert feed.read_monthly_statistics(spark, target).first().skewness == pytest.approx(-(0.5**0.5))
+    skewness = feed.read_monthly_statistics(spark, target).first().skewness
+    assert skewness == pytest.approx(-(0.5**0.5))
 
 
 def test_streams_leave_the_callers_settings_alone(spark, inbox):

@@ -81,7 +81,8 @@ def test_an_absurdly_small_spread_does_not_fail_the_job(spark):
 
 
 @pytest.mark.parametrize(
-    "values", [[0, 1e-31, 1e-31], [5e-31, 9e-31, 2e-30, 3e-30], [1e-60, -4e-60, 9e-60], [1e-99, 1, 5]]
+    "values",
+    [[0, 1e-31, 1e-31], [5e-31, 9e-31, 2e-30, 3e-30], [1e-60, -4e-60, 9e-60], [1e-99, 1, 5]],
 )
 def test_tiny_values_have_the_shape_of_any_others(spark, values):
     z = (values - np.mean(values)) / np.std(values)
