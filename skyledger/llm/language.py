@@ -1,8 +1,8 @@
 """Language identification by unigram models over one fixed vocabulary (after Kudo, 2018).
 
-Each language has its own probability for every piece of a public tokenizer's vocabulary, which is
-never changed. A text's likelihood sums over all ways to cut it into pieces (``piece_lattice``), so
-no language is judged by another's segmentation.
+Each language has its own probability for every piece of a public tokenizer's vocabulary, taken in
+lower case; no piece is learned. A text's likelihood sums over all ways to cut it into pieces
+(``piece_lattice``), so no language is judged by another's segmentation.
 """
 
 from collections.abc import Iterator
@@ -86,8 +86,8 @@ def fit_languages(
 
     Of a language with more than ``sample_documents`` documents about that many are used, chosen by
     a hash of the text; ``None`` uses all. Rows with a null label or a null or empty text teach
-    nothing, repeated rows count each time, and other columns are ignored. Without any usable row
-    the model has no languages.
+    nothing. Copies of a text count once, however many there are. Other columns are ignored.
+    Without any usable row the model has no languages.
     """
     rows = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
     rows = rows.where("lang IS NOT NULL AND text <> ''")
@@ -100,7 +100,7 @@ def fit_languages(
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         shares = [(sample_documents or sizes[name]) / sizes[name] for name in languages]
         lot = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-        sample = rows.where(lot < F.get(F.lit(shares), number))
+        sample = rows.where(lot < F.get(F.lit(shares), number)).distinct()
         words = materialize(_word_counts(sample.select(number, text_or_empty("text"))))
         for _ in range(passes):
             probabilities = _reestimate(words, vocabulary, probabilities)
