@@ -95,8 +95,12 @@ def mention_parts(mention: Column) -> Column:
     ``given_name`` or a ``surname``, whose gender ending is its tail.
     """
     kind = F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), kind) for kind, p in KINDS.items()])
-    label = F.when(kind == "secret", F.regexp_extract(mention, f"^(?:{_SECRET_LABEL})", 0))
-    label = label.otherwise("")
+    # North American numbers are written with and without their country code.
+    label = (
+        F.when(kind == "secret", F.regexp_extract(mention, f"^(?:{_SECRET_LABEL})", 0))
+        .when(kind == "phone", F.regexp_extract(mention, r"^(?:\+1|1-)", 0))
+        .otherwise("")
+    )
     whole = _part(kind, label, F.substr(mention, F.length(label) + 1), F.lit(""))
     words = F.transform(F.split(mention, " "), _name_part)
     return F.when(kind == "person", words).otherwise(F.array(whole))
