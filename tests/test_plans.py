@@ -6,6 +6,7 @@ import sys
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.explore import describe_measure
 from skyledger.jobs.load import load_observations
+from skyledger.operators import requests
 from skyledger.operators.station_files import accepted, file_lines, typed_lines
 from skyledger.plans import lookup
 from skyledger.plans.lookup import Lookup
 from skyledger.plans.ordering import running_totals, with_positions
 from skyledger.plans.reuse import scratch_folder, shared_folder
-from skyledger.queries.inputs import observations
+from skyledger.queries.inputs import observations, readings
 from skyledger.sources.datasets import read_dataset
 from tests.builders import sorted_tuples, tuples
 from tests.catalogue import QUERIES
@@ -138,8 +140,25 @@ def test_lookup_gives_no_task_a_whole_hot_key(skewed, entries, as_if_large):
     assert max(Counter(task for task, _ in tasks).values()) < 500
 
 
-def test_lookup_in_a_large_table_reads_the_rows_once(skewed, entries, as_if_large):
-    assert final_plan(Lookup(entries, ["key"]).join(skewed)).count("Range (0, 3000, step=1") == 1
+def test_lookup_reads_the_rows_once_and_counts_keys_in_a_sample(
+    skewed, entries, as_if_large, monkeypatch
+):
+    table, stored = Lookup(entries, ["key"]), Mock(wraps=lookup.materialize)
+    monkeypatch.setattr(lookup, "materialize", stored)
+    assert final_plan(table.join(skewed)).count("Range (0, 3000, step=1") == 1
+    counting = final_plan(*stored.call_args.args)
+    assert counting.count("Sample") == counting.count("Range (0, 3000, step=1") > 0
+
+
+def test_equal_mean_requests_are_asked_once_and_only_of_their_own_years(
+    spark, small_dir, monkeypatch
+):
+    monkeypatch.setattr(requests, "answer_ranges", answer := Mock(wraps=requests.answer_ranges))
+    asked = spark.range(500).selectExpr(
+        "id AS interval_id", "'1930-1931' AS interval_text", "'temp_mean' AS measure_name"
+    )
+    assert requests.yearly_mean_requests(asked, readings(spark, small_dir)).count() == 1000
+    assert answer.call_args.args[0].count() == 2
 
 
 def test_running_totals_and_positions_keep_the_null_group(skewed, as_if_large):
