@@ -174,4 +174,4 @@ def _count_writes(folders: list[str]) -> int:
 
 
 def _at_level(folders: list[str], level: int) -> list[str]:
-    return [folder for folder in folders if _write_of(folder).startswith(f"write=w{level}-")]
+    return [folder for folder in folders if f"write=w{level}-" in folder]
