@@ -21,11 +21,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     That includes null texts and texts without a letter. Labels, also null ones, stay as they are.
     """
+    recipe.prefer_small_batches(spark)
     return keep_identified(docs.select(DOCUMENT_COLUMNS), recipe.learn_languages(docs))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact or near copies; blank texts are one group."""
+    recipe.prefer_small_batches(spark)
     return drop_near_duplicates(
         docs.select(DOCUMENT_COLUMNS),
         shingle_words=recipe.SHINGLE_WORDS,
@@ -50,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, in sequences; null text is empty."""
+    recipe.prefer_small_batches(spark)
     return recipe.pack(docs)
 
 

@@ -30,7 +30,7 @@ MAX_LANGUAGES = 300
 _SMOOTHING = 0.01
 
 _LETTER = r"\p{L}"
-_SLAB_BYTES = 8 * 2**20
+_SLAB_BYTES = 4 * 2**20
 _SCORES_AT_ONCE = 2**16
 
 

@@ -29,6 +29,15 @@ TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
+# Spark hands Python up to 64 MB of text at a time, and holds several copies outside its heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make ``BATCH_BYTES`` the session's Arrow batch size, unless it names one of its own."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
+
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     return fit_languages(labelled, Vocabulary.from_rank_file(vocabulary_path(LANGUAGE_VOCABULARY)))

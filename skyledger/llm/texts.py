@@ -51,3 +51,5 @@ def slabs(texts: pa.Array, slab_bytes: int) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(bounds[:-1] // slab_bytes)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:stop]
+    # A worker outlives its task, and would otherwise keep this memory through all later ones.
+    pa.default_memory_pool().release_unused()

@@ -2,9 +2,11 @@
 
 import string
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,10 @@ from skyledger.llm.texts import cut_bytes, flat_bytes, slabs, text_or_empty
 # Ids are kept as little-endian unsigned 32-bit integers in a binary column.
 ID_BYTES = 4
 
-_SLAB_BYTES = 16 * 2**20
+# A task remembers the ids of the first words that it meets, in about this many bytes.
+REMEMBERED_BYTES = 32 * 2**20
+
+_SLAB_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 500
 
 
@@ -40,10 +45,11 @@ def cut_pieces(
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_widths(tokenizer)))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(*shared.value)
         for batch in batches:
             done = 0
             for texts in slabs(batch["text"], _SLAB_BYTES):
-                ids, bounds = encode(texts, *shared.value)
+                ids, bounds = encoder.encode(texts)
                 yield _pieces(batch["id"][done:], ids, bounds, capacity, end_id)
                 done += len(texts)
 
@@ -58,34 +64,51 @@ def packed_id(token_id: int) -> Column:
     return F.lit(token_id.to_bytes(ID_BYTES, "little"))
 
 
-def encode(
-    texts: pa.Array, tokenizer: Tokenizer, widths: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' ids end to end, and the bounds of each text's within them.
-
-    Given the ``widths`` of a byte-level vocabulary, each distinct word is tokenised only once.
-    """
-    if widths is None:
-        each = [tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-        ids = np.concatenate([np.array(ids, "<u4") for ids in [[], *each]])
-        return ids, np.cumsum([0, *map(len, each)])
-
-    data, text_bounds = flat_bytes(texts)
-    word_bounds = _word_bounds(data, text_bounds)
-    words = cut_bytes(data, word_bounds).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_string())
-    found = [np.empty(0, "<u4")]
-    for start in range(0, len(distinct), _WORDS_PER_CALL):
-        some = distinct[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = tokenizer.encode_batch_fast(
-            [some], is_pretokenized=True, add_special_tokens=False
-        )
-        found.append(np.array(encoding.ids, "<u4"))
-    ids = np.concatenate(found)
-    id_bounds = np.searchsorted(np.cumsum(widths[ids]), flat_bytes(distinct)[1], "right")
-    by_word = cut_bytes(ids.view(np.uint8), id_bounds * ID_BYTES)
-    packed, bounds = flat_bytes(by_word.take(words.indices))
-    return packed.view("<u4"), bounds[np.searchsorted(word_bounds, text_bounds)] // ID_BYTES
+class Encoder:
+    """Tokenises texts. Given the ``widths`` of a byte-level vocabulary, it does each word once."""
+
+    def __init__(self, tokenizer: Tokenizer, widths: np.ndarray | None) -> None:
+        self._tokenizer, self._widths = tokenizer, widths
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and the bounds of each text's within them."""
+        if self._widths is None:
+            whole = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
+            each = [np.array(encoding.ids, "<u4") for encoding in whole]
+            return np.concatenate([np.empty(0, "<u4"), *each]), np.cumsum([0, *map(len, each)])
+
+        data, text_bounds = flat_bytes(texts)
+        word_bounds = _word_bounds(data, text_bounds)
+        words = cut_bytes(data, word_bounds).dictionary_encode()
+        packed, bounds = flat_bytes(self._recall(words.dictionary).take(words.indices))
+        return packed.view("<u4"), bounds[np.searchsorted(word_bounds, text_bounds)] // ID_BYTES
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words; only those not met before are tokenised."""
+        among_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(among_words >= 0)
+        places = np.full(len(words), -1)
+        places[among_words[remembered]] = remembered
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._tokenise(new)])
+        if self._words.nbytes + ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _tokenise(self, words: pa.Array) -> pa.Array:
+        found = [np.empty(0, "<u4")]
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        for some in batched(spelled, _WORDS_PER_CALL):
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [list(some)], is_pretokenized=True, add_special_tokens=False
+            )
+            found.append(np.array(encoding.ids, "<u4"))
+        ids = np.concatenate(found)
+        # A word's ids end where the bytes that they stand for reach the word's end.
+        bounds = np.searchsorted(np.cumsum(self._widths[ids]), flat_bytes(words)[1], "right")
+        return cut_bytes(ids.view(np.uint8), bounds * ID_BYTES)
 
 
 def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:

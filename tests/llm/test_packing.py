@@ -25,13 +25,14 @@ FRAGMENTS = [*" \n\n\t\r.,'!aZ7é\xa0\x85\x1c 　雨\0", "  ", "'s", "'ll", "
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request) -> tuple:
     tokenizer = Tokenizer.from_file(vocabulary_path(request.param))
-    return tokenizer, tokens._token_widths(tokenizer)
+    return tokenizer, tokens.Encoder(tokenizer, tokens._token_widths(tokenizer))
 
 
 @settings(max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
-def test_encoding_distinct_words_gives_the_ids_of_the_whole_texts(encoder, texts):
-    ids, bounds = tokens.encode(pa.array(["skipped", *texts])[1:], *encoder)
+def test_encoding_distinct_words_gives_the_ids_of_the_whole_texts(encoder, monkeypatch, texts):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
+    ids, bounds = encoder[1].encode(pa.array(["skipped", *texts])[1:])
     found = [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
     assert found == [encoder[0].encode(text, add_special_tokens=False).ids for text in texts]
 
