@@ -1,8 +1,10 @@
-"""A session for callers that do not bring their own."""
+"""Sessions: one for callers that do not bring their own, and copies with other defaults."""
 
 import os
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,21 @@ def local_session(
         "spark.sql.session.timeZone": "UTC",
         # Weather text packs tightly, so even a few megabytes of Parquet are worth several tasks.
         "spark.sql.files.openCostInBytes": "512k",
+        # Exploring repeats many short queries, so planning and compiling them is much of the wait.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     builder = SparkSession.builder.master(f"local[{workers}]").appName("skyledger")
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with these settings, except where the session has its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            # What a running session refuses to change is shared through the context anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    return session

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.csv_text import is_sound
 from skyledger.plans.literals import literal_rows
 from skyledger.plans.lookup import Lookup
+from skyledger.session import with_defaults
 from skyledger.sources import archive_paths as paths
 from skyledger.sources.storage import Folder, open_in_task
 
@@ -116,8 +117,10 @@ def _contents(spark: SparkSession, root: str) -> DataFrame:
     if not years:
         return literal_rows(spark, [], CONTENT_SCHEMA)
     sources = [f"{folder.pattern}/{year}" for year in years]
-    files = spark.read.load(sources, "binaryFile", BINARY_FILE_SCHEMA, **READ_OPTIONS)
-    return within_archive(files, root).unionByName(passed_over(spark, root))
+    # This gives one listing job with a task per year, instead of a task for every origin folder.
+    lister = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 1})
+    files = lister.read.load(sources, "binaryFile", BINARY_FILE_SCHEMA, **READ_OPTIONS)
+    return passed_over(spark, root).unionByName(within_archive(files, root))
 
 
 def _with_origin(files: DataFrame, root: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Opening streams: Parquet feeds with a declared schema, and files arriving in an archive."""
 
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from skyledger.session import with_defaults
 from skyledger.sources.archive import BINARY_FILE_SCHEMA, READ_OPTIONS, within_archive
 from skyledger.sources.download_log import LOG_SCHEMA, DownloadLog
 from skyledger.sources.storage import Folder
@@ -81,11 +80,4 @@ def _streaming_session(spark: SparkSession) -> SparkSession:
             spark.sparkContext.defaultParallelism
         ),
     }
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in (defaults | spark.conf.getAll).items():
-        if inherited.get(key) != value:
-            # What a running session refuses to change is shared through the context anyway.
-            with suppress(AnalysisException):
-                session.conf.set(key, value)
-    return session
+    return with_defaults(spark, defaults)

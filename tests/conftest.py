@@ -29,8 +29,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         4,
         {
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
