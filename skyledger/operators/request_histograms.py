@@ -35,12 +35,15 @@ def histogram_requests(
 
     A request without values has one row without a bin; its ``n`` is 0 if the request is ``valid``.
     """
-    days = with_dates(observations).withColumn("day", day_number("obs_date"))
-    values = materialize(distinct_values(in_every_block(tally(days, keys=["day"])), BLOCK_KEYS))
     asked = materialize(with_day_range(as_questions(requests)).select("interval_id", *_RANGE))
+    tiles = tiles_of(asked.select(_RANGE).distinct())
+    daily = tally(with_dates(observations).withColumn("day", day_number("obs_date")), keys=["day"])
+    needed = Lookup(tiles.select(_BLOCK).distinct(), _BLOCK)
+    in_blocks = needed.join(in_every_block(daily), "left_semi")
+    values = materialize(distinct_values(in_blocks, BLOCK_KEYS))
 
     ends = values.groupBy(_BLOCK).agg(F.array(F.min("value"), F.max("value")).alias("ends"))
-    tiles = Lookup(ends, _BLOCK).join(tiles_of(asked.select(_RANGE).distinct()), "inner")
+    tiles = Lookup(ends, _BLOCK).join(tiles, "inner")
     extremes = tiles.select(*_RANGE, F.explode("ends").alias("value")).groupBy(_RANGE)
     spans = extremes.agg(bin_range("value").alias("span")).select(*_RANGE, "span.*")
     tiles = materialize(Lookup(spans, _RANGE).join(tiles.drop("ends")))
