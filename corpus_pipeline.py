@@ -19,7 +19,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose own can't be told.
 
-    That includes null texts and texts without a letter. Labels, also null ones, stay as they are.
+    That includes null texts, texts without a letter and texts that fit no learned language.
+    Labels, also null ones, stay as they are.
     """
     recipe.prefer_small_batches(spark)
     return keep_identified(docs.select(DOCUMENT_COLUMNS), recipe.learn_languages(docs))

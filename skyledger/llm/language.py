@@ -45,8 +45,10 @@ class LanguageModel:
     def identify(self, text: str | Column) -> Column:
         """A struct of the whole text's likeliest ``lang`` and its posterior probability, ``score``.
 
-        Languages are equally likely beforehand, and a tie goes to the first by name. A null text, a
-        text without a letter, and any text if no language was learned, is ``und`` with score 0.
+        Languages are equally likely beforehand, and so is an unknown one that uses all pieces
+        evenly. A text that fits no learned language therefore scores near 0. A tie goes to the
+        first language by name. A null text, a text without a letter, and any text if no language
+        was learned, is ``und`` with score 0.
         """
 
         @F.arrow_udf("struct<lang: string, score: double>")
@@ -59,16 +61,15 @@ class LanguageModel:
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         words, uses, owners = split_words(texts)
-        step = max(1, _SCORES_AT_ONCE // len(self.languages))
-        by_word = np.hstack(
-            [
-                log_likelihoods(words[start : start + step], self.vocabulary, self.probabilities)
-                for start in range(0, max(len(words), 1), step)
-            ]
-        )
+        unknown = np.full(self.vocabulary.size, 1 / self.vocabulary.size)
+        rivals = np.vstack([self.probabilities, unknown])
+        step = max(1, _SCORES_AT_ONCE // len(rivals))
+        blocks = (words[start : start + step] for start in range(0, max(len(words), 1), step))
+        by_word = np.hstack([log_likelihoods(block, self.vocabulary, rivals) for block in blocks])
         by_text = np.array([np.bincount(owners, row[uses], len(texts)) for row in by_word])
-        scores = 1 / np.exp(by_text - by_text.max(axis=0)).sum(axis=0)
-        best = pa.array(self.languages).take(by_text.argmax(axis=0))
+        odds = np.exp(by_text - by_text.max(axis=0))
+        scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
+        best = pa.array(self.languages).take(by_text[:-1].argmax(axis=0))
         lettered = pc.match_substring_regex(texts, _LETTER)
         columns = [pc.if_else(lettered, best, UNDETERMINED), pc.if_else(lettered, scores, 0.0)]
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
@@ -117,8 +118,8 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(F.col(text).rlike(_LETTER))
-    judged = fence(docs.select(F.struct("*").alias("row"), model.identify(text).alias("verdict")))
-    told = (F.col("verdict.lang") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
+    judged = fence(docs.select(F.struct("*").alias("row"), model.identify(text).alias("guess")))
+    told = (F.col("guess.lang") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return judged.where(told).select("row.*")
 
 

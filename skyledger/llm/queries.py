@@ -99,9 +99,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` fifth of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    verdict = recipe.learn_languages(docs.where(~held_out)).identify("text")
-    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).select(
-        "doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score"
+    guess = recipe.learn_languages(docs.where(~held_out)).identify("text")
+    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
     )
 
 

@@ -92,8 +92,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, id_column, text, shingle_words, max_distance)
     key = F.struct(F.col(id_column).alias("id")).alias("key")
     is_first = F.bool_or(F.col(id_column).eqNullSafe(F.col("component_id"))).alias("is_first")
-    verdicts = groups.groupBy(key).agg(is_first, F.count("*").alias("n"))
-    exceptions = Lookup(verdicts.where("NOT is_first OR n > 1").drop("n"), ["key"])
+    by_id = groups.groupBy(key).agg(is_first, F.count("*").alias("n"))
+    exceptions = Lookup(by_id.where("NOT is_first OR n > 1").drop("n"), ["key"])
     rows = docs.select(key, F.struct("*").alias("row"))
     kept = exceptions.join(rows).where("is_first IS NOT FALSE")
     if not exceptions.table.where("is_first").isEmpty():

@@ -12,7 +12,7 @@ ODD_TEXTS = [None, "", " ", "\t\r\n", "a", "aaaaaaaa", "\0\0x", "É É   İ", "
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "row key id group size digest count block position component fingerprint piece verdict node "
+    "row key id group size digest count block position component fingerprint piece guess node "
     "n copies rate replacements a.b"
 ).split()
 

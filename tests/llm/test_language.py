@@ -71,7 +71,7 @@ def model(spark):
 
 
 def identified(spark, model, texts: list) -> list[tuple]:
-    return [tuple(verdict) for verdict, in tuples(documents(spark, texts), model.identify("text"))]
+    return [tuple(guess) for guess, in tuples(documents(spark, texts), model.identify("text"))]
 
 
 def test_unseen_texts_are_identified_by_all_of_their_words(spark, model):
@@ -90,10 +90,17 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert sorted_tuples(keep_identified(docs, model)) == sorted_tuples(docs)[4:]
 
 
+def test_a_text_in_no_learned_language_is_rejected(spark, model):
+    texts = ["Καλημέρα σε όλους", "今天下雨了", "which weather would you like"]
+    for lang, score in identified(spark, model, texts):
+        assert lang in SYLLABLES and score < 0.01
+    assert keep_identified(documents(spark, texts), model).isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     twins = fit_languages(table(spark, LABELLED, [("abba", "y"), ("abba", "x")]), VOCABULARY)
-    assert identified(spark, twins, ["ab"]) == [("x", 0.5)]
-    assert keep_identified(documents(spark, ["ab"]), twins).isEmpty()
+    assert identified(spark, twins, ["abba"]) == [("x", approx(0.5, abs=1e-3))]
+    assert keep_identified(documents(spark, ["abba"]), twins).isEmpty()
 
 
 def test_without_labels_nothing_is_learned_or_rejected_for_its_language(spark):
