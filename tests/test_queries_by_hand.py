@@ -115,6 +115,8 @@ def test_cells_and_sensors_are_counted_by_what_they_hold(ask):
 
 
 def test_distributions(ask):
+    filled = ask("histogram_by_year", "year", "bin", "n", where="n > 0")
+    assert filled == [(1929, 0, 1), (1930, 16, 1), (1930, 33, 1), (1933, 49, 1)]
     assert ask("scatter_density", "x_bin", "y_bin", "n") == [(0, 0, 1), (16, 16, 1), (49, 49, 1)]
     assert ask("interval_comparison", where="measure IN ('gust', 'temp_mean')") == [
         ("gust", 0, 0, None, None, None),
