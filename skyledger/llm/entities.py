@@ -42,6 +42,8 @@ def _any_of(words: str) -> str:
 _TITLE = rf"{_any_of(TITLES)}\.?"
 _GIVEN = _any_of(" ".join(GIVEN_NAMES.values()))
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+# Chinese and Japanese put no space beside an address, so their letters cannot be part of one.
+_LETTER = r"[\p{L}&&[^\u3040-\u9fff]]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}+"
 _NUMBER_START = r"(?<!\d[.,-])"
@@ -52,7 +54,7 @@ _SECRET_LABEL = (
 
 # Earlier kinds win where several match. No pattern matches a line break.
 _PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+    "email": rf"[{_LETTER}\d._%+-]{{1,64}}+@(?:[{_LETTER}\d-]{{1,63}}+\.){{1,8}}{_LETTER}{{2,24}}+",
     "secret": rf"(?:{_SECRET_LABEL})(?=[\w/+-]{{0,63}}\d)[\w/+-]{{16,}}+",
     "ipv6": rf"(?<!:)(?:(?:{_HEX}:){{7}}|(?:{_HEX}:){{2,6}}:(?:{_HEX}:){{0,4}}){_HEX}(?![\w:])",
 }

@@ -22,9 +22,6 @@ _ALPHABETS = {
     "Arabic": ("بتجحدرزسشعفقكلمنهوي",) * 2,
     "Hebrew": ("אבגדהוזחטילמנסעפקרשת",) * 2,
     "Devanagari": ("कगचजटडतदनपबमयरलवसह",) * 2,
-    "Han": ("王李张刘陈杨黄赵周吴明华文平安东海山",) * 2,
-    "Hiragana": ("あいうえおかきくけこさしすせそたちなにの",) * 2,
-    "Katakana": ("アイウエオカキクケコサシスセソタチナニノ",) * 2,
     "Hangul": ("김이박최정강조윤장임민서준지현수",) * 2,
 }
 
