@@ -1,6 +1,6 @@
 """Replacing personal data by made-up values that read like the real ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.entities import MENTION, identity, mention_parts, mentions
@@ -25,14 +25,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     stay and get the same text. Other columns pass through; one named ``n_mentions`` is replaced.
     Only the mentions are shuffled, unless their replacements are too many to broadcast.
     """
-    digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    found = docs.select(digest, F.posexplode(mentions(F.col(text))).alias("place", "mention"))
-    parts = materialize(_parts(found.distinct()))
+    parts = materialize(_parts(_distinct_mentions(docs.select(F.col(text).alias("text")))))
     entities = parts.where(~F.col("kind").isin("title", "given_name")).select("kind", "identity")
     surrogates = Lookup(assign_surrogates(entities.distinct(), key), ["kind", "identity"])
     replacements = Lookup(_replacements(surrogates.join(parts), key), ["digest"])
 
-    rows = replacements.join(docs.select(digest, F.struct("*").alias("row")))
+    rows = replacements.join(docs.select(_digest(text), F.struct("*").alias("row")))
     old, new = F.col("row")[text], F.split("replacements", "\n")
     woven = F.zip_with(F.split(old, MENTION), new, lambda kept, made: F.concat_ws("", kept, made))
     rewritten = F.when(new.isNull(), old).otherwise(F.array_join(woven, ""))
@@ -66,6 +64,18 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {MAX_TRIES} tries")
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
+
+def _distinct_mentions(texts: DataFrame) -> DataFrame:
+    """Each ``mention`` of each distinct text, with its ``place`` and the text's ``digest``."""
+    searched = fence(texts.withColumn("mentions", mentions(F.col("text"))))
+    # Without a fence, the whole text would be hashed again for each of its mentions.
+    hashed = fence(searched.where(F.array_size("mentions") > 0).select(_digest("text"), "mentions"))
+    return hashed.select("digest", F.posexplode("mentions").alias("place", "mention")).distinct()
+
+
 def _parts(found: DataFrame) -> DataFrame:
     parts = F.posexplode(mention_parts(F.col("mention"))).alias("word", "part")
     flat = found.select("digest", "place", parts).select("digest", "place", "word", "part.*")
