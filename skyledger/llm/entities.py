@@ -1,7 +1,7 @@
 """Finding personal data in text with patterns, and taking each mention apart.
 
-People are recognised by a title or a known given name before a capitalised word. That misses bare
-surnames and unlisted given names; in return it leaves ordinary prose alone.
+People are recognised by a title or a known given name before a capitalised word. That misses those
+whom a text never introduces so; in return it leaves ordinary prose alone.
 """
 
 from pyspark.sql import Column
@@ -84,6 +84,9 @@ MENTION = (
     rf"|(?=\p{{Lu}})(?<!\p{{L}})(?:{'|'.join(_CAPITALISED_PATTERNS.values())}))"
 )
 
+# A word that may refer, on its own, to a person whom the same text names in full.
+LONE_NAME = rf"(?=\p{{Lu}})(?<!{_LETTER}){_NAME}(?!{_LETTER})"
+
 
 def mentions(text: Column) -> Column:
     """Every stretch of personal data in the text, in order."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.entities import MENTION, identity, mention_parts, mentions
+from skyledger.llm.entities import LONE_NAME, MENTION, identity, mention_parts, mentions
 from skyledger.llm.stand_ins import keyed_seed, other_given_name, stand_in, written_like
 from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import fence, materialize
@@ -19,7 +19,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     (see ``entities``). Throughout ``docs``, one entity has one surrogate however it is spaced or
     capitalised, different entities have different ones, and none equals a real entity of ``docs``.
     Given names alone trade places among those of their script and gender. The same ``key`` gives
-    the same surrogates in other corpora, but for those that collide; keep it secret.
+    the same surrogates in other corpora, but for those that collide; keep it secret. Within a text
+    that names a person, that given name or surname is also replaced wherever it stands alone.
 
     A text without personal data, also a null or empty one, comes back unchanged. Repeated rows all
     stay and get the same text. Other columns pass through; one named ``n_mentions`` is replaced.
@@ -32,9 +33,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     rows = replacements.join(docs.select(_digest(text), F.struct("*").alias("row")))
     old, new = F.col("row")[text], F.split("replacements", "\n")
-    woven = F.zip_with(F.split(old, MENTION), new, lambda kept, made: F.concat_ws("", kept, made))
-    rewritten = F.when(new.isNull(), old).otherwise(F.array_join(woven, ""))
-    count = F.coalesce(F.array_size(new), F.lit(0))
+    stretches = F.transform(F.split(old, MENTION), lambda s: _with_lone_names(s, F.col("names")))
+    rows = rows.withColumn("stretches", F.when(F.col("replacements").isNotNull(), stretches))
+    rewritten = F.coalesce(_woven(F.col("stretches.text"), new), old)
+    count = F.aggregate("stretches.n_names", F.array_size(new), lambda total, n: total + n)
+    count = F.coalesce(count, F.lit(0))
     row = F.col("row").withField(text, rewritten).withField("n_mentions", count)
     return rows.select(row.alias("row")).select("row.*")
 
@@ -83,7 +86,7 @@ def _parts(found: DataFrame) -> DataFrame:
 
 
 def _replacements(parts: DataFrame, key: str) -> DataFrame:
-    """For each distinct text, what its mentions turn into, one to a line."""
+    """For each distinct text, what its mentions turn into, one to a line, and its ``names``."""
     kind, written = F.col("kind"), F.col("written")
     made = (
         F.when(kind == "title", written)
@@ -91,6 +94,54 @@ def _replacements(parts: DataFrame, key: str) -> DataFrame:
         .otherwise(written_like(kind, F.col("surrogate"), written))
     )
     line_break = F.when((F.col("place") > 0) & (F.col("word") == 0), "\n").otherwise("")
-    piece = F.struct("place", "word", F.concat(line_break, "lead", made, "tail").alias("text"))
+    piece = F.struct("place", "word", F.concat(line_break, "lead", "new").alias("text"))
     in_order = F.sort_array(F.collect_list(piece))
-    return parts.groupBy("digest").agg(F.array_join(in_order["text"], "").alias("replacements"))
+    name = F.when(kind.isin("given_name", "surname"), F.struct("old", "new"))
+    return (
+        parts.withColumns({"old": F.concat(written, "tail"), "new": F.concat(made, "tail")})
+        .groupBy("digest")
+        .agg(
+            F.array_join(in_order["text"], "").alias("replacements"),
+            F.sort_array(F.collect_set(name)).alias("names"),
+        )
+    )
+
+
+def _with_lone_names(stretch: Column, names: Column) -> Column:
+    """The ``text`` between two mentions with the ``names`` in it replaced, and ``n_names``."""
+
+    def rewritten(words: Column) -> Column:
+        made = F.transform(words, lambda word: F.coalesce(word.new, word.old))
+        text = _woven(F.split(stretch, LONE_NAME), made)
+        return _stretch(text, F.array_size(F.array_compact(words.new)))
+
+    words = F.transform(
+        F.regexp_extract_all(stretch, F.lit(LONE_NAME), 0),
+        lambda word: F.struct(word.alias("old"), _new_name(word, names).alias("new")),
+    )
+    # As the argument of a lambda, the words are looked up once however often they are used.
+    with_names = F.transform(F.array(words), rewritten)[0]
+    return F.when(F.array_size(names) > 0, with_names).otherwise(_stretch(stretch, F.lit(0)))
+
+
+def _stretch(text: Column, n_names: Column) -> Column:
+    return F.struct(text.alias("text"), n_names.alias("n_names"))
+
+
+def _new_name(word: Column, names: Column) -> Column:
+    """Look a word up by bisection: Spark scans a map, and a directory has very many names."""
+
+    def advance(at: Column, power: Column) -> Column:
+        ahead = at + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(names, ahead).old <= word, ahead).otherwise(at)
+
+    def finish(at: Column) -> Column:
+        return F.when(F.get(names, at).old == word, F.get(names, at).new)
+
+    powers = F.sequence(F.ceil(F.log2(F.array_size(names))).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance, finish)
+
+
+def _woven(kept: Column, made: Column) -> Column:
+    """The ``kept`` stretches of a text, with one of ``made`` between each two."""
+    return F.array_join(F.zip_with(kept, made, lambda one, other: F.concat_ws("", one, other)), "")
