@@ -13,9 +13,10 @@ _PAIRS_AT_ONCE = 2**16
 
 
 class Tries:
-    """The tries whose distinct, sorted leaves start at ``starts`` in ``fingerprints``.
+    """The tries whose sorted leaves start at ``starts`` in ``fingerprints``.
 
     With n leaves, node i < n is leaf i, and node n + i is the one that branches before leaf i.
+    Of equal leaves in one trie, only the first takes part.
     """
 
     def __init__(self, fingerprints: np.ndarray, starts: np.ndarray) -> None:
@@ -25,6 +26,8 @@ class Tries:
         self._bits = np.concatenate([fingerprints, fingerprints])
         self._open = np.zeros(2 * count, np.uint64)
         self._children = np.zeros((2, 2 * count), np.int64)
+        # The first and last leaf below each node.
+        self._ends = np.zeros((2, 2 * count), np.int64)
 
         low, high = starts, np.append(starts[1:], count)
         self.roots = nodes = self._nodes_of(low, high)
@@ -36,13 +39,14 @@ class Tries:
             self._children[:, parents] = nodes.reshape(2, -1)
 
     def join(
-        self, one: np.ndarray, other: np.ndarray, budget: int
+        self, one: np.ndarray, other: np.ndarray, budget: int, labels: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of the leaf pairs, below the given node pairs, within ``budget`` differing bits.
 
         A pair is dropped as soon as the bits that both nodes have fixed differ in more places than
         that. Otherwise the higher node gives way to its children. A node paired with itself yields
-        each pair of its leaves once.
+        each pair of its leaves once. Two nodes with equal ``labels`` are skipped, and the caller
+        may change those between blocks.
         """
         left, right = self._children
         stack = [np.stack([one, other])]
@@ -56,6 +60,8 @@ class Tries:
             still_open = self._open[higher]
             errors = np.bitwise_count((self._bits[higher] ^ self._bits[lower]) >> still_open)
             alive, branches, same = errors <= budget, still_open > 0, higher == lower
+            if labels is not None:
+                alive &= labels[higher] != labels[lower]
 
             found = alive & ~branches & ~same
             if found.any():
@@ -67,6 +73,22 @@ class Tries:
                 seconds = [waiting, waiting, left[own], right[own], right[own]]
                 stack.append(np.stack([np.concatenate(firsts), np.concatenate(seconds)]))
 
+    def classes(self, budget: int) -> np.ndarray:
+        """For each leaf, the first leaf that joining its trie with itself connects it to.
+
+        Once all leaves below two nodes are in one class, no pair of them can add anything. Skipping
+        such nodes spares most of the pairs among near copies.
+        """
+        first, last = self._ends
+        classes = np.arange(len(self._leaves))
+        unshared = -1 - np.arange(len(first))
+        labels = unshared.copy()
+        for linked in self.join(self.roots, self.roots, budget, labels):
+            classes = _merge_classes(classes, *linked)
+            changes = np.cumsum(np.diff(classes, prepend=0) != 0)
+            labels[:] = np.where(changes[first] == changes[last], classes[first], unshared)
+        return classes
+
     def _nodes_of(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The nodes over these ranges of leaves, found by bisecting for their branching bit."""
         differing = self._leaves[low] ^ self._leaves[high - 1]
@@ -80,10 +102,11 @@ class Tries:
             zero, one = np.where(is_set, zero, middle), np.where(is_set, middle, one)
         nodes = np.where(differing > 0, len(self._leaves) + one, low)
         self._open[nodes] = np.bitwise_count(differing)
+        self._ends[:, nodes] = low, high - 1
         return nodes
 
 
-def merge_classes(classes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _merge_classes(classes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each item's class, named by its smallest member, after linking ``one`` to ``other``."""
     while (apart := classes[one] != classes[other]).any():
         one, other = classes[one[apart]], classes[other[apart]]

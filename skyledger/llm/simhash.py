@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components, relabel
-from skyledger.llm.hamming_trie import Tries, merge_classes
+from skyledger.llm.hamming_trie import Tries
+from skyledger.llm.subtries import JOB, deal_jobs
 from skyledger.plans.chunks import in_chunks
 from skyledger.plans.lookup import Lookup
 from skyledger.plans.reuse import materialize
@@ -31,11 +32,10 @@ HASH_SEED = 42
 MEAN_LEAVES = 64
 MAX_TRIES = 200
 
-# A subtrie with more leaves, as among very many near copies, is joined in parts of this size.
-PART_LEAVES = 2048
+# A subtrie with more leaves is joined in parts of this size, or cut again (see ``subtries``).
+PART_LEAVES = 2**15
 
 _SHINGLES_AT_ONCE = 2**15
-_JOB = ["mask", "prefix", "first_part", "second_part"]
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -109,28 +109,14 @@ def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     distinct = materialize(prints.select("fingerprint").distinct())
-    masks = F.lit(_prefix_masks(distinct.count(), max_distance)).cast("array<bigint>")
-    leaves = distinct.withColumn("mask", F.explode(masks))
-    leaves = leaves.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
-
-    parts = F.ceil(F.count("*") / PART_LEAVES).alias("parts")
-    crowded = leaves.groupBy("mask", "prefix").agg(parts).where("parts > 1")
-    sized = Lookup(crowded, ["mask", "prefix"]).join(leaves).fillna({"parts": 1})
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    jobs = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "mask",
-        "prefix",
-        F.least(own, "partner").alias("first_part"),
-        F.greatest(own, "partner").alias("second_part"),
-        (own > F.col("partner")).alias("is_second"),
-        "fingerprint",
-    )
+    masks = _prefix_masks(distinct.count(), max_distance)
+    jobs = deal_jobs(distinct, masks, max_distance, PART_LEAVES)
 
     def join_subtries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_jobs(batches):
             yield _links_within(table, max_distance)
 
-    dealt = jobs.repartition(*_JOB).sortWithinPartitions(*_JOB)
+    dealt = jobs.repartition(*JOB).sortWithinPartitions(*JOB)
     return dealt.mapInArrow(join_subtries, "one bigint, other bigint").distinct()
 
 
@@ -159,7 +145,7 @@ def _prefix_masks(count: int, max_distance: int) -> list[int]:
 
 
 def _job_numbers(table: pa.Table) -> np.ndarray:
-    keys = np.column_stack([table[name].to_numpy() for name in _JOB])
+    keys = np.column_stack([table[name].to_numpy() for name in JOB])
     return np.append(0, np.cumsum((keys[1:] != keys[:-1]).any(axis=1)))
 
 
@@ -177,18 +163,10 @@ def _whole_jobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _links_within(table: pa.Table, max_distance: int) -> pa.RecordBatch:
-    """A job is one trie, which is joined with itself, or two, which are joined with each other."""
+    """A job's leaves, of one part or two, form one trie that is joined with itself."""
     fingerprints = table["fingerprint"].to_numpy().view(np.uint64)
-    sides = 2 * _job_numbers(table) + table["is_second"].to_numpy()
-    order = np.lexsort((fingerprints, sides))
-    fingerprints, sides = fingerprints[order], sides[order]
-    starts = np.flatnonzero(np.diff(sides, prepend=-1))
-    tries = Tries(fingerprints, starts)
-    firsts = np.flatnonzero(np.diff(sides[starts] // 2, prepend=-1))
-    lasts = np.append(firsts[1:], len(starts)) - 1
-
-    classes = np.arange(len(fingerprints))
-    for one, other in tries.join(tries.roots[firsts], tries.roots[lasts], max_distance):
-        classes = merge_classes(classes, one, other)
+    jobs = _job_numbers(table)
+    fingerprints = fingerprints[np.lexsort((fingerprints, jobs))]
+    classes = Tries(fingerprints, np.flatnonzero(np.diff(jobs, prepend=-1))).classes(max_distance)
     linked, signed = np.flatnonzero(classes != np.arange(len(classes))), fingerprints.view(np.int64)
     return pa.record_batch({"one": signed[classes[linked]], "other": signed[linked]})

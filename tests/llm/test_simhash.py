@@ -10,9 +10,10 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm import simhash
+from skyledger.llm import hamming_trie, simhash
 from skyledger.llm.components import connected_components
 from skyledger.llm.hamming_trie import Tries
+from skyledger.llm.subtries import deal_jobs
 from tests.builders import sorted_tuples, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 
@@ -46,6 +47,13 @@ def drifting(count: int, seed: int) -> list[int]:
     return sorted(set(prints))
 
 
+def near_copies(count: int, noise: float) -> list[int]:
+    """The distinct fingerprints of edits of one text: only bits with a close vote ever flip."""
+    chance = np.random.default_rng(0)
+    votes = chance.normal(size=64) + chance.normal(scale=noise, size=(count, 64))
+    return np.unique(np.packbits(votes > 0, axis=1).view(np.int64)).tolist()
+
+
 @settings(max_examples=60)
 @given(st.integers(2, 150), st.integers(0, 8), st.integers())
 def test_tries_yield_each_close_pair_once(count, budget, seed):
@@ -57,6 +65,16 @@ def test_tries_yield_each_close_pair_once(count, budget, seed):
     assert sorted(found) == close_pairs(prints, budget)
 
 
+@pytest.mark.parametrize("budget", [1, 2, 4])
+@pytest.mark.parametrize("noise", [0.2, 0.4, 0.6])
+def test_skipping_connected_nodes_loses_no_link(monkeypatch, budget, noise):
+    monkeypatch.setattr(hamming_trie, "_PAIRS_AT_ONCE", 64)
+    prints = sorted(value % 2**64 for value in near_copies(400, noise))
+    firsts = Tries(np.array(prints, np.uint64), np.array([0])).classes(budget)
+    links = [(prints[leaf], prints[first]) for leaf, first in enumerate(firsts) if leaf != first]
+    assert classes(links) == classes(close_pairs(prints, budget))
+
+
 @pytest.mark.parametrize(("mean_leaves", "part_leaves"), [(64, 2048), (1e-4, 6)])
 def test_links_span_the_same_classes_however_the_tries_are_cut(
     spark, monkeypatch, as_if_large, mean_leaves, part_leaves
@@ -68,6 +86,26 @@ def test_links_span_the_same_classes_however_the_tries_are_cut(
     assert classes(tuples(links)) == classes(close_pairs(prints, 4))
 
 
+def test_cutting_a_crowded_subtrie_saves_copies_and_parts_no_linked_pair(spark):
+    prints = near_copies(1200, 0.4)
+    copies = tuples(deal_jobs(table(spark, "fingerprint bigint", list(zip(prints))), [0], 4, 10))
+    jobs = {value: set() for value in prints}
+    for *job, value in copies:
+        jobs[value].add(tuple(job))
+    pairs = close_pairs(prints, 4)
+    assert pairs and all(jobs[one] & jobs[other] for one, other in pairs)
+    copies_uncut = len(prints) ** 2 / 10
+    assert len(copies) < copies_uncut / 4
+
+
+def test_near_copies_fall_into_the_same_classes_when_subtries_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PART_LEAVES", 4)
+    prints = near_copies(700, 0.4)
+    links = simhash.spanning_links(table(spark, "fingerprint bigint", list(zip(prints))), 2)
+    expected = classes(close_pairs(prints, 2))
+    assert classes(tuples(links)) == expected and len(expected) > 1
+
+
 def test_chains_and_stars_become_one_component_each(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 300)] + [(-1, -2)]
     found = tuples(connected_components(table(spark, "one bigint, other bigint", links)).table)
