@@ -19,6 +19,7 @@ _NOT_PROSE = set(
     "audio button canvas iframe noembed noframes noscript object script select style svg template "
     "textarea title video".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 
 # The open elements that a start tag closes by implication, besides a paragraph.
@@ -31,13 +32,15 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words of a class, id or role that mark page furniture, and first words that make it a mere remark.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+
+# Words of such a name that mark page furniture, and first words that make it a mere remark.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 _REMARKS = {"category", "has", "no", "tag", "with", "without"}
 
@@ -71,7 +74,9 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader = _BlockReader()
     # The parser raises an error at a marked section that it does not know.
     reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # White space flushes the last text. Closing the parser would read a tag or comment that never
+    # ends as text, in time quadratic in the page; browsers drop it.
+    reader.feed("\n")
     reader.end_block()
     return reader.elements, reader.blocks
 
@@ -102,7 +107,9 @@ class _BlockReader(HTMLParser):
 
         _, element, hidden = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
-        names = _names(attributes) if attrs else frozenset()
+        # A heading is named after its words and code after its syntax, not after their part.
+        is_content = tag in HEADINGS and "class" not in attributes or self._open_tags["pre"]
+        names = _names(attributes) if attrs and not is_content else frozenset()
         is_furniture = _is_furniture(tag, names, element.in_article)
         if is_block:
             element.holds.add(tag)
@@ -138,8 +145,8 @@ class _BlockReader(HTMLParser):
 
 
 def _names(attributes: dict[str, str]) -> frozenset[tuple[str, ...]]:
-    """Each class, id and role as its lower-case words, without the digits that number them."""
-    names = " ".join(attributes.get(kind, "") for kind in ("class", "id", "role")).split()
+    """Each name of an element as its lower-case words, without the digits that number them."""
+    names = " ".join(attributes.get(kind, "") for kind in _NAMING_ATTRIBUTES).split()
     words = (tuple(word.lower() for word in _NAME_WORD.findall(name)) for name in names)
     return frozenset(name for name in words if name)
 

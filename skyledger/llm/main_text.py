@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.html_blocks import read_blocks
+from skyledger.llm.html_blocks import HEADINGS, read_blocks
 from skyledger.llm.tag_paths import TagPath, tag_paths
 from skyledger.llm.texts import text_or_empty
 
@@ -35,7 +35,7 @@ _FAR_FROM_TITLE = 0.3
 # A path with more of its text in links is a list of links, wherever it stands.
 _MAX_LINK_SHARE = 0.6
 
-_PROSE_TAGS = ("p", "h1", "h2", "h3", "h4", "h5", "h6")
+_PROSE_TAGS = HEADINGS | {"p"}
 
 
 def main_text(html: str | Column, threshold: float = THRESHOLD) -> Column:
@@ -65,7 +65,7 @@ def extract(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def _fused_ratios(paths: list[TagPath]) -> dict[TagPath, float]:
-    leaves = [path for path in paths if path.blocks and not _is_link_list(path)]
+    leaves = _candidates(paths)
     text_ratios = {p: (p.chars - p.link_chars) / _spread(p) for p in leaves}
     text = _smooth(paths, text_ratios)
     marks = _smooth(paths, {p: (1 + p.marks) / _spread(p) for p in leaves})
@@ -77,6 +77,18 @@ def _fused_ratios(paths: list[TagPath]) -> dict[TagPath, float]:
     return {p: math.sqrt(text[p] * marks[p]) * min(1, _FAR_FROM_TITLE + title[p]) for p in leaves}
 
 
+def _candidates(paths: list[TagPath]) -> list[TagPath]:
+    """The paths with prose; only those in ``article`` if it has paragraphs and every title.
+
+    A thread of comments after such an article can then be of any length.
+    """
+    leaves = [path for path in paths if path.blocks and not _is_link_list(path)]
+    places = {(path.like.tag, path.like.in_article) for path in leaves}
+    if {("h1", True), ("p", True)} <= places and ("h1", False) not in places:
+        return [path for path in leaves if path.like.in_article]
+    return leaves
+
+
 def _spread(path: TagPath) -> float:
     """What a path's totals are divided by.
 
@@ -92,9 +104,14 @@ def _is_link_list(path: TagPath) -> bool:
 
 
 def _without_furniture(paths: list[TagPath]) -> list[TagPath]:
-    """A marked element around ``main``, or around the title and most text, only wraps the page."""
+    """A marked element around ``main``, or around the title and most text, only wraps the page.
+
+    Where no ``h1`` stands outside the furniture, an ``article`` without siblings takes its place.
+    """
     prose = {path: 0 if path.like.tag == "h1" else path.chars - path.link_chars for path in paths}
     landmarks = {path: {path.like.tag} & {"main", "h1"} for path in paths}
+    if not any(path.like.tag == "h1" and not path.parent.like.is_furniture for path in paths):
+        landmarks |= {p: {"h1"} for p in paths if p.like.tag == "article" and p.elements == 1}
     for path in reversed(paths[1:]):
         prose[path.parent] += prose[path]
         landmarks[path.parent] |= landmarks[path]

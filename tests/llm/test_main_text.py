@@ -31,6 +31,13 @@ LAYOUTS = {
     "table": f"""<table><tr><td class="left">{LINKS}{OTHER}<td class="middle"><h1>Title</h1>{STORY}
         <tr><td class="bottom">{OTHER}</table>""",
     "form around the page": f"<form><nav>{OTHER}</nav><div><h1>Title</h1>{STORY}</div></form>",
+    "unmarked comments": f"""<article><h1>Title</h1>{STORY}</article>
+        <section><h2>Said</h2>{f"<p>{OTHER * 20}</p>" * 9}</section>""",
+    "comments by microdata": f"""<article><h1>Title</h1>{STORY}
+        <div itemprop="comment"><p>{OTHER * 9}</p></div></article>""",
+    "misleading wrappers": f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
+        <article class="post comments-open"><h2>Title</h2>{STORY}</article>
+        <div class="sidebar">{OTHER}</div></div>""",
     "no end tags": f"<nav>{LINKS}</nav><h1>Title</h1>" + STORY.replace("</p>", "<br><b>"),
 }
 
@@ -52,6 +59,10 @@ def test_only_the_article_is_selected(layout):
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
         ("<div class=a>one.</div><div class=b>two.</div>", "one. two."),
         ("plain < text", "plain < text"),
+        ("<p>salt &amp", "salt &"),
+        ("<p>cut off <a href='/some", "cut off"),
+        ("<article><h2 id=side-effects>Side effects</h2><p>None.", "Side effects None."),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
     ],
 )
 def test_small_pages(html, text):
@@ -65,6 +76,11 @@ def test_no_markup_is_too_broken(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?", "<a b='"])
+def test_markup_that_never_ends_is_dropped(opening):
+    assert extract("<p>kept" + opening * 100_000) == "kept"
+
+
 def test_null_empty_deep_and_long_pages(spark):
     long = prose(200_000)
     pages = [None, "", "<div>" * 20_000 + "deep" + "</b>" * 20_000, f"<p>{long}", f"<p>{long}"]
