@@ -34,6 +34,24 @@ TITLES = (
 # Endings that show the gender of a Russian or Greek surname.
 GENDER_ENDINGS = "ский ская ова ева ёва ина ов ев ёв ин ος ός ου ού ης ής ας άς η ή α ά"
 
+# European countries by the length of their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT EE LT LU",
+    21: "CH HR LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    27: "FR GR IT",
+    28: "HU PL",
+}
+
+# The kinds that are one and the same however their symbols are grouped.
+GROUPED_KINDS = ["card", "iban", "national_id", "phone"]
+GROUPED_SYMBOLS = "0-9A-Z"
+
 
 def _any_of(words: str) -> str:
     return f"(?:{'|'.join(words.split())})"
@@ -48,6 +66,10 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}+"
 _NUMBER_START = r"(?<!\d[.,-])"
 _NUMBER_END = r"(?![0-9A-Za-z]|[.-]\d)"
+_IBAN = "|".join(
+    rf"{_any_of(countries)}\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 _SECRET_LABEL = (
     r"""(?i:token|secret|password|api_?key)["']? ?[=:] ?["']?|AKIA|gh[pousr]_|sk-|xox[abp]-"""
 )
@@ -71,6 +93,7 @@ _NUMERIC_PATTERNS = {
     ),
 }
 _CAPITALISED_PATTERNS = {
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})(?![0-9A-Za-z])",
     "person": (
         rf"(?:{_TITLE} (?:{_NAME} )?|{_GIVEN} (?:{_GIVEN} |\p{{Lu}}\. )?){_NAME}(?![\p{{L}}@])"
     ),
@@ -114,7 +137,7 @@ def mention_parts(mention: Column) -> Column:
 def identity(kind: Column, written: Column) -> Column:
     """What all ways of writing one entity have in common: its digits, or its lower-case form."""
     return (
-        F.when(kind.isin("card", "national_id", "phone"), F.regexp_replace(written, r"\D", ""))
+        F.when(kind.isin(GROUPED_KINDS), F.regexp_replace(written, f"[^{GROUPED_SYMBOLS}]", ""))
         .when(kind.isin("secret", "given_name", "title"), written)
         .otherwise(F.lower(F.translate(written, "İΣ", "iσ")))
     )

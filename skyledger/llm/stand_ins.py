@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.entities import GIVEN_NAMES
+from skyledger.llm.entities import GIVEN_NAMES, GROUPED_KINDS, GROUPED_SYMBOLS
 
 # After this many collisions a format counts as crowded, and each further try adds a character.
 TRIES_AT_LENGTH = 6
@@ -49,7 +49,8 @@ def stand_in(kind: Column, identity: Column, seed: Column, attempt: int) -> Colu
     """A made-up identity, drawn from ``seed``, in the format of the real one.
 
     An email address keeps its punctuation and top-level domain, a phone number its first digit,
-    and a card its first digit and whether it passes the Luhn check. A hex secret stays hex.
+    and a card its first digit and whether it passes the Luhn check. A bank account keeps its
+    country and gets valid check digits. A hex secret stays hex.
     """
     extra = max(0, attempt - TRIES_AT_LENGTH + 1)
     longer = F.concat(F.repeat(F.left(identity, F.lit(1)), extra), identity)
@@ -61,6 +62,7 @@ def stand_in(kind: Column, identity: Column, seed: Column, attempt: int) -> Colu
     return (
         F.when(kind == "ipv4", F.concat_ws(".", *octets))
         .when(kind == "card", _with_checksum_of(identity, digits))
+        .when(kind == "iban", _account_like(identity, seed))
         .when(kind.isin("phone", "national_id"), digits)
         .when(kind == "email", F.concat(_redraw(address, seed, _pronounceable), domain))
         .when(is_hex, _redraw(identity, seed, _hex_digit))
@@ -70,12 +72,12 @@ def stand_in(kind: Column, identity: Column, seed: Column, attempt: int) -> Colu
 
 def written_like(kind: Column, identity: Column, written: Column) -> Column:
     """An identity with the separators and the capitals of one mention, ``written``."""
-    # Each run of separators goes with the digit after it.
-    separators = F.split(written, r"\d")
+    # Each run of separators goes with the symbol after it.
+    separators = F.split(written, f"[{GROUPED_SYMBOLS}]")
     spaced = F.zip_with(separators, _characters(identity), lambda a, b: F.concat_ws("", a, b))
     cased = F.zip_with(_characters(identity), _characters(written), _in_case_of)
     return (
-        F.when(kind.isin("card", "national_id", "phone"), F.array_join(spaced, ""))
+        F.when(kind.isin(GROUPED_KINDS), F.array_join(spaced, ""))
         .when(kind.isin("email", "surname"), F.array_join(cased, ""))
         .when((kind == "ipv6") & written.rlike("[A-F]"), F.upper(identity))
         .otherwise(identity)
@@ -129,6 +131,18 @@ def _pronounceable(character: Column, place: Column) -> Column:
     return alphabet.otherwise(by_script["Latin"])
 
 
+def _account_like(iban: Column, seed: Column) -> Column:
+    """The check digits are those of ISO 7064 MOD 97-10, in which A to Z stand for 10 to 35."""
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    country = F.left(iban, F.lit(2))
+    account = _redraw(F.substr(iban, F.lit(5)), seed, _pronounceable)
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _with_checksum_of(real: Column, digits: Column) -> Column:
     body = F.regexp_replace(digits, ".$", "")
     return F.concat(body, F.pmod(_luhn_sum(real) - _luhn_sum(F.concat(body, F.lit("0"))), 10))
