@@ -31,6 +31,13 @@ TITLES = (
     "Господин Госпожа Κύριος Κυρία"
 )
 
+# Words that lead a surname, as in "de la Cruz", and the articles that may follow them.
+PARTICLES = "bin da de del della di dos du van von"
+PARTICLE_ARTICLES = "den der la las los"
+
+# The last words of English street addresses.
+STREET_TYPES = "Avenue Boulevard Lane Road Street Ave Blvd Rd"
+
 # Endings that show the gender of a Russian or Greek surname.
 GENDER_ENDINGS = "ский ская ова ева ёва ина ов ев ёв ин ος ός ου ού ης ής ας άς η ή α ά"
 
@@ -60,7 +67,10 @@ def _any_of(words: str) -> str:
 _TITLE = rf"{_any_of(TITLES)}\.?"
 _GIVEN = _any_of(" ".join(GIVEN_NAMES.values()))
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-# Chinese and Japanese put no space beside an address, so their letters cannot be part of one.
+_INITIAL = r"\p{Lu}\."
+_PARTICLE = f"{_any_of(PARTICLES)}(?: {_any_of(PARTICLE_ARTICLES)})?"
+_STREET_TYPE = _any_of(STREET_TYPES)
+# Chinese and Japanese put no space beside a name or address, so their letters are no part of one.
 _LETTER = r"[\p{L}&&[^\u3040-\u9fff]]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}+"
@@ -91,11 +101,16 @@ _NUMERIC_PATTERNS = {
         rf"(?:(?:\+\d{{1,3}}[ .-]?|{_NUMBER_START}(?:1-)?)(?:\(\d{{3}}\) ?|\d{{3}}[.-])"
         r"\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14})" + _NUMBER_END
     ),
+    "street": rf"{_NUMBER_START}[1-9]\d{{0,4}}(?: {_NAME}){{1,3}}? {_STREET_TYPE}(?!{_LETTER})",
 }
 _CAPITALISED_PATTERNS = {
     "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})(?![0-9A-Za-z])",
     "person": (
-        rf"(?:{_TITLE} (?:{_NAME} )?|{_GIVEN} (?:{_GIVEN} |\p{{Lu}}\. )?){_NAME}(?![\p{{L}}@])"
+        rf"(?:(?:{_TITLE} ){{1,3}}|{_GIVEN} )(?:(?:{_GIVEN}|{_INITIAL}) ){{0,3}}"
+        rf"(?:{_PARTICLE} )?{_NAME}"
+        # One more name belongs to the same person, unless it introduces the next one.
+        rf"(?: (?!(?:{_TITLE}|{_GIVEN}) (?:{_PARTICLE} )?\p{{Lu}})"
+        rf"(?:(?:{_INITIAL}|{_PARTICLE}) )?{_NAME}(?![\w.%+-]{{0,64}}@))?(?![{_LETTER}@])"
     ),
 }
 KINDS = _PATTERNS | _NUMERIC_PATTERNS | _CAPITALISED_PATTERNS
@@ -104,7 +119,7 @@ KINDS = _PATTERNS | _NUMERIC_PATTERNS | _CAPITALISED_PATTERNS
 MENTION = (
     rf"(?<![0-9A-Za-z])(?:{'|'.join(_PATTERNS.values())}"
     rf"|(?=[\d+(])(?:{'|'.join(_NUMERIC_PATTERNS.values())})"
-    rf"|(?=\p{{Lu}})(?<!\p{{L}})(?:{'|'.join(_CAPITALISED_PATTERNS.values())}))"
+    rf"|(?=\p{{Lu}})(?<!{_LETTER})(?:{'|'.join(_CAPITALISED_PATTERNS.values())}))"
 )
 
 # A word that may refer, on its own, to a person whom the same text names in full.
@@ -119,8 +134,8 @@ def mentions(text: Column) -> Column:
 def mention_parts(mention: Column) -> Column:
     """A mention as structs of ``kind``, ``lead``, ``written`` and ``tail``, which add up to it.
 
-    Only ``written`` identifies anyone. A person has a part for each word: a ``title``, a
-    ``given_name`` or a ``surname``, whose gender ending is its tail.
+    Only ``written`` identifies anyone. A person has a part for each word: a ``given_name``, a
+    ``surname``, whose gender ending is its tail, or a ``title``, as which particles count too.
     """
     kind = F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), kind) for kind, p in KINDS.items()])
     # North American numbers are written with and without their country code.
@@ -129,8 +144,11 @@ def mention_parts(mention: Column) -> Column:
         .when(kind == "phone", F.regexp_extract(mention, r"^(?:\+1|1-)", 0))
         .otherwise("")
     )
-    whole = _part(kind, label, F.substr(mention, F.length(label) + 1), F.lit(""))
-    words = F.transform(F.split(mention, " "), _name_part)
+    tail = F.when(kind == "street", F.regexp_extract(mention, r" \w+$", 0)).otherwise("")
+    between = F.length(mention) - F.length(label) - F.length(tail)
+    whole = _part(kind, label, F.substr(mention, F.length(label) + 1, between), tail)
+    titles = F.regexp_count(mention, F.lit(rf"\G{_TITLE} "))
+    words = F.transform(F.split(mention, " "), lambda word, place: _name_part(word, place, titles))
     return F.when(kind == "person", words).otherwise(F.array(whole))
 
 
@@ -143,9 +161,9 @@ def identity(kind: Column, written: Column) -> Column:
     )
 
 
-def _name_part(word: Column, place: Column) -> Column:
+def _name_part(word: Column, place: Column, titles: Column) -> Column:
     kind = (
-        F.when((place == 0) & word.rlike(f"^{_TITLE}$"), "title")
+        F.when((place < titles) | word.rlike(r"^\p{Ll}"), "title")
         .when(word.rlike(f"^{_GIVEN}$"), "given_name")
         .otherwise("surname")
     )

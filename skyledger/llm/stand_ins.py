@@ -50,7 +50,7 @@ def stand_in(kind: Column, identity: Column, seed: Column, attempt: int) -> Colu
 
     An email address keeps its punctuation and top-level domain, a phone number its first digit,
     and a card its first digit and whether it passes the Luhn check. A bank account keeps its
-    country and gets valid check digits. A hex secret stays hex.
+    country and gets valid check digits. A hex secret stays hex, and no house number starts with 0.
     """
     extra = max(0, attempt - TRIES_AT_LENGTH + 1)
     longer = F.concat(F.repeat(F.left(identity, F.lit(1)), extra), identity)
@@ -58,6 +58,7 @@ def stand_in(kind: Column, identity: Column, seed: Column, attempt: int) -> Colu
     address = F.concat(F.lit("a" * extra), F.regexp_replace(identity, r"[^.]*$", ""))
     domain = F.substring_index(identity, ".", -1)
     octets = [_below(seed, 0, 223) + 1, *(_below(seed, place, 255) for place in (1, 2, 3))]
+    words = _redraw(longer, seed, _pronounceable)
     is_hex = (kind == "ipv6") | (kind == "secret") & identity.rlike("^[0-9A-Fa-f-]+$")
     return (
         F.when(kind == "ipv4", F.concat_ws(".", *octets))
@@ -66,7 +67,8 @@ def stand_in(kind: Column, identity: Column, seed: Column, attempt: int) -> Colu
         .when(kind.isin("phone", "national_id"), digits)
         .when(kind == "email", F.concat(_redraw(address, seed, _pronounceable), domain))
         .when(is_hex, _redraw(identity, seed, _hex_digit))
-        .otherwise(_redraw(longer, seed, _pronounceable))
+        .when(kind == "street", F.regexp_replace(words, "^0", "1"))
+        .otherwise(words)
     )
 
 
@@ -78,7 +80,7 @@ def written_like(kind: Column, identity: Column, written: Column) -> Column:
     cased = F.zip_with(_characters(identity), _characters(written), _in_case_of)
     return (
         F.when(kind.isin(GROUPED_KINDS), F.array_join(spaced, ""))
-        .when(kind.isin("email", "surname"), F.array_join(cased, ""))
+        .when(kind.isin("email", "street", "surname"), F.array_join(cased, ""))
         .when((kind == "ipv6") & written.rlike("[A-F]"), F.upper(identity))
         .otherwise(identity)
     )

@@ -15,9 +15,9 @@ MAX_TRIES = 64
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """The same rows with surrogates in ``text``, and ``n_mentions``, the number replaced.
 
-    ``entities`` finds names, email and IP addresses, phone, card, bank account and national id
-    numbers, and secrets. Throughout ``docs``, one entity has one surrogate however it is spaced or
-    capitalised, different entities have different ones, and none equals a real entity of ``docs``.
+    ``entities`` finds names, street, email and IP addresses, phone, card, bank account and national
+    id numbers, and secrets. Throughout ``docs``, one entity has one surrogate however it is spaced
+    or capitalised, different entities have different ones, and none equals a real entity there.
     Given names alone trade places among those of their script and gender. The same ``key`` gives
     the same surrogates in other corpora, but for those that collide; keep it secret. Within a text
     that names a person, that given name or surname is also replaced wherever it stands alone.
