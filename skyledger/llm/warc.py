@@ -2,7 +2,8 @@
 
 A file may begin with a skippable frame that holds a compression dictionary, itself perhaps
 compressed. Each frame after it is one WARC record. Spark lists the files and shares them out; a
-task streams each of its files, so it holds one batch of records and never a whole archive.
+task streams each of its files, so it holds one batch of records and never a whole archive. From a
+store that PyArrow cannot open, Spark hands each file over whole, which limits it to 2 GB.
 """
 
 import base64
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.sources.storage import open_in_task
+from skyledger.sources.storage import Folder, open_in_task
 
 # A skippable frame starts with its magic number and the length of what follows.
 SKIPPABLE_HEADER = "<II"
@@ -62,9 +63,9 @@ def read_archives(
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-            files, path = open_in_task(uri)
-            with files.open_input_file(path) as file:
+        for entry in (entry for batch in batches for entry in batch.to_struct_array()):
+            uri = entry["file_path"].as_py()
+            with _open(entry) as file:
                 for record in read_records(file, max_record_bytes):
                     if strict and "error" in record:
                         raise DamagedArchive(f"{uri} at {record['offset']}: {record['error']}")
@@ -78,7 +79,8 @@ def read_archives(
     listing = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True
     )
-    return listing.select("_metadata.file_path").mapInArrow(read_files, RECORD_SCHEMA)
+    content = [] if _can_stream(Folder(spark, folder)) else ["content"]
+    return listing.select("_metadata.file_path", *content).mapInArrow(read_files, RECORD_SCHEMA)
 
 
 def read_records(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[dict]:
@@ -152,6 +154,23 @@ def parse_record(content: bytes) -> dict:
     }
 
 
+def _can_stream(folder: Folder) -> bool:
+    """PyArrow knows fewer stores than Spark does, and has none of Spark's mounts or credentials."""
+    try:
+        files, path = open_in_task(folder.uri)
+        files.get_file_info(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _open(entry: pa.StructScalar) -> pa.NativeFile:
+    if "content" in entry:
+        return pa.BufferReader(entry["content"].as_buffer())
+    files, path = open_in_task(entry["file_path"].as_py())
+    return files.open_input_file(path)
+
+
 class _Frames:
     """A position in a file, with a buffer around it."""
 

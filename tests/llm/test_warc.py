@@ -102,6 +102,18 @@ def test_pages_survive_a_round_trip(spark, tmp_path, as_if_large):
         write_archives(table(spark, SCHEMA, []), str(folder), WHEN)
 
 
+def test_archives_are_read_from_a_store_that_only_spark_can_open(spark, tmp_path):
+    (tmp_path / "a.warc.zst").write_bytes(skippable(DICTIONARY.as_bytes()) + b"".join(FRAMES))
+    (tmp_path / "b.warc.zst").write_bytes(zstandard.compress(RECORDS[0]))
+    mount = "fs.viewfs.mounttable.archives.link./crawl"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    mounted, direct = (
+        sorted_tuples(read_archives(spark, folder).drop("file"))
+        for folder in ("viewfs://archives/crawl", str(tmp_path))
+    )
+    assert mounted == direct and len(direct) == len(FRAMES) + 1
+
+
 def test_damage_fails_a_strict_read_and_is_a_row_of_a_lenient_one(spark, tmp_path):
     sound = zstandard.compress(RECORDS[0])
     (tmp_path / "a.warc.zst").write_bytes(sound + sound[:-9])
