@@ -73,7 +73,9 @@ def top_k_by_inner_product(
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     result = f"query_id bigint, neighbour_id bigint, score {number}"
     typed = F.col(id_column).cast("long"), F.col(vector).cast(f"array<{number}>")
-    queries, data = (materialize(_usable(rows.select(*typed))) for rows in (queries, data))
+    wanted = k + exclude_own_id
+    queries = materialize(_usable(queries.select(*typed)))
+    data = materialize(_first_copies(_usable(data.select(*typed)), wanted))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     count, width, largest = data.agg(F.count("*"), F.max(F.size("vector")), F.max(squares)).first()
     if count == 0 or queries.isEmpty():
@@ -87,7 +89,7 @@ def top_k_by_inner_product(
 
     query_cells, data_cells = _summary(queries, len(pivots)), _summary(data, len(pivots))
     apart = _distances(pivots, pivots)
-    reach = _reach(data, apart, query_cells, k + exclude_own_id)
+    reach = _reach(data, apart, query_cells, wanted)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     even_share = math.isqrt(int(query_cells.counts.sum()) * count // partitions)
     tile_rows = max(1, min(TILE_BYTES // (8 * width + 8), max(even_share, MIN_TILE_ROWS)))
@@ -111,6 +113,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return kept.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _first_copies(data: DataFrame, wanted: int) -> DataFrame:
+    """Ties go to the smaller id, so no later copy of a vector can be among a query's answers.
+
+    No bound separates copies, and they would all meet each other. Spark applies the limit in each
+    task before the shuffle too, so none gathers a whole group of them.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return data.withColumn("place", place).where(F.col("place") <= wanted).drop("place")
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows. Components past ``width`` would meet only zeros, and are left out."""
     lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()

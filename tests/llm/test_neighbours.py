@@ -51,6 +51,26 @@ def test_search_equals_brute_force(spark, small_tiles, shape):
     assert search(spark, vectors, 7) == brute_force(vectors, range(0, len(vectors), 5), 7)
 
 
+def test_a_crowd_of_copies_is_searched_as_its_first_few(spark, small_tiles, monkeypatch):
+    searched, reach = [], neighbours._reach
+
+    def record(data, *summaries):
+        searched.append(data.count())
+        return reach(data, *summaries)
+
+    monkeypatch.setattr(neighbours, "_reach", record)
+    vectors = clusters(np.random.default_rng(1))
+    vectors[::3] = 2 * vectors[0]
+    assert search(spark, vectors, 7) == brute_force(vectors, range(0, 900, 5), 7)
+    assert searched == [600 + 8]
+
+
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    copies = spark.range(100).selectExpr("id", "array(id % 2) AS vector")
+    plan = neighbours._first_copies(copies, 8)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
 def test_clustered_data_goes_only_to_the_groups_near_it(spark, small_tiles, monkeypatch):
     plans, plan_groups = [], neighbours._plan_groups
 
