@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.reuse import cached
+from skyledger.plans.reuse import cached, in_bounded_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -75,8 +75,12 @@ def _warn_unsettled(label: str) -> None:
 
 
 def _examples(training: DataFrame, label: str, inputs: Knots) -> DataFrame:
-    features = array_to_vector(F.expr(f"array({', '.join(_features(inputs))})"))
-    return training.select(F.expr(f"double({label}) AS label"), features.alias("features"))
+    """Rows of ``label`` and ``features``, cut into tasks while they are still narrow."""
+    named = {f"input_{place}": knots for place, knots in enumerate(inputs.values())}
+    values = [F.expr(value).alias(name) for value, name in zip(inputs, named)]
+    rows = in_bounded_tasks(training.select(F.expr(f"double({label}) AS label"), *values))
+    features = array_to_vector(F.expr(f"array({', '.join(_features(named))})"))
+    return rows.select("label", features.alias("features"))
 
 
 def _expression(model: GeneralizedLinearRegressionModel, inputs: Knots) -> Column:

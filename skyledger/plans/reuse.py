@@ -9,9 +9,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import with_defaults
 from skyledger.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, at most ``ROWS_PER_TASK`` to a task.
+
+    Spark sizes tasks by compressed bytes, and readings take twenty times as much room once they
+    are unpacked. Cutting them into Parquet files by their number takes no shuffle.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "rows"))
+    rows.write.option("maxRecordsPerFile", ROWS_PER_TASK).parquet(folder.path, "append")
+    # If opening a file costs as much as a task may read, no two files share a task.
+    reader = with_defaults(spark, {})
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    reader.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    stored = reader.read.schema(rows.schema).parquet(folder.pattern)
+    # A union belongs to the session of its first part, which must be the caller's.
+    return spark.createDataFrame([], rows.schema).limit(0).union(stored)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed."""
