@@ -34,3 +34,11 @@ def test_a_probability_is_fitted_in_tasks_of_a_bounded_size(one_split, small_tas
     found = dict(tuples(one_split.select("x", chance)))
     assert found == pytest.approx({0: 0.25, 1: 0.75}, abs=0.01)
     assert most_rows_in_a_task(*held.call_args.args) == ROWS_PER_TASK
+
+
+def test_a_value_is_fitted_to_all_rows_in_bounded_tasks(one_split, small_tasks, monkeypatch):
+    monkeypatch.setattr(additive, "cached", held := Mock(wraps=additive.cached))
+    value = additive.fit_value(one_split, "3 + 2 * x", {"1 - x": (0, 1)}, gross_error=25)
+    assert dict(tuples(one_split.select("x", value))) == pytest.approx({0: 3, 1: 5}, abs=0.01)
+    (examples,) = held.call_args.args
+    assert (examples.count(), most_rows_in_a_task(examples)) == (200, ROWS_PER_TASK)
