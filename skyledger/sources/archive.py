@@ -1,8 +1,8 @@
 """The local archive: downloaded files, unchanged, in one folder per year.
 
-Spark's ``binaryFile`` source reads them, one row per file. It passes over empty files, which are
-exactly what a stopped download leaves, and over names that start with a dot or an underscore. A
-listing by tasks finds those, so that every file is accounted for.
+Tasks list them and tasks read them, one row per file. Spark's ``binaryFile`` source would gather
+the whole listing on the driver. It also passes over empty files, which are exactly what a stopped
+download leaves, and over names that start with a dot or an underscore.
 """
 
 import hashlib
@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,12 +21,20 @@ from pyspark.sql import functions as F
 from skyledger.functions.csv_text import is_sound
 from skyledger.plans.literals import literal_rows
 from skyledger.plans.lookup import Lookup
-from skyledger.session import with_defaults
+from skyledger.plans.reuse import materialize
 from skyledger.sources import archive_paths as paths
 from skyledger.sources.storage import Folder, open_in_task
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 CONTENT_SCHEMA = "path string, content binary"
+LISTING_SCHEMA = "path string, length bigint"
+
+# A reading task gets about this much work, where opening a file counts like reading a small one.
+BYTES_PER_TASK = 128 * 2**20
+OPENING_BYTES = 16 * 2**10
+
+BYTES_PER_BATCH = 8 * 2**20
+PATHS_PER_BATCH = 10_000
 
 # Hadoop's checksumming layer over local disks cannot open a file with a colon in its name.
 READ_OPTIONS = {
@@ -41,6 +50,22 @@ def year_folders(spark: SparkSession, root: str) -> list[str]:
     return [name for name in names if re.fullmatch(paths.YEAR_FOLDER, name)]
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file's relative ``path`` and ``length``, listed by tasks whenever they are computed."""
+    years = literal_rows(spark, list(zip(year_folders(spark, root))), "year string")
+    return years.mapInArrow(partial(_list_years, uri=Folder(spark, root).uri), LISTING_SCHEMA)
+
+
+def read_listed(listing: DataFrame, root: str) -> DataFrame:
+    """The ``path`` and ``content`` of the files in a stored part of ``list_files``."""
+    spark = listing.sparkSession
+    n_files, work = listing.agg(F.count("*"), F.sum(F.col("length") + OPENING_BYTES)).first()
+    busy_cores = min(n_files, spark.sparkContext.defaultParallelism)
+    tasks = max(busy_cores, (work or 0) // BYTES_PER_TASK + 1)
+    read = partial(_read_contents, uri=Folder(spark, root).uri)
+    return listing.select("path").repartition(tasks, "path").mapInArrow(read, CONTENT_SCHEMA)
+
+
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file's ``url``, ``file_year``, ``file_name`` and text (``body``)."""
     # A mistyped path must not pass for an empty archive, which would empty a table loaded from it.
@@ -113,14 +138,9 @@ def unpack_files(files: DataFrame, root: str, plain: bool = False) -> int:
 
 
 def _contents(spark: SparkSession, root: str) -> DataFrame:
-    folder, years = Folder(spark, root), year_folders(spark, root)
-    if not years:
+    if not year_folders(spark, root):
         return literal_rows(spark, [], CONTENT_SCHEMA)
-    sources = [f"{folder.pattern}/{year}" for year in years]
-    # This gives one listing job with a task per year, instead of a task for every origin folder.
-    lister = with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 1})
-    files = lister.read.load(sources, "binaryFile", BINARY_FILE_SCHEMA, **READ_OPTIONS)
-    return passed_over(spark, root).unionByName(within_archive(files, root))
+    return read_listed(materialize(list_files(spark, root)), root)
 
 
 def _with_origin(files: DataFrame, root: str) -> DataFrame:
@@ -132,6 +152,30 @@ def _with_origin(files: DataFrame, root: str) -> DataFrame:
     return paths.with_origin(files, Lookup(names, ["digest"]))
 
 
+def _list_years(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage, root = open_in_task(uri)
+    for year in (year for batch in batches for year in batch["year"].to_pylist()):
+        entries = storage.get_file_info(fs.FileSelector(f"{root}/{year}", recursive=True))
+        files = ((e.path.removeprefix(f"{root}/"), e.size) for e in entries if e.is_file)
+        archived = (file for file in files if not re.search(paths.NOT_ARCHIVED, file[0]))
+        for some in batched(archived, PATHS_PER_BATCH):
+            yield pa.record_batch([*map(list, zip(*some))], names=["path", "length"])
+
+
+def _read_contents(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    storage, root = open_in_task(uri)
+    files, size = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with storage.open_input_file(f"{root}/{path}") as file:
+            files.append({"path": path, "content": file.read()})
+        size += len(files[-1]["content"])
+        if size >= BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
 def _find_passed_over(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     storage, root = open_in_task(uri)
     for year in (year for batch in batches for year in batch["year"].to_pylist()):

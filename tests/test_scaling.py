@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.models import additive
 from skyledger.plans import reuse
-from tests.builders import tuples
+from skyledger.sources.archive import inspect_files
+from tests.builders import sorted_tuples, tuples, write_tree
 
 
 ROWS_PER_TASK = 50
@@ -42,3 +43,11 @@ def test_a_value_is_fitted_to_all_rows_in_bounded_tasks(one_split, small_tasks,
     assert dict(tuples(one_split.select("x", value))) == pytest.approx({0: 3, 1: 5}, abs=0.01)
     (examples,) = held.call_args.args
     assert (examples.count(), most_rows_in_a_task(examples)) == (200, ROWS_PER_TASK)
+
+
+def test_an_archive_is_listed_by_tasks_and_read_in_few(spark, tmp_path):
+    files = {f"1930/{number}.csv": "x" * number for number in range(400)} | {"1931/_b.csv": "b"}
+    stored = inspect_files(spark, write_tree(tmp_path, files | {"1930/.draft-1": "half"}))
+    assert sorted_tuples(stored, "path", "n_bytes") == sorted((p, len(files[p])) for p in files)
+    assert stored.inputFiles() == []
+    assert stored.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
