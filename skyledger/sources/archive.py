@@ -25,7 +25,6 @@ from skyledger.plans.reuse import materialize
 from skyledger.sources import archive_paths as paths
 from skyledger.sources.storage import Folder, open_in_task
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 CONTENT_SCHEMA = "path string, content binary"
 LISTING_SCHEMA = "path string, length bigint"
 
@@ -36,13 +35,6 @@ OPENING_BYTES = 16 * 2**10
 BYTES_PER_BATCH = 8 * 2**20
 PATHS_PER_BATCH = 10_000
 
-# Hadoop's checksumming layer over local disks cannot open a file with a colon in its name.
-READ_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def year_folders(spark: SparkSession, root: str) -> list[str]:
     """The names of the archive's year folders."""
@@ -56,13 +48,16 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return years.mapInArrow(partial(_list_years, uri=Folder(spark, root).uri), LISTING_SCHEMA)
 
 
-def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """The ``path`` and ``content`` of the files in a stored part of ``list_files``."""
+def read_listed(listing: DataFrame, root: str, missing_ok: bool = False) -> DataFrame:
+    """The ``path`` and ``content`` of the files in a stored part of ``list_files``.
+
+    A file that has gone since it was listed is an error, or with ``missing_ok`` is left out.
+    """
     spark = listing.sparkSession
     n_files, work = listing.agg(F.count("*"), F.sum(F.col("length") + OPENING_BYTES)).first()
     busy_cores = min(n_files, spark.sparkContext.defaultParallelism)
     tasks = max(busy_cores, (work or 0) // BYTES_PER_TASK + 1)
-    read = partial(_read_contents, uri=Folder(spark, root).uri)
+    read = partial(_read_contents, uri=Folder(spark, root).uri, missing_ok=missing_ok)
     return listing.select("path").repartition(tasks, "path").mapInArrow(read, CONTENT_SCHEMA)
 
 
@@ -97,21 +92,6 @@ def as_files(contents: DataFrame, root: str) -> DataFrame:
     return _with_origin(contents, root).select("url", "file_year", "file_name", body)
 
 
-def within_archive(binary_files: DataFrame, root: str) -> DataFrame:
-    """The ``content`` and relative ``path`` of the archive files among a source's rows."""
-    start = len(Folder(binary_files.sparkSession, root).path) + 2
-    path = F.col("path")
-    return binary_files.select(F.substr(path, F.lit(start)).alias("path"), "content").where(
-        path.rlike(f"^{paths.YEAR_FOLDER}/") & ~path.rlike(paths.LOOKS_HIDDEN)
-    )
-
-
-def passed_over(spark: SparkSession, root: str) -> DataFrame:
-    """The same for the files that Spark's source leaves out."""
-    years = literal_rows(spark, list(zip(year_folders(spark, root))), "year string")
-    return years.mapInArrow(partial(_find_passed_over, uri=Folder(spark, root).uri), CONTENT_SCHEMA)
-
-
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """The rows' other columns; computing them stores each non-null ``body`` at its ``place``.
 
@@ -162,12 +142,19 @@ def _list_years(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
             yield pa.record_batch([*map(list, zip(*some))], names=["path", "length"])
 
 
-def _read_contents(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_contents(
+    batches: Iterable[pa.RecordBatch], uri: str, missing_ok: bool
+) -> Iterator[pa.RecordBatch]:
     storage, root = open_in_task(uri)
     files, size = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with storage.open_input_file(f"{root}/{path}") as file:
-            files.append({"path": path, "content": file.read()})
+        try:
+            with storage.open_input_file(f"{root}/{path}") as file:
+                files.append({"path": path, "content": file.read()})
+        except FileNotFoundError:
+            if missing_ok:
+                continue
+            raise
         size += len(files[-1]["content"])
         if size >= BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(files)
@@ -176,17 +163,6 @@ def _read_contents(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.R
         yield pa.RecordBatch.from_pylist(files)
 
 
-def _find_passed_over(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    storage, root = open_in_task(uri)
-    for year in (year for batch in batches for year in batch["year"].to_pylist()):
-        for entry in storage.get_file_info(fs.FileSelector(f"{root}/{year}", recursive=True)):
-            path = entry.path.removeprefix(f"{root}/")
-            is_missed = entry.size == 0 or re.search(paths.LOOKS_HIDDEN, path)
-            if entry.is_file and is_missed and not re.search(paths.NOT_ARCHIVED, path):
-                with storage.open_input_file(entry.path) as file:
-                    yield pa.record_batch({"path": [path], "content": [file.read()]})
-
-
 def _write_bodies(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     storage, root = open_in_task(uri)
 

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.station_files import accepted, file_lines, rejected, typed_lines
 from skyledger.plans.literals import literal_rows
 from skyledger.plans.reuse import cached
-from skyledger.sources.archive import CONTENT_SCHEMA, as_files, passed_over
+from skyledger.sources.archive import CONTENT_SCHEMA, as_files
 from skyledger.sources.fetching import OK
 from skyledger.sources.observations import as_stored, packed_by_year, quarantine
-from skyledger.sources.tables import Table, YearTable
-from skyledger.streaming.inputs import DEFAULT_FILES_PER_BATCH, archive_stream
+from skyledger.sources.tables import YearTable
+from skyledger.streaming.inputs import DEFAULT_FILES_PER_BATCH, ArchiveStream
 from skyledger.streaming.outputs import checkpointed, current_rows, keep_changes
 
 
@@ -51,30 +51,24 @@ def start_file_ingest(
 
     Whatever is refused, empty files too, goes to the table's ``stream`` quarantine. Both tables
     record the last batch they took, so one that is replayed is added only where it is missing.
-    Files that Spark's source passes over join the next batch, and a ledger remembers which.
     """
     stored, refused = YearTable(spark, table), quarantine(spark, table, "stream")
-    ledger = Table(spark, f"{table}/_passed_over")
+    files = ArchiveStream(spark, root, f"{table}/_arrivals", files_per_batch)
+    if max(stored.last_batch(), refused.last_batch()) > files.ledger.last_batch():
+        raise ValueError(f"{table} holds streamed files that its ledger lacks; use a new table")
 
     def lines_of(contents: DataFrame) -> DataFrame:
         return typed_lines(file_lines(as_files(contents, root), by_name))
 
-    nothing = literal_rows(spark, [], f"{CONTENT_SCHEMA}, batch bigint")
-    no_lines = lines_of(nothing)
+    no_lines = lines_of(literal_rows(spark, [], CONTENT_SCHEMA))
     stored.create_if_absent(as_stored(accepted(no_lines)).schema)
     refused.create_if_absent(rejected(no_lines).schema)
-    ledger.create_if_absent(nothing.schema)
 
-    def write(contents: DataFrame, batch: int) -> None:
-        if batch > ledger.last_batch():
-            unseen = passed_over(spark, root).join(ledger.read(), "path", "left_anti")
-            ledger.append(unseen.withColumn("batch", F.lit(batch).cast("long")), batch)
-        late = ledger.read().where(F.col("batch") == batch).drop("batch")
-        with cached(lines_of(contents.unionByName(late))) as lines:
-            if batch > refused.last_batch():
-                refused.append(rejected(lines), batch)
-            if batch > stored.last_batch():
+    def catch_up(*_) -> None:
+        for contents, batch in files.batches_after(stored.last_batch()):
+            with cached(lines_of(contents)) as lines:
+                if batch > refused.last_batch():
+                    refused.append(rejected(lines), batch)
                 stored.append(packed_by_year(as_stored(accepted(lines))), batch)
 
-    files = archive_stream(spark, root, files_per_batch)
-    return checkpointed(files, table, every).foreachBatch(write).start()
+    return checkpointed(files.triggers(), table, every).foreachBatch(catch_up).start()

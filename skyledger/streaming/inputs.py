@@ -5,12 +5,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from skyledger.plans.ordering import with_positions
+from skyledger.plans.reuse import cached
 from skyledger.session import with_defaults
-from skyledger.sources.archive import BINARY_FILE_SCHEMA, READ_OPTIONS, within_archive
+from skyledger.sources.archive import LISTING_SCHEMA, list_files, read_listed
 from skyledger.sources.download_log import LOG_SCHEMA, DownloadLog
 from skyledger.sources.storage import Folder
+from skyledger.sources.tables import Table
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
@@ -33,13 +38,51 @@ def parquet_stream(
     return _file_stream(spark).schema(schema).options(**limit).parquet(path)
 
 
-def archive_stream(
-    spark: SparkSession, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
-) -> DataFrame:
-    """The ``path`` and ``content`` of each file of the year folders that Spark's source sees."""
-    reader = _file_stream(spark).options(maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
-    files = reader.load(f"{Folder(spark, root).pattern}/*[0-9]", "binaryFile", BINARY_FILE_SCHEMA)
-    return within_archive(files, root)
+class ArchiveStream:
+    """The files arriving in an archive's year folders, each in exactly one numbered batch.
+
+    Spark's file source brings every listing to the driver and remembers every file there. Here
+    tasks list the folders, and a join with the table at ``ledger`` tells which files are new. A
+    batch is in the ledger before it is read, so after a stop it holds the same files again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        ledger: str,
+        files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    ) -> None:
+        if files_per_batch < 1:
+            raise ValueError(f"a batch needs at least one file, not {files_per_batch}")
+        self._spark, self._root, self._files_per_batch = spark, root, files_per_batch
+        self.ledger = Table(spark, ledger)
+        self.ledger.create_if_absent(StructType.fromDDL(f"{LISTING_SCHEMA}, batch bigint"))
+
+    def triggers(self) -> DataFrame:
+        """A stream with a row for each of its triggers: the times to ask for further batches."""
+        return self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    def batches_after(self, done: int) -> Iterator[tuple[DataFrame, int]]:
+        """Look for new files; give each later batch's ``path`` and ``content``, and its number."""
+        self._record_arrivals()
+        for batch in range(done + 1, self.ledger.last_batch() + 1):
+            listing = self.ledger.read().where(F.col("batch") == batch)
+            yield read_listed(listing, self._root, missing_ok=True), batch
+
+    def _record_arrivals(self) -> None:
+        ledger = self.ledger.pinned()
+        listing, seen = list_files(self._spark, self._root), ledger.read().hint("merge")
+        with cached(listing.join(seen, "path", "left_anti")) as new:
+            if not (count := new.count()):
+                return
+            first, further = ledger.last_batch() + 1, (count - 1) // self._files_per_batch
+            batch = F.lit(first).cast("long")
+            if further:
+                new = with_positions(new, [], ["path"])
+                batch += F.expr(f"position DIV {self._files_per_batch}")
+            entries = new.select("path", "length", batch.alias("batch"))
+            ledger.append(entries.hint("rebalance", "batch"), first + further)
 
 
 def log_stream(spark: SparkSession, archive: str) -> DataFrame:

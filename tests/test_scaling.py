@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from skyledger.models import additive
 from skyledger.plans import reuse
 from skyledger.sources.archive import inspect_files
-from tests.builders import sorted_tuples, tuples, write_tree
+from skyledger.sources.tables import YearTable
+from skyledger.streaming.downloads import start_file_ingest
+from tests.builders import sorted_tuples, station_file, tuples, write_tree
 
 
 ROWS_PER_TASK = 50
@@ -51,3 +53,15 @@ def test_an_archive_is_listed_by_tasks_and_read_in_few(spark, tmp_path):
     assert sorted_tuples(stored, "path", "n_bytes") == sorted((p, len(files[p])) for p in files)
     assert stored.inputFiles() == []
     assert stored.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_the_file_stream_remembers_its_files_outside_the_driver(spark, tmp_path):
+    table = YearTable(spark, str(tmp_path / "table"))
+    for stations in ("abc", "d"):
+        files = {f"1930/{name}.csv": station_file(name, {"1930-01-01": 1}) for name in stations}
+        root = write_tree(tmp_path / "archive", files)
+        start_file_ingest(spark, root, table.path, files_per_batch=2).awaitTermination()
+    assert sorted_tuples(table.read(), "station") == list(zip("abcd"))
+    assert table.last_batch() == 2
+    records = [path for path in (tmp_path / "table/_checkpoint").rglob("*") if path.is_file()]
+    assert records and not any(b".csv" in path.read_bytes() for path in records)
