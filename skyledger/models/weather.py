@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.models.additive import fit_probability, fit_value
 from skyledger.operators.climate import daily_means, days_back
 from skyledger.operators.selection import between_dates, complete_rows, to_readings
-from skyledger.plans.reuse import fence, materialize
+from skyledger.plans.reuse import fence, in_bounded_tasks
 from skyledger.schema import MEASURES
 
 GROSS_ERROR = 25.0
@@ -75,7 +75,7 @@ def forecast_next_day(
     days = daily_means(to_readings(observations), "temp_mean").withColumns(
         {"previous": F.avg("day_mean").over(days_back(1, 1)), **history}
     )
-    past, test = _split(materialize(days.where("previous IS NOT NULL")), first_test_day)
+    past, test = _split(in_bounded_tasks(days.where("previous IS NOT NULL")), first_test_day)
     change = fit_value(past, "day_mean - previous", NEXT_DAY_INPUTS, gross_error)
     return test.select(
         "station",

@@ -1,12 +1,13 @@
 """No task, shuffle or driver gets more than its share. All rows and files are made up."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models import additive
+from skyledger.models import additive, weather
 from skyledger.plans import reuse
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.tables import YearTable
@@ -65,3 +66,12 @@ def test_the_file_stream_remembers_its_files_outside_the_driver(spark, tmp_path)
     assert table.last_batch() == 2
     records = [path for path in (tmp_path / "table/_checkpoint").rglob("*") if path.is_file()]
     assert records and not any(b".csv" in path.read_bytes() for path in records)
+
+
+def test_forecast_histories_are_kept_in_bounded_tasks(one_split, small_tasks):
+    days = one_split.selectExpr(
+        "'a' AS station", "date'1937-01-01' + int(id) AS obs_date", "double(id) AS temp_mean"
+    )
+    forecasts = weather.forecast_next_day(days, date(1937, 1, 1))
+    assert sorted_tuples(forecasts, "previous", "actual") == [(n, n + 1) for n in range(199)]
+    assert most_rows_in_a_task(forecasts) == ROWS_PER_TASK
