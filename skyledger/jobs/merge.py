@@ -45,7 +45,7 @@ def merge_files(files: DataFrame, table: str, by_name: bool = False) -> DataFram
         new_rows = as_stored(accepted(lines))
         # A file may hold days of another year, so the table is asked where its old rows lie.
         years = _years(new_rows.unionByName(reissued.join(before, "left_semi")))
-        kept = reissued.join(before.where(F.col("year").isin(years)), "left_anti")
+        kept = reissued.unmatched(before.where(F.col("year").isin(years)))
         stored.replace_years(packed_by_year(new_rows).unionByName(kept), years)
     return YearTable(spark, table).read()
 
@@ -70,7 +70,7 @@ def upsert_deliveries(feed: DataFrame, table: str) -> DataFrame:
         touched = before.where(F.col("year").isin(_years(delivered)))
         rivals = days.join(touched.where("delivery_id IS NOT NULL"), "left_semi")
         standing = standing_deliveries(delivered.unionByName(rivals))
-        kept = days.join(touched, "left_anti")
+        kept = days.unmatched(touched)
         stored.replace_years(as_stored(kept.unionByName(packed_by_year(standing))))
     return YearTable(spark, table).read()
 

@@ -16,6 +16,11 @@ SAMPLE_SHARE = 0.002
 # A key is spread over this many salts for each shuffle partition that it would fill.
 SALTS_PER_PARTITION = 4
 
+# A sieve marks a few bits for each key in one of its 64-bit words. It is always fit to broadcast:
+# once it has all its words, further keys only make it hold back more rows for the exact join.
+KEYS_PER_WORD = 4
+MAX_SIEVE_WORDS = 2**21
+
 
 class Lookup:
     """A table that is computed and measured once, and can then be joined to any rows.
@@ -47,6 +52,32 @@ class Lookup:
         entries = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
         return salted.join(entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The ``left_anti`` join, for stored rows of which most have no entry.
+
+        If the table is large, the rows are read twice, but only those that a broadcast sieve of its
+        keys cannot rule out are shuffled.
+        """
+        keys = self._keys
+        # Equal keys of different types have different hashes.
+        if self._is_small or rows.select(keys).dtypes != self.table.select(keys).dtypes:
+            return self.join(rows, "left_anti")
+
+        words = min(self.table.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+        marks = {
+            "_word": F.pmod("_hash", F.lit(words)),
+            "_bits": F.expr(" | ".join(f"(1L << int(_hash >> {n} & 63))" for n in (46, 52, 58))),
+        }
+        entries, marked = (
+            side.withColumn("_hash", F.xxhash64(*keys)).withColumns(marks)
+            for side in (self.table, rows)
+        )
+        sieve = materialize(entries.groupBy("_word").agg(F.bit_or("_bits").alias("_marked")))
+        sifted = marked.join(F.broadcast(sieve), "_word", "left")
+        may_match = F.expr("(coalesce(_marked, 0L) & _bits) = _bits")
+        doubtful, clear = (sifted.where(t).select(rows.columns) for t in (may_match, ~may_match))
+        return self.join(doubtful, "left_anti").unionByName(clear)
+
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that need several ``_salts``: fewer than ``SALTS_PER_PARTITION`` for each partition."""

@@ -1,8 +1,8 @@
 """Sessions: one for callers that do not bring their own, and copies with other defaults."""
 
 import os
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -38,3 +38,19 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Spa
             with suppress(AnalysisException):
                 session.conf.set(key, value)
     return session
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give the session these settings for the actions inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

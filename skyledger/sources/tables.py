@@ -15,6 +15,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.session import overridden
 from skyledger.sources.storage import Folder
 
 MERGED_WRITES = 16
+OPEN_YEARS = 32
 
 
 @dataclass(frozen=True)
@@ -160,10 +163,20 @@ class YearTable(Table):
     def _write(self, rows: DataFrame, level: int = 0) -> list[str]:
         write_id = _new_write_id(level)
         marked = rows.withColumn("write", F.lit(write_id))
-        marked.write.parquet(self.path, "append", partitionBy=["year", "write"])
+        with years_side_by_side(rows.sparkSession):
+            marked.write.parquet(self.path, "append", partitionBy=["year", "write"])
         return self._root.matching(f"year=*/write={write_id}")
 
 
+def years_side_by_side(spark: SparkSession, years: int = OPEN_YEARS) -> AbstractContextManager:
+    """Inside the block, a writing task keeps a file open per year instead of sorting its rows.
+
+    Only a task that meets more than so many ``years`` sorts the rest. The session's own limit wins.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    return overridden(spark, {} if spark.conf.get(setting, None) else {setting: years})
+
+
 def _new_write_id(level: int) -> str:
     # The letter keeps Spark from ever reading an id in a folder name as a number.
     return f"w{level}-{uuid.uuid4().hex}"

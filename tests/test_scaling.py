@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.models import additive, weather
-from skyledger.plans import reuse
+from skyledger.plans import lookup, reuse
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.tables import YearTable
 from skyledger.streaming.downloads import start_file_ingest
@@ -75,3 +75,15 @@ def test_forecast_histories_are_kept_in_bounded_tasks(one_split, small_tasks):
     forecasts = weather.forecast_next_day(days, date(1937, 1, 1))
     assert sorted_tuples(forecasts, "previous", "actual") == [(n, n + 1) for n in range(199)]
     assert most_rows_in_a_task(forecasts) == ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("words", "most_shuffled"), [(2**21, 300), (1, 2_000)])
+def test_rows_without_an_entry_mostly_avoid_the_shuffle(
+    spark, as_if_large, monkeypatch, words, most_shuffled
+):
+    monkeypatch.setattr(lookup, "MAX_SIEVE_WORDS", words)
+    rows = spark.range(2_000).selectExpr("id", "nullif(string(id), '7') AS key")
+    table = lookup.Lookup(rows.where("id % 10 = 0 OR id = 7").select("key"), ["key"])
+    monkeypatch.setattr(table, "join", shuffled := Mock(wraps=table.join))
+    assert sorted_tuples(table.unmatched(rows), "id") == [(n,) for n in range(2_000) if n % 10]
+    assert shuffled.call_args.args[0].count() <= most_shuffled
