@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.statistics import sample_stddev
 from skyledger.operators.climate import station_values
-from skyledger.operators.selection import period_keys, with_dates, with_periods
+from skyledger.operators.selection import complete_rows, period_keys, with_dates, with_periods
 from skyledger.operators.tally import tally_cells
 from skyledger.plans.lookup import Lookup
+from skyledger.plans.reuse import in_bounded_tasks, materialize
 from skyledger.schema import MEASURES
+from skyledger.session import overridden
 
 # Pairs of measures of which the first cannot exceed the second on the same day.
 ORDERED_MEASURES = (
@@ -42,14 +44,26 @@ def cell_quality(
 
 
 def station_day_duplicates(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Station-days with several rows; ``n_versions`` is 1 if those all report the same values."""
-    day = ["station", "obs_date"]
-    versions = readings.dropna(subset=day).groupBy(*day, *measures).count()
-    return (
+    """Station-days with several rows; ``n_versions`` is 1 if those all report the same values.
+
+    Nearly every row is a group of its own, so a task holds as many groups as it reads rows. Tasks
+    are therefore sized by rows, before the shuffles and after them.
+    """
+    spark, day = readings.sparkSession, ["station", "obs_date"]
+    rows = in_bounded_tasks(complete_rows(readings, *day, keep=measures))
+    versions = rows.groupBy(*day, *measures).count()
+    repeated = (
         versions.groupBy(*day)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
         .where("n_rows > 1")
     )
+    tasks = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    as_many_tasks = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, as_many_tasks):
+        return materialize(repeated)
 
 
 def seasonal_outliers(readings: DataFrame, measure: str, limit: float = 3.0) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.models import additive, weather
+from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.tables import YearTable
@@ -87,3 +88,14 @@ def test_rows_without_an_entry_mostly_avoid_the_shuffle(
     monkeypatch.setattr(table, "join", shuffled := Mock(wraps=table.join))
     assert sorted_tuples(table.unmatched(rows), "id") == [(n,) for n in range(2_000) if n % 10]
     assert shuffled.call_args.args[0].count() <= most_shuffled
+
+
+def test_repeated_days_are_counted_in_more_tasks_as_rows_grow(spark, small_tasks):
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        "string(id DIV 3) AS station", "date'1930-01-01' AS obs_date", "double(id % 2) AS dewp"
+    )
+    settings = spark.conf.getAll
+    repeated = station_day_duplicates(rows, ["dewp"])
+    assert tuples(repeated, "n_rows", "n_versions") == [(3, 2)] * 200
+    assert repeated.rdd.getNumPartitions() == 600 // ROWS_PER_TASK
+    assert spark.conf.getAll == settings
