@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import merge_reports, with_faults
 from skyledger.operators.selection import to_readings
-from skyledger.plans.reuse import cached
+from skyledger.plans.reuse import in_bounded_tasks
 from skyledger.schema import MEASURES, STATION_DAY
 from skyledger.sources.observations import packed_by_year, quarantine, set_aside
 from skyledger.sources.tables import YearTable
@@ -22,10 +22,10 @@ def publish_clean_table(observations: DataFrame, table: str) -> DataFrame:
     unplaced = F.when(F.isnull("station"), "no_station").when(F.isnull("obs_date"), "no_date")
     problems = F.when(unplaced.isNull(), F.col("faults")).otherwise(F.array(unplaced))
     stored = YearTable(spark, table)
-    with cached(with_faults(to_readings(rows))) as checked:
-        rejects = checked.withColumn("problem", F.explode(problems)).drop("faults")
-        set_aside(rejects, quarantine(spark, table, "clean"))
-        days = merge_reports(checked.where(unplaced.isNull()))
-        columns = [*STATION_DAY, F.year("obs_date").alias("year"), "n_rows", "n_faulty", *MEASURES]
-        stored.replace(packed_by_year(days.select(columns)))
+    checked = in_bounded_tasks(with_faults(to_readings(rows)))
+    rejects = checked.withColumn("problem", F.explode(problems)).drop("faults")
+    set_aside(rejects, quarantine(spark, table, "clean"))
+    days = merge_reports(checked.where(unplaced.isNull()))
+    columns = [*STATION_DAY, F.year("obs_date").alias("year"), "n_rows", "n_faulty", *MEASURES]
+    stored.replace(packed_by_year(days.select(columns)))
     return stored.read()

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs import clean
 from skyledger.models import additive, weather
 from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.tables import YearTable
 from skyledger.streaming.downloads import start_file_ingest
-from tests.builders import sorted_tuples, station_file, tuples, write_tree
+from tests.builders import observations_of, sorted_tuples, station_file, tuples, write_tree
 
 
 ROWS_PER_TASK = 50
@@ -99,3 +100,11 @@ def test_repeated_days_are_counted_in_more_tasks_as_rows_grow(spark, small_tasks
     assert tuples(repeated, "n_rows", "n_versions") == [(3, 2)] * 200
     assert repeated.rdd.getNumPartitions() == 600 // ROWS_PER_TASK
     assert spark.conf.getAll == settings
+
+
+def test_reports_are_merged_from_bounded_tasks(spark, small_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(clean, "merge_reports", merge := Mock(wraps=clean.merge_reports))
+    rows = observations_of(spark, station="a" * 120, obs_date=["1930-01-01"] * 120, dewp=range(120))
+    table = clean.publish_clean_table(rows.coalesce(1), str(tmp_path))
+    assert tuples(table, "n_rows", "dewp") == [(120, 59.5)]
+    assert most_rows_in_a_task(*merge.call_args.args) == ROWS_PER_TASK
