@@ -3,7 +3,6 @@
 import logging
 import math
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -17,11 +16,12 @@ from skyledger.operators.listings import (
     listing_state,
     listing_urls,
 )
-from skyledger.plans.reuse import materialize, scratch_folder
+from skyledger.plans.reuse import materialize
+from skyledger.plans.waves import in_waves
 from skyledger.sources.archive import inspect_files, write_files, year_folders
 from skyledger.sources.archive_paths import is_plain, place_by_origin, plain_place
 from skyledger.sources.download_log import DownloadLog
-from skyledger.sources.fetching import Fetcher, HttpFetcher
+from skyledger.sources.fetching import Fetcher, HttpFetcher, wave_fetchers
 from skyledger.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -122,8 +122,9 @@ def download_archive(
     files, log = Table(spark, f"{target}/_download/files"), DownloadLog(spark, target)
     run, fetched = uuid.uuid4().hex, 0
     waves = max(min(reports, wanted), math.ceil(wanted / FILES_PER_WAVE))
-    for number, requests in enumerate(_in_waves(work.where("outcome IS NULL"), waves)):
-        done = materialize(_fetch_and_store(requests, fetch, target, plain))
+    pending = in_waves(work.where("outcome IS NULL"), "url", waves)
+    for number, (requests, fetch_wave) in enumerate(zip(pending, wave_fetchers(fetch, waves))):
+        done = materialize(_fetch_and_store(requests, fetch_wave, target, plain))
         log.append(done, run, listed)
         counts = Observation()
         outcomes = done.drop("log").observe(counts, F.expr(f"count_if({_FETCHED}) AS fetched"))
@@ -171,19 +172,6 @@ def _plan(wanted: DataFrame, target: str, resume: bool, plain: bool) -> DataFram
     return matched.withColumn("outcome", outcome).select(columns).union(unlisted.select(columns))
 
 
-def _in_waves(requests: DataFrame, waves: int) -> Iterator[DataFrame]:
-    if waves <= 1:
-        yield requests
-        return
-    spark = requests.sparkSession
-    folder = scratch_folder(spark, "waves")
-    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(waves)))
-    numbered.repartition("wave").write.parquet(folder, "append", partitionBy="wave")
-    stored = spark.read.schema(numbered.schema).parquet(folder)
-    for wave in range(waves):
-        yield stored.where(F.col("wave") == wave).drop("wave")
-
-
 def _fetch_and_store(requests: DataFrame, fetch: Fetcher, target: str, plain: bool) -> DataFrame:
     year, name = map(F.col, _YEAR_AND_NAME)
     place = plain_place(year, name) if plain else place_by_origin(F.col("url"), year, name)

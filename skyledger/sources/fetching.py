@@ -12,9 +12,10 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from http import HTTPStatus
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.plans.waves import in_waves
+
 Fetcher = Callable[[DataFrame], DataFrame]
 
 MAX_TRIES = 3
@@ -149,7 +152,8 @@ class RecordedFetcher:
         tries = F.coalesce("first_success", F.lit(self.max_tries))
         last_status = F.coalesce("last_status", F.lit(self.unknown_status))
         failure = F.coalesce(F.concat(F.lit("HTTP status "), last_status), F.lit("no answer"))
-        return requests.join(answers, "url", "left").select(
+        # Bodies pack so tightly that Spark would take them for small enough to broadcast.
+        return requests.join(answers.hint("merge"), "url", "left").select(
             *requests.columns,
             ok.alias("ok"),
             tries.alias("tries"),
@@ -160,6 +164,16 @@ class RecordedFetcher:
         )
 
 
+def wave_fetchers(fetch: Fetcher, waves: int) -> Iterator[Fetcher]:
+    """A fetcher for each wave of requests that ``in_waves`` cuts by ``url``.
+
+    Recorded answers are cut the same way, or every wave would read and shuffle all of them.
+    """
+    if not isinstance(fetch, RecordedFetcher):
+        return repeat(fetch)
+    return (replace(fetch, responses=wave) for wave in in_waves(fetch.responses, "url", waves))
+
+
 def _recorded_try(attempt: Column) -> Column:
     unanswered = F.struct(attempt, *[F.lit(None)] * 3).cast(StructType.fromDDL(TRY_SCHEMA))
     answers = F.filter("recorded", lambda row: row.attempt == attempt)

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs import clean
+from skyledger.jobs import clean, download
 from skyledger.models import additive, weather
 from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
 from skyledger.sources.archive import inspect_files
+from skyledger.sources.fetching import RecordedFetcher
 from skyledger.sources.tables import YearTable
 from skyledger.streaming.downloads import start_file_ingest
-from tests.builders import observations_of, sorted_tuples, station_file, tuples, write_tree
+from tests.builders import frame, listing_page, observations_of, sorted_tuples, station_file, tuples, write_tree
 
 
 ROWS_PER_TASK = 50
@@ -108,3 +109,41 @@ def test_reports_are_merged_from_bounded_tasks(spark, small_tasks, monkeypatch,
     table = clean.publish_clean_table(rows.coalesce(1), str(tmp_path))
     assert tuples(table, "n_rows", "dewp") == [(120, 59.5)]
     assert most_rows_in_a_task(*merge.call_args.args) == ROWS_PER_TASK
+
+
+class RecordedArchive:
+    """Six recorded files, fetched in two waves, and how many answers each wave went through."""
+
+    def __init__(self, spark, monkeypatch) -> None:
+        base = "https://weather.example/daily/"
+        self.bodies = {f"{n}.csv": station_file(str(n), {"1930-01-01": n}) for n in range(6)}
+        answers = [
+            {"url": f"{base}1930/{name}", "attempt": 1, "http_status": 200, "body": body}
+            for name, body in [("", listing_page(*self.bodies)), *self.bodies.items()]
+        ]
+        self.roots = frame(spark, "archive_roots", [{"base_url": base}])
+        self.answers_read = []
+        recorded = RecordedFetcher(frame(spark, "file_responses", answers))
+        answer = RecordedFetcher.__call__
+
+        def counting(fetcher: RecordedFetcher, requests: DataFrame) -> DataFrame:
+            self.answers_read.append(fetcher.responses.where("url LIKE '%.csv'").count())
+            return answer(fetcher, requests)
+
+        self.fetchers = {"fetch": recorded, "fetch_listings": lambda rows: answer(recorded, rows)}
+        monkeypatch.setattr(RecordedFetcher, "__call__", counting)
+        monkeypatch.setattr(download, "FILES_PER_WAVE", 3)
+
+    def was_read_once(self) -> bool:
+        return len(self.answers_read) == 2 and sum(self.answers_read) == len(self.bodies)
+
+
+@pytest.fixture
+def remote(spark, monkeypatch) -> RecordedArchive:
+    return RecordedArchive(spark, monkeypatch)
+
+
+def test_a_download_reads_each_recorded_answer_in_one_wave(remote, tmp_path):
+    files = download.download_archive(remote.roots, str(tmp_path), **remote.fetchers).files
+    assert tuples(files, "outcome") == [("added",)] * 6
+    assert remote.was_read_once()
