@@ -147,3 +147,10 @@ def test_a_download_reads_each_recorded_answer_in_one_wave(remote, tmp_path):
     files = download.download_archive(remote.roots, str(tmp_path), **remote.fetchers).files
     assert tuples(files, "outcome") == [("added",)] * 6
     assert remote.was_read_once()
+
+
+def test_a_refresh_reads_each_recorded_answer_in_one_wave(remote, tmp_path):
+    target = write_tree(tmp_path, {"1930/0.csv": remote.bodies["0.csv"], "1930/1.csv": "old"})
+    files = download.download_archive(remote.roots, target, **remote.fetchers).files
+    assert sorted_tuples(files, "outcome") == [("added",)] * 4 + [("replaced",), ("unchanged",)]
+    assert remote.was_read_once()
