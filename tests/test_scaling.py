@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs import clean, download
+from skyledger.jobs.archive_summary import summarise_archives
 from skyledger.models import additive, weather
 from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
@@ -154,3 +155,9 @@ def test_a_refresh_reads_each_recorded_answer_in_one_wave(remote, tmp_path):
     files = download.download_archive(remote.roots, target, **remote.fetchers).files
     assert sorted_tuples(files, "outcome") == [("added",)] * 4 + [("replaced",), ("unchanged",)]
     assert remote.was_read_once()
+
+
+def test_a_summary_reads_each_recorded_answer_in_one_wave(remote, tmp_path):
+    summary = summarise_archives(remote.roots, str(tmp_path), "temp_mean", **remote.fetchers)
+    assert tuples(summary.statistics, "year", "month", "n", "mean") == [(1930, 1, 6, 2.5)]
+    assert remote.was_read_once()
