@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.parsing import iso_date
 from skyledger.schema import HEADER_NAMES, MEASURES, STANDARD_HEADER, TEXT_COLUMNS
 from skyledger.sources.storage import Folder
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, years_side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +21,12 @@ STORED_SCHEMA = (
     + "url string, file_name string, received_at timestamp_ntz, delivery_id bigint"
 )
 
+# A CSV file with line breaks in its fields cannot be split, so one task reads all of it.
+ROWS_PER_CSV_FILE = 500_000
+
+# An open CSV file holds only a small buffer.
+OPEN_CSV_YEARS = 200
+
 # With these settings any text is read back as written, padding and line breaks included.
 _LOSSLESS_CSV = {
     "header": "true",
@@ -73,12 +79,18 @@ def export_by_year(observations: DataFrame, path: str) -> None:
     Spark's overwrite mode would delete a year's folder with whatever else lies in it. Here finished
     files take the place of the export's own, and any that a smaller year no longer needs keep just
     their header. After a stop, export again.
+
+    Rows go straight from the task that reads them to their year's files, without a shuffle or sort.
     """
     rows = observations.select(F.year(iso_date("obs_date")).alias("year"), *TEXT_COLUMNS)
-    headed = packed_by_year(rows).toDF("year", *HEADER_NAMES.values())
-    export = Folder(observations.sparkSession, path)
+    headed = rows.toDF("year", *HEADER_NAMES.values())
+    spark = observations.sparkSession
+    export = Folder(spark, path)
+    per_file = int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_CSV_FILE
     with export.staging() as staging:
-        headed.write.save(f"{export.path}/{staging}", "csv", partitionBy="year", **_LOSSLESS_CSV)
+        with years_side_by_side(spark, OPEN_CSV_YEARS):
+            writer = headed.write.options(maxRecordsPerFile=per_file, **_LOSSLESS_CSV)
+            writer.save(f"{export.path}/{staging}", "csv", partitionBy="year")
         for staged in export.matching(f"{staging}/year=*"):
             year = staged.removeprefix(f"{staging}/")
             new, old = (export.matching(f"{folder}/part-*.csv") for folder in (staged, year))

@@ -12,6 +12,7 @@ from skyledger.jobs.archive_summary import summarise_archives
 from skyledger.models import additive, weather
 from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
+from skyledger.sources import observations
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.fetching import RecordedFetcher
 from skyledger.sources.tables import YearTable
@@ -161,3 +162,18 @@ def test_a_summary_reads_each_recorded_answer_in_one_wave(remote, tmp_path):
     summary = summarise_archives(remote.roots, str(tmp_path), "temp_mean", **remote.fetchers)
     assert tuples(summary.statistics, "year", "month", "n", "mean") == [(1930, 1, 6, 2.5)]
     assert remote.was_read_once()
+
+
+def test_an_export_is_one_stage_that_writes_bounded_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(observations, "ROWS_PER_CSV_FILE", 10)
+    rows = observations_of(spark, station=range(60), obs_date=["1930-01-01", "1931-01-01"] * 30)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "export")
+    try:
+        observations.export_by_year(rows.coalesce(1), str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert observations.read_export(spark, str(tmp_path)).distinct().count() == 60
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("export"))
+    assert [len(job.stageIds) for job in jobs] == [1]
+    assert len(list(tmp_path.glob("year=*/*.csv"))) == 6
