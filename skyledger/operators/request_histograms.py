@@ -1,11 +1,16 @@
 """Answering a whole table of histogram requests, each on bins of its own.
 
-Values are tallied per block of days (``plans.date_blocks``) and sorted once, together with the bin
-edges that any request brings to their block. A running total then tells each edge how many values
-lie below it. So the work is the sum of values and edges, never their product.
+Values are tallied per block of days (``plans.date_blocks``) and sorted within it. A binary search
+then tells each bin edge that a request brings to the block how many values lie below it. So an
+edge is never a row of its own, and no request goes through all of a block's values.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.bins import DEFAULT_BINS, Bins, bin_range
@@ -24,6 +29,10 @@ from skyledger.plans.lookup import Lookup
 from skyledger.plans.ordering import running_totals
 from skyledger.plans.reuse import materialize
 
+# A block with more values or tiles than this is cut into parts, which meet pair by pair.
+VALUES_PER_PART = 100_000
+TILES_PER_PART = 20_000
+
 _BLOCK = ["measure", *BLOCK_KEYS]
 _RANGE = ["measure", *RANGE_KEYS]
 
@@ -42,16 +51,19 @@ def histogram_requests(
     in_blocks = needed.join(in_every_block(daily), "left_semi")
     values = materialize(distinct_values(in_blocks, BLOCK_KEYS))
 
-    ends = values.groupBy(_BLOCK).agg(F.array(F.min("value"), F.max("value")).alias("ends"))
+    ends = values.groupBy(_BLOCK).agg(
+        F.array(F.min("value"), F.max("value")).alias("ends"),
+        _count_parts(VALUES_PER_PART).alias("value_parts"),
+    )
     tiles = Lookup(ends, _BLOCK).join(tiles, "inner")
     extremes = tiles.select(*_RANGE, F.explode("ends").alias("value")).groupBy(_RANGE)
     spans = extremes.agg(bin_range("value").alias("span")).select(*_RANGE, "span.*")
     tiles = materialize(Lookup(spans, _RANGE).join(tiles.drop("ends")))
 
     scale = Bins(F.col("lo"), F.col("hi"), bins)
-    between_edges = [F.expr(f"sum(below[{edge + 1}] - below[{edge}])") for edge in range(bins)]
-    measured = _values_below_edges(values, tiles, scale).join(tiles).groupBy(*_RANGE, "lo", "hi")
-    answers = Lookup(measured.agg(F.array(between_edges).alias("counts")), _RANGE).join(asked)
+    totals = [F.expr(f"sum(counts[{index}])") for index in range(bins)]
+    measured = _tile_histograms(values, tiles, bins).groupBy(*_RANGE, "lo", "hi")
+    answers = Lookup(measured.agg(F.array(totals).alias("counts")), _RANGE).join(asked)
     valid = F.col("measure").isNotNull()
     return answers.select("*", F.posexplode_outer("counts").alias("bin", "n")).select(
         "interval_id",
@@ -63,16 +75,53 @@ def histogram_requests(
     )
 
 
-def _values_below_edges(values: DataFrame, tiles: DataFrame, scale: Bins) -> Lookup:
-    """For each block and span, the running count of values ``below`` each of the span's edges."""
-    keys, edge = [*_BLOCK, "lo", "hi"], F.col("edge")
-    every_edge = F.explode(F.sequence(F.lit(0), F.lit(scale.count)))
+def _tile_histograms(values: DataFrame, tiles: DataFrame, bins: int) -> DataFrame:
+    """For each tile and each part of its block's values, the ``counts`` in its range's bins."""
+    blocks = tiles.groupBy(*_BLOCK, "value_parts")
+    cuts = Lookup(blocks.agg(_count_parts(TILES_PER_PART).alias("tile_parts")), _BLOCK)
+    pair, span = [*_BLOCK, "value_part", "tile_part"], [*_RANGE, "lo", "hi"]
+
+    def gathered(rows: DataFrame, own: str, fields: list[str], other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*fields), F.col(f"{own}_parts"))
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+        placed = cuts.join(rows, "inner")
+        paired = placed.withColumn(f"{own}_part", own_part).withColumn(f"{other}_part", every_other)
+        # Gathering makes nothing smaller, so it is not worth a sort before the shuffle as well.
+        parts = paired.repartition(*pair).groupBy(pair)
+        return parts.agg(F.collect_list(F.struct(fields)).alias(own))
+
+    known = gathered(values, "value", ["value", "n"], "tile")
+    asking = gathered(tiles.drop("value_parts"), "tile", span, "value")
+    pairs = asking.join(known.hint("merge"), pair)
+    schema = f"{tiles.select(span).schema.toDDL()}, counts array<bigint>"
+    return pairs.select("tile", "value").mapInArrow(partial(_count_in_bins, bins=bins), schema)
+
+
+def _count_parts(rows_per_part: int) -> Column:
+    return F.ceil(F.count("*") / rows_per_part)
+
+
+def _count_in_bins(batches: Iterable[pa.RecordBatch], bins: int) -> Iterator[pa.RecordBatch]:
+    waiting, n_waiting = [], 0
+    for tiles, values in (pair for batch in batches for pair in zip(*batch.columns)):
+        waiting.append(_with_counts(tiles.values, values.values, bins))
+        n_waiting += len(tiles)
+        if n_waiting >= TILES_PER_PART:
+            yield pa.concat_batches(waiting)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _with_counts(tiles: pa.StructArray, values: pa.StructArray, bins: int) -> pa.RecordBatch:
+    numbers, repeats = (values.field(name).to_numpy() for name in ("value", "n"))
+    order = np.argsort(numbers)
+    running = np.append(0, np.cumsum(repeats[order]))
+    lo, hi = (tiles.field(name).to_numpy()[:, None] for name in ("lo", "hi"))
+    with np.errstate(over="ignore", invalid="ignore"):
+        edges = Bins(lo, hi, bins).lower_edge(np.arange(bins + 1))
     # The last bin holds its upper edge too.
-    at = F.when(edge < scale.count, scale.lower_edge(edge)).otherwise(float("inf"))
-    edges = tiles.select(keys).distinct().withColumn("edge", every_edge)
-    merged = edges.withColumns({"value": at, "n": F.lit(0)}).unionByName(values, True)
-    # An edge counts nothing, and so sorts before the value that equals it.
-    ordered = merged.withColumn("order", F.struct(*BLOCK_KEYS, "value", "n", "lo", "hi", "edge"))
-    totals = running_totals(ordered.select("measure", "order", "n"), ["measure"], "order", ["n"])
-    reached = totals.where("n = 0").select("measure", "order.*", "running_n").groupBy(keys)
-    return Lookup(reached.agg(F.sort_array(F.collect_list("running_n")).alias("below")), keys)
+    edges[:, -1] = np.inf
+    counts = np.diff(running[np.searchsorted(numbers[order], edges)]).ravel()
+    per_tile = pa.ListArray.from_arrays(np.arange(0, len(counts) + 1, bins, np.int32), counts)
+    return pa.RecordBatch.from_struct_array(tiles).append_column("counts", per_tile)

@@ -3,6 +3,7 @@
 from datetime import date
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.jobs import clean, download
 from skyledger.jobs.archive_summary import summarise_archives
 from skyledger.models import additive, weather
+from skyledger.operators import request_histograms
 from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
 from skyledger.sources import observations
@@ -177,3 +179,21 @@ def test_an_export_is_one_stage_that_writes_bounded_files(spark, monkeypatch, tm
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("export"))
     assert [len(job.stageIds) for job in jobs] == [1]
     assert len(list(tmp_path.glob("year=*/*.csv"))) == 6
+
+
+def test_histograms_of_a_block_that_is_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(request_histograms, "VALUES_PER_PART", 7)
+    monkeypatch.setattr(request_histograms, "TILES_PER_PART", 1)
+    values = [n * n % 41 for n in range(60)]
+    rows = observations_of(spark, obs_date=["1930-06-06"] * 50 + ["1931-06-06"] * 10, dewp=values)
+    wishes = {"1930-1930": values[:50], "1930-1931": values, "1931-1932": values[50:]}
+    asked = [
+        {"interval_id": number, "interval_text": text, "measure_name": "dewp"}
+        for number, text in enumerate(wishes)
+    ]
+    found = request_histograms.histogram_requests(frame(spark, "interval_requests", asked), rows, 5)
+    assert sorted_tuples(found, "interval_id", "bin", "n") == [
+        (number, index, n)
+        for number, chosen in enumerate(wishes.values())
+        for index, n in enumerate(np.histogram(chosen, 5)[0])
+    ]
