@@ -22,7 +22,9 @@ def in_waves(rows: DataFrame, key: str, waves: int) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "waves")
     numbered = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
-    writer = numbered.hint("rebalance", "wave").write.option("maxRecordsPerFile", ROWS_PER_PIECE)
+    # Spark's own sort hangs on a setting that another thread's write may change meanwhile.
+    grouped = numbered.hint("rebalance", "wave").sortWithinPartitions("wave")
+    writer = grouped.write.option("maxRecordsPerFile", ROWS_PER_PIECE)
     writer.parquet(folder, "append", partitionBy="wave")
     stored = spark.read.schema(numbered.schema).parquet(folder)
     for wave in range(waves):

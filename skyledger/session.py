@@ -1,12 +1,15 @@
 """Sessions: one for callers that do not bring their own, and copies with other defaults."""
 
 import os
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+_HOLDERS_LOCK = threading.Lock()
+
 
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
@@ -54,3 +57,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def held_default(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give the session a setting that it lacks, until the last of all overlapping blocks ends."""
+    count = f"spark.skyledger.holders.{key}"
+    with _HOLDERS_LOCK:
+        holders = int(spark.conf.get(count, "0"))
+        if is_lacking := spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+        if is_held := is_lacking or holders > 0:
+            spark.conf.set(count, holders + 1)
+    try:
+        yield
+    finally:
+        if is_held:
+            with _HOLDERS_LOCK:
+                if others := int(spark.conf.get(count)) - 1:
+                    spark.conf.set(count, others)
+                else:
+                    spark.conf.unset(key)
+                    spark.conf.unset(count)

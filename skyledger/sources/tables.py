@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.session import overridden
+from skyledger.session import held_default
 from skyledger.sources.storage import Folder
 
 MERGED_WRITES = 16
@@ -172,9 +172,9 @@ def years_side_by_side(spark: SparkSession, years: int = OPEN_YEARS) -> Abstract
     """Inside the block, a writing task keeps a file open per year instead of sorting its rows.
 
     Only a task that meets more than so many ``years`` sorts the rest. The session's own limit wins.
+    Threads share the limit, because a write that was planned without a sort fails if it is lifted.
     """
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    return overridden(spark, {} if spark.conf.get(setting, None) else {setting: years})
+    return held_default(spark, "spark.sql.maxConcurrentOutputFileWriters", years)
 
 
 def _new_write_id(level: int) -> str:

@@ -10,7 +10,7 @@ from skyledger.schema import STANDARD_HEADER
 from skyledger.sources import tables
 from skyledger.sources.observations import export_by_year, read_export
 from skyledger.sources.storage import Folder
-from skyledger.sources.tables import Table, YearTable
+from skyledger.sources.tables import Table, YearTable, years_side_by_side
 from tests.builders import observations_of, sorted_tuples
 
 
@@ -122,3 +122,17 @@ def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch, kind):
         folders.append(len(table.folders()))
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert sorted_tuples(table.read()) == [(1930, batch) for batch in range(10)]
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, "7"), ("3", "3")])
+def test_a_write_keeps_its_open_files_when_an_earlier_one_ends(spark, own, expected):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if own:
+        session.conf.set(setting, own)
+    settings = session.conf.getAll
+    earlier = years_side_by_side(session, 7)
+    earlier.__enter__()
+    with years_side_by_side(session, 7):
+        earlier.__exit__(None, None, None)
+        assert session.conf.get(setting) == expected
+    assert session.conf.getAll == settings
