clean_daily_table: merge and pack the days in one shuffle

Symptom: Cleaning 56 MB of observations (5.0 million rows) wrote and read 690 MB of shuffle.
Evidence: Twelve value sets per station-day were built before the shuffle, which merged few rows and doubled their size (433 MB); the merged days were then shuffled again to pack them by year (220 MB).
Fix: Shuffle the plain readings once, in ranges of year, station and date whose number follows the rows, then merge and write them in the same tasks. Crowded days keep their own path and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1547 -> 1266 s, shuffle 8.15 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.90 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7341 -> 5399 s, shuffle 49.34 -> 17.21 GB, spill 0.00 -> 0.00 GB, read 15.80 -> 17.38 GB, longest task 40 -> 50 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1450 -> 1110 s, shuffle 7.05 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.96 GB, longest task 37 -> 47 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,8 @@ from skyledger.operators.cleaning import merge_reports, with_faults
 from skyledger.operators.selection import to_readings
 from skyledger.plans.reuse import in_bounded_tasks
 from skyledger.schema import MEASURES, STATION_DAY
-from skyledger.sources.observations import packed_by_year, quarantine, set_aside
+from skyledger.session import held_default
+from skyledger.sources.observations import quarantine, set_aside
 from skyledger.sources.tables import YearTable
 
 
@@ -25,7 +26,11 @@ def publish_clean_table(observations: DataFrame, table: str) -> DataFrame:
     checked = in_bounded_tasks(with_faults(to_readings(rows)))
     rejects = checked.withColumn("problem", F.explode(problems)).drop("faults")
     set_aside(rejects, quarantine(spark, table, "clean"))
-    days = merge_reports(checked.where(unplaced.isNull()))
+    # The merging tasks are only roughly even. Two for each file keep them within a file's rows.
+    tasks = max(2 * len(checked.inputFiles()), spark.sparkContext.defaultParallelism)
+    days = merge_reports(checked.where(unplaced.isNull()), tasks=tasks)
     columns = [*STATION_DAY, F.year("obs_date").alias("year"), "n_rows", "n_faulty", *MEASURES]
-    stored.replace(packed_by_year(days.select(columns)))
+    # The reports are sorted, so a task need only hold the values of one day at a time.
+    with held_default(spark, "spark.sql.execution.replaceHashWithSortAgg", "true"):
+        stored.replace(days.select(columns))
     return stored.read()

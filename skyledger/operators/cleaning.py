@@ -11,6 +11,7 @@ from skyledger.plans.lookup import Lookup
 from skyledger.plans.ordering import with_positions
 from skyledger.plans.reuse import materialize
 from skyledger.schema import MEASURES, STATION_DAY
+from skyledger.sources.observations import packed_by_year
 
 # Within a chain, no measure can exceed a later one on the same day.
 CHAINS = {
@@ -28,11 +29,13 @@ def with_faults(readings: DataFrame) -> DataFrame:
     return readings.withColumn("faults", F.array_compact(F.array(broken)))
 
 
-def merge_reports(checked: DataFrame) -> DataFrame:
+def merge_reports(checked: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per station and date: ``n_rows``, ``n_faulty``, and each measure's median distinct value.
 
     ``checked`` comes from ``with_faults``, and every row has a station and a date. A row's values
     in a chain that it contradicts do not count. Repeating a row changes no measure.
+
+    The days are merged in so many ``tasks``, if given, and come packed by year for writing.
     """
     kept = checked.withColumns(
         {
@@ -40,18 +43,22 @@ def merge_reports(checked: DataFrame) -> DataFrame:
             for name, chain in CHAINS.items()
             for measure in chain
         }
-    )
-    counts = [F.count("*").alias("n_rows"), F.count_if(F.size("faults") > 0).alias("n_faulty")]
+    ).withColumn("is_faulty", F.size("faults") > 0)
+    counts = [F.count("*").alias("n_rows"), F.count_if("is_faulty").alias("n_faulty")]
     sizes = kept.groupBy(*STATION_DAY).agg(*counts)
     crowded = Lookup(sizes.where(F.col("n_rows") > MAX_GATHERED_ROWS), STATION_DAY)
 
+    # A day's sets of values take more room than its rows, so they are gathered after the shuffle.
+    year = {"year": F.year("obs_date")}
+    packed = packed_by_year(crowded.join(kept, "left_anti").withColumns(year), STATION_DAY, tasks)
     values = [F.sort_array(F.collect_set(name)).alias(name) for name in MEASURES]
-    gathered = crowded.join(kept, "left_anti").groupBy(*STATION_DAY).agg(*counts, *values)
+    gathered = packed.groupBy("year", *STATION_DAY).agg(*counts, *values).drop("year")
     merged = gathered.withColumns({name: _middle_of(name) for name in MEASURES})
     if crowded.is_empty:
         return merged
     medians = _medians_across_tasks(crowded.join(kept, "left_semi"))
-    return merged.unionByName(crowded.table.join(medians, list(STATION_DAY), "left"))
+    crowded_days = crowded.table.join(medians, list(STATION_DAY), "left").withColumns(year)
+    return merged.unionByName(packed_by_year(crowded_days).drop("year"))
 
 
 def _is_out_of_order(chain: tuple[str, ...]) -> Column:

@@ -1,6 +1,7 @@
 """The forms in which observations are stored: the typed year table and the CSV export."""
 
 import logging
+from collections.abc import Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,12 +50,19 @@ def as_stored(readings: DataFrame) -> DataFrame:
     return readings.withColumns(nulls | {"year": F.year("obs_date")}).select(*stored.names)
 
 
-def packed_by_year(stored: DataFrame) -> DataFrame:
+def packed_by_year(
+    stored: DataFrame, keys: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Shuffle rows from scattered small inputs so that each year is written as well-sized files.
 
-    Small years share a task and a large one is split over many.
+    Small years share a task and a large one is split over many. With ``keys``, the rows are sorted
+    by year and keys, in so many ``tasks`` if given, and can be grouped by them without a shuffle.
     """
-    return stored.hint("rebalance", "year")
+    if not keys:
+        return stored.hint("rebalance", "year")
+    order = ["year", *keys]
+    runs = stored.repartitionByRange(tasks, *order) if tasks else stored.repartitionByRange(*order)
+    return runs.sortWithinPartitions(*order)
 
 
 def quarantine(spark: SparkSession, table: str, job: str) -> Table:

@@ -11,6 +11,7 @@ from skyledger.jobs.clean import publish_clean_table
 from skyledger.jobs.load import load_archive, load_files, load_observations, scan_archive
 from skyledger.jobs.merge import merge_files, upsert_deliveries
 from skyledger.jobs.yearly_summary import YearlySummary
+from skyledger.operators import cleaning
 from skyledger.operators.station_files import accepted, file_lines
 from skyledger.schema import HEADER_NAMES, STANDARD_HEADER, TEXT_COLUMNS
 from skyledger.sources.observations import quarantine
@@ -214,3 +215,18 @@ def test_cleaning_merges_a_days_reports_and_says_what_it_rejects(spark, table):
         ("no_station", "1930-01-01"),
         ("temperatures_out_of_order", "1930-01-01"),
     ]
+
+
+@pytest.mark.parametrize("most_gathered", [2, 10])
+def test_cleaning_keeps_blank_stations_and_empty_days(spark, table, monkeypatch, most_gathered):
+    monkeypatch.setattr(cleaning, "MAX_GATHERED_ROWS", most_gathered)
+    # Made up for the test, with unreadable cells on purpose.
+    rows = observations_of(
+        spark,
+        station=["a", "a", "a", "a ", "", "", None, "a"],
+        obs_date=["1930-01-01", " 1930-01-01 "] * 2 + ["1931-12-31"] * 3 + [None],
+        dewp=[1, "1.0", 4, "-0.0", None, "NaN", 7, 8],
+    )
+    found = sorted_tuples(publish_clean_table(rows, table), "station", "year", "n_rows", "dewp")
+    assert found == [("", 1931, 2, None), ("a", 1930, 3, 2.5), ("a ", 1930, 1, 0)]
+    assert publish_clean_table(rows.limit(0), table).isEmpty()

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.clean import publish_clean_table
 from skyledger.jobs.explore import describe_measure
 from skyledger.jobs.load import load_observations
 from skyledger.operators import requests
@@ -22,6 +23,7 @@ from skyledger.plans.ordering import running_totals, with_positions
 from skyledger.plans.reuse import scratch_folder, shared_folder
 from skyledger.queries.inputs import observations, readings
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.tables import YearTable
 from tests.builders import sorted_tuples, tuples
 from tests.catalogue import QUERIES
 
@@ -108,6 +110,20 @@ def test_an_interval_prunes_the_year_table_and_reaches_parquet(spark, small_dir,
     assert "ReadSchema: struct<obs_date:date,dewp:double>" in plan
 
 
+def test_reports_are_shuffled_once_and_gathered_afterwards(spark, small_dir, tmp_path, monkeypatch):
+    plans, replace = [], YearTable.replace
+
+    def explained(table: YearTable, rows: DataFrame) -> None:
+        plans.append(final_plan(rows))
+        replace(table, rows)
+
+    monkeypatch.setattr(YearTable, "replace", explained)
+    publish_clean_table(observations(spark, small_dir), str(tmp_path))
+    merging, *scanning = re.split(r"\bExchange", *plans)
+    assert ["Aggregate" in stage for stage in scanning] == [False]
+    assert re.findall(r"\w+Aggregate", merging) == ["SortAggregate"]
+
+
 @pytest.mark.parametrize("by_name", [False, True])
 def test_code_for_reading_files_is_short_enough_to_be_compiled(spark, small_dir, capsys, by_name):
     lines = file_lines(read_dataset(spark, small_dir, "station_files"), by_name)

@@ -115,6 +115,18 @@ def test_reports_are_merged_from_bounded_tasks(spark, small_tasks, monkeypatch,
     assert most_rows_in_a_task(*merge.call_args.args) == ROWS_PER_TASK
 
 
+def test_merged_days_are_written_in_few_files_of_a_bounded_size(spark, small_tasks, tmp_path):
+    rows = observations_of(
+        spark,
+        station=["pooled" if n % 3 == 0 else n for n in range(300)],
+        obs_date=[date(1930 + n % 5, 1 + n // 25, 1 + n % 25) for n in range(300)],
+    )
+    table = clean.publish_clean_table(rows.coalesce(1), str(tmp_path))
+    sizes = [n for _, n in tuples(table.groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 300 and max(sizes) <= ROWS_PER_TASK
+    assert len(sizes) < 2 * 300 // ROWS_PER_TASK + 5
+
+
 class RecordedArchive:
     """Six recorded files, fetched in two waves, and how many answers each wave went through."""
 
