interval_batch_histogram: bring rows together before counting them

Symptom: On 5.0 million observations a task held up to 321 MB, and it held more, until it spilled, as input splits grew.
Evidence: Each scanning task kept a count for every day, measure and cell of its split (15.8 million in all), and the next stage kept the daily counts and their sums for six block sizes (19.3 million) at once.
Fix: Partition the rows by date before the daily tally, letting Spark split a crowded day, and the tally by measure and value before the block sums. A task now holds only the counts of its own days or values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 935 s, shuffle 2.95 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 4948 -> 2170 s, shuffle 11.68 -> 17.60 GB, spill 1.07 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 88 -> 15 s, peak JVM execution memory of a task 1208 -> 537 MB; with hot keys, at 1 GB of input CPU 1187 -> 968 s, shuffle 2.88 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 65 -> 13 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -28,6 +28,7 @@ from skyledger.plans.date_blocks import (
 from skyledger.plans.lookup import Lookup
 from skyledger.plans.ordering import running_totals
 from skyledger.plans.reuse import materialize
+from skyledger.schema import MEASURES
 
 # A block with more values or tiles than this is cut into parts, which meet pair by pair.
 VALUES_PER_PART = 100_000
@@ -46,10 +47,8 @@ def histogram_requests(
     """
     asked = materialize(with_day_range(as_questions(requests)).select("interval_id", *_RANGE))
     tiles = tiles_of(asked.select(_RANGE).distinct())
-    daily = tally(with_dates(observations).withColumn("day", day_number("obs_date")), keys=["day"])
     needed = Lookup(tiles.select(_BLOCK).distinct(), _BLOCK)
-    in_blocks = needed.join(in_every_block(daily), "left_semi")
-    values = materialize(distinct_values(in_blocks, BLOCK_KEYS))
+    values = materialize(_block_values(observations, needed))
 
     ends = values.groupBy(_BLOCK).agg(
         F.array(F.min("value"), F.max("value")).alias("ends"),
@@ -75,6 +74,26 @@ def histogram_requests(
     )
 
 
+def _block_values(observations: DataFrame, needed: Lookup) -> DataFrame:
+    """How often (``n``) each ``value`` occurs in each of the ``needed`` blocks.
+
+    A task holds a count for every group that it meets, and among rows in no particular order
+    nearly every cell starts a new one. So rows that add up are brought together first: by date
+    for the days' tallies, and by value for the blocks'.
+    """
+    settings = observations.sparkSession.conf
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    # A scan streams its rows into so many buckets; for more it would hold and sort its whole split.
+    # Spark cuts the buckets into tasks by size, so tasks follow the data and share a crowded day.
+    streamed = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200")) or partitions
+    buckets = min(partitions * len(MEASURES), streamed)
+    by_date = with_dates(observations).hint("rebalance", buckets, "obs_date")
+    daily = tally(by_date.withColumn("day", day_number("obs_date")), keys=["day"])
+    # These tasks hold partial and final sums at once, so there are twice as many.
+    by_value = daily.repartition(2 * partitions, "measure", "value")
+    return distinct_values(needed.join(in_every_block(by_value), "left_semi"), BLOCK_KEYS)
+
+
 def _tile_histograms(values: DataFrame, tiles: DataFrame, bins: int) -> DataFrame:
     """For each tile and each part of its block's values, the ``counts`` in its range's bins."""
     blocks = tiles.groupBy(*_BLOCK, "value_parts")

@@ -1,5 +1,6 @@
 """No task, shuffle or driver gets more than its share. All rows and files are made up."""
 
+from collections import Counter
 from datetime import date
 from unittest.mock import Mock
 
@@ -14,6 +15,7 @@ from skyledger.models import additive, weather
 from skyledger.operators import request_histograms
 from skyledger.operators.quality import station_day_duplicates
 from skyledger.plans import lookup, reuse
+from skyledger.schema import MEASURES
 from skyledger.sources import observations
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.fetching import RecordedFetcher
@@ -209,3 +211,50 @@ def test_histograms_of_a_block_that_is_cut_into_parts(spark, monkeypatch):
         for number, chosen in enumerate(wishes.values())
         for index, n in enumerate(np.histogram(chosen, 5)[0])
     ]
+
+
+def histograms_of_all_rows(rows: DataFrame, *measures: str | None) -> list[tuple]:
+    asked = [{"interval_id": number, "measure_name": name} for number, name in enumerate(measures)]
+    requests = frame(rows.sparkSession, "interval_requests", asked)
+    found = request_histograms.histogram_requests(requests, rows, 2)
+    return sorted_tuples(found, "interval_id", "bin", "n")
+
+
+def rows_on(spark, day: str) -> DataFrame:
+    cells = [f"string(id % 100) AS {name}" for name in MEASURES]
+    dates = f"date'1930-01-01' + int({day}) AS obs_date"
+    return spark.range(1_200, numPartitions=4).selectExpr(dates, *cells)
+
+
+def test_histograms_count_each_day_and_each_value_in_one_task(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    keys = {"tally": ["day"], "distinct_values": ["measure", "value"]}
+    for step in keys:
+        monkeypatch.setattr(request_histograms, step, Mock(wraps=getattr(request_histograms, step)))
+    assert histograms_of_all_rows(rows_on(spark, "id % 61"), "dewp") == [(0, 0, 600), (0, 1, 600)]
+    for step, key in keys.items():
+        rows = getattr(request_histograms, step).call_args.args[0]
+        held = set(tuples(rows.select(F.spark_partition_id(), F.struct(key))))
+        assert len(held) == len({group for _, group in held})
+        assert max(Counter(task for task, _ in held).values()) < len(held) / 4
+
+
+def test_histograms_share_a_crowded_day_among_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    monkeypatch.setattr(request_histograms, "tally", tally := Mock(wraps=request_histograms.tally))
+    assert histograms_of_all_rows(rows_on(spark, "0"), "dewp") == [(0, 0, 600), (0, 1, 600)]
+    counted = tally.call_args.args[0].withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in counted).values()) <= 600
+
+
+def test_histograms_count_undated_and_repeated_rows_and_any_spelling(spark):
+    # Made up for the test, with unreadable cells on purpose.
+    rows = observations_of(
+        spark,
+        obs_date=["1930-01-01"] * 4 + [None, "soon"] * 2,
+        dewp=["0", "0", "-0.0", "9999.9", " 4.0", "4e0", None, "NaN"],
+    )
+    found = histograms_of_all_rows(rows, "dewp", "gust", None)
+    assert found == [(0, 0, 3), (0, 1, 2), (1, None, 0), (2, None, None)]
+    assert histograms_of_all_rows(rows.limit(0), "dewp") == [(0, None, 0)]
