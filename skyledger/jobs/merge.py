@@ -62,15 +62,21 @@ def upsert_deliveries(feed: DataFrame, table: str) -> DataFrame:
     problem = F.when(F.col("station").isNull(), "no_station").when(
         iso_date("obs_date").isNull(), "no_date"
     )
-    unplaced = feed.withColumn("problem", problem).where("problem IS NOT NULL")
-    set_aside(unplaced, quarantine(spark, table, "upsert"))
+    # Rows for the quarantine take their text along, so that the feed is read only once.
+    as_delivered = F.when(F.col("problem").isNotNull(), F.struct("*")).alias("unplaced")
+    columns = [name for name in feed.columns if name in before.columns]
+    marked = feed.withColumn("problem", problem).select(*columns, as_delivered)
 
-    with cached(as_stored(to_readings(feed.where(problem.isNull())))) as delivered:
+    with cached(to_readings(marked)) as checked:
+        unplaced = checked.where("unplaced IS NOT NULL").select("unplaced.*")
+        set_aside(unplaced, quarantine(spark, table, "upsert"))
+        delivered = as_stored(checked.where("unplaced IS NULL"))
         days = Lookup(delivered.select(*STATION_DAY).distinct(), STATION_DAY)
         touched = before.where(F.col("year").isin(_years(delivered)))
-        rivals = days.join(touched.where("delivery_id IS NOT NULL"), "left_semi")
+        contested = days.candidates(touched)
+        rivals = days.join(contested.where("delivery_id IS NOT NULL"), "left_semi")
         standing = standing_deliveries(delivered.unionByName(rivals))
-        kept = days.unmatched(touched)
+        kept = days.unmatched(touched, contested)
         stored.replace_years(as_stored(kept.unionByName(packed_by_year(standing))))
     return YearTable(spark, table).read()
 

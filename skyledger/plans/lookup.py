@@ -1,12 +1,13 @@
 """Joining many rows, with keys of any skew, to a table of any size that has one row per key."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyledger.plans.reuse import fence, materialize
+from skyledger.plans.reuse import fence, in_bounded_tasks, materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -21,6 +22,9 @@ SALTS_PER_PARTITION = 4
 KEYS_PER_WORD = 4
 MAX_SIEVE_WORDS = 2**21
 
+# So many keys mark half of a word's bits. A fuller sieve holds back too many rows to store them.
+MAX_KEYS_PER_WORD = 16
+
 
 class Lookup:
     """A table that is computed and measured once, and can then be joined to any rows.
@@ -52,31 +56,58 @@ class Lookup:
         entries = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
         return salted.join(entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    def unmatched(self, rows: DataFrame) -> DataFrame:
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have an entry, for several joins to share.
+
+        If the table is large, they are sifted out once and kept in the shared folder.
+        """
+        if not self._needs_sieve(rows):
+            return rows
+        doubtful, _ = self._sift(rows)
+        is_selective = self._entries <= MAX_KEYS_PER_WORD * MAX_SIEVE_WORDS
+        return in_bounded_tasks(doubtful) if is_selective else doubtful
+
+    def unmatched(self, rows: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
         """The ``left_anti`` join, for stored rows of which most have no entry.
 
-        If the table is large, the rows are read twice, but only those that a broadcast sieve of its
-        keys cannot rule out are shuffled.
+        If the table is large, only the rows that a broadcast sieve of its keys cannot rule out are
+        shuffled. With their ``candidates`` at hand, the rows are read once instead of three times.
         """
+        if not self._needs_sieve(rows):
+            return self.join(rows, "left_anti")
+        doubtful, clear = self._sift(rows)
+        if candidates is not None:
+            doubtful = candidates
+        return self.join(doubtful, "left_anti").unionByName(clear)
+
+    def _needs_sieve(self, rows: DataFrame) -> bool:
         keys = self._keys
         # Equal keys of different types have different hashes.
-        if self._is_small or rows.select(keys).dtypes != self.table.select(keys).dtypes:
-            return self.join(rows, "left_anti")
+        return not self._is_small and rows.select(keys).dtypes == self.table.select(keys).dtypes
 
-        words = min(self.table.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have an entry, and those that cannot."""
+        sifted = self._with_marks(rows).join(F.broadcast(self._sieve), "_word", "left")
+        may_match = F.expr("(coalesce(_marked, 0L) & _bits) = _bits")
+        doubtful, clear = (sifted.where(t).select(rows.columns) for t in (may_match, ~may_match))
+        return doubtful, clear
+
+    def _with_marks(self, rows: DataFrame) -> DataFrame:
+        words = min(self._entries // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
         marks = {
             "_word": F.pmod("_hash", F.lit(words)),
             "_bits": F.expr(" | ".join(f"(1L << int(_hash >> {n} & 63))" for n in (46, 52, 58))),
         }
-        entries, marked = (
-            side.withColumn("_hash", F.xxhash64(*keys)).withColumns(marks)
-            for side in (self.table, rows)
-        )
-        sieve = materialize(entries.groupBy("_word").agg(F.bit_or("_bits").alias("_marked")))
-        sifted = marked.join(F.broadcast(sieve), "_word", "left")
-        may_match = F.expr("(coalesce(_marked, 0L) & _bits) = _bits")
-        doubtful, clear = (sifted.where(t).select(rows.columns) for t in (may_match, ~may_match))
-        return self.join(doubtful, "left_anti").unionByName(clear)
+        return rows.withColumn("_hash", F.xxhash64(*self._keys)).withColumns(marks)
+
+    @cached_property
+    def _entries(self) -> int:
+        return self.table.count()
+
+    @cached_property
+    def _sieve(self) -> DataFrame:
+        words = self._with_marks(self.table).groupBy("_word")
+        return materialize(words.agg(F.bit_or("_bits").alias("_marked")))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

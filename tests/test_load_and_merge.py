@@ -6,6 +6,8 @@ import io
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from skyledger.jobs.clean import publish_clean_table
 from skyledger.jobs.load import load_archive, load_files, load_observations, scan_archive
@@ -13,6 +15,7 @@ from skyledger.jobs.merge import merge_files, upsert_deliveries
 from skyledger.jobs.yearly_summary import YearlySummary
 from skyledger.operators import cleaning
 from skyledger.operators.station_files import accepted, file_lines
+from skyledger.plans import lookup
 from skyledger.schema import HEADER_NAMES, STANDARD_HEADER, TEXT_COLUMNS
 from skyledger.sources.observations import quarantine
 from skyledger.sources.tables import Table, YearTable
@@ -177,6 +180,55 @@ def test_upsert_survives_a_stop_a_repeat_and_an_older_feed(spark, table):
     assert sorted_tuples(set_aside, "delivery_id", "problem") == [(3, "no_station"), (4, "no_date")]
 
 
+def counting_reads(rows: DataFrame, count: Accumulator) -> DataFrame:
+    def counted(batches):
+        for batch in batches:
+            count.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
+def test_a_large_upsert_reads_the_feed_once_and_the_table_twice(spark, table, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    start = observations_of(spark, station=range(100), obs_date=["1930-01-01"] * 100)
+    load_observations(start, table)
+    deliveries = feed(spark, *(delivery(n, 1, str(n), "1930-01-01") for n in range(10)))
+    from_feed, from_table = (spark.sparkContext.accumulator(0) for _ in range(2))
+    read = YearTable.read
+    monkeypatch.setattr(YearTable, "read", lambda stored: counting_reads(read(stored), from_table))
+    merged = upsert_deliveries(counting_reads(deliveries, from_feed), table)
+    assert (from_feed.value, from_table.value) == (10, 200)
+    assert tuples(merged.selectExpr("count(*)", "count(delivery_id)")) == [(100, 10)]
+
+
+@pytest.mark.parametrize("keys", ["broadcast", "sifted", "too many to sift"])
+def test_upsert_keeps_odd_rows_and_sets_text_aside_as_delivered(spark, table, monkeypatch, keys):
+    if keys != "broadcast":
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    if keys == "too many to sift":
+        monkeypatch.setattr(lookup, "MAX_KEYS_PER_WORD", 0)
+    # Made up for the test, with unreadable cells on purpose.
+    day = "1930-01-01"
+    start = observations_of(spark, station=[*"aabb", None, "a"], obs_date=[day] * 5 + ["soon"])
+    load_observations(start, table)
+    undated = delivery(4, 1, "a", "1930-02-30", dewp=" 45.0D")
+    newer = [delivery(1, 9, "a", day, dewp=1)] * 2
+    older = [delivery(2, 1, "a", day, dewp=2), delivery(3, 1, "", day), undated, undated]
+    for deliveries in ([], newer, older):
+        merged = upsert_deliveries(feed(spark, *deliveries), table)
+    assert sorted_tuples(merged, "station", "year", "dewp", "delivery_id") == [
+        (None, 1930, None, None),
+        ("", 1930, None, 3),
+        ("a", None, None, None),
+        ("a", 1930, 1, 1),
+        *[("b", 1930, None, None)] * 2,
+    ]
+    as_delivered = feed(spark, undated, undated).selectExpr("*", "'no_date' AS problem")
+    set_aside = quarantine(spark, table, "upsert").read()
+    assert (set_aside.dtypes, tuples(set_aside)) == (as_delivered.dtypes, tuples(as_delivered))
+
+
 @pytest.mark.parametrize("commit", [1, 2])
 def test_summary_counts_each_delivery_once_wherever_an_update_stops(spark, table, commit):
     def totals():
